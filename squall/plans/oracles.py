@@ -1,0 +1,14 @@
+"""DuckDB reference SQL for the queries whose result SQL states exactly.
+
+Each statement reads the input tables as views named after them and lives
+in a ``.sql`` file beside this module, named after the query."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+HERE = Path(__file__).parent / "sql"
+
+
+def reference_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for p in sorted(HERE.glob("*.sql"))}
