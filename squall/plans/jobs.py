@@ -52,7 +52,7 @@ class Run:
     def save_by_station(self, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
         path = f"{self.dir}/{name}"
         SK.write_dataset(df, path)
-        return SK.read_dataset(self.spark, path, columns)
+        return SK.read_dataset(self.spark, path, columns, schema=df.schema)
 
     # ------------------------------------------------------------ observations
     @cached_property

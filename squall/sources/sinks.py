@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from squall.sources.storage import materialize
 
@@ -28,10 +29,13 @@ def write_dataset(df: DataFrame, path: str, partition: str = "station_id") -> No
 
 
 def read_dataset(spark: SparkSession, path: str, columns: list[str],
-                 stations: list[int] | None = None, partition: str = "station_id") -> DataFrame:
+                 stations: list[int] | None = None, partition: str = "station_id",
+                 schema: StructType | None = None) -> DataFrame:
     """Loads a dataset written by :func:`write_dataset`, in ``columns`` order;
-    a station filter prunes partitions."""
-    df = spark.read.parquet(path).withColumn(partition, F.col(partition).cast("int"))
+    a station filter prunes partitions. Given the schema it was written with,
+    an empty dataset (no partition folders) reads as an empty table."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    df = reader.parquet(path).withColumn(partition, F.col(partition).cast("int"))
     if stations is not None:
         df = df.filter(F.col(partition).isin(stations))
     return df.select(*columns)

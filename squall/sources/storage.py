@@ -31,4 +31,4 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as Parquet and read it back: cuts the lineage, and a
     lost executor recomputes only from this table."""
     df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
