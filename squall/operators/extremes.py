@@ -47,8 +47,8 @@ def fit_gpd(samples: DataFrame, by: list[str] | None = None, shape: float = K.GP
     def lhs(sigma):
         return F.lit(1.0 + xi) * F.aggregate(
             "_vals", F.lit(0.0),
-            lambda acc, v: acc + v["c"] * (v["x"] - F.col("mu"))
-            / (sigma + F.lit(xi) * (v["x"] - F.col("mu"))))
+            lambda acc, v: acc + F.try_divide(v["c"] * (v["x"] - F.col("mu")),
+                                              sigma + F.lit(xi) * (v["x"] - F.col("mu"))))
 
     def step(acc, _):
         mid = (acc["lo"] + acc["hi"]) / 2

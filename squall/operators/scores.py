@@ -68,11 +68,13 @@ def _gerrity(cells: DataFrame, by: list[str], classes: list[str]) -> DataFrame:
     obs = obs.withColumns({
         "total": F.sum("n_i").over(g),
         "cum": F.sum("n_i").over(gi.rowsBetween(Window.unboundedPreceding, 0)),
-    }).withColumn("c", F.col("cum") / F.col("total"))
-    obs = obs.withColumn("a", F.when(F.col("i") < k, (1 - F.col("c")) / F.col("c")))
+    }).withColumn("c", F.try_divide(F.col("cum"), F.col("total")))
+    # a class never observed below the first gives c = 0 and an undefined a;
+    # such groups score NULL below, so the division is allowed to yield NULL.
+    obs = obs.withColumn("a", F.when(F.col("i") < k, F.try_divide(1 - F.col("c"), F.col("c"))))
     obs = obs.withColumns({
         # sum of 1/a_r for r < i, and sum of a_r for i <= r < K
-        "inv_before": F.coalesce(F.sum(1 / F.col("a")).over(
+        "inv_before": F.coalesce(F.sum(F.try_divide(F.lit(1.0), F.col("a"))).over(
             gi.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0)),
         "a_from": F.coalesce(F.sum("a").over(gi.rowsBetween(0, Window.unboundedFollowing)),
                              F.lit(0.0)),
@@ -87,7 +89,7 @@ def _gerrity(cells: DataFrame, by: list[str], classes: list[str]) -> DataFrame:
     cc = cc.join(lo, [*by, "lo"]).join(hi, [*by, "hi"])
     s = (F.col("inv_before") - (F.col("hi") - F.col("lo")) + F.col("a_from")) / (k - 1)
     out = cc.groupBy(*by).agg(
-        F.sum(F.col("events") * s / F.col("total")).alias("gerrity"),
+        F.sum(F.try_divide(F.col("events") * s, F.col("total"))).alias("gerrity"),
         F.first(F.col("first_seen") & F.col("last_seen")).alias("_ok"))
     return out.select(*by, F.when(F.col("_ok"), F.col("gerrity")).alias("gerrity"))
 
