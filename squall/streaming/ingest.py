@@ -59,6 +59,10 @@ class IngestPaths:
     def alerts(self) -> str:
         return f"{self.root}/storm_alerts"
 
+    @property
+    def alert_log(self) -> str:
+        return f"{self.root}/alert_log"
+
     def staging(self, batch_id: int, name: str) -> str:
         return f"{self.root}/_staging/{name}/batch_{batch_id}"
 
@@ -118,14 +122,18 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
         _refresh_days(spark, paths, batch_id, touched, paths.peaks,
                       lambda rows: PK.daily_peaks(rows), PK.PEAK_COLUMNS)
     if alerts:
-        before = _table_or_none(spark, paths.alerts)
         _refresh_days(spark, paths, batch_id, touched, paths.alerts, storm_alerts, ALERT_COLUMNS)
-        after = spark.read.parquet(paths.alerts).filter("active").select(
-            F.col("station_id").cast("int").alias("station_id"), "date")
-        raised = None if before is None else before.filter("active").select(*KEY)
-        new = after if raised is None else after.join(raised, KEY, "left_anti")
-        new.withColumn("raised_in_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{paths.root}/alert_log/batch_id={batch_id}")
+        # Only touched days can raise a new alert. The log of earlier batches
+        # says which were raised already; a replayed batch rewrites its own
+        # log folder and never counts itself.
+        after = (spark.read.parquet(paths.alerts).filter("active")
+                 .select(F.col("station_id").cast("int").alias("station_id"), "date")
+                 .join(touched, KEY, "left_semi"))
+        log = _table_or_none(spark, paths.alert_log)
+        if log is not None:
+            after = after.join(log.filter(F.col("batch_id") < batch_id).select(*KEY), KEY, "left_anti")
+        after.withColumn("raised_in_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
+            f"{paths.alert_log}/batch_id={batch_id}")
 
 
 def run_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: DataFrame,
@@ -150,6 +158,12 @@ def read_peaks(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return SK.read_dataset(spark, paths.peaks, cols + ["active"]).filter("active").select(*cols)
 
 
+def read_alert_log(spark: SparkSession, paths: IngestPaths) -> DataFrame:
+    """Every alert raised, with the micro-batch that raised it."""
+    return spark.read.parquet(paths.alert_log).select(
+        F.col("station_id").cast("int").alias("station_id"), "date", "raised_in_batch")
+
+
 def read_alerts(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return SK.read_dataset(spark, paths.alerts, ALERT_COLUMNS + ["active"]).filter(
         "active").select(*ALERT_COLUMNS)
