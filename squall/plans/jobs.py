@@ -331,6 +331,14 @@ def complete_events(spark: SparkSession, data_dir: str, work_dir: str | None = N
     return r.complete
 
 
+def incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the series that cannot reach the classifier, with the
+    reason: 'short' (not every minute offset present) or the channels left
+    entirely NULL."""
+    r = Run(spark, data_dir, job="incomplete_events")
+    return EV.complete_event_rejects(r.series)
+
+
 def event_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run(spark, data_dir, job="event_tensors").tensors
 
@@ -453,6 +461,14 @@ def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLIM.class_counts(CLIM.distinct_labels(t.storm_labels))
 
 
+def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted events per storm type at each station, every class listed in
+    the fixed order (zero when absent), with its share of the station's
+    events."""
+    r = Run(spark, data_dir, job="predicted_class_counts")
+    return CLIM.class_counts(r.predictions, by=["station_id"])
+
+
 def compare_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Run(spark, data_dir, job="compare_schemes")
     return CLIM.compare_schemes(r.t.storm_labels, PK.gust_ratio_classes(r.clean, r.peaks))

@@ -329,6 +329,21 @@ SELECT station_id, date,
    list(stnpanom ORDER BY tdiff), list(dpanom ORDER BY tdiff)] AS channels
 FROM complete GROUP BY station_id, date"""
 
+INCOMPLETE_EVENTS = f"""WITH {CLEAN_CTE},
+{PEAKS_CTE},
+{_series_cte(60)},
+ev AS (
+  SELECT station_id, date, count(*) AS n_rows,
+    """ + ",\n    ".join(f"count({c}) AS n_{c}" for c in _FILLED) + """
+  FROM series GROUP BY station_id, date
+)
+SELECT station_id, date, n_rows,
+  CASE WHEN n_rows <> 121 THEN 'short'
+       ELSE 'channel all null: ' || concat_ws(',', """ + ", ".join(
+    f"CASE WHEN n_{c} = 0 THEN '{c}' END" for c in _FILLED) + """) END AS reason
+FROM ev
+WHERE n_rows <> 121 OR """ + " OR ".join(f"n_{c} = 0" for c in _FILLED)
+
 LABELLED_TRAINING_SET = f"""WITH {CLEAN_CTE},
 {PEAKS_CTE},
 {_series_cte(60)},
@@ -450,6 +465,7 @@ def reference_sql() -> dict[str, str]:
         "events_per_station": EVENTS_PER_STATION,
         "complete_events": COMPLETE_EVENTS,
         "event_tensors": EVENT_TENSORS,
+        "incomplete_events": INCOMPLETE_EVENTS,
         "labelled_training_set": LABELLED_TRAINING_SET,
         "spike_review_set": SPIKE_REVIEW_SET,
         "mean_profiles": MEAN_PROFILES,
