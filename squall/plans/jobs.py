@@ -49,17 +49,20 @@ class Run:
     def save(self, name: str, df: DataFrame) -> DataFrame:
         return materialize(df, f"{self.dir}/{name}")
 
-    def save_by_station(self, name: str, df: DataFrame, columns: list[str]) -> DataFrame:
+    def save_by_station(self, name: str, df: DataFrame, columns: list[str],
+                        year_of: str | None = None) -> DataFrame:
         path = f"{self.dir}/{name}"
-        SK.write_dataset(df, path)
+        SK.write_dataset(df, path, year_of=year_of)
         return SK.read_dataset(self.spark, path, columns, schema=df.schema)
 
     # ------------------------------------------------------------ observations
     @cached_property
     def clean(self) -> DataFrame:
+        """The clean table, partitioned by station and year so that later
+        merges rewrite only the station-years they touch."""
         return self.save_by_station(
             "clean_observations", CLN.clean_observations(self.t.minute_obs, self.t.stations),
-            CLN.CLEAN_COLUMNS)
+            CLN.CLEAN_COLUMNS, year_of="date")
 
     @cached_property
     def rejects(self) -> DataFrame:
@@ -234,10 +237,10 @@ def merge_late_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     cols = CLN.CLEAN_COLUMNS + ["received_at"]
     table = f"{r.dir}/clean_table"
     SK.write_dataset(CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") <= cut), st),
-                     table)
+                     table, year_of="date")
     late = CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") > cut), st)
     SK.upsert_partitions(spark, table, late, ["station_id", "ts"], "received_at", cols,
-                         staging=f"{r.dir}/staging")
+                         staging=f"{r.dir}/staging", year_of="date")
     out = SK.read_dataset(spark, table, cols)
     return out.select("station_id", "ts", "windgust", "temp", "received_at",
                       (F.col("received_at") > cut).alias("merged"))

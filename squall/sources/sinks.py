@@ -15,15 +15,38 @@ GEOJSON_CRS = "EPSG:7844"
 MAX_FEATURES = 200_000
 
 
-def write_dataset(df: DataFrame, path: str, partition: str = "station_id") -> None:
-    """Parquet partitioned by station; rewrites only the partitions present
-    in ``df`` (dynamic partition overwrite), so reruns are idempotent."""
+YEAR = "year"
+
+
+def _layout(df: DataFrame, partition: str, year_of: str | None) -> tuple[DataFrame, list[str]]:
+    parts = [partition]
+    if year_of is not None:
+        df = df.withColumn(YEAR, F.year(year_of))
+        parts.append(YEAR)
+    return df, parts
+
+
+def write_dataset(df: DataFrame, path: str, partition: str = "station_id",
+                  year_of: str | None = None) -> None:
+    """Parquet partitioned by station, and also by the year of the date
+    column ``year_of`` when given. Only the partitions present in ``df`` are
+    rewritten (dynamic partition overwrite), so reruns are idempotent.
+
+    Rows are range-partitioned on (station, time) before the write: each task
+    holds a contiguous run of keys, so it writes files for one or a few
+    stations (the file count stays near the task count rather than tasks x
+    stations), and a station holding a large share of the rows is split over
+    many tasks by time. Within a task rows are sorted by partition and time,
+    which the partitioned writer needs anyway and which keeps Parquet min/max
+    statistics on time tight for later range reads."""
     spark = df.sparkSession
+    df, parts = _layout(df, partition, year_of)
+    order = [c for c in ("date", "ts") if c in df.columns]
+    laid = df.repartitionByRange(partition, *order).sortWithinPartitions(*parts, *order)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        df.repartition(partition, *[c for c in ("date",) if c in df.columns]).write.mode(
-            "overwrite").partitionBy(partition).parquet(path)
+        laid.write.mode("overwrite").partitionBy(*parts).parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
 
@@ -43,25 +66,34 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str],
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
                       order: str, columns: list[str], staging: str,
-                      partition: str = "station_id") -> None:
+                      partition: str = "station_id", year_of: str | None = None) -> None:
     """Merges ``updates`` into the dataset at ``path``: per key, the row with
-    the greatest ``order`` wins. Only partitions touched by the updates are
+    the greatest ``order`` wins. Only the partitions the updates touch are
     read and rewritten, through a staging copy (a path cannot be read and
-    overwritten by one job). Replaying the same updates changes nothing."""
-    touched = updates.select(partition).distinct()
-    try:
-        current = spark.read.parquet(path).withColumn(partition, F.col(partition).cast("int"))
-        current = current.join(touched, partition, "left_semi").select(*columns)
-    except Exception as e:  # the first merge creates the dataset
-        if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-            raise
-        current = None
-    both = updates.select(*columns) if current is None else current.unionByName(
-        updates.select(*columns))
+    overwritten by one job). Replaying the same updates changes nothing.
+
+    The touched partition values are collected to prune the scan of the
+    stored table statically; they are bounded by stations x years, not by
+    rows. An exact semi join on them follows."""
+    updates, parts = _layout(updates, partition, year_of)
+    touched = updates.select(*parts).distinct()
+    values = touched.collect()
+    current = None
+    if values:
+        try:
+            stored = spark.read.parquet(path).withColumn(partition, F.col(partition).cast("int"))
+            for c in parts:
+                stored = stored.filter(F.col(c).isin(sorted({r[c] for r in values})))
+            current = stored.join(F.broadcast(touched), parts, "left_semi").select(*columns, *parts[1:])
+        except Exception as e:  # the first merge creates the dataset
+            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
+                raise
+    fresh = updates.select(*columns, *parts[1:])
+    both = fresh if current is None else current.unionByName(fresh)
     w = Window.partitionBy(*key).orderBy(F.col(order).desc())
     merged = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     staged = materialize(merged, staging)
-    write_dataset(staged, path, partition)
+    write_dataset(staged, path, partition, year_of)
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:

@@ -95,7 +95,12 @@ def _refresh_days(spark: SparkSession, paths: IngestPaths, batch_id: int, touche
     simply filter on ``active``."""
     clean = spark.read.parquet(paths.clean).withColumn("station_id", F.col("station_id").cast("int"))
     stations = touched.select("station_id").distinct()
-    rows = clean.join(stations, "station_id", "left_semi").join(touched, KEY, "left_semi")
+    # touched stations and years are bounded by the network, not by rows:
+    # collected, they prune the scan of the clean table to its partitions
+    span = touched.select("station_id", F.year("date").alias(SK.YEAR)).distinct().collect()
+    clean = clean.filter(F.col("station_id").isin(sorted({r["station_id"] for r in span}))
+                         & F.col(SK.YEAR).isin(sorted({r[SK.YEAR] for r in span})))
+    rows = clean.join(touched, KEY, "left_semi")
     computed = compute(rows).select(*columns).withColumn("active", F.lit(True))
     fresh = touched.join(computed, KEY, "left").select(
         *columns, F.coalesce(F.col("active"), F.lit(False)).alias("active"))
@@ -116,7 +121,8 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
     updates = CLN.clean_observations_with_receipt(batch, stations)
     updates = materialize(updates, paths.staging(batch_id, "updates"))
     SK.upsert_partitions(spark, paths.clean, updates, ["station_id", "ts"], "received_at",
-                         CLEAN_TABLE_COLUMNS, staging=paths.staging(batch_id, "clean"))
+                         CLEAN_TABLE_COLUMNS, staging=paths.staging(batch_id, "clean"),
+                         year_of="date")
     touched = updates.select(*KEY).distinct()
     if peaks:
         _refresh_days(spark, paths, batch_id, touched, paths.peaks,
