@@ -28,7 +28,8 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
          .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-         .config("spark.sql.session.timeZone", "UTC")
+         # a zone with daylight saving: any dependence on the session zone shows
+         .config("spark.sql.session.timeZone", "Australia/Sydney")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s

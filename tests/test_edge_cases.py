@@ -156,7 +156,8 @@ def test_emergence_counts_ties(spark):
 
 def test_rolling_change_frame(spark):
     rows = [(1, T0 + dt.timedelta(minutes=i), {"temp": None if i == 3 else float(i)}) for i in range(40)]
-    w = clean_rows(spark, rows).withColumn("tdiff", F.timestamp_diff("MINUTE", F.lit(T0), "ts").cast("int"))
+    t0 = F.lit(T0.isoformat(sep=" ")).cast("timestamp_ntz")
+    w = clean_rows(spark, rows).withColumn("tdiff", F.timestamp_diff("MINUTE", t0, "ts").cast("int"))
     w = PK._rolling_firsts(w, ["station_id"], 30, ["temp"])
     got = {r["tdiff"]: r["chg"] for r in w.select("tdiff", (F.col("temp") - F.col("temp_first")).alias("chg")).collect()}
     assert [got[i] for i in (0, 1, 3, 29, 30, 32, 33)] == [0, 1, None, 29, 29, None, 29]
