@@ -165,14 +165,6 @@ def seasonal_counts(cp: DataFrame) -> DataFrame:
     return grouped(cp).groupBy("storm_type", "season").agg(F.count(F.lit(1)).alias("events"))
 
 
-def _bins(spark: SparkSession, lo: float, width: float, n: int) -> DataFrame:
-    return spark.range(n).select(
-        F.col("id").cast("int").alias("bin"),
-        (F.lit(lo) + F.col("id") * width).alias("bin_low"),
-        (F.lit(lo) + (F.col("id") + 1) * width).alias("bin_high"),
-    )
-
-
 def gust_histogram(cp: DataFrame, lo: float = 60.0, hi: float = 197.5, width: float = 2.5) -> DataFrame:
     """Counts and density of peak gusts per storm group; the top edge is
     folded into the last bin and empty bins are kept."""
@@ -181,11 +173,14 @@ def gust_histogram(cp: DataFrame, lo: float = 60.0, hi: float = 197.5, width: fl
     b = F.least(F.floor((F.col("windgust") - lo) / width), F.lit(n - 1)).cast("int")
     counts = g.groupBy("storm_group", b.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     totals = counts.groupBy("storm_group").agg(F.sum("count").alias("_total"))
-    bins = _bins(cp.sparkSession, lo, width, n).withColumn("_k", F.lit(0))
-    grid = totals.withColumn("_k", F.lit(0)).join(F.broadcast(bins), "_k").drop("_k")
+    # every group's fixed bins, generated from the group's own row
+    grid = totals.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     out = grid.join(counts, ["storm_group", "bin"], "left").fillna(0, ["count"])
     return out.select(
-        "storm_group", "bin_low", "bin_high", F.col("count").cast("bigint").alias("count"),
+        "storm_group",
+        (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_low"),
+        (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("bin_high"),
+        F.col("count").cast("bigint").alias("count"),
         (F.col("count") / (F.col("_total") * F.lit(width))).alias("density"),
     )
 

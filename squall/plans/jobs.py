@@ -496,7 +496,7 @@ def storm_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalogue_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Run(spark, data_dir, job="catalogue_with_weather")
     out = r.save("catalogue_with_weather", r.catalogue_weather)
-    SK.export_csv(out, f"{r.dir}/catalogue_with_weather.csv")
+    SK.export_csv(out, f"{r.dir}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
     return out
 
 
@@ -506,11 +506,10 @@ def catalogue_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Run(spark, data_dir, job="catalogue_csv_export")
     path = f"{r.dir}/storm_catalogue.csv"
     cat = r.catalogue
-    SK.export_csv(cat, path, CAT.CATALOGUE_NAMES)
+    SK.export_csv(cat, path, CAT.CATALOGUE_NAMES, order=["stnNum", "datetimeUTC"])
     climate = r.rates.join(r.class_counts, "station_id").join(r.shares, "station_id")
-    SK.export_csv(climate, f"{r.dir}/station_climatology.csv")
-    return (spark.read.schema(cat.schema).option("header", True)
-            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+    SK.export_csv(climate, f"{r.dir}/station_climatology.csv", order=["station_id"])
+    return SK.read_csv_export(spark, path, cat.schema)
 
 
 def decoded_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,15 +96,40 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: l
     write_dataset(staged, path, partition, year_of)
 
 
-def export_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
-    """CSV with one header line in a fixed column order; NULL is an empty
-    field and timestamps are yyyy-MM-dd HH:mm:ss. One file, written by one
-    task, so readers see a single header."""
+CSV_OPTIONS = {"nullValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+               "timestampFormat": "yyyy-MM-dd HH:mm:ss"}
+
+
+def export_csv(df: DataFrame, path: str, columns: list[str] | None = None,
+               order: list[str] | None = None) -> None:
+    """CSV with one header line and a fixed column order; NULL is an empty
+    field and timestamps are yyyy-MM-dd HH:mm:ss.
+
+    The export is written in parallel: rows become CSV lines in place, are
+    range-partitioned on ``order`` (default: the columns) with the header
+    line ranked before every row, and written as text. Part files are named
+    by partition index, so the folder's files concatenated in name order are
+    one CSV document with a single header line; no task holds the whole
+    table."""
     columns = df.columns if columns is None else columns
-    (df.select(*columns).coalesce(1).write.mode("overwrite")
-     .option("header", True).option("nullValue", "").option("emptyValue", "")
-     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
-     .option("timestampFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+    order = columns if order is None else order
+    line = F.to_csv(F.struct(*[F.col(c) for c in columns]), CSV_OPTIONS)
+    rows = df.select(F.lit(1).alias("_h"), *[F.col(c) for c in order], line.alias("value"))
+    header = df.sparkSession.createDataFrame([(",".join(columns),)], "value string").select(
+        F.lit(0).alias("_h"), *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in order],
+        "value")
+    both = header.unionByName(rows)
+    keys = ["_h", *order]
+    (both.repartitionByRange(*keys).sortWithinPartitions(*keys).select("value")
+     .write.mode("overwrite").text(path))
+
+
+def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Reads a folder written by :func:`export_csv` back into typed rows:
+    every line but the header is parsed with ``schema``."""
+    header = ",".join(schema.fieldNames())
+    lines = spark.read.text(path).filter(F.col("value") != F.lit(header))
+    return lines.select(F.from_csv("value", schema.simpleString(), CSV_OPTIONS).alias("r")).select("r.*")
 
 
 def point_features(df: DataFrame, lon: str = "lon", lat: str = "lat",
