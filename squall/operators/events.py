@@ -154,3 +154,10 @@ def event_tensors(complete: DataFrame, channels: list[str] | None = None) -> Dat
 
     return complete.groupBy(*KEY).agg(rows.alias("_rows")).select(
         *KEY, F.array(*[field(c) for c in channels]).alias("channels"))
+
+
+def lookup_events(series: DataFrame, keys: DataFrame) -> DataFrame:
+    """The series of the given (station_id, date) events. A semi join, so a
+    key listed twice returns its rows once; on a station-partitioned series
+    a station filter on ``keys`` also prunes partitions."""
+    return series.join(keys.select(*KEY), KEY, "left_semi")

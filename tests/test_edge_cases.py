@@ -300,3 +300,12 @@ def test_quantile_classes_share_ties(spark):
     out = {r["station_id"]: r for r in CLIM.quantile_classes(df, "share_convective").collect()}
     assert out[0]["map_class"] == out[1]["map_class"] == 1 and out[0]["lower"] is None
     assert out[7]["map_class"] == 7 and out[7]["upper"] is None
+
+
+def test_lookup_events_returns_each_row_once(spark):
+    series = spark.createDataFrame([(1, dt.date(2020, 1, 1), t, float(t)) for t in (-1, 0, 1)]
+                                   + [(2, dt.date(2020, 1, 1), 0, 5.0)],
+                                   "station_id int, date date, tdiff int, windgust double")
+    keys = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (1, dt.date(2020, 1, 1))],
+                                 "station_id int, date date")
+    assert EV.lookup_events(series, keys).count() == 3
