@@ -32,8 +32,12 @@ from squall.operators.kernels import blocks, cached_bank, normalise_series
 KEY = ["station_id", "date"]
 ALPHAS = tuple(np.logspace(-3, 3, 10))
 
-# Upper bound on labelled events broadcast to the fit tasks (4 x 121 doubles each).
-MAX_TRAINING_EVENTS = 50_000
+# Upper bound on labelled events: their tensors (4 x 121 doubles each) are
+# broadcast to the fit tasks, and the driver solves on the events x events
+# Gram matrix (800 MB at this bound). Hand labelling keeps training sets far
+# smaller; beyond the bound the fit stops with an error rather than strain
+# the driver.
+MAX_TRAINING_EVENTS = 10_000
 
 
 # ---------------------------------------------------------------- split and scaling
@@ -197,12 +201,15 @@ def fit_ridge_kernel_classifier(
             for start, stop in zip(pdf["start"], pdf["stop"]):
                 z, _, _ = standardised(xa, int(start), int(stop))
                 g = z @ z.T
-                yield pd.DataFrame({"i": np.arange(n), "row": list(g)})
+                yield pd.DataFrame({"i": np.arange(n), "start": int(start), "row": list(g)})
 
-    rows = block_df.mapInPandas(gram_rows, "i long, row array<double>")
-    summed = rows.groupBy("i").agg(F.collect_list("row").alias("rows")).select(
+    rows = block_df.mapInPandas(gram_rows, "i long, start int, row array<double>")
+    # block shares are summed in kernel order, so the sum (and the model)
+    # does not depend on which task finished first
+    parts_i = F.sort_array(F.collect_list(F.struct("start", "row")))
+    summed = rows.groupBy("i").agg(parts_i.alias("rows")).select(
         "i", F.aggregate("rows", F.array_repeat(F.lit(0.0), n),
-                         lambda acc, r: F.zip_with(acc, r, lambda a, b: a + b)).alias("row"))
+                         lambda acc, r: F.zip_with(acc, r["row"], lambda a, b: a + b)).alias("row"))
     gram = np.zeros((n, n))
     for r in summed.collect():
         gram[r["i"]] = r["row"]
@@ -331,6 +338,7 @@ def kernel_sweep_predictions(
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         t0 = time.perf_counter()
+        pdf = pdf.sort_values(["stop", "i"], kind="stable")  # a fixed summation order
         g = np.zeros((n_tr, n_tr + len(te_keys)))
         for i, row in zip(pdf["i"], pdf["row"]):
             g[int(i)] += row
