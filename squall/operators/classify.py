@@ -78,6 +78,20 @@ def channel_scaler(complete: DataFrame, train_keys: DataFrame,
         "scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
 
 
+# Events whose kernel features are held in memory at once by one task:
+# 256 events x 20000 features is 40 MB, whatever the Arrow batch size.
+FEATURE_CHUNK = 256
+
+
+def event_chunks(batches, size: int = FEATURE_CHUNK):
+    """Splits pandas batches of events into chunks of at most ``size`` rows,
+    so the features of a chunk are computed, used and dropped before the
+    next one."""
+    for pdf in batches:
+        for start in range(0, len(pdf), size):
+            yield pdf.iloc[start:start + size]
+
+
 def _scaler_arrays(scaler_rows, channels) -> tuple[np.ndarray, np.ndarray]:
     by = {r["channel"]: r for r in scaler_rows}
     mean = np.array([by[c]["mean"] if by.get(c) and by[c]["mean"] is not None else 0.0
@@ -258,15 +272,13 @@ def decision_scores(model: RidgeKernelModel, tensors: DataFrame) -> DataFrame:
     def score(it):
         mu_, sd_, coef_, mean_, scale_ = b.value
         bank = cached_bank(seed, 0, n_k, n_ch, length)
-        for pdf in it:
-            if pdf.empty:
-                continue
+        for pdf in event_chunks(it):
             x = _prepare(pdf["channels"], mean_, scale_, norm)
             z = (bank.transform(x) - mu_) / sd_
             s = z @ coef_ + intercept
             win = s.argmax(axis=1)
             yield pd.DataFrame({
-                "station_id": pdf["station_id"], "date": pdf["date"],
+                "station_id": pdf["station_id"].to_numpy(), "date": pdf["date"].to_numpy(),
                 "storm_type": [classes[k] for k in win], "scores": list(s),
             })
 

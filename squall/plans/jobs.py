@@ -389,13 +389,11 @@ def kernel_features(spark: SparkSession, data_dir: str, n_kernels: int = N_KERNE
 
     def transform(it):
         import pandas as pd
-        for pdf in it:
-            if pdf.empty:
-                continue
+        for pdf in CL.event_chunks(it):
             x = CL._prepare(pdf["channels"], *b.value, True)
             f = cached_bank(MODEL_SEED, 0, n_kernels, n_ch, x.shape[2]).transform(x)
-            yield pd.DataFrame({"station_id": pdf["station_id"], "date": pdf["date"],
-                                "features": list(f)})
+            yield pd.DataFrame({"station_id": pdf["station_id"].to_numpy(),
+                                "date": pdf["date"].to_numpy(), "features": list(f)})
 
     return r.tensors.mapInPandas(transform, "station_id int, date date, features array<double>")
 
