@@ -2,8 +2,9 @@
 
 Jobs write to a shared folder: the one the session names in
 ``spark.checkpoint.dir`` (the cluster-wide checkpoint folder) unless the caller
-passes another. Each run takes a fresh sub-folder, so reruns never collide and
-nothing written earlier is removed."""
+passes another. Without a caller's folder each run takes a fresh sub-folder, so
+runs never collide and nothing written earlier is removed; with one, reruns
+rewrite the same tables in place."""
 
 from __future__ import annotations
 
@@ -22,9 +23,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """A new folder for one run of a job under the shared folder."""
-    base = (root or shared_dir(spark)).rstrip("/")
-    return f"{base}/squall/{job}/{uuid.uuid4().hex}"
+    """The folder a job writes to. Under a caller's ``root`` it is fixed
+    (``root/job``), so a rerun after a stop rewrites the same partitions and
+    ends with the same tables; otherwise each run takes a new folder under
+    the shared folder."""
+    if root is not None:
+        return f"{root.rstrip('/')}/{job}"
+    return f"{shared_dir(spark)}/squall/{job}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, path: str) -> DataFrame:

@@ -143,9 +143,11 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
 
 
 def run_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: DataFrame,
-               peaks: bool = False, alerts: bool = False, files_per_batch: int = 1) -> None:
-    """Processes every file now in the landing folder, oldest first, then
-    stops; the checkpoint lets a later call resume where this one ended."""
+               peaks: bool = False, alerts: bool = False, files_per_batch: int = 200) -> None:
+    """Processes every file now in the landing folder, oldest first, at most
+    ``files_per_batch`` files per micro-batch, then stops; the checkpoint lets
+    a later call resume where this one ended. Each micro-batch costs a few
+    jobs whatever its size, so batches of many files amortise them."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .option("latestFirst", False).parquet(paths.landing))
     q = (stream.writeStream

@@ -26,11 +26,11 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     early = obs.filter(F.unix_timestamp("received_at") <= cut)
     late = obs.filter(F.unix_timestamp("received_at") > cut)
     early.repartition(4, "source_file").write.mode("append").parquet(paths.landing)
-    IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True)
+    IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True, files_per_batch=2)
     late.repartition(4, "source_file").write.mode("append").parquet(paths.landing)
-    IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True)
+    IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True, files_per_batch=2)
     # a third start finds nothing new and changes nothing
-    IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True)
+    IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True, files_per_batch=2)
 
     sql = reference_sql()
     assert_same(IN.read_clean(spark, paths), sql["streaming_clean_observations"], d)
