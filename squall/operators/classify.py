@@ -346,14 +346,24 @@ def kernel_sweep_predictions(
         gram_rows, "repeat int, stop int, i long, row array<double>, seconds double")
     size_arr = F.array(*[F.lit(s) for s in sizes])
     per_size = rows.withColumn("n_kernels", F.explode(F.filter(size_arr, lambda s: s >= F.col("stop"))))
+    # Each Gram row of a (repeat, size) is the sum of its kernel blocks' rows.
+    # They are summed per row first (in kernel order, so the result does not
+    # depend on task timing), so a solve receives one row per training event
+    # rather than one per event and block.
+    width = n_tr + len(te_rows)
+    blocks_i = F.sort_array(F.collect_list(F.struct("stop", "row")))
+    per_row = per_size.groupBy("repeat", "n_kernels", "i").agg(
+        blocks_i.alias("_parts"), F.sum("seconds").alias("seconds")).select(
+        "repeat", "n_kernels", "i", "seconds",
+        F.aggregate("_parts", F.array_repeat(F.lit(0.0), width),
+                    lambda acc, p: F.zip_with(acc, p["row"], lambda a, b: a + b)).alias("row"))
     te_keys = [(r["station_id"], r["date"], r["storm_type"]) for r in te_rows]
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         t0 = time.perf_counter()
-        pdf = pdf.sort_values(["stop", "i"], kind="stable")  # a fixed summation order
-        g = np.zeros((n_tr, n_tr + len(te_keys)))
+        g = np.zeros((n_tr, width))
         for i, row in zip(pdf["i"], pdf["row"]):
-            g[int(i)] += row
+            g[int(i)] = row
         coef, _ = _ridge_dual(g[:, :n_tr], y)
         s = g[:, n_tr:].T @ coef + y.mean(axis=0)
         pred = [classes[k] for k in s.argmax(axis=1)]
@@ -364,6 +374,6 @@ def kernel_sweep_predictions(
             "observed": [k[2] for k in te_keys], "predicted": pred, "seconds": secs,
         })
 
-    return per_size.groupBy("repeat", "n_kernels").applyInPandas(
+    return per_row.groupBy("repeat", "n_kernels").applyInPandas(
         solve, "repeat int, n_kernels int, station_id int, date date, observed string, "
                "predicted string, seconds double")

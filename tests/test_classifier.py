@@ -111,3 +111,22 @@ def test_classifier_separates_made_up_storm_shapes(spark):
     cs = CL.class_scores(scored, model.classes)
     assert cs.groupBy("station_id", "date").agg(F.sum(F.col("winner").cast("int")).alias("w")).filter(
         "w != 1").count() == 0
+
+
+def test_sweep_fits_every_size_and_repeat(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for kind, label in ((0, "Thunderstorm"), (1, "Synoptic storm")):
+        for i, ch in enumerate(_storms(rng, kind, 16)):
+            rows.append((kind, dt.date(2002, 1, 1) + dt.timedelta(days=i), label, ch))
+    df = spark.createDataFrame(rows, "station_id int, date date, storm_type string, channels array<array<double>>")
+    train = df.filter(F.dayofmonth("date") % 4 != 0)
+    test = df.filter(F.dayofmonth("date") % 4 == 0)
+    scaler = spark.createDataFrame([(c, 0.0, 1.0, 1.0) for c in CL.K.CLASSIFIER_CHANNELS],
+                                   "channel string, mean double, std double, scale double")
+    preds = CL.kernel_sweep_predictions(train, test, scaler, sizes=[60, 150], repeats=2, seed=3,
+                                        block_size=50)
+    acc = {(r["repeat"], r["n_kernels"]): r["acc"] for r in preds.groupBy("repeat", "n_kernels").agg(
+        F.avg((F.col("observed") == F.col("predicted")).cast("double")).alias("acc")).collect()}
+    assert set(acc) == {(0, 60), (0, 150), (1, 60), (1, 150)}
+    assert min(acc.values()) >= 0.9
