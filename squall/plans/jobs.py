@@ -602,6 +602,35 @@ def station_features_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return feats
 
 
+def publish_products(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Builds every published product of a network from one clean table and
+    one trained classifier, sharing all intermediates: the storm catalogue
+    and the catalogue with weather (Parquet and CSV), the station climatology
+    (CSV and GeoJSON), return levels, and the hazard table (Parquet and
+    GeoJSON). Returns one row per product with its folder and row count."""
+    r = Run(spark, data_dir, work_dir, "products")
+    out = []
+
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        saved = r.save(name, df)
+        out.append((name, f"{r.dir}/{name}", saved.count()))
+        return saved
+
+    cat = keep("storm_catalogue", r.catalogue)
+    SK.export_csv(cat, f"{r.dir}/storm_catalogue.csv", CAT.CATALOGUE_NAMES,
+                  order=["stnNum", "datetimeUTC"])
+    cww = keep("catalogue_with_weather", r.catalogue_weather)
+    SK.export_csv(cww, f"{r.dir}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
+    climate = keep("station_climatology",
+                   r.rates.join(r.class_counts, "station_id").join(r.shares, "station_id"))
+    SK.export_csv(climate, f"{r.dir}/station_climatology.csv", order=["station_id"])
+    SK.write_feature_collection(SK.point_features(climate), f"{r.dir}/station_climatology.geojson")
+    keep("return_levels", r.levels)
+    hazard = keep("station_hazard", r.hazard)
+    SK.write_feature_collection(SK.point_features(hazard), f"{r.dir}/station_hazard.geojson")
+    return spark.createDataFrame(out, "product string, path string, rows bigint")
+
+
 def flagship(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each station and day: the peak gust and its ratio-rule class."""
     return gust_ratio_classes(spark, data_dir)
