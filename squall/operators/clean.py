@@ -66,14 +66,20 @@ def mask_by_quality(df: DataFrame, flags: dict[str, str] | None = None,
 
 
 def clean_observations_with_receipt(obs: DataFrame, stations: DataFrame,
-                                    offsets: dict[str, int] | None = None) -> DataFrame:
+                                    offsets: dict[str, int] | None = None,
+                                    humidity_from_masked: bool = False) -> DataFrame:
     """The clean table plus ``received_at`` of each winning row, which later
-    merges and streams compare."""
+    merges and streams compare. Humidity comes from the raw temperature and
+    dew point, as the published tables do; ``humidity_from_masked`` derives
+    it from the quality-masked values instead."""
     placed = place_observations(obs, stations, offsets).filter(F.col("reject_reason").isNull())
     latest = latest_copy(placed, ["stnNum", "ts_lst"])
+    rh = C.relative_humidity(C.nan_to_null("temp"), C.nan_to_null("dewpoint"))
+    if humidity_from_masked:
+        rh = C.relative_humidity(C.masked("temp", "tempq"), C.masked("dewpoint", "dewpointq"))
     out = (
         latest
-        .withColumn("rh", C.relative_humidity(C.nan_to_null("temp"), C.nan_to_null("dewpoint")))
+        .withColumn("rh", rh)
         .transform(mask_by_quality)
         .withColumn("station_id", F.col("stnNum").cast("int"))
         .withColumn("ts", C.minus_minutes("ts_lst", "utc_offset_min"))
@@ -83,11 +89,13 @@ def clean_observations_with_receipt(obs: DataFrame, stations: DataFrame,
 
 
 def clean_observations(obs: DataFrame, stations: DataFrame,
-                       offsets: dict[str, int] | None = None) -> DataFrame:
+                       offsets: dict[str, int] | None = None,
+                       humidity_from_masked: bool = False) -> DataFrame:
     """One row per (station_id, ts): deduplicated (latest receipt wins),
     quality-masked, in UTC, with relative humidity from the unmasked
-    temperature and dew point."""
-    return clean_observations_with_receipt(obs, stations, offsets).drop("received_at")
+    temperature and dew point (or the masked ones, if asked)."""
+    return clean_observations_with_receipt(obs, stations, offsets,
+                                           humidity_from_masked).drop("received_at")
 
 
 def observation_rejects(obs: DataFrame, stations: DataFrame,

@@ -98,15 +98,28 @@ def events_per_station(series: DataFrame) -> DataFrame:
     )
 
 
-def _fill_linear(c: str) -> F.Column:
-    """Linear fill by minute offset between the nearest values on each side;
+def with_fill_position(df: DataFrame, scope: str = "event") -> DataFrame:
+    """Adds ``_pos``, the position the gap fill interpolates in: the minute
+    offset within an event (``scope="event"``), or the row number across a
+    station's events laid end to end in (date, offset) order
+    (``scope="station"``, as the original classifier input did, so one storm
+    leaks into the next; it orders a whole station's events in one task)."""
+    if scope == "event":
+        return df.withColumn("_pos", F.col("tdiff"))
+    w = Window.partitionBy("station_id").orderBy("date", "tdiff")
+    return df.withColumn("_pos", F.row_number().over(w))
+
+
+def _fill_linear(c: str, scope: str = "event") -> F.Column:
+    """Linear fill in ``_pos`` between the nearest values on each side;
     leading and trailing gaps take the nearest value."""
-    back = Window.partitionBy(*KEY).orderBy("tdiff").rowsBetween(Window.unboundedPreceding, 0)
-    fwd = Window.partitionBy(*KEY).orderBy("tdiff").rowsBetween(0, Window.unboundedFollowing)
-    pos = F.when(F.col(c).isNotNull(), F.col("tdiff"))
+    part, order = (KEY, ["tdiff"]) if scope == "event" else (["station_id"], ["date", "tdiff"])
+    back = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    fwd = Window.partitionBy(*part).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
+    pos = F.when(F.col(c).isNotNull(), F.col("_pos"))
     pv, pt = F.last(c, ignorenulls=True).over(back), F.last(pos, ignorenulls=True).over(back)
     nv, nt = F.first(c, ignorenulls=True).over(fwd), F.first(pos, ignorenulls=True).over(fwd)
-    blend = pv + (nv - pv) * C.safe_ratio((F.col("tdiff") - pt).cast("double"),
+    blend = pv + (nv - pv) * C.safe_ratio((F.col("_pos") - pt).cast("double"),
                                           (nt - pt).cast("double"))
     return F.coalesce(F.col(c), F.when(pv.isNull(), nv).when(nv.isNull(), pv).otherwise(blend))
 
@@ -127,12 +140,14 @@ def _completeness(series: DataFrame, length: int, channels: list[str]) -> DataFr
 
 
 def complete_events(series: DataFrame, half_width: int = K.EVENT_HALF_WIDTH,
-                    channels: list[str] | None = None) -> DataFrame:
+                    channels: list[str] | None = None, scope: str = "event") -> DataFrame:
     """Events with every minute offset present, each channel gap-filled
-    within its own event; events with a channel entirely NULL are dropped."""
+    within its own event (or across the station's events with
+    ``scope="station"``); events with a channel entirely NULL are dropped."""
     channels = K.FILLED_CHANNELS if channels is None else channels
     w = _completeness(series, 2 * half_width + 1, channels).filter(F.col("_reason").isNull())
-    return w.select(*KEY, "tdiff", *[_fill_linear(c).alias(c) for c in channels])
+    w = with_fill_position(w, scope)
+    return w.select(*KEY, "tdiff", *[_fill_linear(c, scope).alias(c) for c in channels])
 
 
 def complete_event_rejects(series: DataFrame, half_width: int = K.EVENT_HALF_WIDTH,

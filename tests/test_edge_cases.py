@@ -95,6 +95,7 @@ def test_sa_local_standard_time_to_utc(spark):
     assert r["ts"] == dt.datetime(2019, 12, 31, 23, 30) and r["date"] == dt.date(2019, 12, 31)
     assert r["state"] == "SA" and r["windgust"] == 50.0 and r["temp"] is None
     assert r["rh"] == pytest.approx(52.511655, abs=1e-6)  # humidity uses the unmasked temperature
+    assert clean_observations(obs, st, humidity_from_masked=True).first()["rh"] is None
 
 
 # ---------------------------------------------------------------- peaks and windows
@@ -187,8 +188,8 @@ def test_gap_fill_and_short_events(spark):
     series = spark.createDataFrame(
         [(1, dt.date(2020, 1, 1), i, v) for i, v in enumerate(vals)],
         "station_id int, date date, tdiff int, windgust double")
-    got = [r["windgust"] for r in series.select("tdiff", EV._fill_linear("windgust").alias("windgust"))
-           .orderBy("tdiff").collect()]
+    filled = EV.with_fill_position(series).select("tdiff", EV._fill_linear("windgust").alias("windgust"))
+    got = [r["windgust"] for r in filled.orderBy("tdiff").collect()]
     assert got == [1.0, 1.0, 2.0, 3.0, 4.0, 4.0]
     assert EV.complete_events(series, channels=["windgust"]).count() == 0
     rej = EV.complete_event_rejects(series, channels=["windgust"]).first()
@@ -309,3 +310,18 @@ def test_lookup_events_returns_each_row_once(spark):
     keys = spark.createDataFrame([(1, dt.date(2020, 1, 1)), (1, dt.date(2020, 1, 1))],
                                  "station_id int, date date")
     assert EV.lookup_events(series, keys).count() == 3
+
+
+def test_station_scope_fill_runs_across_events(spark):
+    # two made-up events of one station: the second starts with a gap that
+    # the station-wide fill bridges from the first event's last value
+    rows = [(1, dt.date(2020, 1, 1), -1, 10.0), (1, dt.date(2020, 1, 1), 0, 20.0),
+            (1, dt.date(2020, 1, 2), -1, None), (1, dt.date(2020, 1, 2), 0, 40.0)]
+    series = spark.createDataFrame(rows, "station_id int, date date, tdiff int, windgust double")
+    by_event = EV.with_fill_position(series).select("date", "tdiff", EV._fill_linear("windgust").alias("g"))
+    by_station = EV.with_fill_position(series, "station").select(
+        "date", "tdiff", EV._fill_linear("windgust", "station").alias("g"))
+    pick = {(r["date"].day, r["tdiff"]): r["g"] for r in by_event.collect()}
+    assert pick[(2, -1)] == 40.0
+    pick = {(r["date"].day, r["tdiff"]): r["g"] for r in by_station.collect()}
+    assert pick[(2, -1)] == 30.0
