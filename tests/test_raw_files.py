@@ -86,3 +86,14 @@ def test_file_manifest(spark):
     m = FI.file_manifest(spark, [d]).collect()
     assert len(m) == 1
     assert m[0]["md5"] == hashlib.md5(b"made-up content\n").hexdigest() and m[0]["size_bytes"] == 16
+
+
+def test_file_fingerprints_follow_content(spark):
+    d = tempfile.mkdtemp(prefix="squall-raw-")
+    _write(d, "HD01D_Data_012345_1.txt", "made-up line 1\nmade-up line 2\n")
+    _write(d, "HD01D_Data_012346_1.txt", "made-up line 1\nmade-up line 3\n")
+    _write(d, "HD01D_Data_012347_1.txt", "")
+    fp = {os.path.basename(r["source_file"]): r for r in FI.file_fingerprints(spark, d).collect()}
+    assert set(fp) == {"HD01D_Data_012345_1.txt", "HD01D_Data_012346_1.txt"}
+    assert fp["HD01D_Data_012345_1.txt"]["n_lines"] == 2
+    assert fp["HD01D_Data_012345_1.txt"]["checksum"] != fp["HD01D_Data_012346_1.txt"]["checksum"]
