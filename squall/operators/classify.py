@@ -286,6 +286,30 @@ def decision_scores(model: RidgeKernelModel, tensors: DataFrame) -> DataFrame:
         score, "station_id int, date date, storm_type string, scores array<double>")
 
 
+def kernel_feature_table(tensors: DataFrame, scaler: DataFrame, n_kernels: int = 10_000,
+                         seed: int = 0, normalise: bool = True,
+                         channels: list[str] | None = None) -> DataFrame:
+    """(station_id, date, features) for every event: the kernel features the
+    classifier sees, after channel scaling and (optionally) per-series
+    normalisation. Element 2k is kernel k's share of positive outputs and
+    2k + 1 its maximum. Computed per chunk of events on the executors."""
+    spark = tensors.sparkSession
+    channels = K.CLASSIFIER_CHANNELS if channels is None else channels
+    b = spark.sparkContext.broadcast(_scaler_arrays(scaler.collect(), channels))
+    n_ch = len(channels)
+
+    def transform(it):
+        mean, scale = b.value
+        for pdf in event_chunks(it):
+            x = _prepare(pdf["channels"], mean, scale, normalise)
+            f = cached_bank(seed, 0, n_kernels, n_ch, x.shape[2]).transform(x)
+            yield pd.DataFrame({"station_id": pdf["station_id"].to_numpy(),
+                                "date": pdf["date"].to_numpy(), "features": list(f)})
+
+    return tensors.select(*KEY, "channels").mapInPandas(
+        transform, "station_id int, date date, features array<double>")
+
+
 def class_scores(scored: DataFrame, classes: list[str]) -> DataFrame:
     """One row per event and class with its decision score and the winner."""
     names = F.array(*[F.lit(c) for c in classes])

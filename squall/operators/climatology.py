@@ -231,5 +231,4 @@ def spike_review_set(series: DataFrame, labels: DataFrame) -> DataFrame:
 
 def labelled_training_set(labels: DataFrame, complete: DataFrame) -> DataFrame:
     """Distinct labels that describe a complete event."""
-    keys = complete.select(*KEY).distinct()
-    return distinct_labels(labels).join(keys, KEY, "left_semi")
+    return distinct_labels(labels).join(complete.select(*KEY), KEY, "left_semi")

@@ -315,7 +315,9 @@ def training_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     applied to the peaks before the interval join."""
     r = Run(spark, data_dir, job="training_event_series")
     hq = r.t.hq_stations.select(F.col("stnNum").cast("int").alias("station_id"))
-    peaks = r.peaks.join(F.broadcast(hq), "station_id", "left_semi")
+    # the curated list grows with the network: Spark's size-checked join
+    # selection decides whether to broadcast it
+    peaks = r.peaks.join(hq, "station_id", "left_semi")
     return EV.event_series(r.clean, peaks, threshold=K.TRAINING_THRESHOLD)
 
 
@@ -381,21 +383,8 @@ def kernel_features(spark: SparkSession, data_dir: str, n_kernels: int = N_KERNE
     """Kernel features of every event tensor, after the channel scaling and
     per-series normalisation the classifier uses: for kernel k, element 2k
     is the share of positive outputs and 2k + 1 the maximum."""
-    from squall.operators.kernels import cached_bank
     r = Run(spark, data_dir, job="kernel_features")
-    mean, scale = CL._scaler_arrays(r.scaler.collect(), K.CLASSIFIER_CHANNELS)
-    b = spark.sparkContext.broadcast((mean, scale))
-    n_ch = len(K.CLASSIFIER_CHANNELS)
-
-    def transform(it):
-        import pandas as pd
-        for pdf in CL.event_chunks(it):
-            x = CL._prepare(pdf["channels"], *b.value, True)
-            f = cached_bank(MODEL_SEED, 0, n_kernels, n_ch, x.shape[2]).transform(x)
-            yield pd.DataFrame({"station_id": pdf["station_id"].to_numpy(),
-                                "date": pdf["date"].to_numpy(), "features": list(f)})
-
-    return r.tensors.mapInPandas(transform, "station_id int, date date, features array<double>")
+    return CL.kernel_feature_table(r.tensors, r.scaler, n_kernels=n_kernels, seed=MODEL_SEED)
 
 
 def storm_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

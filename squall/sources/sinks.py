@@ -84,6 +84,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: l
             stored = spark.read.parquet(path).withColumn(partition, F.col(partition).cast("int"))
             for c in parts:
                 stored = stored.filter(F.col(c).isin(sorted({r[c] for r in values})))
+            # the touched keys were collected above, so their size is known
             current = stored.join(F.broadcast(touched), parts, "left_semi").select(*columns, *parts[1:])
         except Exception as e:  # the first merge creates the dataset
             if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
