@@ -38,13 +38,20 @@ LATE_CUTOFF = "2010-01-01 00:00:00"
 
 
 class Run:
-    """Intermediates of one job over one data folder."""
+    """Intermediates of one job over one data folder.
+
+    ``class_source`` chooses the storm classes that the catalogue and the
+    climatology are built on: the classifier's predictions for every
+    complete event (the default), or the distinct hand labels."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 job: str = "run"):
+                 job: str = "run", class_source: str = "predictions"):
+        if class_source not in ("predictions", "labels"):
+            raise ValueError(f"unknown class source {class_source!r}")
         self.spark = spark
         self.t = Tables(spark, data_dir)
         self.dir = run_dir(spark, job, work_dir)
+        self.class_source = class_source
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         return materialize(df, f"{self.dir}/{name}")
@@ -142,17 +149,24 @@ class Run:
         return SC.prediction_pairs(self.labelled, self.predictions)
 
     # ------------------------------------------------------------ climatology
+    @cached_property
+    def classes(self) -> DataFrame:
+        """The class table (station_id, date, storm_type) everything below uses."""
+        if self.class_source == "labels":
+            return CLIM.distinct_labels(self.t.storm_labels)
+        return self.predictions
+
     @cached_property
     def catalogue(self) -> DataFrame:
-        return CAT.storm_catalogue(self.descriptions, self.predictions)
+        return CAT.storm_catalogue(self.descriptions, self.classes)
 
     @cached_property
     def classified(self) -> DataFrame:
-        return self.save("classified_peaks", CLIM.classified_peaks(self.predictions, self.features))
+        return self.save("classified_peaks", CLIM.classified_peaks(self.classes, self.features))
 
     @cached_property
     def class_counts(self) -> DataFrame:
-        return CLIM.station_class_counts(self.predictions)
+        return CLIM.station_class_counts(self.classes)
 
     @cached_property
     def rates(self) -> DataFrame:

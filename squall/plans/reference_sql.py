@@ -249,9 +249,7 @@ GUST_RATIO_CLASSES = f"""WITH {CLEAN_CTE},
 {_RATIO_CTE}
 SELECT * FROM ratio_classes"""
 
-DAILY_PEAK_FEATURES = f"""WITH {CLEAN_CTE},
-{PEAKS_CTE},
-win AS (
+FEATURES_CTE = f"""fwin AS (
   SELECT p.station_id, p.date, p.ts AS peak_ts, p.windgust AS peak_gust,
     CAST(date_diff('minute', p.ts, c.ts) AS INTEGER) AS tdiff,
     c.windgust, c.temp, c.stnp, c.winddir, c.rainfall
@@ -259,24 +257,31 @@ win AS (
     ON c.station_id = p.station_id
    AND c.ts BETWEEN p.ts - INTERVAL 60 MINUTE AND p.ts + INTERVAL 60 MINUTE
 ),
-roll AS (
+froll AS (
   SELECT *, first_value(temp) OVER r AS temp_f, first_value(stnp) OVER r AS stnp_f,
     first_value(winddir) OVER r AS dir_f
-  FROM win
+  FROM fwin
   WINDOW r AS (PARTITION BY station_id, date ORDER BY tdiff RANGE BETWEEN 29 PRECEDING AND CURRENT ROW)
-)
-SELECT station_id, date, peak_ts AS ts, peak_gust AS windgust,
-  peak_gust / NULLIF(avg(windgust), 0) AS gustratio,
-  avg(CASE WHEN tdiff <= 0 THEN temp END) AS pretemp,
-  avg(CASE WHEN tdiff >= 0 THEN temp END) AS posttemp,
-  max(temp - temp_f) AS temprise, min(temp - temp_f) AS tempdrop,
-  max({_angle("winddir", "dir_f")}) AS dirrate,
-  min(stnp - stnp_f) AS prsdrop, max(stnp - stnp_f) AS prsrise,
-  peak_gust / NULLIF(list_avg(list_slice(list_sort(
-    list(windgust) FILTER (WHERE windgust IS NOT NULL), 'DESC'), 2, 11)), 0) AS emergence,
-  coalesce(sum(CASE WHEN tdiff <= 0 THEN rainfall END), 0.0::DOUBLE) AS prerain,
-  coalesce(sum(CASE WHEN tdiff >= 0 THEN rainfall END), 0.0::DOUBLE) AS postrain
-FROM roll GROUP BY station_id, date, peak_ts, peak_gust"""
+),
+features AS (
+  SELECT station_id, date, peak_ts AS ts, peak_gust AS windgust,
+    peak_gust / NULLIF(avg(windgust), 0) AS gustratio,
+    avg(CASE WHEN tdiff <= 0 THEN temp END) AS pretemp,
+    avg(CASE WHEN tdiff >= 0 THEN temp END) AS posttemp,
+    max(temp - temp_f) AS temprise, min(temp - temp_f) AS tempdrop,
+    max({_angle("winddir", "dir_f")}) AS dirrate,
+    min(stnp - stnp_f) AS prsdrop, max(stnp - stnp_f) AS prsrise,
+    peak_gust / NULLIF(list_avg(list_slice(list_sort(
+      list(windgust) FILTER (WHERE windgust IS NOT NULL), 'DESC'), 2, 11)), 0) AS emergence,
+    coalesce(sum(CASE WHEN tdiff <= 0 THEN rainfall END), 0.0::DOUBLE) AS prerain,
+    coalesce(sum(CASE WHEN tdiff >= 0 THEN rainfall END), 0.0::DOUBLE) AS postrain
+  FROM froll GROUP BY station_id, date, peak_ts, peak_gust
+)"""
+
+DAILY_PEAK_FEATURES = f"""WITH {CLEAN_CTE},
+{PEAKS_CTE},
+{FEATURES_CTE}
+SELECT * FROM features"""
 
 EVENT_QUALITY_GATE = f"""WITH {CLEAN_CTE},
 {PEAKS_CTE},
@@ -443,6 +448,249 @@ SELECT station_id, date, min(ts) AS first_ts, arg_min(windgust, ts) AS first_gus
 FROM clean WHERE windgust > 90 GROUP BY station_id, date"""
 
 
+# ---------------------------------------------------------------- over a class table
+# The catalogue and the climatology are exact given a class table
+# (station_id, date, storm_type). The statements below take the distinct
+# hand labels as that table, which is how the library builds them with
+# ``class_source="labels"``.
+
+_SNAKE = [c.lower().replace(" ", "_").replace("-", "_") for c in _CLASSES]
+_CONVECTIVE = ["Thunderstorm", "Front up", "Front down"]
+_NON_CONVECTIVE = ["Synoptic storm", "Synoptic front", "Storm-burst"]
+
+
+def _in(values: list[str]) -> str:
+    return ", ".join(f"'{v}'" for v in values)
+
+
+CLASSIFIED_CTE = f"""cp AS (
+  SELECT l.station_id, l.date, f.ts, f.windgust, f.gustratio,
+    CASE WHEN f.windgust > 150 AND f.gustratio > 9 AND l.storm_type <> 'Spike'
+         THEN 'Unclassified' ELSE l.storm_type END AS storm_type
+  FROM labels l JOIN features f ON f.station_id = l.station_id AND f.date = l.date
+),
+classified AS (
+  SELECT station_id, date, ts, windgust, gustratio, storm_type,
+    CASE WHEN storm_type IN ({_in(_CONVECTIVE)}) THEN 'convective'
+         WHEN storm_type IN ({_in(_NON_CONVECTIVE)}) THEN 'non-convective' END AS storm_group,
+    CASE WHEN month(date) IN (12, 1, 2) THEN 'DJF' WHEN month(date) IN (3, 4, 5) THEN 'MAM'
+         WHEN month(date) IN (6, 7, 8) THEN 'JJA' ELSE 'SON' END AS season
+  FROM cp
+)"""
+
+_CLASS_COUNT_CTE = """counts AS (
+  SELECT station_id, """ + ",\n    ".join(
+    f"count(*) FILTER (WHERE storm_type = '{c}') AS {n}" for c, n in zip(_CLASSES, _SNAKE)) + """
+  FROM labels GROUP BY station_id
+),
+rates AS (
+  SELECT c.station_id, s.stnLon AS lon, s.stnLat AS lat,
+    CAST(s.stnDataEndYear - s.stnDataStartYear + 1 AS INTEGER) AS record_years,
+    """ + " + ".join(_SNAKE[3:6]) + """ AS convective,
+    """ + " + ".join(_SNAKE[0:3]) + """ AS non_convective,
+    """ + " + ".join(_SNAKE) + """ AS storm_count
+  FROM counts c JOIN stations s ON s.stnNum = c.station_id
+)"""
+
+_CATALOGUE_SELECT = """SELECT p.ts AS datetimeUTC, p.ts_lst AS datetimeLST, p.station_id AS stnNum, p.windgust,
+  p.windspd AS windspeed, p.winddir, p.temp AS temperature, p.dewpoint,
+  f.prerain AS rainfallPre, f.postrain AS rainfallPost, f.pretemp AS tempPre, f.posttemp AS tempPost,
+  p.mslp AS meanSLP, p.stnp AS stnPressure, f.gustratio AS gustRatio, f.emergence,
+  l.storm_type AS stormType, r.category
+FROM peaks p
+JOIN features f ON f.station_id = p.station_id AND f.date = p.date
+JOIN ratio_classes r ON r.station_id = p.station_id AND r.date = p.date
+JOIN labels l ON l.station_id = p.station_id AND l.date = p.date"""
+
+_WEATHER_CTE = """wst AS (
+  SELECT CAST(stnNum AS INTEGER) AS station_id, """ + _OFFSET + """ AS off FROM stations
+),
+wd AS (
+  SELECT r.*, s.off, CAST(substr(gusttime, 1, 2) AS INTEGER) AS h,
+    CAST(substr(gusttime, 3, 2) AS INTEGER) AS m
+  FROM daily_reports r JOIN wst s ON r.stnNum = s.station_id
+  WHERE s.off IS NOT NULL AND regexp_full_match(gusttime, '([01][0-9]|2[0-3])[0-5][0-9]')
+),
+wp AS (
+  SELECT CAST(stnNum AS INTEGER) AS station_id,
+    make_timestamp(YYYY::BIGINT, MM::BIGINT, DD::BIGINT, h::BIGINT, m::BIGINT, 0.0) AS peak_lst, off,
+    [PresentWx00, PresentWx03, PresentWx06, PresentWx09, PresentWx12, PresentWx15, PresentWx18,
+     PresentWx21][least(7, (h + 1) // 3) + 1] AS pres,
+    [PastWx00, PastWx03, PastWx06, PastWx09, PastWx12, PastWx15, PastWx18,
+     PastWx21][((h // 3) + 1) % 8 + 1] AS past,
+    thunder, hail, duststorm
+  FROM wd
+),
+codes AS (SELECT CAST(code AS INTEGER) AS code, description FROM weather_codes),
+weather AS (
+  SELECT wp.station_id, wp.peak_lst - to_minutes(wp.off) AS ts,
+    coalesce(c1.description, wp.pres) AS present_weather,
+    coalesce(c2.description, wp.past) AS past_weather, wp.thunder, wp.hail, wp.duststorm
+  FROM wp
+  LEFT JOIN codes c1 ON c1.code = CASE WHEN regexp_full_match(trim(wp.pres), '[+-]?[0-9]+')
+                                       THEN TRY_CAST(trim(wp.pres) AS INTEGER) END
+  LEFT JOIN codes c2 ON c2.code = CASE WHEN regexp_full_match(trim(wp.past), '[+-]?[0-9]+')
+                                       THEN TRY_CAST(trim(wp.past) AS INTEGER) END
+),
+catalogue AS (
+""" + _CATALOGUE_SELECT + """
+),
+cww AS (
+  SELECT c.*, w.present_weather AS PresentWeatherCode, w.past_weather AS PastWeatherCode,
+    w.thunder, w.hail, w.duststorm
+  FROM catalogue c LEFT JOIN weather w ON w.station_id = c.stnNum AND w.ts = c.datetimeUTC
+)"""
+
+_BASE = f"""WITH {CLEAN_CTE},
+{PEAKS_CTE},
+{FEATURES_CTE},
+{_LABELS_CTE}"""
+
+STORM_CATALOGUE_OVER_LABELS = f"""WITH {CLEAN_CTE},
+{PEAKS_CTE},
+{FEATURES_CTE},
+{_RATIO_CTE},
+{_LABELS_CTE}
+{_CATALOGUE_SELECT}"""
+
+CATALOGUE_WITH_WEATHER_OVER_LABELS = f"""WITH {CLEAN_CTE},
+{PEAKS_CTE},
+{FEATURES_CTE},
+{_RATIO_CTE},
+{_LABELS_CTE},
+{_WEATHER_CTE}
+SELECT * FROM cww"""
+
+WEATHER_CROSSTABS_OVER_LABELS = f"""WITH {CLEAN_CTE},
+{PEAKS_CTE},
+{FEATURES_CTE},
+{_RATIO_CTE},
+{_LABELS_CTE},
+{_WEATHER_CTE},
+cells AS (
+  SELECT 'present' AS field, stormType AS storm_type, PresentWeatherCode AS value FROM cww
+  WHERE stormType <> 'Unclassified'
+  UNION ALL SELECT 'past', stormType, PastWeatherCode FROM cww WHERE stormType <> 'Unclassified'
+  UNION ALL SELECT 'thunder', stormType, thunder FROM cww
+  UNION ALL SELECT 'hail', stormType, hail FROM cww
+  UNION ALL SELECT 'duststorm', stormType, duststorm FROM cww
+)
+SELECT field, storm_type, value, count(*) AS events FROM cells WHERE value IS NOT NULL
+GROUP BY field, storm_type, value"""
+
+CLASSIFIED_PEAKS_OVER_LABELS = f"""{_BASE},
+{CLASSIFIED_CTE}
+SELECT * FROM classified"""
+
+GUST_QUANTILES_OVER_LABELS = f"""{_BASE},
+{CLASSIFIED_CTE},
+g AS (SELECT storm_type, windgust FROM classified WHERE storm_group IS NOT NULL)
+SELECT storm_type, count(*) AS n, quantile_cont(windgust, 0.5) AS p50, quantile_cont(windgust, 0.99) AS p99
+FROM g GROUP BY storm_type
+UNION ALL
+SELECT 'All', count(*), quantile_cont(windgust, 0.5), quantile_cont(windgust, 0.99) FROM g"""
+
+SEASONAL_COUNTS_OVER_LABELS = f"""{_BASE},
+{CLASSIFIED_CTE}
+SELECT storm_type, season, count(*) AS events FROM classified WHERE storm_group IS NOT NULL
+GROUP BY storm_type, season"""
+
+GUST_HISTOGRAM_OVER_LABELS = f"""{_BASE},
+{CLASSIFIED_CTE},
+g AS (SELECT storm_group, windgust FROM classified
+      WHERE storm_group IS NOT NULL AND windgust BETWEEN 60 AND 197.5),
+tot AS (SELECT storm_group, count(*) AS n FROM g GROUP BY storm_group),
+bins AS (SELECT range AS bin FROM range(55)),
+cnt AS (SELECT storm_group, CAST(least(floor((windgust - 60) / 2.5), 54) AS BIGINT) AS bin, count(*) AS c
+        FROM g GROUP BY ALL)
+SELECT t.storm_group, CAST(60 + 2.5 * b.bin AS DOUBLE) AS bin_low,
+  CAST(62.5 + 2.5 * b.bin AS DOUBLE) AS bin_high, coalesce(c.c, 0) AS count,
+  CAST(coalesce(c.c, 0) AS DOUBLE) / (t.n * 2.5) AS density
+FROM tot t CROSS JOIN bins b
+LEFT JOIN cnt c ON c.storm_group = t.storm_group AND c.bin = b.bin"""
+
+GUST_DENSITY_OVER_LABELS = f"""{_BASE},
+{CLASSIFIED_CTE},
+g AS (SELECT storm_type, windgust FROM classified WHERE storm_group IS NOT NULL),
+bw AS (
+  SELECT storm_type, count(*) AS n, stddev_samp(windgust) AS s,
+    quantile_cont(windgust, 0.75) - quantile_cont(windgust, 0.25) AS iqr
+  FROM g GROUP BY storm_type
+),
+h AS (
+  SELECT storm_type, n,
+    1.059 * (CASE WHEN iqr = 0 THEN s ELSE least(s, iqr / 1.349) END) * pow(n, -0.2) AS bandwidth
+  FROM bw WHERE n >= 2
+),
+grid AS (SELECT range AS x FROM range(60, 201))
+SELECT h.storm_type, CAST(grid.x AS INTEGER) AS x, h.n, h.bandwidth,
+  sum(exp(-0.5 * pow((grid.x - g.windgust) / h.bandwidth, 2))) / sqrt(2 * pi()) / (h.n * h.bandwidth) AS density
+FROM h JOIN g ON g.storm_type = h.storm_type CROSS JOIN grid
+WHERE h.bandwidth > 0
+GROUP BY h.storm_type, grid.x, h.n, h.bandwidth"""
+
+STATION_CLASS_COUNTS_OVER_LABELS = f"""WITH {_LABELS_CTE},
+{_CLASS_COUNT_CTE}
+SELECT * FROM counts"""
+
+STATION_STORM_RATES_OVER_LABELS = f"""WITH {_LABELS_CTE},
+{_CLASS_COUNT_CTE}
+SELECT station_id, lon, lat, record_years, convective, non_convective, storm_count,
+  CAST(convective AS DOUBLE) / NULLIF(record_years, 0) AS convective_rate,
+  CAST(non_convective AS DOUBLE) / NULLIF(record_years, 0) AS non_convective_rate
+FROM rates"""
+
+STATION_STORM_SHARES_OVER_LABELS = f"""WITH {_LABELS_CTE},
+{_CLASS_COUNT_CTE},
+shares AS (
+  SELECT r.station_id, """ + ",\n    ".join(
+    f"CAST(c.{n} AS DOUBLE) / NULLIF(r.storm_count, 0) AS share_{n}" for n in _SNAKE) + """,
+    CAST(r.convective AS DOUBLE) / NULLIF(r.storm_count, 0) AS share_convective,
+    CAST(r.non_convective AS DOUBLE) / NULLIF(r.storm_count, 0) AS share_non_convective
+  FROM rates r JOIN counts c ON c.station_id = r.station_id
+)
+SELECT * FROM shares"""
+
+_BREAKS = ", ".join(f"{i / 7!r}::DOUBLE" for i in range(1, 7))
+
+MAP_QUANTILE_CLASSES_OVER_LABELS = f"""WITH {_LABELS_CTE},
+{_CLASS_COUNT_CTE},
+v AS (
+  SELECT r.station_id, CAST(r.convective AS DOUBLE) / NULLIF(r.storm_count, 0) AS share_convective
+  FROM rates r
+),
+vals AS (SELECT * FROM v WHERE share_convective IS NOT NULL),
+b AS (SELECT quantile_cont(share_convective, [{_BREAKS}]) AS br FROM vals),
+k AS (
+  SELECT vals.station_id, vals.share_convective,
+    CAST(1 + len(list_filter(b.br, lambda x: x < vals.share_convective)) AS INTEGER) AS map_class, b.br
+  FROM vals, b
+)
+SELECT station_id, share_convective, map_class,
+  CASE WHEN map_class > 1 THEN br[map_class - 1] END AS lower,
+  CASE WHEN map_class < 7 THEN br[map_class] END AS upper
+FROM k"""
+
+
+def reference_sql_over_labels() -> dict[str, str]:
+    """Reference SQL of the class-table queries, with the distinct hand
+    labels as the class table."""
+    return {
+        "storm_catalogue": STORM_CATALOGUE_OVER_LABELS,
+        "catalogue_with_weather": CATALOGUE_WITH_WEATHER_OVER_LABELS,
+        "weather_crosstabs": WEATHER_CROSSTABS_OVER_LABELS,
+        "classified_peaks": CLASSIFIED_PEAKS_OVER_LABELS,
+        "gust_quantiles": GUST_QUANTILES_OVER_LABELS,
+        "seasonal_counts": SEASONAL_COUNTS_OVER_LABELS,
+        "gust_histogram": GUST_HISTOGRAM_OVER_LABELS,
+        "gust_density": GUST_DENSITY_OVER_LABELS,
+        "station_class_counts": STATION_CLASS_COUNTS_OVER_LABELS,
+        "station_storm_rates": STATION_STORM_RATES_OVER_LABELS,
+        "station_storm_shares": STATION_STORM_SHARES_OVER_LABELS,
+        "map_quantile_classes": MAP_QUANTILE_CLASSES_OVER_LABELS,
+    }
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {
