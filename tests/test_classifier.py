@@ -5,6 +5,7 @@ storm shapes it has not seen."""
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import numpy as np
 import pytest
@@ -130,3 +131,25 @@ def test_sweep_fits_every_size_and_repeat(spark):
         F.avg((F.col("observed") == F.col("predicted")).cast("double")).alias("acc")).collect()}
     assert set(acc) == {(0, 60), (0, 150), (1, 60), (1, 150)}
     assert min(acc.values()) >= 0.9
+
+
+def test_distributed_fit_matches_the_broadcast_fit(spark):
+    rng = np.random.default_rng(21)
+    rows = []
+    for kind, label in ((0, "Thunderstorm"), (1, "Synoptic storm")):
+        for i, ch in enumerate(_storms(rng, kind, 12)):
+            rows.append((kind, dt.date(2003, 1, 1) + dt.timedelta(days=i), label, ch))
+    df = spark.createDataFrame(rows, "station_id int, date date, storm_type string, channels array<array<double>>")
+    scaler = spark.createDataFrame([(c, 0.0, 1.0, 1.0) for c in CL.K.CLASSIFIER_CHANNELS],
+                                   "channel string, mean double, std double, scale double")
+    small = CL.fit_ridge_kernel_classifier(df, scaler, n_kernels=60, seed=4, block_size=30,
+                                           alphas=(50.0,))
+    big = CL.fit_ridge_kernel_classifier(df.repartition(3), scaler, n_kernels=60, seed=4,
+                                         max_events=5, large_alpha=50.0,
+                                         work_path=tempfile.mkdtemp(prefix="squall-ridge-"))
+    assert small.classes == big.classes and small.alpha == big.alpha
+    a = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(small, df).collect()}
+    b = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(big, df).collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert np.allclose(a[k], b[k], rtol=1e-6, atol=1e-8)
