@@ -44,13 +44,13 @@ def _key(row):
     return tuple(k(v) for v in row)
 
 
-def _close(a, b, rel=1e-9, abs_=1e-9) -> bool:
+def values_close(a, b, rel=1e-9, abs_=1e-9) -> bool:
     if isinstance(a, float) or isinstance(b, float):
         if a is None or b is None:
             return a is b
         return math.isclose(a, b, rel_tol=rel, abs_tol=abs_)
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        return len(a) == len(b) and all(values_close(x, y, rel, abs_) for x, y in zip(a, b))
     return a == b
 
 
@@ -61,5 +61,5 @@ def assert_same(spark_df, sql: str, folder: str, rel: float = 1e-9) -> int:
     want = sorted((_norm(tuple(r)) for r in want), key=_key)
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} rows"
     for g, w in zip(got, want):
-        assert _close(g, w, rel), f"row differs:\n spark  {g}\n duckdb {w}"
+        assert values_close(g, w, rel), f"row differs:\n spark  {g}\n duckdb {w}"
     return len(got)

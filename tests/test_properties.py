@@ -18,6 +18,7 @@ from squall.operators import events as EV
 from squall.operators import extremes as EX
 from squall.operators import peaks as PK
 from squall.sources.tables import Tables
+from tests.compare import values_close
 from tests.conftest import data_dir
 
 
@@ -36,7 +37,9 @@ def test_results_ignore_order_and_partitioning(spark):
     clean2 = CLN.clean_observations(shuffled_obs, t.stations.repartition(3))
     p1, p2 = PK.daily_peaks(clean), PK.daily_peaks(clean2)
     assert _rows(p1) == _rows(p2)
-    assert _rows(PK.gust_ratio_classes(clean, p1)) == _rows(PK.gust_ratio_classes(clean2, p2))
+    # means may differ in the last bits with the summation order
+    r1, r2 = _rows(PK.gust_ratio_classes(clean, p1)), _rows(PK.gust_ratio_classes(clean2, p2))
+    assert len(r1) == len(r2) and all(values_close(a, b) for a, b in zip(r1, r2))
     s1 = EV.event_series(clean, p1)
     s2 = EV.event_series(clean2.repartition(5), p2)
     assert s1.count() == s2.count()
