@@ -226,16 +226,21 @@ def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None
 
 
 def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute rows that cannot be placed in UTC (station not in the register, or a state
+    without an offset), with the reason; repeats kept."""
     t = Tables(spark, data_dir)
     return CLN.observation_rejects(t.minute_obs, t.stations)
 
 
 def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered minute files whose (path, checksum) pair is not yet in the ingest ledger."""
     t = Tables(spark, data_dir)
     return FI.unprocessed_files(t.deliveries, t.ingest_ledger)
 
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file seen in the minute table: its station, row count, local time range
+    and delivery facts."""
     t = Tables(spark, data_dir)
     return FI.source_lineage(t.minute_obs, t.deliveries)
 
@@ -261,6 +266,8 @@ def merge_late_files(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def station_register(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The cleaned station list (trimmed text, typed numbers, record length, UTC offset), also
+    written as GeoJSON points."""
     r = Run(spark, data_dir, work_dir, "station_register")
     reg = r.register
     SK.write_feature_collection(SK.point_features(reg), f"{r.dir}/station_register.geojson")
@@ -268,29 +275,40 @@ def station_register(spark: SparkSession, data_dir: str, work_dir: str | None =
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local-standard year: days, minutes, and how complete and how good the
+    gust and temperature records are."""
     return CLN.station_completeness(Run(spark, data_dir, job="station_completeness").clean)
 
 
 def daily_network_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations of the daily network with their gust-day counts and whether they reach the
+    five- and ten-year lists."""
     t = Tables(spark, data_dir)
     return NET.daily_network_station_list(t.daily_reports, t.stations)
 
 
 def hq_station_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated training stations that are in the register, with location, record years and
+    completeness."""
     t = Tables(spark, data_dir)
     return CLN.hq_station_selection(t.hq_stations, t.stations)
 
 
 def record_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station counts by record length and by percent complete, in 5-unit bins."""
     t = Tables(spark, data_dir)
     return CLIM.record_length_histogram(CLN.station_register(t.stations))
 
 
 def approx_gust_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: the exact count of good gusts and approximate quantiles from mergeable
+    sketches."""
     return NET.approx_gust_quantiles(Run(spark, data_dir, job="approx_gust_quantiles").clean)
 
 
 def approx_event_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct windy station-days and stations per state and year, from
+    HyperLogLog sketches."""
     r = Run(spark, data_dir, job="approx_event_day_counts")
     return NET.approx_event_day_counts(NET.with_state(r.peaks, r.t.stations))
 
@@ -298,20 +316,27 @@ def approx_event_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- peaks
 
 def daily_peaks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each station's peak gust per UTC day with the whole clean row at that minute, written
+    partitioned by station."""
     r = Run(spark, data_dir, work_dir, "daily_peaks")
     return r.save_by_station("daily_peaks_by_station", r.peaks, PK.PEAK_COLUMNS)
 
 
 def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thirteen daily aggregates of gust, wind speed, temperature and dew point per station and
+    UTC day."""
     return PK.daily_statistics(Run(spark, data_dir, job="daily_statistics").clean)
 
 
 def daily_peak_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eleven features of the weather within an hour of every daily peak gust."""
     r = Run(spark, data_dir, job="daily_peak_features")
     return PK.daily_peak_features(r.clean, r.peaks)
 
 
 def gust_ratio_classes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every daily peak classified synoptic or convective by its two-sided gust ratios, written
+    partitioned by station."""
     r = Run(spark, data_dir, work_dir, "gust_ratio_classes")
     cols = [*KEY, "ts", "windgust", "v1", "v2", "r1", "r2", "category"]
     return r.save_by_station("gust_ratio_classes", PK.gust_ratio_classes(r.clean, r.peaks), cols)
@@ -320,6 +345,8 @@ def gust_ratio_classes(spark: SparkSession, data_dir: str, work_dir: str | None
 # ---------------------------------------------------------------- events
 
 def event_series(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The two-hour series around every daily peak above 60 km/h that passes the missing-data
+    gate, written partitioned by station."""
     r = Run(spark, data_dir, work_dir, "event_series")
     return r.save_by_station("event_series_by_station", r.series, EV.SERIES_COLUMNS)
 
@@ -336,15 +363,20 @@ def training_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per candidate event: rows present, percent missing of each gated measure, and whether it
+    passes."""
     r = Run(spark, data_dir, job="event_quality_gate")
     return EV.event_quality_gate(r.clean, r.peaks)
 
 
 def events_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct extracted events per station with their row count and date range."""
     return EV.events_per_station(Run(spark, data_dir, job="events_per_station").series)
 
 
 def complete_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Events fit for the classifier (all 121 minutes, gaps filled within the event); dropped
+    events are recorded with a reason."""
     r = Run(spark, data_dir, work_dir, "complete_events")
     EV.complete_event_rejects(r.series).write.mode("overwrite").parquet(f"{r.dir}/rejected_events")
     return r.complete
@@ -359,20 +391,24 @@ def incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One channel-major 4 x 121 array per complete event, unscaled."""
     return Run(spark, data_dir, job="event_tensors").tensors
 
 
 # ---------------------------------------------------------------- classifier
 
 def labelled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct hand labels that describe a complete event, aligned by key."""
     return Run(spark, data_dir, job="labelled_training_set").labelled
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled events split into a fixed-size, seeded test set and a training set."""
     return Run(spark, data_dir, job="holdout_split").split
 
 
 def channel_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-channel mean, population std and scale fitted on the training events."""
     return Run(spark, data_dir, job="channel_scaler").scaler
 
 
@@ -402,10 +438,13 @@ def kernel_features(spark: SparkSession, data_dir: str, n_kernels: int = N_KERNE
 
 
 def storm_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A storm type for every complete event from the classifier trained on the training split,
+    written partitioned by station."""
     return Run(spark, data_dir, job="storm_type_predictions").predictions
 
 
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event by class decision scores of the classifier, with the winning class marked."""
     r = Run(spark, data_dir, job="class_scores")
     if r.model is None:
         return spark.createDataFrame(
@@ -414,6 +453,7 @@ def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, Heidke and Gerrity scores of the classifier on the held-out test events."""
     r = Run(spark, data_dir, job="holdout_evaluation")
     test = r.split.filter(F.col("split") == "test")
     n_test = test.count()
@@ -447,20 +487,24 @@ def kernel_sweep(spark: SparkSession, data_dir: str, repeats: int = 50) -> DataF
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed against predicted storm-type counts over the labelled events, zero cells kept."""
     return SC.confusion_matrix(Run(spark, data_dir, job="confusion_matrix").pairs)
 
 
 def skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, Heidke and Gerrity scores of predictions against hand labels."""
     return SC.skill_scores(Run(spark, data_dir, job="skill_scores").pairs)
 
 
 def misclassified_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled convective events that the classifier called synoptic storms."""
     return SC.misclassified_events(Run(spark, data_dir, job="misclassified_events").pairs)
 
 
 # ---------------------------------------------------------------- labels
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct labelled events per storm type in the fixed class order, with shares."""
     t = Tables(spark, data_dir)
     return CLIM.class_counts(CLIM.distinct_labels(t.storm_labels))
 
@@ -474,16 +518,19 @@ def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-assigned storm types cross-tabulated against the gust-ratio category."""
     r = Run(spark, data_dir, job="compare_schemes")
     return CLIM.compare_schemes(r.t.storm_labels, PK.gust_ratio_classes(r.clean, r.peaks))
 
 
 def spike_review_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series of every event labelled as a spike."""
     r = Run(spark, data_dir, job="spike_review_set")
     return CLIM.spike_review_set(r.series, r.t.storm_labels)
 
 
 def mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Composite mean of each measure by labelled storm type and minute offset."""
     r = Run(spark, data_dir, job="mean_profiles")
     return CLIM.mean_profiles(r.series, r.t.storm_labels)
 
@@ -491,10 +538,14 @@ def mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- catalogue
 
 def storm_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published storm catalogue: classified daily peaks with features, storm type and
+    ratio category."""
     return Run(spark, data_dir, job="storm_catalogue").catalogue
 
 
 def catalogue_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue with the observer's weather at the exact peak minute, also exported as
+    CSV."""
     r = Run(spark, data_dir, job="catalogue_with_weather")
     out = r.save("catalogue_with_weather", r.catalogue_weather)
     SK.export_csv(out, f"{r.dir}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
@@ -514,21 +565,27 @@ def catalogue_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily reports placed at the UTC minute of the day's peak gust, with present and past
+    weather decoded."""
     t = Tables(spark, data_dir)
     return CAT.decoded_daily_weather(t.daily_reports, t.stations, t.weather_codes)
 
 
 def weather_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm type against present weather, past weather, thunder, hail and dust storm, stacked."""
     return CAT.weather_crosstabs(Run(spark, data_dir, job="weather_crosstabs").catalogue_weather)
 
 
 # ---------------------------------------------------------------- climatology
 
 def station_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station by storm-type counts of the classified events, zero-filled."""
     return Run(spark, data_dir, job="station_class_counts").class_counts
 
 
 def station_storm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convective and non-convective totals and annual rates per station, also written as
+    GeoJSON."""
     r = Run(spark, data_dir, job="station_storm_rates")
     rates = r.save("station_storm_rates", r.rates)
     SK.write_feature_collection(SK.point_features(rates), f"{r.dir}/station_storm_rates.geojson")
@@ -536,62 +593,77 @@ def station_storm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_storm_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each storm type's and storm group's share of a station's events."""
     return Run(spark, data_dir, job="station_storm_shares").shares
 
 
 def map_quantile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven equal-count classes of the stations' convective share."""
     return CLIM.quantile_classes(Run(spark, data_dir, job="map_quantile_classes").shares,
                                  "share_convective")
 
 
 def classified_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily peaks with storm type (spurious gusts reclassified), storm group and season."""
     return Run(spark, data_dir, job="classified_peaks").classified
 
 
 def gust_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 99th percentile of peak gust per storm type and overall."""
     return CLIM.gust_quantiles(Run(spark, data_dir, job="gust_quantiles").classified)
 
 
 def seasonal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm type by season counts of classified peaks."""
     return CLIM.seasonal_counts(Run(spark, data_dir, job="seasonal_counts").classified)
 
 
 def gust_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and density of peak gusts per storm group in 2.5 km/h bins."""
     return CLIM.gust_histogram(Run(spark, data_dir, job="gust_histogram").classified)
 
 
 # ---------------------------------------------------------------- extremes
 
 def gpd_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Generalised Pareto tail fits with fixed shape per station and storm group."""
     return Run(spark, data_dir, job="gpd_fits").fits
 
 
 def return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gust return levels for twelve return periods per station and storm group."""
     return Run(spark, data_dir, job="return_levels").levels
 
 
 def gpd_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted tail density on whole gusts from 62 to 199 km/h."""
     return EX.gpd_density(Run(spark, data_dir, job="gpd_density").fits)
 
 
 def annual_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual probability that each gust speed is exceeded, per storm group and combined."""
     return EX.annual_exceedance(Run(spark, data_dir, job="annual_exceedance").fits)
 
 
 def gust_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gaussian kernel density of peak gusts per storm type on whole km/h from 60 to 200."""
     return Run(spark, data_dir, job="gust_density").kde
 
 
 def fit_gpd_to_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares Pareto shape and scale against the kernel density per storm type, with
+    covariance."""
     r = Run(spark, data_dir, job="fit_gpd_to_density")
     return EX.fit_gpd_to_density(r.kde, r.classified)
 
 
 def station_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: group shares, annual rates and 100-year gusts."""
     return Run(spark, data_dir, job="station_frequency").frequency
 
 
 def station_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station hazard table, also written as GeoJSON points tagged EPSG:7844."""
     r = Run(spark, data_dir, job="station_hazard")
     hz = r.save("station_hazard", r.hazard)
     SK.write_feature_collection(SK.point_features(hz), f"{r.dir}/station_hazard.geojson")
@@ -599,6 +671,7 @@ def station_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_features_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hazard-table rows as GeoJSON point features, written as one FeatureCollection."""
     r = Run(spark, data_dir, job="station_features_geojson")
     feats = r.save("station_features", SK.point_features(r.hazard))
     SK.write_feature_collection(feats, f"{r.dir}/station_hazard.geojson")
