@@ -138,3 +138,16 @@ def test_station_hazard_from_frequency(run):
     hz = run.hazard.toPandas()
     assert hz.station_id.is_unique and not hz[["lon", "lat"]].duplicated().any()
     assert hz.conARI100.notna().all() and hz.nonARI100.notna().all()
+
+
+def test_density_tail_fit_is_the_least_squares_minimum(run):
+    kde = run.kde.toPandas()
+    fits = EX.fit_gpd_to_density(run.kde, run.classified).toPandas()
+    assert set(fits.storm_type) == set(kde.storm_type)
+    for _, f in fits.iterrows():
+        g = kde[kde.storm_type == f.storm_type].sort_values("x")
+        x, y = g.x.to_numpy(float), g.density.to_numpy(float)
+        xi, sg = np.meshgrid(np.linspace(-0.5, 0.5, 201), np.geomspace(0.5, 2000, 600))
+        best = min(((EX._pdf(x, f.mu, s, a) - y) ** 2).sum() for a, s in zip(xi.ravel(), sg.ravel()))
+        assert f.sse <= best * (1 + 1e-6)
+        assert f.sse == pytest.approx(((EX._pdf(x, f.mu, f.sigma, f.xi) - y) ** 2).sum(), rel=1e-9)
