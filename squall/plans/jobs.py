@@ -10,6 +10,7 @@ unless ``work_dir`` is given."""
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,12 +38,29 @@ SPLIT_SEED = 1000
 LATE_CUTOFF = "2010-01-01 00:00:00"
 
 
+def write_by_station(path: str, df: DataFrame, columns: list[str],
+                     year_of: str | None = None) -> DataFrame:
+    """Writes ``df`` partitioned by station and reads it back in ``columns``."""
+    SK.write_dataset(df, path, year_of=year_of)
+    return SK.read_dataset(df.sparkSession, path, columns, schema=df.schema)
+
+
+# Runs shared by the jobs of one Spark application, by data folder and class source.
+_SHARED: dict[tuple[str, str, str], "Run"] = {}
+
+
 class Run:
-    """Intermediates of one job over one data folder.
+    """Intermediates of jobs over one data folder.
 
     ``class_source`` chooses the storm classes that the catalogue and the
     climatology are built on: the classifier's predictions for every
-    complete event (the default), or the distinct hand labels."""
+    complete event (the default), or the distinct hand labels.
+
+    Each intermediate (the clean table, daily peaks, event series, the
+    trained classifier, ...) is built once per Run and written to its
+    folder. :meth:`open` hands every job of a Spark application the same Run
+    for a data folder, so the jobs of one session share those tables: the
+    folder is taken as a fixed snapshot for the life of the application."""
 
     def __init__(self, spark: SparkSession, data_dir: str, work_dir: str | None = None,
                  job: str = "run", class_source: str = "predictions"):
@@ -51,16 +69,34 @@ class Run:
         self.spark = spark
         self.t = Tables(spark, data_dir)
         self.dir = run_dir(spark, job, work_dir)
+        self.fixed = work_dir is not None
         self.class_source = class_source
 
+    @classmethod
+    def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None,
+             job: str = "run", class_source: str = "predictions") -> "Run":
+        """With a ``work_dir``, a Run writing to ``work_dir/job``, so a rerun
+        rewrites the same tables in place. Without one, the application's
+        shared Run for this data folder."""
+        if work_dir is not None:
+            return cls(spark, data_dir, work_dir, job, class_source)
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), class_source)
+        if key not in _SHARED:
+            _SHARED[key] = cls(spark, data_dir, None, "shared", class_source)
+        return _SHARED[key]
+
+    def output(self, job: str) -> str:
+        """The folder for one job's own outputs: the Run's folder when it is
+        fixed, otherwise a new folder per call, so a later call never
+        overwrites files an earlier result still reads."""
+        return self.dir if self.fixed else f"{self.dir}/outputs/{job}/{uuid.uuid4().hex}"
+
     def save(self, name: str, df: DataFrame) -> DataFrame:
         return materialize(df, f"{self.dir}/{name}")
 
     def save_by_station(self, name: str, df: DataFrame, columns: list[str],
                         year_of: str | None = None) -> DataFrame:
-        path = f"{self.dir}/{name}"
-        SK.write_dataset(df, path, year_of=year_of)
-        return SK.read_dataset(self.spark, path, columns, schema=df.schema)
+        return write_by_station(f"{self.dir}/{name}", df, columns, year_of)
 
     # ------------------------------------------------------------ observations
     @cached_property
@@ -216,10 +252,11 @@ def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None
     rows are quarantined beside it, and only then are the delivered files
     recorded in a ledger (a copy seeded from the given ledger). A rerun over
     the same input rewrites the same partitions with the same rows."""
-    r = Run(spark, data_dir, work_dir, "clean_observations")
+    r = Run.open(spark, data_dir, work_dir, "clean_observations")
     clean = r.clean
-    r.rejects.write.mode("overwrite").parquet(f"{r.dir}/observation_rejects")
-    ledger = f"{r.dir}/ingest_ledger"
+    out = r.output("clean_observations")
+    r.rejects.write.mode("overwrite").parquet(f"{out}/observation_rejects")
+    ledger = f"{out}/ingest_ledger"
     r.t.ingest_ledger.write.mode("overwrite").parquet(ledger)
     FI.record_processed(FI.unprocessed_files(r.t.deliveries, r.t.ingest_ledger), ledger)
     return clean
@@ -250,16 +287,17 @@ def merge_late_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     """Builds the clean table from files received up to the cutoff, then
     upserts the rows received later into it in place (latest receipt wins
     per station-minute); only the touched station partitions are rewritten."""
-    r = Run(spark, data_dir, work_dir, "merge_late_files")
+    r = Run.open(spark, data_dir, work_dir, "merge_late_files")
     obs, st = r.t.minute_obs, r.t.stations
     cut = F.lit(cutoff).cast("timestamp_ntz")
     cols = CLN.CLEAN_COLUMNS + ["received_at"]
-    table = f"{r.dir}/clean_table"
+    out = r.output("merge_late_files")
+    table = f"{out}/clean_table"
     SK.write_dataset(CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") <= cut), st),
                      table, year_of="date")
     late = CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") > cut), st)
     SK.upsert_partitions(spark, table, late, ["station_id", "ts"], "received_at", cols,
-                         staging=f"{r.dir}/staging", year_of="date")
+                         staging=f"{out}/staging", year_of="date")
     out = SK.read_dataset(spark, table, cols)
     return out.select("station_id", "ts", "windgust", "temp", "received_at",
                       (F.col("received_at") > cut).alias("merged"))
@@ -268,16 +306,17 @@ def merge_late_files(spark: SparkSession, data_dir: str, work_dir: str | None =
 def station_register(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The cleaned station list (trimmed text, typed numbers, record length, UTC offset), also
     written as GeoJSON points."""
-    r = Run(spark, data_dir, work_dir, "station_register")
+    r = Run.open(spark, data_dir, work_dir, "station_register")
     reg = r.register
-    SK.write_feature_collection(SK.point_features(reg), f"{r.dir}/station_register.geojson")
+    SK.write_feature_collection(SK.point_features(reg),
+                                f"{r.output('station_register')}/station_register.geojson")
     return reg
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local-standard year: days, minutes, and how complete and how good the
     gust and temperature records are."""
-    return CLN.station_completeness(Run(spark, data_dir, job="station_completeness").clean)
+    return CLN.station_completeness(Run.open(spark, data_dir, job="station_completeness").clean)
 
 
 def daily_network_station_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,13 +342,13 @@ def record_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_gust_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: the exact count of good gusts and approximate quantiles from mergeable
     sketches."""
-    return NET.approx_gust_quantiles(Run(spark, data_dir, job="approx_gust_quantiles").clean)
+    return NET.approx_gust_quantiles(Run.open(spark, data_dir, job="approx_gust_quantiles").clean)
 
 
 def approx_event_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct windy station-days and stations per state and year, from
     HyperLogLog sketches."""
-    r = Run(spark, data_dir, job="approx_event_day_counts")
+    r = Run.open(spark, data_dir, job="approx_event_day_counts")
     return NET.approx_event_day_counts(NET.with_state(r.peaks, r.t.stations))
 
 
@@ -318,28 +357,29 @@ def approx_event_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_peaks(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Each station's peak gust per UTC day with the whole clean row at that minute, written
     partitioned by station."""
-    r = Run(spark, data_dir, work_dir, "daily_peaks")
-    return r.save_by_station("daily_peaks_by_station", r.peaks, PK.PEAK_COLUMNS)
+    r = Run.open(spark, data_dir, work_dir, "daily_peaks")
+    return write_by_station(f"{r.output('daily_peaks')}/daily_peaks", r.peaks, PK.PEAK_COLUMNS)
 
 
 def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirteen daily aggregates of gust, wind speed, temperature and dew point per station and
     UTC day."""
-    return PK.daily_statistics(Run(spark, data_dir, job="daily_statistics").clean)
+    return PK.daily_statistics(Run.open(spark, data_dir, job="daily_statistics").clean)
 
 
 def daily_peak_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven features of the weather within an hour of every daily peak gust."""
-    r = Run(spark, data_dir, job="daily_peak_features")
+    r = Run.open(spark, data_dir, job="daily_peak_features")
     return PK.daily_peak_features(r.clean, r.peaks)
 
 
 def gust_ratio_classes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every daily peak classified synoptic or convective by its two-sided gust ratios, written
     partitioned by station."""
-    r = Run(spark, data_dir, work_dir, "gust_ratio_classes")
+    r = Run.open(spark, data_dir, work_dir, "gust_ratio_classes")
     cols = [*KEY, "ts", "windgust", "v1", "v2", "r1", "r2", "category"]
-    return r.save_by_station("gust_ratio_classes", PK.gust_ratio_classes(r.clean, r.peaks), cols)
+    return write_by_station(f"{r.output('gust_ratio_classes')}/gust_ratio_classes",
+                            r.ratio_classes.select(*cols), cols)
 
 
 # ---------------------------------------------------------------- events
@@ -347,14 +387,15 @@ def gust_ratio_classes(spark: SparkSession, data_dir: str, work_dir: str | None
 def event_series(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The two-hour series around every daily peak above 60 km/h that passes the missing-data
     gate, written partitioned by station."""
-    r = Run(spark, data_dir, work_dir, "event_series")
-    return r.save_by_station("event_series_by_station", r.series, EV.SERIES_COLUMNS)
+    r = Run.open(spark, data_dir, work_dir, "event_series")
+    return write_by_station(f"{r.output('event_series')}/event_series", r.series,
+                            EV.SERIES_COLUMNS)
 
 
 def training_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong-gust events at the curated stations; the station filter is
     applied to the peaks before the interval join."""
-    r = Run(spark, data_dir, job="training_event_series")
+    r = Run.open(spark, data_dir, job="training_event_series")
     hq = r.t.hq_stations.select(F.col("stnNum").cast("int").alias("station_id"))
     # the curated list grows with the network: Spark's size-checked join
     # selection decides whether to broadcast it
@@ -365,20 +406,21 @@ def training_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate event: rows present, percent missing of each gated measure, and whether it
     passes."""
-    r = Run(spark, data_dir, job="event_quality_gate")
+    r = Run.open(spark, data_dir, job="event_quality_gate")
     return EV.event_quality_gate(r.clean, r.peaks)
 
 
 def events_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct extracted events per station with their row count and date range."""
-    return EV.events_per_station(Run(spark, data_dir, job="events_per_station").series)
+    return EV.events_per_station(Run.open(spark, data_dir, job="events_per_station").series)
 
 
 def complete_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Events fit for the classifier (all 121 minutes, gaps filled within the event); dropped
     events are recorded with a reason."""
-    r = Run(spark, data_dir, work_dir, "complete_events")
-    EV.complete_event_rejects(r.series).write.mode("overwrite").parquet(f"{r.dir}/rejected_events")
+    r = Run.open(spark, data_dir, work_dir, "complete_events")
+    EV.complete_event_rejects(r.series).write.mode("overwrite").parquet(
+        f"{r.output('complete_events')}/rejected_events")
     return r.complete
 
 
@@ -386,36 +428,36 @@ def incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events of the series that cannot reach the classifier, with the
     reason: 'short' (not every minute offset present) or the channels left
     entirely NULL."""
-    r = Run(spark, data_dir, job="incomplete_events")
+    r = Run.open(spark, data_dir, job="incomplete_events")
     return EV.complete_event_rejects(r.series)
 
 
 def event_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One channel-major 4 x 121 array per complete event, unscaled."""
-    return Run(spark, data_dir, job="event_tensors").tensors
+    return Run.open(spark, data_dir, job="event_tensors").tensors
 
 
 # ---------------------------------------------------------------- classifier
 
 def labelled_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct hand labels that describe a complete event, aligned by key."""
-    return Run(spark, data_dir, job="labelled_training_set").labelled
+    return Run.open(spark, data_dir, job="labelled_training_set").labelled
 
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled events split into a fixed-size, seeded test set and a training set."""
-    return Run(spark, data_dir, job="holdout_split").split
+    return Run.open(spark, data_dir, job="holdout_split").split
 
 
 def channel_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-channel mean, population std and scale fitted on the training events."""
-    return Run(spark, data_dir, job="channel_scaler").scaler
+    return Run.open(spark, data_dir, job="channel_scaler").scaler
 
 
 def storm_classifier_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fits and stores the classifier; returns one row per class with the
     model's settings and intercept."""
-    r = Run(spark, data_dir, job="storm_classifier_model")
+    r = Run.open(spark, data_dir, job="storm_classifier_model")
     m = r.model
     if m is None:
         return spark.createDataFrame(
@@ -433,19 +475,19 @@ def kernel_features(spark: SparkSession, data_dir: str, n_kernels: int = N_KERNE
     """Kernel features of every event tensor, after the channel scaling and
     per-series normalisation the classifier uses: for kernel k, element 2k
     is the share of positive outputs and 2k + 1 the maximum."""
-    r = Run(spark, data_dir, job="kernel_features")
+    r = Run.open(spark, data_dir, job="kernel_features")
     return CL.kernel_feature_table(r.tensors, r.scaler, n_kernels=n_kernels, seed=MODEL_SEED)
 
 
 def storm_type_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A storm type for every complete event from the classifier trained on the training split,
     written partitioned by station."""
-    return Run(spark, data_dir, job="storm_type_predictions").predictions
+    return Run.open(spark, data_dir, job="storm_type_predictions").predictions
 
 
 def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event by class decision scores of the classifier, with the winning class marked."""
-    r = Run(spark, data_dir, job="class_scores")
+    r = Run.open(spark, data_dir, job="class_scores")
     if r.model is None:
         return spark.createDataFrame(
             [], "station_id int, date date, storm_type string, score double, winner boolean")
@@ -454,7 +496,7 @@ def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, Heidke and Gerrity scores of the classifier on the held-out test events."""
-    r = Run(spark, data_dir, job="holdout_evaluation")
+    r = Run.open(spark, data_dir, job="holdout_evaluation")
     test = r.split.filter(F.col("split") == "test")
     n_test = test.count()
     pairs = SC.prediction_pairs(test, r.predictions)
@@ -468,10 +510,10 @@ def kernel_sweep(spark: SparkSession, data_dir: str, repeats: int = 50) -> DataF
     """Skill and fit-plus-predict time at seven kernel counts, each fitted
     ``repeats`` times with fresh kernels on the training split and scored on
     the test split."""
-    r = Run(spark, data_dir, job="kernel_sweep")
+    r = Run.open(spark, data_dir, job="kernel_sweep")
     preds = CL.kernel_sweep_predictions(r._split_tensors("train"), r._split_tensors("test"),
                                         r.scaler, repeats=repeats, seed=MODEL_SEED)
-    preds = r.save("sweep_predictions", preds)
+    preds = materialize(preds, f"{r.output('kernel_sweep')}/sweep_predictions")
     skill = SC.skill_scores(preds, by=["repeat", "n_kernels"])
     secs = preds.groupBy("repeat", "n_kernels").agg(F.first("seconds").alias("seconds"))
     runs = skill.join(secs, ["repeat", "n_kernels"])
@@ -488,17 +530,17 @@ def kernel_sweep(spark: SparkSession, data_dir: str, repeats: int = 50) -> DataF
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observed against predicted storm-type counts over the labelled events, zero cells kept."""
-    return SC.confusion_matrix(Run(spark, data_dir, job="confusion_matrix").pairs)
+    return SC.confusion_matrix(Run.open(spark, data_dir, job="confusion_matrix").pairs)
 
 
 def skill_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, Heidke and Gerrity scores of predictions against hand labels."""
-    return SC.skill_scores(Run(spark, data_dir, job="skill_scores").pairs)
+    return SC.skill_scores(Run.open(spark, data_dir, job="skill_scores").pairs)
 
 
 def misclassified_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled convective events that the classifier called synoptic storms."""
-    return SC.misclassified_events(Run(spark, data_dir, job="misclassified_events").pairs)
+    return SC.misclassified_events(Run.open(spark, data_dir, job="misclassified_events").pairs)
 
 
 # ---------------------------------------------------------------- labels
@@ -513,25 +555,25 @@ def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted events per storm type at each station, every class listed in
     the fixed order (zero when absent), with its share of the station's
     events."""
-    r = Run(spark, data_dir, job="predicted_class_counts")
+    r = Run.open(spark, data_dir, job="predicted_class_counts")
     return CLIM.class_counts(r.predictions, by=["station_id"])
 
 
 def compare_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-assigned storm types cross-tabulated against the gust-ratio category."""
-    r = Run(spark, data_dir, job="compare_schemes")
+    r = Run.open(spark, data_dir, job="compare_schemes")
     return CLIM.compare_schemes(r.t.storm_labels, PK.gust_ratio_classes(r.clean, r.peaks))
 
 
 def spike_review_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of every event labelled as a spike."""
-    r = Run(spark, data_dir, job="spike_review_set")
+    r = Run.open(spark, data_dir, job="spike_review_set")
     return CLIM.spike_review_set(r.series, r.t.storm_labels)
 
 
 def mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Composite mean of each measure by labelled storm type and minute offset."""
-    r = Run(spark, data_dir, job="mean_profiles")
+    r = Run.open(spark, data_dir, job="mean_profiles")
     return CLIM.mean_profiles(r.series, r.t.storm_labels)
 
 
@@ -540,27 +582,29 @@ def mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def storm_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published storm catalogue: classified daily peaks with features, storm type and
     ratio category."""
-    return Run(spark, data_dir, job="storm_catalogue").catalogue
+    return Run.open(spark, data_dir, job="storm_catalogue").catalogue
 
 
 def catalogue_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue with the observer's weather at the exact peak minute, also exported as
     CSV."""
-    r = Run(spark, data_dir, job="catalogue_with_weather")
-    out = r.save("catalogue_with_weather", r.catalogue_weather)
-    SK.export_csv(out, f"{r.dir}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
+    r = Run.open(spark, data_dir, job="catalogue_with_weather")
+    folder = r.output("catalogue_with_weather")
+    out = materialize(r.catalogue_weather, f"{folder}/catalogue_with_weather")
+    SK.export_csv(out, f"{folder}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
     return out
 
 
 def catalogue_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the catalogue and the station climatology as CSV and returns
     the catalogue as read back from its file."""
-    r = Run(spark, data_dir, job="catalogue_csv_export")
-    path = f"{r.dir}/storm_catalogue.csv"
+    r = Run.open(spark, data_dir, job="catalogue_csv_export")
+    folder = r.output("catalogue_csv_export")
+    path = f"{folder}/storm_catalogue.csv"
     cat = r.catalogue
     SK.export_csv(cat, path, CAT.CATALOGUE_NAMES, order=["stnNum", "datetimeUTC"])
     climate = r.rates.join(r.class_counts, "station_id").join(r.shares, "station_id")
-    SK.export_csv(climate, f"{r.dir}/station_climatology.csv", order=["station_id"])
+    SK.export_csv(climate, f"{folder}/station_climatology.csv", order=["station_id"])
     return SK.read_csv_export(spark, path, cat.schema)
 
 
@@ -573,108 +617,111 @@ def decoded_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_crosstabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storm type against present weather, past weather, thunder, hail and dust storm, stacked."""
-    return CAT.weather_crosstabs(Run(spark, data_dir, job="weather_crosstabs").catalogue_weather)
+    return CAT.weather_crosstabs(Run.open(spark, data_dir, job="weather_crosstabs").catalogue_weather)
 
 
 # ---------------------------------------------------------------- climatology
 
 def station_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station by storm-type counts of the classified events, zero-filled."""
-    return Run(spark, data_dir, job="station_class_counts").class_counts
+    return Run.open(spark, data_dir, job="station_class_counts").class_counts
 
 
 def station_storm_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convective and non-convective totals and annual rates per station, also written as
     GeoJSON."""
-    r = Run(spark, data_dir, job="station_storm_rates")
-    rates = r.save("station_storm_rates", r.rates)
-    SK.write_feature_collection(SK.point_features(rates), f"{r.dir}/station_storm_rates.geojson")
+    r = Run.open(spark, data_dir, job="station_storm_rates")
+    folder = r.output("station_storm_rates")
+    rates = materialize(r.rates, f"{folder}/station_storm_rates")
+    SK.write_feature_collection(SK.point_features(rates), f"{folder}/station_storm_rates.geojson")
     return rates
 
 
 def station_storm_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each storm type's and storm group's share of a station's events."""
-    return Run(spark, data_dir, job="station_storm_shares").shares
+    return Run.open(spark, data_dir, job="station_storm_shares").shares
 
 
 def map_quantile_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven equal-count classes of the stations' convective share."""
-    return CLIM.quantile_classes(Run(spark, data_dir, job="map_quantile_classes").shares,
+    return CLIM.quantile_classes(Run.open(spark, data_dir, job="map_quantile_classes").shares,
                                  "share_convective")
 
 
 def classified_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily peaks with storm type (spurious gusts reclassified), storm group and season."""
-    return Run(spark, data_dir, job="classified_peaks").classified
+    return Run.open(spark, data_dir, job="classified_peaks").classified
 
 
 def gust_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 99th percentile of peak gust per storm type and overall."""
-    return CLIM.gust_quantiles(Run(spark, data_dir, job="gust_quantiles").classified)
+    return CLIM.gust_quantiles(Run.open(spark, data_dir, job="gust_quantiles").classified)
 
 
 def seasonal_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Storm type by season counts of classified peaks."""
-    return CLIM.seasonal_counts(Run(spark, data_dir, job="seasonal_counts").classified)
+    return CLIM.seasonal_counts(Run.open(spark, data_dir, job="seasonal_counts").classified)
 
 
 def gust_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and density of peak gusts per storm group in 2.5 km/h bins."""
-    return CLIM.gust_histogram(Run(spark, data_dir, job="gust_histogram").classified)
+    return CLIM.gust_histogram(Run.open(spark, data_dir, job="gust_histogram").classified)
 
 
 # ---------------------------------------------------------------- extremes
 
 def gpd_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Generalised Pareto tail fits with fixed shape per station and storm group."""
-    return Run(spark, data_dir, job="gpd_fits").fits
+    return Run.open(spark, data_dir, job="gpd_fits").fits
 
 
 def return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gust return levels for twelve return periods per station and storm group."""
-    return Run(spark, data_dir, job="return_levels").levels
+    return Run.open(spark, data_dir, job="return_levels").levels
 
 
 def gpd_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted tail density on whole gusts from 62 to 199 km/h."""
-    return EX.gpd_density(Run(spark, data_dir, job="gpd_density").fits)
+    return EX.gpd_density(Run.open(spark, data_dir, job="gpd_density").fits)
 
 
 def annual_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual probability that each gust speed is exceeded, per storm group and combined."""
-    return EX.annual_exceedance(Run(spark, data_dir, job="annual_exceedance").fits)
+    return EX.annual_exceedance(Run.open(spark, data_dir, job="annual_exceedance").fits)
 
 
 def gust_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of peak gusts per storm type on whole km/h from 60 to 200."""
-    return Run(spark, data_dir, job="gust_density").kde
+    return Run.open(spark, data_dir, job="gust_density").kde
 
 
 def fit_gpd_to_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares Pareto shape and scale against the kernel density per storm type, with
     covariance."""
-    r = Run(spark, data_dir, job="fit_gpd_to_density")
+    r = Run.open(spark, data_dir, job="fit_gpd_to_density")
     return EX.fit_gpd_to_density(r.kde, r.classified)
 
 
 def station_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station: group shares, annual rates and 100-year gusts."""
-    return Run(spark, data_dir, job="station_frequency").frequency
+    return Run.open(spark, data_dir, job="station_frequency").frequency
 
 
 def station_hazard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station hazard table, also written as GeoJSON points tagged EPSG:7844."""
-    r = Run(spark, data_dir, job="station_hazard")
-    hz = r.save("station_hazard", r.hazard)
-    SK.write_feature_collection(SK.point_features(hz), f"{r.dir}/station_hazard.geojson")
+    r = Run.open(spark, data_dir, job="station_hazard")
+    folder = r.output("station_hazard")
+    hz = materialize(r.hazard, f"{folder}/station_hazard")
+    SK.write_feature_collection(SK.point_features(hz), f"{folder}/station_hazard.geojson")
     return hz
 
 
 def station_features_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hazard-table rows as GeoJSON point features, written as one FeatureCollection."""
-    r = Run(spark, data_dir, job="station_features_geojson")
-    feats = r.save("station_features", SK.point_features(r.hazard))
-    SK.write_feature_collection(feats, f"{r.dir}/station_hazard.geojson")
+    r = Run.open(spark, data_dir, job="station_features_geojson")
+    folder = r.output("station_features_geojson")
+    feats = materialize(SK.point_features(r.hazard), f"{folder}/station_features")
+    SK.write_feature_collection(feats, f"{folder}/station_hazard.geojson")
     return feats
 
 
@@ -684,26 +731,27 @@ def publish_products(spark: SparkSession, data_dir: str, work_dir: str | None =
     and the catalogue with weather (Parquet and CSV), the station climatology
     (CSV and GeoJSON), return levels, and the hazard table (Parquet and
     GeoJSON). Returns one row per product with its folder and row count."""
-    r = Run(spark, data_dir, work_dir, "products")
+    r = Run.open(spark, data_dir, work_dir, "products")
+    folder = r.output("products")
     out = []
 
     def keep(name: str, df: DataFrame) -> DataFrame:
-        saved = r.save(name, df)
-        out.append((name, f"{r.dir}/{name}", saved.count()))
+        saved = materialize(df, f"{folder}/{name}")
+        out.append((name, f"{folder}/{name}", saved.count()))
         return saved
 
     cat = keep("storm_catalogue", r.catalogue)
-    SK.export_csv(cat, f"{r.dir}/storm_catalogue.csv", CAT.CATALOGUE_NAMES,
+    SK.export_csv(cat, f"{folder}/storm_catalogue.csv", CAT.CATALOGUE_NAMES,
                   order=["stnNum", "datetimeUTC"])
     cww = keep("catalogue_with_weather", r.catalogue_weather)
-    SK.export_csv(cww, f"{r.dir}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
+    SK.export_csv(cww, f"{folder}/catalogue_with_weather.csv", order=["stnNum", "datetimeUTC"])
     climate = keep("station_climatology",
                    r.rates.join(r.class_counts, "station_id").join(r.shares, "station_id"))
-    SK.export_csv(climate, f"{r.dir}/station_climatology.csv", order=["station_id"])
-    SK.write_feature_collection(SK.point_features(climate), f"{r.dir}/station_climatology.geojson")
+    SK.export_csv(climate, f"{folder}/station_climatology.csv", order=["station_id"])
+    SK.write_feature_collection(SK.point_features(climate), f"{folder}/station_climatology.geojson")
     keep("return_levels", r.levels)
     hazard = keep("station_hazard", r.hazard)
-    SK.write_feature_collection(SK.point_features(hazard), f"{r.dir}/station_hazard.geojson")
+    SK.write_feature_collection(SK.point_features(hazard), f"{folder}/station_hazard.geojson")
     return spark.createDataFrame(out, "product string, path string, rows bigint")
 
 
