@@ -438,11 +438,11 @@ LEFT JOIN codes c1 ON c1.code = CASE WHEN regexp_full_match(trim(p.pres), '[+-]?
 LEFT JOIN codes c2 ON c2.code = CASE WHEN regexp_full_match(trim(p.past), '[+-]?[0-9]+')
                                      THEN TRY_CAST(trim(p.past) AS INTEGER) END"""
 
-STREAMING_DAILY_PEAKS = f"""WITH {CLEAN_CTE},
+DAILY_PEAK_GUSTS = f"""WITH {CLEAN_CTE},
 {PEAKS_CTE}
 SELECT station_id, date, ts, windgust FROM peaks"""
 
-STREAMING_STORM_ALERTS = f"""WITH {CLEAN_CTE}
+STORM_ALERTS = f"""WITH {CLEAN_CTE}
 SELECT station_id, date, min(ts) AS first_ts, arg_min(windgust, ts) AS first_gust,
   max(windgust) AS max_gust, count(*) AS minutes_over
 FROM clean WHERE windgust > 90 GROUP BY station_id, date"""
@@ -721,7 +721,4 @@ def reference_sql() -> dict[str, str]:
         "class_counts": CLASS_COUNTS,
         "record_length_histogram": RECORD_LENGTH_HISTOGRAM,
         "decoded_daily_weather": DECODED_DAILY_WEATHER,
-        "streaming_clean_observations": CLEAN_OBSERVATIONS,
-        "streaming_daily_peaks": STREAMING_DAILY_PEAKS,
-        "streaming_storm_alerts": STREAMING_STORM_ALERTS,
     }

@@ -10,8 +10,7 @@ from squall.plans.reference_sql import reference_sql
 from tests.compare import assert_same
 from tests.conftest import data_dir
 
-STREAMING = {"streaming_clean_observations", "streaming_daily_peaks", "streaming_storm_alerts"}
-BATCH = sorted(n for n in reference_sql() if n not in STREAMING)
+BATCH = sorted(reference_sql())
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from squall.plans.reference_sql import reference_sql
+from squall.plans.reference_sql import CLEAN_OBSERVATIONS, DAILY_PEAK_GUSTS, STORM_ALERTS
 from squall.sources.tables import Tables
 from squall.streaming import ingest as IN
 from tests.compare import assert_same
@@ -32,9 +32,8 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     # a third start finds nothing new and changes nothing
     IN.run_ingest(spark, paths, obs.schema, t.stations, peaks=True, alerts=True, files_per_batch=2)
 
-    sql = reference_sql()
-    assert_same(IN.read_clean(spark, paths), sql["streaming_clean_observations"], d)
-    assert_same(IN.read_peaks(spark, paths), sql["streaming_daily_peaks"], d)
-    assert_same(IN.read_alerts(spark, paths), sql["streaming_storm_alerts"], d)
+    assert_same(IN.read_clean(spark, paths), CLEAN_OBSERVATIONS, d)
+    assert_same(IN.read_peaks(spark, paths), DAILY_PEAK_GUSTS, d)
+    assert_same(IN.read_alerts(spark, paths), STORM_ALERTS, d)
     log = IN.read_alert_log(spark, paths)
     assert log.count() == log.select("station_id", "date").distinct().count()
