@@ -160,9 +160,9 @@ class RidgeKernelModel:
 
     def save(self, path: str) -> None:
         spark = self.weights.sparkSession
-        self.meta(spark).write.mode("overwrite").parquet(f"{path}/meta")
-        self.scaler.write.mode("overwrite").parquet(f"{path}/scaler")
-        self.weights.write.mode("overwrite").parquet(f"{path}/weights")
+        self.meta(spark).write.parquet(f"{path}/meta")
+        self.scaler.write.parquet(f"{path}/scaler")
+        self.weights.write.parquet(f"{path}/weights")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "RidgeKernelModel":
@@ -238,7 +238,7 @@ def fit_ridge_distributed(
     feats = kernel_feature_table(train, scaler, n_kernels=n_kernels, seed=seed,
                                  normalise=normalise, channels=channels)
     labelled = feats.join(train.select(*KEY, "storm_type"), KEY, "inner")
-    labelled.write.mode("overwrite").parquet(work_path)
+    labelled.write.parquet(work_path)
     stored = spark.read.parquet(work_path)
 
     def matrices(pdf):

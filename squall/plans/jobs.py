@@ -69,15 +69,14 @@ class Run:
         self.spark = spark
         self.t = Tables(spark, data_dir)
         self.dir = run_dir(spark, job, work_dir)
-        self.fixed = work_dir is not None
         self.class_source = class_source
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None,
              job: str = "run", class_source: str = "predictions") -> "Run":
-        """With a ``work_dir``, a Run writing to ``work_dir/job``, so a rerun
-        rewrites the same tables in place. Without one, the application's
-        shared Run for this data folder."""
+        """With a ``work_dir``, a new Run of its own under ``work_dir/job``
+        that builds every intermediate afresh. Without one, the
+        application's shared Run for this data folder."""
         if work_dir is not None:
             return cls(spark, data_dir, work_dir, job, class_source)
         key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), class_source)
@@ -86,10 +85,9 @@ class Run:
         return _SHARED[key]
 
     def output(self, job: str) -> str:
-        """The folder for one job's own outputs: the Run's folder when it is
-        fixed, otherwise a new folder per call, so a later call never
-        overwrites files an earlier result still reads."""
-        return self.dir if self.fixed else f"{self.dir}/outputs/{job}/{uuid.uuid4().hex}"
+        """A new folder for one call's own outputs, so a later call never
+        touches files an earlier result still reads."""
+        return f"{self.dir}/outputs/{job}/{uuid.uuid4().hex}"
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
         return materialize(df, f"{self.dir}/{name}")
@@ -255,9 +253,9 @@ def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None
     r = Run.open(spark, data_dir, work_dir, "clean_observations")
     clean = r.clean
     out = r.output("clean_observations")
-    r.rejects.write.mode("overwrite").parquet(f"{out}/observation_rejects")
+    r.rejects.write.parquet(f"{out}/observation_rejects")
     ledger = f"{out}/ingest_ledger"
-    r.t.ingest_ledger.write.mode("overwrite").parquet(ledger)
+    r.t.ingest_ledger.write.parquet(ledger)
     FI.record_processed(FI.unprocessed_files(r.t.deliveries, r.t.ingest_ledger), ledger)
     return clean
 
@@ -419,7 +417,7 @@ def complete_events(spark: SparkSession, data_dir: str, work_dir: str | None = N
     """Events fit for the classifier (all 121 minutes, gaps filled within the event); dropped
     events are recorded with a reason."""
     r = Run.open(spark, data_dir, work_dir, "complete_events")
-    EV.complete_event_rejects(r.series).write.mode("overwrite").parquet(
+    EV.complete_event_rejects(r.series).write.parquet(
         f"{r.output('complete_events')}/rejected_events")
     return r.complete
 

@@ -102,7 +102,7 @@ CSV_OPTIONS = {"nullValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 
 
 def export_csv(df: DataFrame, path: str, columns: list[str] | None = None,
-               order: list[str] | None = None) -> None:
+               order: list[str] | None = None, mode: str = "errorifexists") -> None:
     """CSV with one header line and a fixed column order; NULL is an empty
     field and timestamps are yyyy-MM-dd HH:mm:ss.
 
@@ -122,7 +122,7 @@ def export_csv(df: DataFrame, path: str, columns: list[str] | None = None,
     both = header.unionByName(rows)
     keys = ["_h", *order]
     (both.repartitionByRange(*keys).sortWithinPartitions(*keys).select("value")
-     .write.mode("overwrite").text(path))
+     .write.mode(mode).text(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -152,7 +152,8 @@ def point_features(df: DataFrame, lon: str = "lon", lat: str = "lat",
 
 
 def write_feature_collection(features: DataFrame, path: str, crs: str = GEOJSON_CRS,
-                             max_features: int = MAX_FEATURES) -> None:
+                             max_features: int = MAX_FEATURES,
+                             mode: str = "errorifexists") -> None:
     """One GeoJSON FeatureCollection file naming its CRS, features in key
     order. The collection is bounded by ``max_features``."""
     n = features.count()
@@ -162,7 +163,7 @@ def write_feature_collection(features: DataFrame, path: str, crs: str = GEOJSON_
     doc = features.groupBy().agg(F.sort_array(F.collect_list(F.struct(*features.columns))).alias("f"))
     doc = doc.select(F.concat(F.lit(head), F.array_join(F.transform("f", lambda r: r["feature"]), ","),
                               F.lit("]}")).alias("value"))
-    doc.coalesce(1).write.mode("overwrite").text(path)
+    doc.coalesce(1).write.mode(mode).text(path)
 
 
 def read_point_features(spark: SparkSession, path: str) -> DataFrame:

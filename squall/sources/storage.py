@@ -2,9 +2,8 @@
 
 Jobs write to a shared folder: the one the session names in
 ``spark.checkpoint.dir`` (the cluster-wide checkpoint folder) unless the caller
-passes another. Without a caller's folder each run takes a fresh sub-folder, so
-runs never collide and nothing written earlier is removed; with one, reruns
-rewrite the same tables in place."""
+passes another. Each run takes a fresh sub-folder, so runs never collide and
+nothing written earlier is removed."""
 
 from __future__ import annotations
 
@@ -23,17 +22,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str, root: str | None = None) -> str:
-    """The folder a job writes to. Under a caller's ``root`` it is fixed
-    (``root/job``), so a rerun after a stop rewrites the same partitions and
-    ends with the same tables; otherwise each run takes a new folder under
-    the shared folder."""
-    if root is not None:
-        return f"{root.rstrip('/')}/{job}"
-    return f"{shared_dir(spark)}/squall/{job}/{uuid.uuid4().hex}"
+    """A new folder for one run of a job: under the caller's ``root`` when
+    given, otherwise under the shared folder. Runs never write into a folder
+    an earlier run made, so nothing written before is replaced."""
+    base = root.rstrip("/") if root is not None else f"{shared_dir(spark)}/squall"
+    return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
+def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write a DataFrame as Parquet and read it back: cuts the lineage, and a
-    lost executor recomputes only from this table."""
-    df.write.mode("overwrite").parquet(path)
+    lost executor recomputes only from this table. An existing folder at
+    ``path`` is an error unless ``mode`` says otherwise."""
+    df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

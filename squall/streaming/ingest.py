@@ -18,6 +18,7 @@ never raised twice."""
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -64,7 +65,9 @@ class IngestPaths:
         return f"{self.root}/alert_log"
 
     def staging(self, batch_id: int, name: str) -> str:
-        return f"{self.root}/_staging/{name}/batch_{batch_id}"
+        """A new staging folder per attempt at a micro-batch, so a batch
+        replayed after a restart never meets its earlier attempt's files."""
+        return f"{self.root}/_staging/{name}/batch_{batch_id}/{uuid.uuid4().hex}"
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:

@@ -146,7 +146,7 @@ def test_distributed_fit_matches_the_broadcast_fit(spark):
                                            alphas=(50.0,))
     big = CL.fit_ridge_kernel_classifier(df.repartition(3), scaler, n_kernels=60, seed=4,
                                          max_events=5, large_alpha=50.0,
-                                         work_path=tempfile.mkdtemp(prefix="squall-ridge-"))
+                                         work_path=tempfile.mkdtemp(prefix="squall-ridge-") + "/features")
     assert small.classes == big.classes and small.alpha == big.alpha
     a = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(small, df).collect()}
     b = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(big, df).collect()}

@@ -1,8 +1,10 @@
-"""Query-level jobs run twice into the same folder end with the same tables,
-and the ingest ledger records the processed files only once per run."""
+"""Query-level jobs run twice under the same work folder end with the same
+tables, each run in a folder of its own, and the ingest ledger records the
+processed files once per run."""
 
 from __future__ import annotations
 
+import glob
 import tempfile
 
 from squall.plans import jobs
@@ -22,10 +24,12 @@ def test_clean_job_rerun_gives_the_same_table(spark):
     second = jobs.clean_observations(spark, d, work_dir=work)
     assert _rows(second) == first
     t = Tables(spark, d)
-    ledger = spark.read.parquet(f"{work}/clean_observations/ingest_ledger")
+    ledgers = glob.glob(f"{work}/clean_observations/*/outputs/clean_observations/*/ingest_ledger")
+    assert len(ledgers) == 2  # one per run
+    ledger = spark.read.parquet(ledgers[0])
     assert FI.unprocessed_files(t.deliveries, ledger).count() == 0
     assert ledger.count() == t.ingest_ledger.count() + FI.unprocessed_files(t.deliveries, t.ingest_ledger).count()
-    rejects = spark.read.parquet(f"{work}/clean_observations/observation_rejects")
+    rejects = spark.read.parquet(ledgers[0].replace("ingest_ledger", "observation_rejects"))
     placed = len(first) + rejects.count()
     assert placed >= t.minute_obs.select("stnNum", "year_lst", "month_lst", "day_lst", "hour_lst",
                                          "minute_lst").distinct().count()
