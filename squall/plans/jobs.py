@@ -246,10 +246,10 @@ class Run:
 # ---------------------------------------------------------------- ingest
 
 def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Ingest: the clean table is written partitioned by station, unplaceable
-    rows are quarantined beside it, and only then are the delivered files
-    recorded in a ledger (a copy seeded from the given ledger). A rerun over
-    the same input rewrites the same partitions with the same rows."""
+    """Ingest: the clean table is written partitioned by station and year,
+    unplaceable rows are quarantined beside it, and only then are the
+    delivered files recorded in a ledger (a copy seeded from the given
+    ledger). A rerun over the same input builds the same table."""
     r = Run.open(spark, data_dir, work_dir, "clean_observations")
     clean = r.clean
     out = r.output("clean_observations")
@@ -284,7 +284,8 @@ def merge_late_files(spark: SparkSession, data_dir: str, work_dir: str | None =
                      cutoff: str = LATE_CUTOFF) -> DataFrame:
     """Builds the clean table from files received up to the cutoff, then
     upserts the rows received later into it in place (latest receipt wins
-    per station-minute); only the touched station partitions are rewritten."""
+    per station-minute); only the touched station-year partitions are
+    rewritten."""
     r = Run.open(spark, data_dir, work_dir, "merge_late_files")
     obs, st = r.t.minute_obs, r.t.stations
     cut = F.lit(cutoff).cast("timestamp_ntz")
