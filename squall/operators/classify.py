@@ -18,13 +18,14 @@ work is split by kernel block across executors:
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions import constants as K
@@ -50,15 +51,11 @@ def holdout_split(labelled: DataFrame, n_max: int = 200, fraction: float = 0.2,
     and partitioning. The draw is a top-n (each partition keeps its n best,
     then they merge), so no task sees more than n candidates."""
     h = F.xxhash64(F.lit(seed), "station_id", "date")
-    ranked = labelled.withColumn("_h", h)
-    total = ranked.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(0))
-    n_test = F.least(F.lit(n_max), F.floor(F.col("_n") * fraction)).cast("int")
-    # the n_max smallest (hash, key) pairs are a bounded top-n; only they are
-    # ranked in one place.
-    top = ranked.select("_h", *KEY).orderBy("_h", *KEY).limit(n_max)
-    top = top.withColumn("_rank", F.row_number().over(Window.orderBy("_h", *KEY)))
-    top = top.withColumn("_k", F.lit(0)).join(F.broadcast(total), "_k").filter(
-        F.col("_rank") <= n_test).select(*KEY, F.lit(True).alias("_test"))
+    n_test = min(n_max, math.floor(labelled.count() * fraction))
+    # the n_test smallest (hash, key) pairs: a bounded top-n, planned as a
+    # per-partition top-n merged once; at most n_max keys are broadcast back
+    top = (labelled.select(*KEY).withColumn("_h", h).orderBy("_h", *KEY).limit(n_test)
+           .select(*KEY, F.lit(True).alias("_test")))
     return labelled.join(F.broadcast(top), KEY, "left").select(
         *labelled.columns,
         F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))

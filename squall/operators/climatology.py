@@ -35,22 +35,19 @@ def class_counts(classes: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Distinct events per storm type in the fixed order, with empty classes;
     ``share`` is over all distinct events (per ``by`` group when given)."""
     by = [] if by is None else by
-    spark = classes.sparkSession
     ev = classes.select(*by, *KEY, "storm_type").distinct()
     counts = ev.groupBy(*by, "storm_type").agg(F.count(F.lit(1)).alias("events"))
-    grid = class_table(spark)
     if by:
-        groups = ev.select(*by).distinct()
-        grid = groups.withColumn(
-            "_c", F.explode(F.array(*[F.struct(F.lit(i + 1).alias("ordinal"), F.lit(c).alias("storm_type"))
+        # every group lists every class, generated from the group's own row
+        grid = ev.groupBy(*by).agg(F.count(F.lit(1)).alias("_total")).withColumn(
+            "_c", F.explode(F.array(*[F.struct(F.lit(i + 1).alias("ordinal"),
+                                               F.lit(c).alias("storm_type"))
                                       for i, c in enumerate(K.STORM_CLASSES)]))
-        ).select(*by, "_c.ordinal", "_c.storm_type")
-        totals = ev.groupBy(*by).agg(F.count(F.lit(1)).alias("_total"))
+        ).select(*by, "_total", "_c.ordinal", "_c.storm_type")
     else:
-        totals = ev.agg(F.count(F.lit(1)).alias("_total")).withColumn("_k", F.lit(0))
-        grid = grid.withColumn("_k", F.lit(0))
+        # one group: its total is a single number
+        grid = class_table(classes.sparkSession).withColumn("_total", F.lit(ev.count()))
     out = grid.join(counts, [*by, "storm_type"], "left").fillna(0, ["events"])
-    out = out.join(totals, by if by else ["_k"], "left")
     return out.select(
         *by, "ordinal", "storm_type", F.col("events").cast("bigint").alias("events"),
         C.safe_ratio(F.col("events").cast("double"), F.col("_total")).alias("share"),
@@ -113,11 +110,16 @@ def quantile_classes(df: DataFrame, column: str, k: int = 7, key: str = "station
     """k equal-count classes of a column: breaks are the interpolated
     quantiles at 1/k .. (k-1)/k; the class is one more than the number of
     breaks strictly below the value, so upper bounds are inclusive and ties
-    share a class. The breaks are one row, joined on a constant key."""
+    share a class. The k - 1 breaks are computed first (one aggregate over
+    the stations) and attached to every row as a literal array."""
     vals = df.filter(F.col(column).isNotNull())
     probs = [i / k for i in range(1, k)]
-    breaks = vals.agg(F.percentile(F.col(column), probs).alias("_b")).withColumn("_k", F.lit(0))
-    j = vals.withColumn("_k", F.lit(0)).join(F.broadcast(breaks), "_k")
+    found = vals.agg(F.percentile(F.col(column), probs)).first()[0]
+    if found is None:
+        return vals.select(key, column, F.lit(None).cast("int").alias("map_class"),
+                           F.lit(None).cast("double").alias("lower"),
+                           F.lit(None).cast("double").alias("upper"))
+    j = vals.withColumn("_b", F.array(*[F.lit(float(b)) for b in found]))
     below = F.aggregate("_b", F.lit(0), lambda acc, b: acc + F.when(b < F.col(column), 1).otherwise(0))
     j = j.withColumn("map_class", (below + 1).cast("int"))
     return j.select(

@@ -63,7 +63,7 @@ def _gerrity(cells: DataFrame, by: list[str], classes: list[str]) -> DataFrame:
     full = (obs.select(*by).distinct().withColumn(
         "i", F.explode(F.sequence(F.lit(1), F.lit(k)))))
     obs = full.join(obs, [*by, "i"], "left").fillna(0, ["n_i"])
-    g = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
+    g = Window.partitionBy(*by)
     gi = g.orderBy("i")
     obs = obs.withColumns({
         "total": F.sum("n_i").over(g),
@@ -99,7 +99,9 @@ def skill_scores(pairs: DataFrame, by: list[str] | None = None,
                  gerrity_classes: list[str] | None = None) -> DataFrame:
     """n, accuracy (share correct), Heidke skill score and Gerrity score per
     group of pairs."""
-    by = [] if by is None else by
+    grouped = bool(by)
+    if not grouped:  # everything is one group: one "_all" key of 0
+        pairs, by = pairs.withColumn("_all", F.lit(0)), ["_all"]
     classes = K.STORM_CLASSES if classes is None else classes
     gerrity_classes = classes[:-1] if gerrity_classes is None else gerrity_classes
     cells = pairs.groupBy(*by, "observed", "predicted").agg(F.count(F.lit(1)).alias("events"))
@@ -110,8 +112,7 @@ def skill_scores(pairs: DataFrame, by: list[str] | None = None,
     pp = cells.groupBy(*by, F.col("predicted").alias("cls")).agg(F.sum("events").alias("np"))
     e = po.join(pp, [*by, "cls"], "inner").groupBy(*by).agg(
         F.sum(F.col("no") * F.col("np")).alias("_e"))
-    j = tot.join(e, by, "left") if by else tot.withColumn("_k", F.lit(0)).join(
-        e.withColumn("_k", F.lit(0)), "_k", "left")
+    j = tot.join(e, by, "left")
     n = F.col("n").cast("double")
     pc = F.col("hit") / n
     ee = F.coalesce(F.col("_e"), F.lit(0)) / (n * n)
@@ -119,6 +120,5 @@ def skill_scores(pairs: DataFrame, by: list[str] | None = None,
                  F.when(ee != 1, (pc - ee) / (1 - ee)).alias("heidke"))
     g = _gerrity(cells.filter(F.col("observed").isin(*gerrity_classes)
                               & F.col("predicted").isin(*gerrity_classes)), by, gerrity_classes)
-    if by:
-        return j.join(g, by, "left")
-    return j.withColumn("_k", F.lit(0)).join(g.withColumn("_k", F.lit(0)), "_k", "left").drop("_k")
+    out = j.join(g, by, "left")
+    return out if grouped else out.drop("_all")

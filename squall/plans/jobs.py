@@ -498,11 +498,11 @@ def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     r = Run.open(spark, data_dir, job="holdout_evaluation")
     test = r.split.filter(F.col("split") == "test")
     n_test = test.count()
-    pairs = SC.prediction_pairs(test, r.predictions)
-    s = SC.skill_scores(pairs)
-    base = spark.createDataFrame([(n_test, N_KERNELS, 0)], "n_test bigint, n_kernels int, _k int")
-    s = s.select(F.lit(0).alias("_k"), "accuracy", "heidke", "gerrity")
-    return base.join(s, "_k", "left").drop("_k")
+    pairs = SC.prediction_pairs(test, r.predictions).withColumn("run", F.lit(0))
+    s = SC.skill_scores(pairs, by=["run"])
+    # one row even when no test event has a prediction
+    base = spark.createDataFrame([(0, n_test, N_KERNELS)], "run int, n_test bigint, n_kernels int")
+    return base.join(s.select("run", "accuracy", "heidke", "gerrity"), "run", "left").drop("run")
 
 
 def kernel_sweep(spark: SparkSession, data_dir: str, repeats: int = 50) -> DataFrame:
