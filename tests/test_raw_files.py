@@ -97,3 +97,17 @@ def test_file_fingerprints_follow_content(spark):
     assert set(fp) == {"HD01D_Data_012345_1.txt", "HD01D_Data_012346_1.txt"}
     assert fp["HD01D_Data_012345_1.txt"]["n_lines"] == 2
     assert fp["HD01D_Data_012345_1.txt"]["checksum"] != fp["HD01D_Data_012346_1.txt"]["checksum"]
+
+
+def test_daily_files(spark):
+    d = tempfile.mkdtemp(prefix="squall-raw-")
+    layout = StructType([StructField("id", StringType()), StructField("stnNum", IntegerType()),
+                         StructField("YYYY", IntegerType()), StructField("MM", IntegerType()),
+                         StructField("DD", IntegerType()), StructField("windgust", DoubleType()),
+                         StructField("gusttime", StringType())])
+    # made-up daily file: a header, padding, a blank time and a missing gust
+    _write(d, "daily.txt", "dc,Station,Year,Month,Day,Gust,Time\n"
+                           "dc, 12345,2020, 1, 1,  85,0930\n"
+                           "dc, 12345,2020, 1, 2,####,    \n")
+    rows = sorted(RAW.read_daily_obs(spark, d, layout).collect())
+    assert [(r["DD"], r["windgust"], r["gusttime"]) for r in rows] == [(1, 85.0, "0930"), (2, None, "")]
