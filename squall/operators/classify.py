@@ -1,20 +1,24 @@
 """Random-kernel ridge classifier of storm types.
 
-Training set size is bounded by hand labelling, not by the network, so the
-labelled tensors are broadcast (behind an explicit size check) while the
-work is split by kernel block across executors:
-
-* fit: each task draws one block of kernels, transforms every training
-  event, standardises the block's features and returns its share of the
-  events-by-events Gram matrix; the shares are summed on the executors. The
-  driver solves the ridge problem on that bounded matrix, choosing the
-  penalty by leave-one-out error, then a second pass turns the dual
-  coefficients into a per-feature weight table.
-* predict: every event of the network streams through ``mapInPandas``; the
-  features are computed and scored on the fly, never stored or shuffled.
-* sweep: (repeat, kernel segment) tasks produce Gram rows; each (repeat,
-  size) group sums the segments of its prefix and solves, so features are
-  computed once per repeat for all seven sizes."""
+Training set size is bounded by hand labelling, not by the network. Up to a
+checked bound the labelled tensors are broadcast and the work is split by
+kernel block across executors; beyond it a distributed solver takes over:
+
+* fit (broadcast): each task draws one block of kernels, transforms every
+  training event, standardises the block's features and returns its share
+  of the events-by-events Gram matrix; the shares are summed on the
+  executors. The driver solves the ridge problem on that bounded matrix,
+  choosing the penalty by leave-one-out error, then a second pass turns the
+  dual coefficients into a per-feature weight table.
+* fit (distributed): training features are stored once; statistics and the
+  normal-equation products are partial sums over stored partitions, and
+  conjugate gradients solve the primal problem.
+* predict: every event of the network streams through ``mapInPandas`` in
+  bounded chunks; the features are computed and scored on the fly, never
+  stored or shuffled.
+* sweep: one task per repeat walks the kernel bank once with a running Gram
+  matrix and emits it at each size, so features are computed once per
+  repeat for all seven sizes; each (repeat, size) group then solves."""
 
 from __future__ import annotations
 
@@ -493,40 +497,37 @@ def kernel_sweep_predictions(
     bx = spark.sparkContext.broadcast((x_tr, x_te, y))
     n_max = max(sizes)
     parts = blocks(n_max, block_size, sizes)
-    tasks = [(r, i, a, b) for r in range(repeats) for i, (a, b) in enumerate(parts)]
-    task_df = spark.createDataFrame(tasks, "repeat int, block int, start int, stop int").repartition(
-        max(1, min(len(tasks), 4 * spark.sparkContext.defaultParallelism)), "repeat", "block")
+    cuts = set(sizes)
+    width = n_tr + len(te_rows)
+    # one task per repeat walks the kernel bank block by block, keeping a
+    # running Gram matrix, and emits it at every size: smaller banks are
+    # prefixes of larger ones, so each size costs only its extra kernels and
+    # only one matrix per size and repeat leaves the task
+    task_df = spark.createDataFrame([(r,) for r in range(repeats)], "repeat int").repartition(
+        max(1, min(repeats, 4 * spark.sparkContext.defaultParallelism)), "repeat")
 
     def gram_rows(it):
         xa, xb, _ = bx.value
         both = np.concatenate([xa, xb])
         for pdf in it:
-            for rep, start, stop in zip(pdf["repeat"], pdf["start"], pdf["stop"]):
-                t0 = time.perf_counter()
-                f = cached_bank(seed + int(rep), int(start), int(stop), n_ch, length).transform(both)
-                ftr = f[:n_tr]
-                mu, sd = ftr.mean(axis=0), ftr.std(axis=0)
-                z = (f - mu) / np.where(sd == 0, 1.0, sd)
-                g = z[:n_tr] @ z.T  # train rows x (train + test) columns
-                secs = time.perf_counter() - t0
-                yield pd.DataFrame({"repeat": int(rep), "stop": int(stop), "i": np.arange(n_tr),
-                                    "row": list(g), "seconds": secs / n_tr})
-
-    rows = task_df.mapInPandas(
-        gram_rows, "repeat int, stop int, i long, row array<double>, seconds double")
-    size_arr = F.array(*[F.lit(s) for s in sizes])
-    per_size = rows.withColumn("n_kernels", F.explode(F.filter(size_arr, lambda s: s >= F.col("stop"))))
-    # Each Gram row of a (repeat, size) is the sum of its kernel blocks' rows.
-    # They are summed per row first (in kernel order, so the result does not
-    # depend on task timing), so a solve receives one row per training event
-    # rather than one per event and block.
-    width = n_tr + len(te_rows)
-    blocks_i = F.sort_array(F.collect_list(F.struct("stop", "row")))
-    per_row = per_size.groupBy("repeat", "n_kernels", "i").agg(
-        blocks_i.alias("_parts"), F.sum("seconds").alias("seconds")).select(
-        "repeat", "n_kernels", "i", "seconds",
-        F.aggregate("_parts", F.array_repeat(F.lit(0.0), width),
-                    lambda acc, p: F.zip_with(acc, p["row"], lambda a, b: a + b)).alias("row"))
+            for rep in pdf["repeat"]:
+                g = np.zeros((n_tr, width))
+                secs = 0.0
+                for start, stop in parts:
+                    t0 = time.perf_counter()
+                    f = cached_bank(seed + int(rep), start, stop, n_ch, length).transform(both)
+                    ftr = f[:n_tr]
+                    mu, sd = ftr.mean(axis=0), ftr.std(axis=0)
+                    z = (f - mu) / np.where(sd == 0, 1.0, sd)
+                    g += z[:n_tr] @ z.T  # train rows x (train + test) columns
+                    secs += time.perf_counter() - t0
+                    if stop in cuts:
+                        yield pd.DataFrame({"repeat": int(rep), "n_kernels": int(stop),
+                                            "i": np.arange(n_tr), "row": list(g.copy()),
+                                            "seconds": secs / n_tr})
+
+    per_row = task_df.mapInPandas(
+        gram_rows, "repeat int, n_kernels int, i long, row array<double>, seconds double")
     te_keys = [(r["station_id"], r["date"], r["storm_type"]) for r in te_rows]
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
