@@ -483,6 +483,9 @@ def kernel_sweep_predictions(
     sizes = K.SWEEP_SIZES if sizes is None else sizes
     channels = K.CLASSIFIER_CHANNELS if channels is None else channels
     tr_t, tr_y = _collect_training(train, max_events)
+    n_te = test.count()
+    if n_te > max_events:
+        raise ValueError(f"{n_te} test events exceed the broadcast bound of {max_events}")
     te_rows = test.select(*KEY, "storm_type", "channels").orderBy(*KEY).collect()
     if not tr_t or not te_rows:
         return spark.createDataFrame(
