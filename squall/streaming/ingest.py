@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from squall.operators import clean as CLN
 from squall.operators import peaks as PK
@@ -145,19 +146,31 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
             f"{paths.alert_log}/batch_id={batch_id}")
 
 
+def start_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: DataFrame,
+                 peaks: bool = False, alerts: bool = False, files_per_batch: int = 200,
+                 every: str | None = "1 minute") -> StreamingQuery:
+    """Starts the continuous ingest of the landing folder and returns the
+    running query: a micro-batch of at most ``files_per_batch`` files, oldest
+    first, every ``every`` (or, with ``every=None``, everything now there,
+    then stop). The checkpoint records progress, so a restarted query resumes
+    where the last one ended without losing or repeating files."""
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", False).parquet(paths.landing))
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, stations, paths, peaks, alerts))
+              .option("checkpointLocation", paths.checkpoint))
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    return writer.start()
+
+
 def run_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: DataFrame,
                peaks: bool = False, alerts: bool = False, files_per_batch: int = 200) -> None:
     """Processes every file now in the landing folder, oldest first, at most
     ``files_per_batch`` files per micro-batch, then stops; the checkpoint lets
     a later call resume where this one ended. Each micro-batch costs a few
     jobs whatever its size, so batches of many files amortise them."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .option("latestFirst", False).parquet(paths.landing))
-    q = (stream.writeStream
-         .foreachBatch(lambda df, bid: process_batch(spark, df, bid, stations, paths, peaks, alerts))
-         .option("checkpointLocation", paths.checkpoint)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    start_ingest(spark, paths, schema, stations, peaks, alerts, files_per_batch,
+                 every=None).awaitTermination()
 
 
 def read_clean(spark: SparkSession, paths: IngestPaths) -> DataFrame:

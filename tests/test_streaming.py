@@ -37,3 +37,18 @@ def test_restart_resumes_without_loss_or_repeats(spark):
     assert_same(IN.read_alerts(spark, paths), STORM_ALERTS, d)
     log = IN.read_alert_log(spark, paths)
     assert log.count() == log.select("station_id", "date").distinct().count()
+
+
+def test_continuous_query_picks_up_new_files(spark):
+    d = data_dir("sf0.001")
+    t = Tables(spark, d)
+    obs = t.minute_obs
+    root = tempfile.mkdtemp(prefix="squall-stream-")
+    paths = IN.IngestPaths(landing=f"{root}/landing", root=root)
+    obs.repartition(2).write.parquet(paths.landing)
+    q = IN.start_ingest(spark, paths, obs.schema, t.stations, every="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert_same(IN.read_clean(spark, paths), CLEAN_OBSERVATIONS, d)
