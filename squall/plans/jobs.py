@@ -1,12 +1,14 @@
 """Query-level jobs. Each public function takes a SparkSession and the folder
 holding the input tables and returns a DataFrame.
 
-A :class:`Run` holds one job's intermediates. The clean observation table is
-written once, partitioned by station, and every later step reads that table
-instead of re-deriving it; other reused intermediates are written to the
+A :class:`Run` holds the intermediates of a data folder. The clean
+observation table is written once, partitioned by station and year, and
+every later step reads that table instead of re-deriving it; other reused
+intermediates (peaks, events, the trained classifier) are written to the
 same run folder, which also cuts long lineages so a lost executor recomputes
-little. The run folder lives under the session's shared checkpoint folder
-unless ``work_dir`` is given."""
+little. The jobs of one Spark application share the Run of a data folder;
+a job given ``work_dir`` builds a Run of its own under that folder. Each
+call writes its own outputs (exports, published tables) to a new folder."""
 
 from __future__ import annotations
 
