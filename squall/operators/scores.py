@@ -94,11 +94,21 @@ def _gerrity(cells: DataFrame, by: list[str], classes: list[str]) -> DataFrame:
     return out.select(*by, F.when(F.col("_ok"), F.col("gerrity")).alias("gerrity"))
 
 
+def merge_classes(pairs: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Pairs with classes renamed by ``mapping`` on both sides (classes not in
+    it keep their names), to score with some classes merged: for example
+    ``{"Spike": "Front down"}`` scores the two as one category."""
+    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
+    return pairs.withColumns({c: F.coalesce(F.try_element_at(m, F.col(c)), F.col(c))
+                              for c in ("observed", "predicted")})
+
+
 def skill_scores(pairs: DataFrame, by: list[str] | None = None,
                  classes: list[str] | None = None,
                  gerrity_classes: list[str] | None = None) -> DataFrame:
     """n, accuracy (share correct), Heidke skill score and Gerrity score per
-    group of pairs."""
+    group of pairs. Every class is its own category; apply
+    :func:`merge_classes` first to score merged categories."""
     grouped = bool(by)
     if not grouped:  # everything is one group: one "_all" key of 0
         pairs, by = pairs.withColumn("_all", F.lit(0)), ["_all"]

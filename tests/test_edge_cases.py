@@ -325,3 +325,12 @@ def test_station_scope_fill_runs_across_events(spark):
     assert pick[(2, -1)] == 40.0
     pick = {(r["date"].day, r["tdiff"]): r["g"] for r in by_station.collect()}
     assert pick[(2, -1)] == 30.0
+
+
+def test_merged_classes_score_as_one(spark):
+    pairs = spark.createDataFrame([(1, dt.date(2020, 1, 1), "Spike", "Front down"),
+                                   (1, dt.date(2020, 1, 2), "Front down", "Front down")],
+                                  "station_id int, date date, observed string, predicted string")
+    assert SC.skill_scores(pairs).first()["accuracy"] == 0.5
+    merged = SC.merge_classes(pairs, {"Spike": "Front down"})
+    assert SC.skill_scores(merged).first()["accuracy"] == 1.0
