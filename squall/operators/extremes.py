@@ -126,18 +126,23 @@ def annual_exceedance(fits: DataFrame, lo: int = 60, hi: int = 200, step: int =
     return per.unionByName(combined).withColumn("aep", 1 - F.exp(-F.col("rate")))
 
 
-def gust_density(cp: DataFrame, lo: int = 60, hi: int = 200) -> DataFrame:
-    """Gaussian kernel density of peak gusts per storm type on whole km/h,
-    bandwidth 1.059 * min(s, IQR / 1.349) * n^(-1/5) (s when the IQR is 0).
+def gust_density(cp: DataFrame, lo: int = 60, hi: int = 200, rule: str = "normal") -> DataFrame:
+    """Gaussian kernel density of peak gusts per storm type on whole km/h.
+    The bandwidth follows the normal reference rule,
+    1.059 * min(s, IQR / 1.349) * n^(-1/5) (s when the IQR is 0), or with
+    ``rule="scott"`` s * n^(-1/5), as the published density plots use.
     Each distinct value contributes to the fixed grid; the sums are partial
     aggregates, so no sample list is gathered."""
+    if rule not in ("normal", "scott"):
+        raise ValueError(f"unknown bandwidth rule {rule!r}")
     g = cp.filter(F.col("storm_group").isNotNull())
     bw = g.groupBy("storm_type").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("windgust").alias("_s"),
         F.percentile("windgust", [0.25, 0.75]).alias("_q"))
     iqr = F.col("_q")[1] - F.col("_q")[0]
     spread = F.when(iqr == 0, F.col("_s")).otherwise(F.least(F.col("_s"), iqr / 1.349))
-    bw = bw.withColumn("bandwidth", F.lit(1.059) * spread * F.pow(F.col("n"), -0.2)).filter(
+    factor = F.lit(1.059) * spread if rule == "normal" else F.col("_s")
+    bw = bw.withColumn("bandwidth", factor * F.pow(F.col("n"), -0.2)).filter(
         (F.col("n") >= 2) & (F.col("bandwidth") > 0)).select("storm_type", "n", "bandwidth")
     vc = _value_counts(g, ["storm_type"])
     j = vc.join(F.broadcast(bw), "storm_type").withColumn(

@@ -132,3 +132,14 @@ def skill_scores(pairs: DataFrame, by: list[str] | None = None,
                               & F.col("predicted").isin(*gerrity_classes)), by, gerrity_classes)
     out = j.join(g, by, "left")
     return out if grouped else out.drop("_all")
+
+
+def with_bands(summary: DataFrame, metrics: tuple[str, ...] = ("accuracy", "heidke", "gerrity")
+               ) -> DataFrame:
+    """Adds mean-minus and mean-plus one standard deviation for each metric
+    of a sweep summary (columns ``<metric>_mean`` and ``<metric>_std``), the
+    bands drawn around the mean skill of each model size."""
+    return summary.withColumns({
+        **{f"{m}_lo": F.col(f"{m}_mean") - F.col(f"{m}_std") for m in metrics},
+        **{f"{m}_hi": F.col(f"{m}_mean") + F.col(f"{m}_std") for m in metrics},
+    })

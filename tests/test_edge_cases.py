@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -334,3 +335,16 @@ def test_merged_classes_score_as_one(spark):
     assert SC.skill_scores(pairs).first()["accuracy"] == 0.5
     merged = SC.merge_classes(pairs, {"Spike": "Front down"})
     assert SC.skill_scores(merged).first()["accuracy"] == 1.0
+
+
+def test_scott_bandwidth_and_sweep_bands(spark):
+    cp = spark.createDataFrame([(float(v), "Thunderstorm", "convective") for v in (60, 70, 80, 90)],
+                               "windgust double, storm_type string, storm_group string")
+    s = float(np.std([60, 70, 80, 90], ddof=1))
+    r = EX.gust_density(cp, rule="scott").first()
+    assert r["bandwidth"] == pytest.approx(s * 4 ** -0.2)
+    summary = spark.createDataFrame([(0.8, 0.1, 0.5, 0.2, 0.6, 0.05)],
+                                    "accuracy_mean double, accuracy_std double, heidke_mean double, "
+                                    "heidke_std double, gerrity_mean double, gerrity_std double")
+    b = SC.with_bands(summary).first()
+    assert b["accuracy_lo"] == pytest.approx(0.7) and b["gerrity_hi"] == pytest.approx(0.65)
