@@ -40,3 +40,11 @@ def test_merge_job_rerun_changes_nothing(spark):
     work = tempfile.mkdtemp(prefix="squall-job-")
     first = _rows(jobs.merge_late_files(spark, d, work_dir=work))
     assert _rows(jobs.merge_late_files(spark, d, work_dir=work)) == first
+
+
+def test_command_line_writes_a_job_result(spark):
+    from squall.__main__ import job_names, main
+    assert "storm_catalogue" in job_names() and "flagship" in job_names()
+    out = tempfile.mkdtemp(prefix="squall-cli-") + "/daily_statistics"
+    main(["daily_statistics", data_dir("sf0.001"), out])
+    assert spark.read.parquet(out).count() == jobs.daily_statistics(spark, data_dir("sf0.001")).count()
