@@ -5,6 +5,7 @@ SQL over the same labels."""
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
@@ -18,6 +19,7 @@ from squall.operators import climatology as CLIM
 from squall.operators import extremes as EX
 from squall.plans.jobs import Run
 from squall.plans.reference_sql import DAILY_PEAKS, reference_sql_over_labels
+from squall.sources import sinks as SK
 from squall.sources.tables import TABLES
 from tests.compare import assert_same, duckdb_rows
 from tests.conftest import data_dir
@@ -151,3 +153,14 @@ def test_density_tail_fit_is_the_least_squares_minimum(run):
         best = min(((EX._pdf(x, f.mu, s, a) - y) ** 2).sum() for a, s in zip(xi.ravel(), sg.ravel()))
         assert f.sse <= best * (1 + 1e-6)
         assert f.sse == pytest.approx(((EX._pdf(x, f.mu, f.sigma, f.xi) - y) ** 2).sum(), rel=1e-9)
+
+
+def test_catalogue_csv_round_trip(spark, run):
+    cat = run.catalogue
+    path = tempfile.mkdtemp(prefix="squall-cat-") + "/storm_catalogue.csv"
+    SK.export_csv(cat, path, order=["stnNum", "datetimeUTC"])
+    lines = "".join(open(p).read() for p in sorted(glob.glob(path + "/part-*"))).splitlines()
+    assert lines[0] == ",".join(cat.columns) and lines.count(lines[0]) == 1
+    assert len(lines) == cat.count() + 1
+    back = SK.read_csv_export(spark, path, cat.schema)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in cat.collect())
