@@ -6,6 +6,7 @@ SQL over the same labels."""
 from __future__ import annotations
 
 import glob
+import json
 import os
 import tempfile
 
@@ -164,3 +165,15 @@ def test_catalogue_csv_round_trip(spark, run):
     assert len(lines) == cat.count() + 1
     back = SK.read_csv_export(spark, path, cat.schema)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in cat.collect())
+
+
+def test_hazard_features_parse_back_exactly(run):
+    hazard = {r["station_id"]: r.asDict() for r in run.hazard.collect()}
+    feats = SK.point_features(run.hazard).collect()
+    assert len(feats) == len(hazard) > 0
+    for f in feats:
+        doc = json.loads(f["feature"])
+        row = hazard[f["station_id"]]
+        assert doc["type"] == "Feature" and doc["geometry"]["type"] == "Point"
+        assert doc["geometry"]["coordinates"] == [row["lon"], row["lat"]]
+        assert doc["properties"] == {k: v for k, v in row.items() if k not in ("lon", "lat")}
