@@ -1,7 +1,7 @@
 """The catalogue and climatology queries are exact given a class table.
 Here the class table is a made-up set of hand labels covering every daily
-peak of the sf0.1 tables, and each query is compared with its reference
-SQL over the same labels."""
+peak of the sf0.1 tables and of the tables with nulls and repeats, and each
+query is compared with its reference SQL over the same labels."""
 
 from __future__ import annotations
 
@@ -29,9 +29,9 @@ CLASSES = ["Synoptic storm", "Synoptic front", "Storm-burst", "Thunderstorm", "F
            "Front down", "Spike", "Unclassified"]
 
 
-@pytest.fixture(scope="module")
-def labelled_folder():
-    src = data_dir("sf0.1")
+@pytest.fixture(scope="module", params=["sf0.1", "odd"])
+def labelled_folder(request):
+    src = data_dir(request.param)
     folder = tempfile.mkdtemp(prefix="squall-labels-")
     for t in TABLES:
         if t != "storm_labels":
@@ -109,7 +109,9 @@ def test_tail_fits_and_derived_tables_match_brute_force(run):
     assert len(fits) == cp.groupby(["station_id", "storm_group"]).ngroups
     for _, f in fits.iterrows():
         x = cp[(cp.station_id == f.station_id) & (cp.storm_group == f.storm_group)].windgust.to_numpy()
-        assert f.n == len(x) and f.mu == x.min() and f.years == years[f.station_id]
+        assert f.n == len(x) and f.mu == x.min()
+        want_years = years.get(f.station_id)
+        assert (pd.isna(f.years) and want_years is None) or f.years == want_years
         if len(np.unique(x)) < 2:
             assert pd.isna(f.sigma)
         else:
