@@ -1,6 +1,7 @@
 """Properties that hold on any input: results ignore row order and
 partitioning, anomalies average zero within an event, the bearing difference
-is symmetric and bounded, and plans stay inside the JVM without nested-loop
+is symmetric and bounded, the interval join returns exactly the rows a
+brute-force scan finds, and plans stay inside the JVM without nested-loop
 joins except where Python is the point."""
 
 from __future__ import annotations
@@ -103,3 +104,36 @@ def test_plans_stay_in_the_jvm(spark):
 def test_daily_peaks_limit_each_group_before_the_shuffle(spark):
     _, clean = _odd(spark)
     assert "WindowGroupLimit" in _plan(PK.daily_peaks(clean))
+
+
+_minutes = st.integers(min_value=0, max_value=3 * 1440 - 1)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 3), _minutes, st.one_of(st.none(), st.integers(0, 120))),
+                min_size=1, max_size=300, unique_by=lambda r: (r[0], r[1])),
+       st.integers(1, 150))
+def test_peak_windows_match_brute_force(spark, rows, radius):
+    # made-up observations: three stations over three days, gusts or nulls
+    t0 = dt.datetime(2020, 3, 1)
+    clean = spark.createDataFrame(
+        [(s, t0 + dt.timedelta(minutes=m), (t0 + dt.timedelta(minutes=m)).date(),
+          None if g is None else float(g)) for s, m, g in rows],
+        "station_id int, ts timestamp_ntz, date date, windgust double")
+    peaks = PK.daily_peaks(clean.withColumns({c: F.lit(None).cast("double") for c in
+                                              ("windspd", "winddir", "temp", "dewpoint", "rh",
+                                               "mslp", "stnp", "rainfall")})
+                           .withColumn("ts_lst", F.col("ts")))
+    got = sorted((r["station_id"], r["peak_date"], r["tdiff"])
+                 for r in PK.peak_windows(clean, peaks, radius, radius, ["windgust"]).collect())
+    best = {}
+    for s, m, g in rows:
+        if g is None:
+            continue
+        day = m // 1440
+        if (s, day) not in best or (g, -m) > (best[(s, day)][0], -best[(s, day)][1]):
+            best[(s, day)] = (g, m)
+    want = sorted((s, (t0 + dt.timedelta(days=day)).date(), m - pm)
+                  for (s, day), (_, pm) in best.items()
+                  for s2, m, _ in rows if s2 == s and abs(m - pm) <= radius)
+    assert got == want
