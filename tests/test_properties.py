@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -137,3 +138,17 @@ def test_peak_windows_match_brute_force(spark, rows, radius):
                   for (s, day), (_, pm) in best.items()
                   for s2, m, _ in rows if s2 == s and abs(m - pm) <= radius)
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.floats(-50, 50)), min_size=2, max_size=40).filter(
+    lambda v: any(x is not None for x in v)))
+def test_gap_fill_matches_linear_interpolation(spark, values):
+    # made-up channel values of one event, with gaps
+    series = spark.createDataFrame([(1, dt.date(2020, 1, 1), i - 20, v) for i, v in enumerate(values)],
+                                   "station_id int, date date, tdiff int, windgust double")
+    got = [r["g"] for r in EV.with_fill_position(series).select(
+        "tdiff", EV._fill_linear("windgust").alias("g")).orderBy("tdiff").collect()]
+    known = [(i - 20, v) for i, v in enumerate(values) if v is not None]
+    want = np.interp([i - 20 for i in range(len(values))], [k for k, _ in known], [v for _, v in known])
+    assert np.allclose(got, want, rtol=1e-9, atol=1e-9)
