@@ -12,8 +12,9 @@ call writes its own outputs (exports, published tables) to a new folder."""
 
 from __future__ import annotations
 
+import functools
+import threading
 import uuid
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,22 @@ SPLIT_SEED = 1000
 LATE_CUTOFF = "2010-01-01 00:00:00"
 
 
+def shared_step(fn):
+    """Like ``cached_property``, but built once per Run even when several
+    threads of one application ask for it at the same time: the first
+    builds and writes the table, the others wait and reuse it."""
+    name = fn.__name__
+
+    @functools.wraps(fn)
+    def get(self):
+        with self._lock:
+            if name not in self._built:
+                self._built[name] = fn(self)
+            return self._built[name]
+
+    return property(get)
+
+
 def write_by_station(path: str, df: DataFrame, columns: list[str],
                      year_of: str | None = None) -> DataFrame:
     """Writes ``df`` partitioned by station and reads it back in ``columns``."""
@@ -49,6 +66,7 @@ def write_by_station(path: str, df: DataFrame, columns: list[str],
 
 # Runs shared by the jobs of one Spark application, by data folder and class source.
 _SHARED: dict[tuple[str, str, str], "Run"] = {}
+_SHARED_LOCK = threading.Lock()
 
 
 class Run:
@@ -72,6 +90,8 @@ class Run:
         self.t = Tables(spark, data_dir)
         self.dir = run_dir(spark, job, work_dir)
         self.class_source = class_source
+        self._lock = threading.RLock()
+        self._built: dict[str, object] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -82,9 +102,10 @@ class Run:
         if work_dir is not None:
             return cls(spark, data_dir, work_dir, job, class_source)
         key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), class_source)
-        if key not in _SHARED:
-            _SHARED[key] = cls(spark, data_dir, None, "shared", class_source)
-        return _SHARED[key]
+        with _SHARED_LOCK:
+            if key not in _SHARED:
+                _SHARED[key] = cls(spark, data_dir, None, "shared", class_source)
+            return _SHARED[key]
 
     def output(self, job: str) -> str:
         """A new folder for one call's own outputs, so a later call never
@@ -99,7 +120,7 @@ class Run:
         return write_by_station(f"{self.dir}/{name}", df, columns, year_of)
 
     # ------------------------------------------------------------ observations
-    @cached_property
+    @shared_step
     def clean(self) -> DataFrame:
         """The clean table, partitioned by station and year so that later
         merges rewrite only the station-years they touch."""
@@ -107,45 +128,45 @@ class Run:
             "clean_observations", CLN.clean_observations(self.t.minute_obs, self.t.stations),
             CLN.CLEAN_COLUMNS, year_of="date")
 
-    @cached_property
+    @shared_step
     def rejects(self) -> DataFrame:
         return CLN.observation_rejects(self.t.minute_obs, self.t.stations)
 
-    @cached_property
+    @shared_step
     def peaks(self) -> DataFrame:
         return self.save("daily_peaks", PK.daily_peaks(self.clean))
 
-    @cached_property
+    @shared_step
     def descriptions(self) -> DataFrame:
         return self.save("peak_descriptions", PK.peak_descriptions(self.clean, self.peaks))
 
-    @cached_property
+    @shared_step
     def features(self) -> DataFrame:
         return self.descriptions.select(*KEY, "ts", "windgust", *PK.FEATURE_COLUMNS)
 
-    @cached_property
+    @shared_step
     def ratio_classes(self) -> DataFrame:
         return self.descriptions.select(*KEY, "ts", "windgust", "v1", "v2", "r1", "r2", "category")
 
     # ------------------------------------------------------------ events
-    @cached_property
+    @shared_step
     def series(self) -> DataFrame:
         return self.save("event_series", EV.event_series(self.clean, self.peaks))
 
-    @cached_property
+    @shared_step
     def complete(self) -> DataFrame:
         return self.save("complete_events", EV.complete_events(self.series))
 
-    @cached_property
+    @shared_step
     def tensors(self) -> DataFrame:
         return EV.event_tensors(self.complete)
 
     # ------------------------------------------------------------ classifier
-    @cached_property
+    @shared_step
     def labelled(self) -> DataFrame:
         return CLIM.labelled_training_set(self.t.storm_labels, self.complete)
 
-    @cached_property
+    @shared_step
     def split(self) -> DataFrame:
         return self.save("holdout_split", CL.holdout_split(self.labelled, seed=SPLIT_SEED))
 
@@ -153,12 +174,12 @@ class Run:
         keys = self.split.filter(F.col("split") == which).select(*KEY, "storm_type")
         return self.tensors.join(keys, KEY, "inner")
 
-    @cached_property
+    @shared_step
     def scaler(self) -> DataFrame:
         train = self.split.filter(F.col("split") == "train")
         return self.save("channel_scaler", CL.channel_scaler(self.complete, train))
 
-    @cached_property
+    @shared_step
     def model(self) -> CL.RidgeKernelModel | None:
         train = self._split_tensors("train")
         if train.limit(1).count() == 0:
@@ -168,79 +189,79 @@ class Run:
         m.save(path)
         return CL.RidgeKernelModel.load(self.spark, path)
 
-    @cached_property
+    @shared_step
     def scored(self) -> DataFrame:
         if self.model is None:
             return self.spark.createDataFrame(
                 [], "station_id int, date date, storm_type string, scores array<double>")
         return self.save("scored_events", CL.decision_scores(self.model, self.tensors))
 
-    @cached_property
+    @shared_step
     def predictions(self) -> DataFrame:
         cols = [*KEY, "storm_type"]
         return self.save_by_station("storm_type_predictions", self.scored.select(*cols), cols)
 
-    @cached_property
+    @shared_step
     def pairs(self) -> DataFrame:
         return SC.prediction_pairs(self.labelled, self.predictions)
 
     # ------------------------------------------------------------ climatology
-    @cached_property
+    @shared_step
     def classes(self) -> DataFrame:
         """The class table (station_id, date, storm_type) everything below uses."""
         if self.class_source == "labels":
             return CLIM.distinct_labels(self.t.storm_labels)
         return self.predictions
 
-    @cached_property
+    @shared_step
     def catalogue(self) -> DataFrame:
         return CAT.storm_catalogue(self.descriptions, self.classes)
 
-    @cached_property
+    @shared_step
     def classified(self) -> DataFrame:
         return self.save("classified_peaks", CLIM.classified_peaks(self.classes, self.features))
 
-    @cached_property
+    @shared_step
     def class_counts(self) -> DataFrame:
         return CLIM.station_class_counts(self.classes)
 
-    @cached_property
+    @shared_step
     def rates(self) -> DataFrame:
         return CLIM.station_storm_rates(self.class_counts, self.t.stations)
 
-    @cached_property
+    @shared_step
     def shares(self) -> DataFrame:
         return CLIM.station_storm_shares(self.rates, self.class_counts)
 
-    @cached_property
+    @shared_step
     def fits(self) -> DataFrame:
         return self.save("gpd_fits", EX.gpd_fits(self.classified, self.rates))
 
-    @cached_property
+    @shared_step
     def levels(self) -> DataFrame:
         return EX.return_levels(self.fits)
 
-    @cached_property
+    @shared_step
     def kde(self) -> DataFrame:
         return self.save("gust_density", EX.gust_density(self.classified))
 
-    @cached_property
+    @shared_step
     def frequency(self) -> DataFrame:
         return EX.station_frequency(self.rates, self.shares, self.levels)
 
-    @cached_property
+    @shared_step
     def register(self) -> DataFrame:
         return CLN.station_register(self.t.stations)
 
-    @cached_property
+    @shared_step
     def hazard(self) -> DataFrame:
         return EX.station_hazard(self.register, self.frequency)
 
-    @cached_property
+    @shared_step
     def weather(self) -> DataFrame:
         return CAT.decoded_daily_weather(self.t.daily_reports, self.t.stations, self.t.weather_codes)
 
-    @cached_property
+    @shared_step
     def catalogue_weather(self) -> DataFrame:
         return CAT.catalogue_with_weather(self.catalogue, self.weather)
 

@@ -48,3 +48,19 @@ def test_command_line_writes_a_job_result(spark):
     out = tempfile.mkdtemp(prefix="squall-cli-") + "/daily_statistics"
     main(["daily_statistics", data_dir("sf0.001"), out])
     assert spark.read.parquet(out).count() == jobs.daily_statistics(spark, data_dir("sf0.001")).count()
+
+
+def test_concurrent_jobs_share_one_build(spark):
+    import os
+    from concurrent.futures import ThreadPoolExecutor
+    from squall.sources.tables import TABLES
+    folder = tempfile.mkdtemp(prefix="squall-threads-")
+    for t in TABLES:
+        os.symlink(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
+    names = ["daily_peaks", "daily_statistics", "gust_ratio_classes", "event_series"]
+    with ThreadPoolExecutor(4) as pool:
+        counts = list(pool.map(lambda n: getattr(jobs, n)(spark, folder).count(), names))
+    assert counts == [getattr(jobs, n)(spark, data_dir("sf0.001")).count() for n in names]
+    run = jobs.Run.open(spark, folder)
+    assert {"clean", "peaks"} <= set(run._built)
+    assert glob.glob(f"{run.dir}/clean_observations/station_id=*")
