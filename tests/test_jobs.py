@@ -1,15 +1,19 @@
-"""Query-level jobs run twice under the same work folder end with the same
-tables, each run in a folder of its own, and the ingest ledger records the
-processed files once per run."""
+"""Query-level jobs: run twice under the same work folder they end with the
+same tables, each run in a folder of its own, and the ingest ledger records
+the processed files once per run; jobs running in parallel threads share one
+build of each step; the command line writes a job's result."""
 
 from __future__ import annotations
 
 import glob
+import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
+from squall.__main__ import job_names, main
 from squall.plans import jobs
 from squall.sources import files as FI
-from squall.sources.tables import Tables
+from squall.sources.tables import TABLES, Tables
 from tests.conftest import data_dir
 
 
@@ -43,7 +47,6 @@ def test_merge_job_rerun_changes_nothing(spark):
 
 
 def test_command_line_writes_a_job_result(spark):
-    from squall.__main__ import job_names, main
     assert "storm_catalogue" in job_names() and "flagship" in job_names()
     out = tempfile.mkdtemp(prefix="squall-cli-") + "/daily_statistics"
     main(["daily_statistics", data_dir("sf0.001"), out])
@@ -51,9 +54,6 @@ def test_command_line_writes_a_job_result(spark):
 
 
 def test_concurrent_jobs_share_one_build(spark):
-    import os
-    from concurrent.futures import ThreadPoolExecutor
-    from squall.sources.tables import TABLES
     folder = tempfile.mkdtemp(prefix="squall-threads-")
     for t in TABLES:
         os.symlink(os.path.join(data_dir("sf0.001"), f"{t}.parquet"), os.path.join(folder, f"{t}.parquet"))
