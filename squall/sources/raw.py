@@ -25,17 +25,21 @@ def _strings(schema: StructType) -> StructType:
     return StructType([StructField(f.name, StringType(), True) for f in schema.fields])
 
 
-def _typed(df: DataFrame, schema: StructType) -> DataFrame:
+def _typed(df: DataFrame, schema: StructType, blank_number: float | None = None) -> DataFrame:
     """Trims every field. The missing-value token is NULL everywhere; blank
-    text is NULL in typed columns, and values that do not parse become NULL
-    (``try_cast``); other text stays text."""
+    text in typed columns is NULL (or ``blank_number``), and values that do
+    not parse become NULL (``try_cast``); other text stays text."""
     out = []
     for f in schema.fields:
         v = F.trim(F.col(f.name))
         if isinstance(f.dataType, StringType):
             out.append(F.when(v != MISSING, v).alias(f.name))
         else:
-            out.append(F.when((v != "") & (v != MISSING), v).try_cast(f.dataType).alias(f.name))
+            typed = F.when((v != "") & (v != MISSING), v).try_cast(f.dataType)
+            if blank_number is not None:
+                blank = F.coalesce(v, F.lit("")) == ""
+                typed = F.when(blank, F.lit(blank_number).cast(f.dataType)).otherwise(typed)
+            out.append(typed.alias(f.name))
     return df.select(*out, *[c for c in df.columns if c.startswith("_")])
 
 
@@ -74,12 +78,13 @@ def split_malformed(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def read_stations(spark: SparkSession, paths: str | list[str], layout: StructType,
-                  skip_first_line: bool = False) -> DataFrame:
-    """Headerless station lists. Text is trimmed; blank numbers are NULL;
-    text such as ``NA`` in a text column stays text. The daily network's
-    list has a first line to skip."""
+                  skip_first_line: bool = False, blank_number: float | None = None) -> DataFrame:
+    """Headerless station lists. Text is trimmed; blank numbers are NULL (or
+    ``blank_number``, as one published variant of the list reads them); text
+    such as ``NA`` in a text column stays text. The daily network's list has
+    a first line to skip."""
     raw = spark.read.schema(_strings(layout)).option("header", skip_first_line).csv(paths)
-    return _typed(raw, layout)
+    return _typed(raw, layout, blank_number)
 
 
 def read_daily_obs(spark: SparkSession, paths: str | list[str], layout: StructType) -> DataFrame:

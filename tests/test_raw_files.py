@@ -58,6 +58,8 @@ def test_station_lists(spark):
     rows = sorted(RAW.read_stations(spark, d, layout, skip_first_line=True).collect())
     assert [(r["stnNum"], r["stnName"], r["stnLoc"], r["stnElev"]) for r in rows] == [
         (12345, "ALPHA HILL", "NA", 12.5), (12346, "BETA", "Site 2", None)]
+    zero = sorted(RAW.read_stations(spark, d, layout, skip_first_line=True, blank_number=0).collect())
+    assert [r["stnElev"] for r in zero] == [12.5, 0.0]
 
 
 def test_keyed_csv_drops_the_index(spark):
