@@ -153,3 +153,30 @@ def test_distributed_fit_matches_the_broadcast_fit(spark):
     assert a.keys() == b.keys()
     for k in a:
         assert np.allclose(a[k], b[k], rtol=1e-6, atol=1e-8)
+
+
+def test_broadcast_fit_equals_numpy_ridge(spark):
+    rng = np.random.default_rng(31)
+    rows = []
+    for kind, label in ((0, "Thunderstorm"), (1, "Synoptic storm")):
+        for i, ch in enumerate(_storms(rng, kind, 8)):
+            rows.append((kind, dt.date(2004, 1, 1) + dt.timedelta(days=i), label, ch))
+    df = spark.createDataFrame(rows, "station_id int, date date, storm_type string, channels array<array<double>>")
+    scaler = spark.createDataFrame([(c, 0.0, 1.0, 1.0) for c in CL.K.CLASSIFIER_CHANNELS],
+                                   "channel string, mean double, std double, scale double")
+    model = CL.fit_ridge_kernel_classifier(df, scaler, n_kernels=40, seed=9, block_size=20,
+                                           alphas=(3.0,))
+    # the same problem in NumPy: normalised series, kernel features, per-feature
+    # standardisation, +1/-1 targets centred per class, primal ridge
+    ordered = sorted(rows, key=lambda r: (r[0], r[1]))
+    x = np.array([r[3] for r in ordered])
+    x = (x - x.mean(axis=2, keepdims=True)) / (x.std(axis=2, keepdims=True) + 1e-8)
+    f = KernelBank(9, 0, 40, 4, 121).transform(x)
+    sd = f.std(axis=0)
+    z = (f - f.mean(axis=0)) / np.where(sd == 0, 1.0, sd)
+    y = np.array([[1.0 if r[2] == c else -1.0 for c in model.classes] for r in ordered])
+    w = np.linalg.solve(z.T @ z + 3.0 * np.eye(z.shape[1]), z.T @ (y - y.mean(axis=0)))
+    want = z @ w + y.mean(axis=0)
+    got = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(model, df).collect()}
+    for k, r in enumerate(ordered):
+        assert np.allclose(got[(r[0], r[1])], want[k], rtol=1e-6, atol=1e-8)
