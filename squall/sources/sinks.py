@@ -16,21 +16,31 @@ MAX_FEATURES = 200_000
 
 
 YEAR = "year"
+MONTH = "month"
 
 
-def _layout(df: DataFrame, partition: str, year_of: str | None) -> tuple[DataFrame, list[str]]:
+def _layout(df: DataFrame, partition: str, year_of: str | None,
+            period: str = "year") -> tuple[DataFrame, list[str]]:
+    if period not in ("year", "month"):
+        raise ValueError(f"unknown period {period!r}")
     parts = [partition]
     if year_of is not None:
         df = df.withColumn(YEAR, F.year(year_of))
         parts.append(YEAR)
+        if period == "month":
+            df = df.withColumn(MONTH, F.month(year_of))
+            parts.append(MONTH)
     return df, parts
 
 
 def write_dataset(df: DataFrame, path: str, partition: str = "station_id",
-                  year_of: str | None = None) -> None:
+                  year_of: str | None = None, period: str = "year") -> None:
     """Parquet partitioned by station, and also by the year of the date
-    column ``year_of`` when given. Only the partitions present in ``df`` are
-    rewritten (dynamic partition overwrite), so reruns are idempotent.
+    column ``year_of`` when given (and its month with ``period="month"``,
+    which makes merges into a station holding a large share of the rows
+    rewrite a month rather than a year). Only the partitions present in
+    ``df`` are rewritten (dynamic partition overwrite), so reruns are
+    idempotent.
 
     Rows are range-partitioned on (station, time) before the write: each task
     holds a contiguous run of keys, so it writes files for one or a few
@@ -40,7 +50,7 @@ def write_dataset(df: DataFrame, path: str, partition: str = "station_id",
     which the partitioned writer needs anyway and which keeps Parquet min/max
     statistics on time tight for later range reads."""
     spark = df.sparkSession
-    df, parts = _layout(df, partition, year_of)
+    df, parts = _layout(df, partition, year_of, period)
     order = [c for c in ("date", "ts") if c in df.columns]
     laid = df.repartitionByRange(partition, *order).sortWithinPartitions(*parts, *order)
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -66,7 +76,8 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str],
 
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
                       order: str, columns: list[str], staging: str,
-                      partition: str = "station_id", year_of: str | None = None) -> None:
+                      partition: str = "station_id", year_of: str | None = None,
+                      period: str = "year") -> None:
     """Merges ``updates`` into the dataset at ``path``: per key, the row with
     the greatest ``order`` wins. Only the partitions the updates touch are
     read and rewritten, through a staging copy (a path cannot be read and
@@ -75,7 +86,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: l
     The touched partition values are collected to prune the scan of the
     stored table statically; they are bounded by stations x years, not by
     rows. An exact semi join on them follows."""
-    updates, parts = _layout(updates, partition, year_of)
+    updates, parts = _layout(updates, partition, year_of, period)
     touched = updates.select(*parts).distinct()
     values = touched.collect()
     current = None
@@ -94,7 +105,7 @@ def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: l
     w = Window.partitionBy(*key).orderBy(F.col(order).desc())
     merged = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
     staged = materialize(merged, staging)
-    write_dataset(staged, path, partition, year_of)
+    write_dataset(staged, path, partition, year_of, period)
 
 
 CSV_OPTIONS = {"nullValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",

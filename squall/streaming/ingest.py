@@ -37,9 +37,12 @@ ALERT_COLUMNS = ["station_id", "date", "first_ts", "first_gust", "max_gust", "mi
 
 @dataclass
 class IngestPaths:
-    """Folders of one continuous ingest: landing input, checkpoint, tables."""
+    """Folders of one continuous ingest: landing input, checkpoint, tables.
+    ``period`` is the time partition of the stored clean table under each
+    station ("year" or "month"): a merge rewrites the touched periods."""
     landing: str
     root: str
+    period: str = "year"
 
     @property
     def checkpoint(self) -> str:
@@ -126,7 +129,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
     updates = materialize(updates, paths.staging(batch_id, "updates"))
     SK.upsert_partitions(spark, paths.clean, updates, ["station_id", "ts"], "received_at",
                          CLEAN_TABLE_COLUMNS, staging=paths.staging(batch_id, "clean"),
-                         year_of="date")
+                         year_of="date", period=paths.period)
     touched = updates.select(*KEY).distinct()
     if peaks:
         _refresh_days(spark, paths, batch_id, touched, paths.peaks,

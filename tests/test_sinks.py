@@ -8,6 +8,8 @@ import json
 import os
 import tempfile
 
+import pytest
+
 from squall.sources import files as FI
 from squall.sources import sinks as SK
 from squall.sources.tables import Tables
@@ -76,24 +78,27 @@ def test_redelivered_path_with_new_checksum_is_due(spark):
     assert [(r["source_file"], r["station_id"]) for r in due] == [("in/HD01D_Data_012345_1.txt", 12345)]
 
 
-def test_upsert_is_idempotent(spark):
+@pytest.mark.parametrize("period", ["year", "month"])
+def test_upsert_is_idempotent(spark, period):
     root = tempfile.mkdtemp(prefix="squall-upsert-")
     path = os.path.join(root, "table")
     base = spark.createDataFrame(
         [(1, dt.datetime(2020, 1, 1, 0, 0), dt.date(2020, 1, 1), 10.0, dt.datetime(2020, 2, 1)),
          (1, dt.datetime(2021, 1, 1, 0, 0), dt.date(2021, 1, 1), 11.0, dt.datetime(2021, 2, 1))],
         "station_id int, ts timestamp_ntz, date date, v double, received_at timestamp_ntz")
-    SK.write_dataset(base, path, year_of="date")
+    SK.write_dataset(base, path, year_of="date", period=period)
     late = spark.createDataFrame(
         [(1, dt.datetime(2020, 1, 1, 0, 0), dt.date(2020, 1, 1), 12.0, dt.datetime(2020, 6, 1)),
          (2, dt.datetime(2020, 1, 1, 0, 0), dt.date(2020, 1, 1), 13.0, dt.datetime(2020, 6, 1))],
         base.schema)
     cols = base.columns
-    untouched = os.path.join(path, "station_id=1", "year=2021", "*.parquet")
+    untouched = os.path.join(path, "station_id=1", "year=2021", *(["month=1"] if period == "month" else []),
+                             "*.parquet")
     before = sorted(glob.glob(untouched))
     for i in range(2):  # the second merge replays the first
         SK.upsert_partitions(spark, path, late, ["station_id", "ts"], "received_at", cols,
-                             staging=os.path.join(root, f"staging{i}"), year_of="date")
+                             staging=os.path.join(root, f"staging{i}"), year_of="date",
+                             period=period)
         got = sorted((r["station_id"], r["ts"].year, r["v"])
                      for r in SK.read_dataset(spark, path, cols).collect())
         assert got == [(1, 2020, 12.0), (1, 2021, 11.0), (2, 2020, 13.0)]
