@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from squall.plans.reference_sql import CLEAN_OBSERVATIONS, DAILY_PEAK_GUSTS, STORM_ALERTS
@@ -14,12 +15,13 @@ from tests.compare import assert_same
 from tests.conftest import data_dir
 
 
-def test_restart_resumes_without_loss_or_repeats(spark):
+@pytest.mark.parametrize("period", ["year", "month"])
+def test_restart_resumes_without_loss_or_repeats(spark, period):
     d = data_dir("odd")
     t = Tables(spark, d)
     obs = t.minute_obs
     root = tempfile.mkdtemp(prefix="squall-stream-")
-    paths = IN.IngestPaths(landing=f"{root}/landing", root=root)
+    paths = IN.IngestPaths(landing=f"{root}/landing", root=root, period=period)
     # land the files in two rounds: first those received before the median
     # receipt time, then the rest (including the redelivered, corrected files)
     cut = obs.agg(F.percentile(F.unix_timestamp("received_at"), 0.5)).first()[0]
