@@ -32,6 +32,16 @@ def candidate_windows(clean: DataFrame, peaks: DataFrame, threshold: float = K.E
             .withColumnRenamed("peak_date", "date"))
 
 
+def windows_of_events(windows: DataFrame, threshold: float = K.EVENT_THRESHOLD,
+                      half_width: int = K.EVENT_HALF_WIDTH) -> DataFrame:
+    """The candidate event rows cut from shared peak windows (rows of
+    :func:`peak_windows` around every daily peak at a radius of at least
+    ``half_width``), so the clean table is not joined again."""
+    return (windows.filter((F.col("peak_gust") > F.lit(threshold))
+                           & F.col("tdiff").between(-half_width, half_width))
+            .withColumnRenamed("peak_date", "date"))
+
+
 def _missing_pct(c: str) -> F.Column:
     return F.lit(100.0) * F.sum(F.col(c).isNull().cast("long")) / F.count(F.lit(1))
 
@@ -42,8 +52,14 @@ def event_quality_gate(clean: DataFrame, peaks: DataFrame, threshold: float = K.
                        max_missing: float = K.GATE_MAX_MISSING_PCT) -> DataFrame:
     """Per candidate event: rows present, percent missing of each gated
     column (over the rows present), and whether all are within the limit."""
+    return gate_candidates(candidate_windows(clean, peaks, threshold, half_width), columns,
+                           max_missing)
+
+
+def gate_candidates(w: DataFrame, columns: list[str] | None = None,
+                    max_missing: float = K.GATE_MAX_MISSING_PCT) -> DataFrame:
+    """The missing-data gate over candidate event rows (keyed by event)."""
     columns = K.GATE_COLUMNS if columns is None else columns
-    w = candidate_windows(clean, peaks, threshold, half_width)
     out = w.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_rows"),
         *[_missing_pct(c).alias(f"pct_missing_{c}") for c in columns],
@@ -60,8 +76,16 @@ def event_series(clean: DataFrame, peaks: DataFrame, threshold: float = K.EVENT_
                  max_missing: float = K.GATE_MAX_MISSING_PCT) -> DataFrame:
     """The series of every accepted event: measures, wind components,
     anomalies from the event mean and the rolling direction change."""
+    return series_of_candidates(candidate_windows(clean, peaks, threshold, half_width), span,
+                                gate_columns, max_missing)
+
+
+def series_of_candidates(w: DataFrame, span: int = K.ROLLING_SPAN_MIN,
+                         gate_columns: list[str] | None = None,
+                         max_missing: float = K.GATE_MAX_MISSING_PCT) -> DataFrame:
+    """The event series from candidate event rows (keyed by event): the gate,
+    wind components, anomalies and the rolling direction change."""
     gate_columns = K.GATE_COLUMNS if gate_columns is None else gate_columns
-    w = candidate_windows(clean, peaks, threshold, half_width)
     ev = Window.partitionBy(*KEY)
     n = F.count(F.lit(1)).over(ev)
     ok = F.lit(True)

@@ -183,17 +183,17 @@ def gust_ratio_classes(clean: DataFrame, peaks: DataFrame,
         *KEY, "ts", "windgust", "v1", "v2", "r1", "r2", "category")
 
 
-def peak_descriptions(clean: DataFrame, peaks: DataFrame,
-                      half_width: int = K.EVENT_HALF_WIDTH,
-                      ratio_half_width: int = K.RATIO_HALF_WIDTH,
-                      span: int = K.ROLLING_SPAN_MIN, k: int = 10,
-                      limit: float = 2.0) -> DataFrame:
-    """Daily peaks with their eleven features and ratio class from a single
-    interval join at the wider half-width: the rows are shuffled once by the
-    peak key, and every window and aggregate reuses that partitioning."""
+def describe_windows(windows: DataFrame, peaks: DataFrame,
+                     half_width: int = K.EVENT_HALF_WIDTH,
+                     ratio_half_width: int = K.RATIO_HALF_WIDTH,
+                     span: int = K.ROLLING_SPAN_MIN, k: int = 10,
+                     limit: float = 2.0) -> DataFrame:
+    """Daily peaks with their eleven features and ratio class, from the
+    rows of :func:`peak_windows` at a radius of at least the wider
+    half-width: the rows are shuffled once by the peak key, and every window
+    and aggregate reuses that partitioning."""
     radius = max(half_width, ratio_half_width)
-    cols = ["windgust", "temp", "stnp", "winddir", "rainfall"]
-    w = peak_windows(clean, peaks, radius, radius, cols)
+    w = windows.filter(F.col("tdiff").between(-radius, radius))
     part = ["station_id", "peak_date"]
     w = w.repartition(*part).withColumn(
         "inside", F.col("tdiff").between(-half_width, half_width))
@@ -205,3 +205,19 @@ def peak_descriptions(clean: DataFrame, peaks: DataFrame,
     )
     out = peaks.join(agg, KEY, "inner").withColumns(_ratio_columns())
     return classify_by_ratio(out, limit)
+
+
+# Measures carried by the shared window rows around every daily peak.
+WINDOW_COLUMNS = ["windgust", "temp", "stnp", "winddir", "rainfall", "windspd", "rh", "dewpoint"]
+
+
+def peak_descriptions(clean: DataFrame, peaks: DataFrame,
+                      half_width: int = K.EVENT_HALF_WIDTH,
+                      ratio_half_width: int = K.RATIO_HALF_WIDTH,
+                      span: int = K.ROLLING_SPAN_MIN, k: int = 10,
+                      limit: float = 2.0) -> DataFrame:
+    """Daily peaks with their eleven features and ratio class from a single
+    interval join at the wider half-width."""
+    radius = max(half_width, ratio_half_width)
+    w = peak_windows(clean, peaks, radius, radius, ["windgust", "temp", "stnp", "winddir", "rainfall"])
+    return describe_windows(w, peaks, half_width, ratio_half_width, span, k, limit)

@@ -136,9 +136,19 @@ class Run:
     def peaks(self) -> DataFrame:
         return self.save("daily_peaks", PK.daily_peaks(self.clean))
 
+    @shared_step
+    def windows(self) -> DataFrame:
+        """The clean rows within the wider half-width of every daily peak,
+        from one interval join: the peak features, the ratio rule and the
+        event series are all cut from it, so the clean table is shuffled for
+        the join once."""
+        radius = max(K.EVENT_HALF_WIDTH, K.RATIO_HALF_WIDTH)
+        return self.save("peak_windows", PK.peak_windows(self.clean, self.peaks, radius, radius,
+                                                         PK.WINDOW_COLUMNS))
+
     @shared_step
     def descriptions(self) -> DataFrame:
-        return self.save("peak_descriptions", PK.peak_descriptions(self.clean, self.peaks))
+        return self.save("peak_descriptions", PK.describe_windows(self.windows, self.peaks))
 
     @shared_step
     def features(self) -> DataFrame:
@@ -151,7 +161,8 @@ class Run:
     # ------------------------------------------------------------ events
     @shared_step
     def series(self) -> DataFrame:
-        return self.save("event_series", EV.event_series(self.clean, self.peaks))
+        return self.save("event_series",
+                         EV.series_of_candidates(EV.windows_of_events(self.windows)))
 
     @shared_step
     def complete(self) -> DataFrame:
@@ -392,7 +403,7 @@ def daily_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_peak_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eleven features of the weather within an hour of every daily peak gust."""
     r = Run.open(spark, data_dir, job="daily_peak_features")
-    return PK.daily_peak_features(r.clean, r.peaks)
+    return r.features
 
 
 def gust_ratio_classes(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -415,21 +426,21 @@ def event_series(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 def training_event_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Strong-gust events at the curated stations; the station filter is
-    applied to the peaks before the interval join."""
+    """Strong-gust events at the curated stations, cut from the shared peak
+    windows."""
     r = Run.open(spark, data_dir, job="training_event_series")
     hq = r.t.hq_stations.select(F.col("stnNum").cast("int").alias("station_id"))
     # the curated list grows with the network: Spark's size-checked join
     # selection decides whether to broadcast it
-    peaks = r.peaks.join(hq, "station_id", "left_semi")
-    return EV.event_series(r.clean, peaks, threshold=K.TRAINING_THRESHOLD)
+    windows = r.windows.join(hq, "station_id", "left_semi")
+    return EV.series_of_candidates(EV.windows_of_events(windows, threshold=K.TRAINING_THRESHOLD))
 
 
 def event_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per candidate event: rows present, percent missing of each gated measure, and whether it
     passes."""
     r = Run.open(spark, data_dir, job="event_quality_gate")
-    return EV.event_quality_gate(r.clean, r.peaks)
+    return EV.gate_candidates(EV.windows_of_events(r.windows))
 
 
 def events_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -584,7 +595,7 @@ def predicted_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hand-assigned storm types cross-tabulated against the gust-ratio category."""
     r = Run.open(spark, data_dir, job="compare_schemes")
-    return CLIM.compare_schemes(r.t.storm_labels, PK.gust_ratio_classes(r.clean, r.peaks))
+    return CLIM.compare_schemes(r.t.storm_labels, r.ratio_classes)
 
 
 def spike_review_set(spark: SparkSession, data_dir: str) -> DataFrame:
