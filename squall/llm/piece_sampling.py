@@ -14,14 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squall.llm.tables import per_batch
 from squall.llm.text_hash import U, scramble
 
-TEXT_CHARS = 1 << 22
+TEXT_BYTES = 4 << 20
 SLOT_BITS = 19
+DECODE_ROWS = 512
 WORD = re.compile(r" *[^ ]+| +")
 MARK = "▁"
 STEP = U(0xD1B54A32D192ED03)
@@ -101,9 +103,11 @@ def word_codes(words: list[str]) -> np.ndarray:
 
 class Lattice:
     """The filtered lattices of a list of words. Node k of a word stands before
-    its k-th character; edges are sorted by the node they lead to."""
+    its k-th character; edges into the same node stand together."""
 
     def __init__(self, words: list[str], pieces: Pieces):
+        # labels below zero index the last entry: a character spelled in bytes is less likely than any piece
+        self.logs = np.append(pieces.logs, 2 * pieces.logs.min())
         points = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         self.first = np.r_[0, np.cumsum(sizes + 1)]             # a word has one node more than characters
@@ -133,32 +137,32 @@ class Lattice:
         label.append(-1 - points[bare].astype(np.int32))
         source, target, label = map(np.concatenate, (source, target, label))
         order = np.argsort(target, kind="stable")
+        depth = (np.arange(self.first[-1]) - np.repeat(self.first[:-1], np.diff(self.first)))[target[order]]
+        by_depth = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
+        order, depth = order[by_depth], depth[by_depth]
         self.source, self.label = source[order], label[order]
-        target = target[order]
-        weight = np.where(self.label >= 0, pieces.logs[self.label], pieces.logs.min() * 2)
-        self._filter(target, weight)
-
-    def _filter(self, target: np.ndarray, weight: np.ndarray) -> None:
-        nodes = np.arange(self.first[-1]) - np.repeat(self.first[:-1], np.diff(self.first))
-        depth = nodes[target]
-        order = np.argsort(depth.astype(np.uint16) if depth.max(initial=0) < 1 << 16 else depth, kind="stable")
-        cuts = np.flatnonzero(np.diff(depth[order])) + 1
-        total = np.zeros(self.first[-1])
-        for edges in np.split(order, cuts) if len(order) else []:
-            path = total[self.source[edges]] + weight[edges]
-            start = np.flatnonzero(np.r_[True, np.diff(target[edges]) != 0])
-            top = np.maximum.reduceat(path, start)
-            size = np.diff(np.r_[start, len(edges)])
-            total[target[edges[start]]] = top + np.log(np.add.reduceat(np.exp(path - np.repeat(top, size)), start))
-        share = np.exp(total[self.source] + weight - total[target])
-        start = np.flatnonzero(np.r_[True, np.diff(target) != 0])
-        size = np.diff(np.r_[start, len(target)])
-        run = np.cumsum(share)
-        run -= np.repeat(run[start] - share[start], size)
-        run[start + size - 1] = 1.0
-        self.run = run                                          # share of the edges into a node, added up
+        self._filter(target[order], np.flatnonzero(np.diff(depth, prepend=-1, append=-1)))
+
+    def _filter(self, target: np.ndarray, cuts: np.ndarray) -> None:
+        """Sums path probabilities node by node. Edges between two ``cuts`` lead
+        to nodes equally far into their words, so each such run is one step."""
+        weight = self.logs[np.maximum(self.label, -1)]
+        start = np.flatnonzero(np.diff(target, prepend=-1))
+        size = np.diff(start, append=len(target))
+        total, self.run = np.zeros(self.first[-1]), np.zeros(len(target))
         self.edge = np.zeros(self.first[-1], np.int32)          # first edge into a node
         self.edge[target[start]] = start
+        for a, b, i, j in zip(cuts, cuts[1:], (at := np.searchsorted(start, cuts)), at[1:]):
+            path = total[self.source[a:b]] + weight[a:b]
+            top = np.maximum.reduceat(path, start[i:j] - a)
+            part = np.exp(path - np.repeat(top, size[i:j]))
+            whole = np.add.reduceat(part, start[i:j] - a)
+            total[target[start[i:j]]] = top + np.log(whole)
+            self.run[a:b] = part / np.repeat(whole, size[i:j])
+        # the shares of the edges into a node, added up
+        sums = np.cumsum(self.run)
+        self.run = sums - np.repeat(sums[start] - self.run[start], size)
+        self.run[start + size - 1] = 1.0
 
     def sample(self, words: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(labels in text order, number of labels per word) for the given word
@@ -177,7 +181,7 @@ class Lattice:
             node = self.source[edge]
             on = node > stop[who]
             who, node = who[on], node[on]
-        end, labels = np.cumsum(steps), np.zeros(steps.sum(), np.int64)
+        end, labels = np.cumsum(steps), np.zeros(steps.sum(), np.int32)
         for step, (who, label) in enumerate(drawn):
             labels[end[who] - 1 - step] = label
         return labels, steps
@@ -204,8 +208,9 @@ class Numbered(dict):
         return n
 
 
-def encode_texts(keys: np.ndarray, texts: list[str], pieces: Pieces, seed: int) -> list[np.ndarray]:
-    """One sampled id array per text; ``keys`` are the rows' 64-bit keys."""
+def encode_texts(keys: np.ndarray, texts: list[str], pieces: Pieces, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sampled ids of all texts in a row and where each text's begin and end;
+    ``keys`` are the rows' 64-bit keys."""
     index = Numbered()
     words, counts = [], []
     for text in texts:
@@ -214,7 +219,7 @@ def encode_texts(keys: np.ndarray, texts: list[str], pieces: Pieces, seed: int)
         words.extend(map(index.__getitem__, found))
         counts.append(len(found))
     if not words:
-        return [np.zeros(0, np.int64) for _ in texts]
+        return np.zeros(0, np.int32), np.zeros(len(texts) + 1, np.int64)
     counts = np.array(counts)
     end = np.cumsum(counts)
     place = np.arange(len(words)) - np.repeat(end - counts, counts)
@@ -222,33 +227,45 @@ def encode_texts(keys: np.ndarray, texts: list[str], pieces: Pieces, seed: int)
     labels, steps = Lattice(list(index), pieces).sample(
         np.array(words), scramble(np.repeat(row, counts) + place.astype(U)))
     ids, size = spell_bytes(labels, pieces)
-    ends = np.r_[0, np.cumsum(size)][np.r_[0, np.cumsum(steps)][np.r_[0, end]]]
-    return [ids[a:b] for a, b in zip(ends[:-1], ends[1:])]
+    return ids.astype(np.int32, copy=False), np.r_[0, np.cumsum(size)][np.r_[0, np.cumsum(steps)][np.r_[0, end]]]
 
 
 def encode_sampled(docs: DataFrame, pieces: Pieces, seed: int = 17) -> DataFrame:
-    """(doc_id, piece_ids) for every row of ``docs`` (doc_id, text; other columns
-    are ignored). A null or empty text has no pieces. Rows with equal doc_id and
+    """(doc_id, piece_ids, lossless) for every row of ``docs`` (doc_id, text; other
+    columns are ignored); ``lossless`` says that the ids were decoded again and
+    gave the same text. A null or empty text has no pieces. Rows with equal doc_id and
     text get equal pieces; a null doc_id counts as 0."""
     shared = docs.sparkSession.sparkContext.broadcast(pieces)  # bounded by the vocabulary
 
     def of(batch):
         keys = batch.column(0).fill_null(0).to_numpy().view(U)
-        texts = [t or "" for t in batch.column(1).to_pylist()]
-        at, out = 0, []
-        while at < len(texts):
-            end, size = at, 0
-            while end < len(texts) and (end == at or size + len(texts[end]) <= TEXT_CHARS):
-                size += len(texts[end])
-                end += 1
-            out += encode_texts(keys[at:end], texts[at:end], shared.value, seed)
+        at, sizes = 0, np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy())
+        while at < len(keys):
+            before = sizes[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(sizes, before + TEXT_BYTES, "right")))
+            texts = [t or "" for t in batch.column(1).slice(at, end - at).to_pylist()]
+            ids, ends = encode_texts(keys[at:end], texts, shared.value, seed)
+            same = pc.equal(spell(ids, ends, shared.value.spelled), pa.array(texts, pa.string()))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).slice(at, end - at), pa.ListArray.from_arrays(ends.astype(np.int32), ids), same],
+                ["doc_id", "piece_ids", "lossless"])
             at = end
-        ids = pa.ListArray.from_arrays(np.r_[0, np.cumsum([len(x) for x in out])].astype(np.int32),
-                                       np.concatenate(out).astype(np.int32))
-        yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "piece_ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        per_batch(of), "doc_id long, piece_ids array<int>")
+        per_batch(of), "doc_id long, piece_ids array<int>, lossless boolean")
+
+
+def spell(ids: np.ndarray, ends: np.ndarray, spelled: list[bytes]) -> pa.StringArray:
+    """The texts of consecutive id runs, without the space that each starts with."""
+    size = np.array([len(s) for s in spelled])
+    place = np.cumsum(size) - size
+    size, place = size[ids], place[ids]
+    begins = ends[:-1][np.diff(ends) > 0]
+    size[begins] -= 1
+    place[begins] += 1
+    done = np.r_[0, np.cumsum(size)]
+    data = np.frombuffer(b"".join(spelled), np.uint8)[np.repeat(place - done[:-1], size) + np.arange(done[-1])]
+    return pa.StringArray.from_buffers(len(ends) - 1, pa.py_buffer(done[ends].astype(np.int32)), pa.py_buffer(data))
 
 
 def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
@@ -257,9 +274,12 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(pieces.spelled)
 
     def of(batch):
-        spelled, ids = shared.value, batch.column(batch.schema.names.index("piece_ids"))
-        texts = [b"".join([spelled[i] for i in row])[1:].decode() for row in ids.to_pylist()]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
+        at = batch.schema.names.index("piece_ids")
+        for low in range(0, batch.num_rows, DECODE_ROWS):
+            part = batch.slice(low, DECODE_ROWS)
+            ends = np.r_[0, np.cumsum(part.column(at).value_lengths().to_numpy())]
+            text = spell(part.column(at).flatten().to_numpy(), ends, shared.value)
+            yield pa.RecordBatch.from_arrays([*part.columns, text], [*batch.schema.names, "text"])
 
     fields = ", ".join(f"`{n}` {t}" for n, t in encoded.dtypes)
     return encoded.mapInArrow(per_batch(of), f"{fields}, text string")

@@ -14,7 +14,7 @@ from squall.llm.near_duplicates import near_duplicates
 from squall.llm.neighbours import nearest_neighbours
 from squall.llm.page_text import extract_text
 from squall.llm.personal_data import find_personal_data
-from squall.llm.piece_sampling import decode_pieces, encode_sampled, load_pieces
+from squall.llm.piece_sampling import encode_sampled, load_pieces
 from squall.llm.quality import quality_rules
 from squall.llm.repeated_text import remove_repeats
 from squall.llm.web_archives import archive_pages
@@ -45,11 +45,9 @@ def speaker_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sampled segmentation of every document, with the digest of the text decoded from it."""
-    pieces = load_pieces(piece_model())
-    encoded = encode_sampled(read_table(spark, data_dir, "documents"), pieces)
-    return decode_pieces(encoded, pieces).select(
-        "doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", F.sha2("text", 256).alias("decoded_sha256"))
+    """A sampled segmentation of every document, and whether it decodes to the same text."""
+    encoded = encode_sampled(read_table(spark, data_dir, "documents"), load_pieces(piece_model()))
+    return encoded.select("doc_id", F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", "lossless")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
