@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from squall.llm.tables import per_batch
 from squall.llm.text_hash import U, scramble
 
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 3 << 19
 SLOT_BITS = 19
 DECODE_ROWS = 512
 WORD = re.compile(r" *[^ ]+| +")
