@@ -24,7 +24,6 @@ from __future__ import annotations
 
 import math
 import time
-import uuid
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,7 +33,6 @@ from pyspark.sql import functions as F
 
 from squall.functions import constants as K
 from squall.operators.kernels import blocks, cached_bank, normalise_series
-from squall.sources.storage import shared_dir
 
 KEY = ["station_id", "date"]
 ALPHAS = tuple(np.logspace(-3, 3, 10))
@@ -44,6 +42,7 @@ ALPHAS = tuple(np.logspace(-3, 3, 10))
 # the events x events Gram matrix (800 MB at this bound). Hand labelling keeps
 # training sets far smaller; larger sets go to the distributed solver.
 MAX_TRAINING_EVENTS = 10_000
+TRAINING_SEED = 23
 
 
 # ---------------------------------------------------------------- split and scaling
@@ -80,6 +79,15 @@ def channel_scaler(complete: DataFrame, train_keys: DataFrame,
         "scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
 
 
+def tensor_scaler(tensors: DataFrame, channels: list[str] | None = None) -> DataFrame:
+    """As :func:`channel_scaler`, over every minute of the given event arrays."""
+    channels = K.CLASSIFIER_CHANNELS if channels is None else channels
+    values = tensors.select(F.posexplode("channels").alias("at", "v")).select("at", F.explode("v").alias("x"))
+    names = F.element_at(F.array(*[F.lit(c) for c in channels]), F.col("at") + 1)
+    stats = values.groupBy(names.alias("channel")).agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
+    return stats.withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
+
+
 # Events whose kernel features are held in memory at once by one task:
 # 256 events x 20000 features is 40 MB, whatever the Arrow batch size.
 FEATURE_CHUNK = 256
@@ -115,6 +123,7 @@ def _ridge_dual(gram: np.ndarray, y: np.ndarray, alphas=ALPHAS):
     """Dual ridge coefficients on centred features: picks the penalty with
     the smallest leave-one-out squared error (closed form from the eigen-
     decomposition of the Gram matrix). Returns (coef, alpha)."""
+    n = len(y)
     yc = y - y.mean(axis=0, keepdims=True)
     lam, q = np.linalg.eigh(gram)
     lam = np.clip(lam, 0.0, None)
@@ -123,7 +132,8 @@ def _ridge_dual(gram: np.ndarray, y: np.ndarray, alphas=ALPHAS):
     for a in alphas:
         inv = 1.0 / (lam + a)
         coef = q @ (inv[:, None] * qty)
-        diag = np.einsum("ij,j,ij->i", q, inv, q)
+        # the constant direction of centred features is the intercept's, not the penalty's
+        diag = np.einsum("ij,j,ij->i", q, inv, q) - 1.0 / (n * a)
         err = float(((coef / diag[:, None]) ** 2).sum())
         if best is None or err < best[0] - 1e-12 * abs(best[0]):
             best = (err, coef, a)
@@ -174,174 +184,35 @@ class RidgeKernelModel:
             spark.read.parquet(f"{path}/scaler"), spark.read.parquet(f"{path}/weights"))
 
 
-def _collect_training(train: DataFrame, max_events: int) -> tuple[list, list]:
-    n = train.count()
-    if n > max_events:
-        raise ValueError(f"{n} labelled events exceed the broadcast bound of {max_events}")
-    rows = train.select(*KEY, "storm_type", "channels").orderBy(*KEY).collect()
-    return [r["channels"] for r in rows], [r["storm_type"] for r in rows]
-
+def _collect_events(train: DataFrame, max_events: int) -> list:
+    """Labelled events for the fit, in key order: all of them, or the
+    ``max_events`` that a seeded hash of the event key ranks first."""
+    drawn = train.select(*KEY, "storm_type", "channels").orderBy(
+        F.xxhash64(*KEY, F.lit(TRAINING_SEED)), *KEY).limit(max_events).collect()
+    return sorted(drawn, key=lambda r: (r["station_id"], r["date"]))
 
-# ---------------------------------------------------------------- distributed fit
 
-def _block_sums(rows: DataFrame, n_blocks: int, width: int) -> np.ndarray:
-    """Sums the (block, part, v) vectors that tasks emit, per block, in part
-    order (so the result does not depend on task timing), and returns the
-    blocks laid end to end. Each block is summed by its own group, so no
-    single task adds up every partial result."""
-    ordered = F.sort_array(F.collect_list(F.struct("part", "v")))
-    summed = rows.groupBy("block").agg(ordered.alias("_vs")).select(
-        "block", F.aggregate("_vs", F.array_repeat(F.lit(0.0), width),
-                             lambda acc, r: F.zip_with(acc, r["v"], lambda a, b: a + b)).alias("v"))
-    out = np.zeros((n_blocks, width))
-    for r in summed.collect():
-        out[r["block"]] = r["v"]
-    return out
-
-
-def _split_rows(part: int, m: np.ndarray, block_rows: int) -> pd.DataFrame:
-    """(block, part, v): the rows of ``m`` cut into blocks of ``block_rows``
-    rows, each flattened."""
-    n_blocks = -(-m.shape[0] // block_rows)
-    vs = []
-    for b in range(n_blocks):
-        chunk = np.zeros((block_rows, m.shape[1]))
-        piece = m[b * block_rows:(b + 1) * block_rows]
-        chunk[:len(piece)] = piece
-        vs.append(chunk.reshape(-1))
-    return pd.DataFrame({"block": np.arange(n_blocks), "part": part, "v": vs})
-
-
-def fit_ridge_distributed(
-    train: DataFrame, scaler: DataFrame, classes: list[str], work_path: str,
-    n_kernels: int = 10_000, seed: int = 0, normalise: bool = True,
-    channels: list[str] | None = None, alpha: float = 1.0, tol: float = 1e-18,
-    max_iter: int = 500, block_rows: int = 500,
-) -> tuple[DataFrame, np.ndarray]:
-    """Ridge fit for training sets of any size, with nothing gathered per
-    event on the driver. The kernel features of the training events are
-    computed once and stored; the standardisation statistics and Z'Y are
-    partial sums over stored partitions; the normal equations
-    (Z'Z + alpha I) W = Z'Y are solved by conjugate gradients, one pass over
-    the stored features per iteration. Every partial result is split into
-    feature blocks summed by separate groups. The driver holds only
-    features x classes arrays (the size of the model). The iteration stops
-    when each class's squared residual is below ``tol`` times its squared
-    right-hand side, or after ``max_iter`` passes. Returns the weight table
-    (feature, mean, scale, w) and the intercepts."""
-    from pyspark import TaskContext
-    spark = train.sparkSession
-    channels = K.CLASSIFIER_CHANNELS if channels is None else channels
-    n_feat = 2 * n_kernels
-    n_cls = len(classes)
-    n_blocks = -(-n_feat // block_rows)
-    cls_index = {c: i for i, c in enumerate(classes)}
-    feats = kernel_feature_table(train, scaler, n_kernels=n_kernels, seed=seed,
-                                 normalise=normalise, channels=channels)
-    labelled = feats.join(train.select(*KEY, "storm_type"), KEY, "inner")
-    labelled.write.parquet(work_path)
-    stored = spark.read.parquet(work_path)
-
-    def matrices(pdf):
-        x = np.stack(pdf["features"].to_numpy())
-        y = -np.ones((len(pdf), n_cls))
-        y[np.arange(len(pdf)), [cls_index[c] for c in pdf["storm_type"]]] = 1.0
-        return x, y
-
-    def part_id():
-        return TaskContext.get().partitionId()
-
-    # pass 1: counts, feature sums and squares, label sums
-    def moments(it):
-        acc = np.zeros((n_feat, 2 + n_cls))
-        for pdf in event_chunks(it):
-            x, y = matrices(pdf)
-            acc[:, 0] += x.sum(axis=0)
-            acc[:, 1] += (x * x).sum(axis=0)
-            acc[0, 2:] += y.sum(axis=0)  # label sums in row 0,
-            acc[1, 2] += len(pdf)  # the event count in row 1
-        yield _split_rows(part_id(), acc, block_rows)
-
-    schema = "block int, part int, v array<double>"
-    m = _block_sums(stored.mapInPandas(moments, schema), n_blocks, block_rows * (2 + n_cls))
-    m = m.reshape(-1, 2 + n_cls)[:n_feat]
-    n = m[1, 2]
-    mu = m[:, 0] / n
-    sd = np.sqrt(np.maximum(m[:, 1] / n - mu * mu, 0.0))
-    sd = np.where(sd == 0, 1.0, sd)
-    ymean = m[0, 2:] / n
-
-    def product(p: np.ndarray | None):
-        """Z'(Z p) for p (features x classes), or Z'Yc when p is None."""
-        bp = spark.sparkContext.broadcast(p)
-
-        def run(it):
-            acc = np.zeros((n_feat, n_cls))
-            for pdf in event_chunks(it):
-                x, y = matrices(pdf)
-                z = (x - mu) / sd
-                v = (y - ymean) if bp.value is None else z @ bp.value
-                acc += z.T @ v
-            yield _split_rows(part_id(), acc, block_rows)
-
-        out = _block_sums(stored.mapInPandas(run, schema), n_blocks, block_rows * n_cls)
-        bp.unpersist()
-        return out.reshape(-1, n_cls)[:n_feat]
-
-    b = product(None)
-    w = np.zeros_like(b)
-    r = b.copy()
-    p = r.copy()
-    rs = (r * r).sum(axis=0)
-    stop = tol * np.maximum((b * b).sum(axis=0), 1e-300)
-    for _ in range(max_iter):
-        if np.all(rs <= stop):
-            break
-        ap = product(p) + alpha * p
-        step = rs / np.maximum((p * ap).sum(axis=0), 1e-300)
-        w += p * step
-        r -= ap * step
-        rs_new = (r * r).sum(axis=0)
-        p = r + p * (rs_new / np.maximum(rs, 1e-300))
-        rs = rs_new
-    weights = spark.createDataFrame(
-        pd.DataFrame({"feature": np.arange(n_feat), "mean": mu, "scale": sd,
-                      "w": [row.tolist() for row in w]}),
-        "feature long, mean double, scale double, w array<double>")
-    return weights, ymean
+def _collect_training(train: DataFrame, max_events: int) -> tuple[list, list]:
+    rows = _collect_events(train, max_events)
+    return [r["channels"] for r in rows], [r["storm_type"] for r in rows]
 
 
 def fit_ridge_kernel_classifier(
     train: DataFrame, scaler: DataFrame, n_kernels: int = 10_000, seed: int = 0,
     block_size: int = 500, normalise: bool = True, channels: list[str] | None = None,
     classes_order: list[str] | None = None, max_events: int = MAX_TRAINING_EVENTS,
-    alphas: tuple[float, ...] = ALPHAS, large_alpha: float = 1.0, work_path: str | None = None,
+    alphas: tuple[float, ...] = ALPHAS,
 ) -> RidgeKernelModel:
-    """Fit on labelled tensors (station_id, date, storm_type, channels).
-
-    Up to ``max_events`` events, the tensors are broadcast and the ridge
-    problem is solved in its dual form with the penalty chosen from
-    ``alphas`` by leave-one-out error. Beyond it, :func:`fit_ridge_distributed`
-    solves the same problem with the penalty ``large_alpha``, storing the
-    training features under ``work_path`` (default: the shared folder)."""
+    """Fit on labelled tensors (station_id, date, storm_type, channels). The
+    ridge problem is solved in its dual form with the penalty chosen from
+    ``alphas`` by leave-one-out error. ``max_events`` bounds the labelled rows
+    that the fit uses, see :func:`_collect_events`."""
     spark = train.sparkSession
     channels = K.CLASSIFIER_CHANNELS if channels is None else channels
     order = K.STORM_CLASSES if classes_order is None else classes_order
-    n_train = train.count()
-    if n_train == 0:
-        raise ValueError("no labelled events to train on")
-    if n_train > max_events:
-        # beyond the broadcast bound: the distributed solver, fixed penalty
-        present = {r["storm_type"] for r in train.select("storm_type").distinct().collect()}
-        classes = [c for c in order if c in present] + sorted(present - set(order))
-        length = train.select(F.size(F.col("channels")[0])).first()[0]
-        work = work_path or f"{shared_dir(spark)}/squall/ridge_features/{uuid.uuid4().hex}"
-        weights, intercept = fit_ridge_distributed(
-            train, scaler, classes, work, n_kernels=n_kernels, seed=seed, normalise=normalise,
-            channels=channels, alpha=large_alpha)
-        return RidgeKernelModel(seed, n_kernels, classes, intercept, large_alpha, normalise,
-                                channels, length, scaler, weights)
     tensors, labels = _collect_training(train, max_events)
+    if not labels:
+        raise ValueError("no labelled events to train on")
     classes = [c for c in order if c in set(labels)] + sorted(set(labels) - set(order))
     mean, scale = _scaler_arrays(scaler.collect(), channels)
     x = _prepare(tensors, mean, scale, normalise)
@@ -483,10 +354,7 @@ def kernel_sweep_predictions(
     sizes = K.SWEEP_SIZES if sizes is None else sizes
     channels = K.CLASSIFIER_CHANNELS if channels is None else channels
     tr_t, tr_y = _collect_training(train, max_events)
-    n_te = test.count()
-    if n_te > max_events:
-        raise ValueError(f"{n_te} test events exceed the broadcast bound of {max_events}")
-    te_rows = test.select(*KEY, "storm_type", "channels").orderBy(*KEY).collect()
+    te_rows = _collect_events(test, max_events)
     if not tr_t or not te_rows:
         return spark.createDataFrame(
             [], "repeat int, n_kernels int, station_id int, date date, observed string, "

@@ -220,6 +220,25 @@ def mean_profiles(series: DataFrame, labels: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), *[F.avg(m).alias(m) for m in measures])
 
 
+def class_profiles(complete: DataFrame, classes: DataFrame) -> DataFrame:
+    """Mean of each filled measure by storm type and minute offset, over the
+    complete events that ``classes`` (station_id, date, storm_type) names."""
+    return complete.join(classes.select(*KEY, "storm_type"), KEY).groupBy("storm_type", "tdiff").agg(
+        F.count(F.lit(1)).alias("events"), *[F.avg(m).alias(m) for m in K.CLASSIFIER_CHANNELS])
+
+
+def class_metrics(features: DataFrame, classes: DataFrame, names: list[str]) -> DataFrame:
+    """The spread of each feature within every storm type: mean and interpolated
+    quantiles of its non-null values."""
+    joined = features.join(classes.select(*KEY, "storm_type"), KEY)
+    long = joined.select("storm_type", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])).alias("f"))
+    shares = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    return long.groupBy("storm_type", F.col("f.feature").alias("feature")).agg(
+        F.count(F.lit(1)).alias("events"), F.count("f.value").alias("n"), F.avg("f.value").alias("mean"),
+        *[F.percentile("f.value", p).alias(n) for n, p in shares.items()])
+
+
 def events_of_class(series: DataFrame, classes: DataFrame, types: list[str]) -> DataFrame:
     """Semi join: the series of events whose class is one of ``types``."""
     keys = classes.filter(F.col("storm_type").isin(*types)).select(*KEY)

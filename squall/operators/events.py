@@ -195,6 +195,27 @@ def event_tensors(complete: DataFrame, channels: list[str] | None = None) -> Dat
         *KEY, F.array(*[field(c) for c in channels]).alias("channels"))
 
 
+def archive_series(archive: DataFrame, half_width: int = K.EVENT_HALF_WIDTH) -> DataFrame:
+    """Archived events (stnNum, date, stormType and one list of minute values per
+    measure) as series rows: gust as it is, the other measures less the event's
+    mean. Events whose lists do not cover every minute, or hold no value at all,
+    are left out; a repeated key counts once."""
+    lists = ["windgust", "temp", "stnp", "dewpoint"]
+    whole = archive.dropDuplicates(["stnNum", "date"])
+    for c in lists:
+        whole = whole.where((F.size(c) == 2 * half_width + 1) & F.exists(c, lambda x: x.isNotNull()))
+
+    def less_mean(c):
+        mean = F.aggregate(F.array_compact(F.col(c)), F.lit(0.0), lambda a, x: a + x) / F.size(F.array_compact(F.col(c)))
+        return F.transform(F.col(c), lambda x: x - mean)
+
+    channels = [F.col("windgust"), *[less_mean(c) for c in lists[1:]]]
+    names = ["windgust", "tempanom", "stnpanom", "dpanom"]
+    rows = whole.select(F.col("stnNum").cast("int").alias("station_id"), "date", F.posexplode(
+        F.arrays_zip(*[c.alias(n) for c, n in zip(channels, names)])).alias("at", "r"))
+    return rows.select("station_id", "date", (F.col("at") - half_width).alias("tdiff"), *[F.col("r")[n].alias(n) for n in names])
+
+
 def lookup_events(series: DataFrame, keys: DataFrame) -> DataFrame:
     """The series of the given (station_id, date) events. A semi join, so a
     key listed twice returns its rows once; on a station-partitioned series

@@ -131,7 +131,11 @@ def skill_scores(pairs: DataFrame, by: list[str] | None = None,
     g = _gerrity(cells.filter(F.col("observed").isin(*gerrity_classes)
                               & F.col("predicted").isin(*gerrity_classes)), by, gerrity_classes)
     out = j.join(g, by, "left")
-    return out if grouped else out.drop("_all")
+    if grouped:
+        return out
+    # without groups there is one row, also when there are no pairs
+    one = pairs.sparkSession.range(1).select(F.lit(0).alias("_all"))
+    return one.join(out, "_all", "left").withColumn("n", F.coalesce("n", F.lit(0).cast("bigint"))).drop("_all")
 
 
 def with_bands(summary: DataFrame, metrics: tuple[str, ...] = ("accuracy", "heidke", "gerrity")

@@ -92,6 +92,7 @@ class Run:
         self.class_source = class_source
         self._lock = threading.RLock()
         self._built: dict[str, object] = {}
+        self.paths: dict[str, str] = {}  # where fitted classifiers are stored
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -113,11 +114,12 @@ class Run:
         return f"{self.dir}/outputs/{job}/{uuid.uuid4().hex}"
 
     def save(self, name: str, df: DataFrame) -> DataFrame:
-        return materialize(df, f"{self.dir}/{name}")
+        # every attempt has a folder of its own, so a failed write does not block the next one
+        return materialize(df, f"{self.dir}/{name}/{uuid.uuid4().hex}")
 
     def save_by_station(self, name: str, df: DataFrame, columns: list[str],
                         year_of: str | None = None) -> DataFrame:
-        return write_by_station(f"{self.dir}/{name}", df, columns, year_of)
+        return write_by_station(f"{self.dir}/{name}/{uuid.uuid4().hex}", df, columns, year_of)
 
     # ------------------------------------------------------------ observations
     @shared_step
@@ -181,25 +183,49 @@ class Run:
     def split(self) -> DataFrame:
         return self.save("holdout_split", CL.holdout_split(self.labelled, seed=SPLIT_SEED))
 
-    def _split_tensors(self, which: str) -> DataFrame:
-        keys = self.split.filter(F.col("split") == which).select(*KEY, "storm_type")
-        return self.tensors.join(keys, KEY, "inner")
-
     @shared_step
     def scaler(self) -> DataFrame:
         train = self.split.filter(F.col("split") == "train")
         return self.save("channel_scaler", CL.channel_scaler(self.complete, train))
 
     @shared_step
-    def model(self) -> CL.RidgeKernelModel | None:
-        train = self._split_tensors("train")
-        if train.limit(1).count() == 0:
+    def archived(self) -> DataFrame:
+        """Labelled archive events as arrays, but those that the network has too."""
+        series = EV.archive_series(self.t.event_archive)
+        filled = EV.complete_events(series, channels=K.CLASSIFIER_CHANNELS)
+        labels = self.t.event_archive.select(
+            F.col("stnNum").cast("int").alias("station_id"), "date", F.col("stormType").alias("storm_type")).dropDuplicates(KEY)
+        return EV.event_tensors(filled).join(labels, KEY).join(self.complete.select(*KEY).distinct(), KEY, "left_anti")
+
+    @shared_step
+    def training(self) -> DataFrame:
+        """Every labelled event, of the network and the archive, split for testing."""
+        network = self.tensors.join(self.labelled.select(*KEY, "storm_type"), KEY)
+        columns = [*KEY, "source", "storm_type", "channels"]
+        events = self.save("labelled_events", network.withColumn("source", F.lit("network")).select(*columns).unionByName(
+            self.archived.withColumn("source", F.lit("archive")).select(*columns)))
+        return self.save("training_events", CL.holdout_split(events, seed=SPLIT_SEED))
+
+    def training_part(self, which: str) -> DataFrame:
+        return self.training.filter(F.col("split") == which)
+
+    @shared_step
+    def training_scaler(self) -> DataFrame:
+        return self.save("training_scaler", CL.tensor_scaler(self.training_part("train")))
+
+    def fit(self, name: str, events: DataFrame, scaler: DataFrame) -> CL.RidgeKernelModel | None:
+        """Fits and stores a classifier, None without labelled events."""
+        if events.limit(1).count() == 0:
             return None
-        m = CL.fit_ridge_kernel_classifier(train, self.scaler, n_kernels=N_KERNELS, seed=MODEL_SEED)
-        path = f"{self.dir}/model"
+        m = CL.fit_ridge_kernel_classifier(events, scaler, n_kernels=N_KERNELS, seed=MODEL_SEED)
+        path = self.paths[name] = f"{self.dir}/{name}/{uuid.uuid4().hex}"
         m.save(path)
         return CL.RidgeKernelModel.load(self.spark, path)
 
+    @shared_step
+    def model(self) -> CL.RidgeKernelModel | None:
+        return self.fit("model", self.training_part("train"), self.training_scaler)
+
     @shared_step
     def scored(self) -> DataFrame:
         if self.model is None:
@@ -498,7 +524,7 @@ def storm_classifier_model(spark: SparkSession, data_dir: str) -> DataFrame:
                 "n_features bigint, model_path string")
     n_feat = m.weights.count()
     return spark.createDataFrame(
-        [(c, float(b), m.n_kernels, m.seed, float(m.alpha), n_feat, f"{r.dir}/model")
+        [(c, float(b), m.n_kernels, m.seed, float(m.alpha), n_feat, r.paths["model"])
          for c, b in zip(m.classes, m.intercept)],
         "storm_type string, intercept double, n_kernels int, seed int, alpha double, "
         "n_features bigint, model_path string")
@@ -530,13 +556,69 @@ def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, Heidke and Gerrity scores of the classifier on the held-out test events."""
     r = Run.open(spark, data_dir, job="holdout_evaluation")
-    test = r.split.filter(F.col("split") == "test")
-    n_test = test.count()
-    pairs = SC.prediction_pairs(test, r.predictions).withColumn("run", F.lit(0))
-    s = SC.skill_scores(pairs, by=["run"])
-    # one row even when no test event has a prediction
-    base = spark.createDataFrame([(0, n_test, N_KERNELS)], "run int, n_test bigint, n_kernels int")
-    return base.join(s.select("run", "accuracy", "heidke", "gerrity"), "run", "left").drop("run")
+    test = r.training_part("test").select(*KEY, "storm_type", "channels")
+    if r.model is None:
+        found = test.select(F.col("storm_type").alias("observed"), F.col("storm_type").alias("predicted")).limit(0)
+    else:
+        found = CL.decision_scores(r.model, test).select(*KEY, F.col("storm_type").alias("predicted")).join(
+            test.select(*KEY, F.col("storm_type").alias("observed")), KEY)
+    return SC.skill_scores(found).select(F.col("n").alias("n_test"), F.lit(N_KERNELS).alias("n_kernels"),
+                                         "accuracy", "heidke", "gerrity")
+
+
+def training_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled events of the network and the archive as filled arrays, split for testing."""
+    return Run.open(spark, data_dir, job="training_events").training.select(
+        *KEY, "source", "storm_type", "split", "channels")
+
+
+def final_storm_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm types by a classifier fitted on every labelled event, for all complete
+    events of the network and the archive, beside the hand label where there is one."""
+    r = Run.open(spark, data_dir, job="final_storm_types")
+    model = r.fit("final_model", r.training, r.save("final_scaler", CL.tensor_scaler(r.training)))
+    if model is None:
+        return spark.createDataFrame([], "station_id int, date date, source string, observed string, predicted string")
+    known = r.training.select(*KEY, "source", F.col("storm_type").alias("observed"))
+    archive = r.training.filter(F.col("source") == "archive").select(*KEY, "channels")
+    scored = CL.decision_scores(model, r.tensors.select(*KEY, "channels").unionByName(archive))
+    found = scored.select(*KEY, F.col("storm_type").alias("predicted")).join(known, KEY, "left")
+    return materialize(found.select(*KEY, F.coalesce("source", F.lit("network")).alias("source"), "observed", "predicted"),
+                       f"{r.output('final_storm_types')}/final_storm_types")
+
+
+def predicted_class_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean profile of the events of each predicted storm type around the peak."""
+    r = Run.open(spark, data_dir, job="predicted_class_profiles")
+    return CLIM.class_profiles(r.complete, r.predictions)
+
+
+def predicted_spike_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series of every event predicted to be a spike, with its hand label if it has one."""
+    r = Run.open(spark, data_dir, job="predicted_spike_review")
+    labels = CLIM.distinct_labels(r.t.storm_labels).select(*KEY, F.col("storm_type").alias("label"))
+    spikes = EV.lookup_events(r.series, r.predictions.filter(F.col("storm_type") == "Spike").select(*KEY))
+    return spikes.join(labels, KEY, "left").select(
+        *KEY, "tdiff", "windgust", "tempanom", "stnpanom", "dpanom", "windspd", "winddir", "rainfall", "label")
+
+
+def storm_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well single measures tell the predicted storm types apart."""
+    r = Run.open(spark, data_dir, job="storm_type_metrics")
+    return CLIM.class_metrics(r.features, r.predictions, PK.FEATURE_COLUMNS)
+
+
+def station_map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven equal-count map classes of the non-convective share and of both storm rates."""
+    r = Run.open(spark, data_dir, job="station_map_classes")
+    places = CLN.station_register(r.t.stations).select("station_id", "lon", "lat")
+    measures = {"non_convective_share": (r.shares, "share_non_convective"),
+                "convective_rate": (r.rates, "convective_rate"), "non_convective_rate": (r.rates, "non_convective_rate")}
+    parts = [CLIM.quantile_classes(df.select("station_id", c), c).select(
+        F.lit(name).alias("measure"), "station_id", F.col(c).cast("double").alias("value"), "map_class", "lower", "upper")
+        for name, (df, c) in measures.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).join(places, "station_id").select(
+        "measure", "station_id", "lon", "lat", "value", "map_class", "lower", "upper")
 
 
 def kernel_sweep(spark: SparkSession, data_dir: str, repeats: int = 50) -> DataFrame:
@@ -544,8 +626,8 @@ def kernel_sweep(spark: SparkSession, data_dir: str, repeats: int = 50) -> DataF
     ``repeats`` times with fresh kernels on the training split and scored on
     the test split."""
     r = Run.open(spark, data_dir, job="kernel_sweep")
-    preds = CL.kernel_sweep_predictions(r._split_tensors("train"), r._split_tensors("test"),
-                                        r.scaler, repeats=repeats, seed=MODEL_SEED)
+    preds = CL.kernel_sweep_predictions(r.training_part("train"), r.training_part("test"),
+                                        r.training_scaler, repeats=repeats, seed=MODEL_SEED)
     preds = materialize(preds, f"{r.output('kernel_sweep')}/sweep_predictions")
     skill = SC.skill_scores(preds, by=["repeat", "n_kernels"])
     secs = preds.groupBy("repeat", "n_kernels").agg(F.first("seconds").alias("seconds"))
@@ -614,8 +696,11 @@ def mean_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storm_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published storm catalogue: classified daily peaks with features, storm type and
-    ratio category."""
-    return Run.open(spark, data_dir, job="storm_catalogue").catalogue
+    ratio category, also exported as CSV."""
+    r = Run.open(spark, data_dir, job="storm_catalogue")
+    SK.export_csv(r.catalogue, f"{r.output('storm_catalogue')}/storm_catalogue.csv", CAT.CATALOGUE_NAMES,
+                  order=["stnNum", "datetimeUTC"])
+    return r.catalogue
 
 
 def catalogue_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:

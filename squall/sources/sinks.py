@@ -10,10 +10,6 @@ from pyspark.sql.types import StructType
 from squall.sources.storage import materialize
 
 GEOJSON_CRS = "EPSG:7844"
-# A FeatureCollection is one JSON document, so it is assembled in one task;
-# station tables are bounded by the size of a network.
-MAX_FEATURES = 200_000
-
 
 YEAR = "year"
 MONTH = "month"
@@ -49,16 +45,11 @@ def write_dataset(df: DataFrame, path: str, partition: str = "station_id",
     many tasks by time. Within a task rows are sorted by partition and time,
     which the partitioned writer needs anyway and which keeps Parquet min/max
     statistics on time tight for later range reads."""
-    spark = df.sparkSession
     df, parts = _layout(df, partition, year_of, period)
     order = [c for c in ("date", "ts") if c in df.columns]
     laid = df.repartitionByRange(partition, *order).sortWithinPartitions(*parts, *order)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        laid.write.mode("overwrite").partitionBy(*parts).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # set on this write alone: a session setting would reach writes of other threads
+    laid.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*parts).parquet(path)
 
 
 def read_dataset(spark: SparkSession, path: str, columns: list[str],
@@ -163,18 +154,22 @@ def point_features(df: DataFrame, lon: str = "lon", lat: str = "lat",
 
 
 def write_feature_collection(features: DataFrame, path: str, crs: str = GEOJSON_CRS,
-                             max_features: int = MAX_FEATURES,
                              mode: str = "errorifexists") -> None:
-    """One GeoJSON FeatureCollection file naming its CRS, features in key
-    order. The collection is bounded by ``max_features``."""
-    n = features.count()
-    if n > max_features:
-        raise ValueError(f"{n} features exceed the single-document bound of {max_features}")
+    """One GeoJSON FeatureCollection file naming its CRS: a header line, one
+    feature per line in key order and a footer line. A single task writes the
+    file, as it is one document, but it streams sorted lines and gathers nothing."""
     head = '{"type":"FeatureCollection","crs":{"type":"name","properties":{"name":"%s"}},"features":[' % crs
-    doc = features.groupBy().agg(F.sort_array(F.collect_list(F.struct(*features.columns))).alias("f"))
-    doc = doc.select(F.concat(F.lit(head), F.array_join(F.transform("f", lambda r: r["feature"]), ","),
-                              F.lit("]}")).alias("value"))
-    doc.coalesce(1).write.mode(mode).text(path)
+    key = features.columns[0]
+    kind = features.schema[key].dataType
+    ends = features.sparkSession.createDataFrame([(0, head), (2, "]}")], "part int, line string").select(
+        "part", F.lit(None).cast(kind).alias("key"), "line")
+    lines = features.select(F.lit(1).alias("part"), F.col(key).alias("key"), F.col("feature").alias("line")).unionByName(ends)
+    laid = lines.repartitionByRange(1, "part", "key").sortWithinPartitions("part", "key", "line")
+    # in one partition the id counts the lines, so 1 is the first feature
+    comma = (F.col("part") == 1) & (F.col("at") > 1)
+    (laid.withColumn("at", F.monotonically_increasing_id())
+     .select(F.concat(F.when(comma, F.lit(",")).otherwise(F.lit("")), "line").alias("value"))
+     .write.mode(mode).text(path))
 
 
 def read_point_features(spark: SparkSession, path: str) -> DataFrame:

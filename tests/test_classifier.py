@@ -5,7 +5,6 @@ storm shapes it has not seen."""
 from __future__ import annotations
 
 import datetime as dt
-import tempfile
 
 import numpy as np
 import pytest
@@ -133,26 +132,31 @@ def test_sweep_fits_every_size_and_repeat(spark):
     assert min(acc.values()) >= 0.9
 
 
-def test_distributed_fit_matches_the_broadcast_fit(spark):
+def test_penalty_is_the_best_of_leave_one_out_refits():
+    """More features than events: the closed form against fits without each event."""
     rng = np.random.default_rng(21)
-    rows = []
-    for kind, label in ((0, "Thunderstorm"), (1, "Synoptic storm")):
-        for i, ch in enumerate(_storms(rng, kind, 12)):
-            rows.append((kind, dt.date(2003, 1, 1) + dt.timedelta(days=i), label, ch))
+    for noise in (0.1, 3.0, 30.0):
+        x = rng.normal(size=(14, 60))
+        y = np.sign(x[:, :1] + noise * rng.normal(size=(14, 1)))
+        alphas, errors = (0.1, 10.0, 1000.0), []
+        for a in alphas:
+            err = 0.0
+            for i in range(len(x)):
+                k = np.arange(len(x)) != i
+                m, c = x[k].mean(axis=0), y[k].mean(axis=0)
+                w = np.linalg.solve((x[k] - m).T @ (x[k] - m) + a * np.eye(60), (x[k] - m).T @ (y[k] - c))
+                err += float((((x[i] - m) @ w + c - y[i]) ** 2).sum())
+            errors.append(err)
+        z = x - x.mean(axis=0)
+        assert CL._ridge_dual(z @ z.T, y, alphas)[1] == alphas[int(np.argmin(errors))]
+
+
+def test_fit_uses_a_bounded_draw_of_the_labels(spark):
+    rows = [(i, dt.date(2003, 1, 1), "Spike", [[float(i)]]) for i in range(30)]
     df = spark.createDataFrame(rows, "station_id int, date date, storm_type string, channels array<array<double>>")
-    scaler = spark.createDataFrame([(c, 0.0, 1.0, 1.0) for c in CL.K.CLASSIFIER_CHANNELS],
-                                   "channel string, mean double, std double, scale double")
-    small = CL.fit_ridge_kernel_classifier(df, scaler, n_kernels=60, seed=4, block_size=30,
-                                           alphas=(50.0,))
-    big = CL.fit_ridge_kernel_classifier(df.repartition(3), scaler, n_kernels=60, seed=4,
-                                         max_events=5, large_alpha=50.0,
-                                         work_path=tempfile.mkdtemp(prefix="squall-ridge-") + "/features")
-    assert small.classes == big.classes and small.alpha == big.alpha
-    a = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(small, df).collect()}
-    b = {(r["station_id"], r["date"]): r["scores"] for r in CL.decision_scores(big, df).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert np.allclose(a[k], b[k], rtol=1e-6, atol=1e-8)
+    drawn = [r["station_id"] for r in CL._collect_events(df, 7)]
+    assert len(drawn) == 7 and drawn == sorted(drawn)
+    assert drawn == [r["station_id"] for r in CL._collect_events(df.repartition(5), 7)]
 
 
 def test_broadcast_fit_equals_numpy_ridge(spark):
