@@ -63,4 +63,5 @@ def test_concurrent_jobs_share_one_build(spark):
     assert counts == [getattr(jobs, n)(spark, data_dir("sf0.001")).count() for n in names]
     run = jobs.Run.open(spark, folder)
     assert {"clean", "peaks"} <= set(run._built)
-    assert glob.glob(f"{run.dir}/clean_observations/station_id=*")
+    assert len(glob.glob(f"{run.dir}/clean_observations/*")) == 1  # one attempt, built once
+    assert glob.glob(f"{run.dir}/clean_observations/*/station_id=*")
