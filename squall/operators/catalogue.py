@@ -33,11 +33,13 @@ def storm_catalogue(descriptions: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def decoded_daily_weather(daily: DataFrame, stations: DataFrame, codes: DataFrame,
-                          offsets: dict[str, int] | None = None) -> DataFrame:
+                          offsets: dict[str, int] | None = None,
+                          keep: tuple[str, ...] = ()) -> DataFrame:
     """Each daily report with a valid HHMM peak time at a station with a known
     offset, placed at the UTC minute of that peak, with the present weather
     of the nearest 3-hourly slot and the past weather of the next slot,
-    decoded through the code table when the text is an integer code."""
+    decoded through the code table when the text is an integer code. Columns
+    of the report named in ``keep`` stay as they are."""
     gt = F.col("gusttime")
     valid = gt.rlike(r"^([01][0-9]|2[0-3])[0-5][0-9]$")
     d = daily.filter(valid).withColumns({
@@ -56,7 +58,7 @@ def decoded_daily_weather(daily: DataFrame, stations: DataFrame, codes: DataFram
         "peak_lst",
         F.get(present, F.least(F.lit(7), F.floor((F.col("_h") + 1) / 3).cast("int"))).alias("_present"),
         F.get(past, F.pmod(F.floor(F.col("_h") / 3).cast("int") + 1, F.lit(8))).alias("_past"),
-        "thunder", "hail", "duststorm",
+        "thunder", "hail", "duststorm", *keep,
     )
     table = codes.select(F.col("code").cast("int").alias("_code"), "description")
     for raw, out in (("_present", "present_weather"), ("_past", "past_weather")):
@@ -66,7 +68,7 @@ def decoded_daily_weather(daily: DataFrame, stations: DataFrame, codes: DataFram
         d = d.withColumn(f"{out}_code", code).join(F.broadcast(t), f"{out}_code", "left")
         d = d.withColumn(out, F.coalesce(F.col(f"{out}_desc"), F.col(raw)))
     return d.select("station_id", "ts", "peak_lst", "present_weather", "past_weather",
-                    "thunder", "hail", "duststorm")
+                    "thunder", "hail", "duststorm", *keep)
 
 
 def catalogue_with_weather(catalogue: DataFrame, weather: DataFrame) -> DataFrame:

@@ -51,10 +51,10 @@ def place_observations(obs: DataFrame, stations: DataFrame,
     )
 
 
-def latest_copy(df: DataFrame, key: list[str], order: str = "received_at") -> DataFrame:
-    """One row per key: the one received last. Copies with the same receipt
-    time are identical rows, so any of them may win."""
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
+def latest_copy(df: DataFrame, key: list[str], order: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """One row per key: the one received last. Copies that are equal in every
+    ``order`` column are identical rows, so any of them may win."""
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in order])
     return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
@@ -67,13 +67,14 @@ def mask_by_quality(df: DataFrame, flags: dict[str, str] | None = None,
 
 def clean_observations_with_receipt(obs: DataFrame, stations: DataFrame,
                                     offsets: dict[str, int] | None = None,
-                                    humidity_from_masked: bool = False) -> DataFrame:
-    """The clean table plus ``received_at`` of each winning row, which later
-    merges and streams compare. Humidity comes from the raw temperature and
+                                    humidity_from_masked: bool = False,
+                                    receipt: tuple[str, ...] = ("received_at",)) -> DataFrame:
+    """The clean table plus the ``receipt`` columns of each winning row, by
+    which the latest row of a minute wins here and in later merges. Humidity comes from the raw temperature and
     dew point, as the published tables do; ``humidity_from_masked`` derives
     it from the quality-masked values instead."""
     placed = place_observations(obs, stations, offsets).filter(F.col("reject_reason").isNull())
-    latest = latest_copy(placed, ["stnNum", "ts_lst"])
+    latest = latest_copy(placed, ["stnNum", "ts_lst"], receipt)
     rh = C.relative_humidity(C.nan_to_null("temp"), C.nan_to_null("dewpoint"))
     if humidity_from_masked:
         rh = C.relative_humidity(C.masked("temp", "tempq"), C.masked("dewpoint", "dewpointq"))
@@ -85,7 +86,7 @@ def clean_observations_with_receipt(obs: DataFrame, stations: DataFrame,
         .withColumn("ts", C.minus_minutes("ts_lst", "utc_offset_min"))
         .withColumn("date", F.to_date("ts"))
     )
-    return out.select(*CLEAN_COLUMNS, "received_at")
+    return out.select(*CLEAN_COLUMNS, *[c for c in receipt if c not in CLEAN_COLUMNS])
 
 
 def clean_observations(obs: DataFrame, stations: DataFrame,

@@ -123,12 +123,16 @@ class Run:
 
     # ------------------------------------------------------------ observations
     @shared_step
-    def clean(self) -> DataFrame:
-        """The clean table, partitioned by station and year so that later
-        merges rewrite only the station-years they touch."""
+    def received(self) -> DataFrame:
+        """The clean table with the receipt time of each row, partitioned by
+        station and year so that later merges rewrite only what they touch."""
         return self.save_by_station(
-            "clean_observations", CLN.clean_observations(self.t.minute_obs, self.t.stations),
-            CLN.CLEAN_COLUMNS, year_of="date")
+            "clean_observations", CLN.clean_observations_with_receipt(self.t.minute_obs, self.t.stations),
+            [*CLN.CLEAN_COLUMNS, "received_at"], year_of="date")
+
+    @shared_step
+    def clean(self) -> DataFrame:
+        return self.received.select(*CLN.CLEAN_COLUMNS)
 
     @shared_step
     def rejects(self) -> DataFrame:

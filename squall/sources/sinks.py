@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from squall.sources.storage import materialize
+from squall.sources.storage import materialize, read_or_none
 
 GEOJSON_CRS = "EPSG:7844"
 
 YEAR = "year"
 MONTH = "month"
+# Names the staging copy of a merge while its partitions are being replaced.
+PENDING = "_pending_merge"
 
 
 def _layout(df: DataFrame, partition: str, year_of: str | None,
@@ -65,38 +67,51 @@ def read_dataset(spark: SparkSession, path: str, columns: list[str],
     return df.select(*columns)
 
 
+def finish_merge(spark: SparkSession, path: str, partition: str = "station_id",
+                 year_of: str | None = None, period: str = "year") -> None:
+    """Completes a merge that stopped while it was replacing partitions: its
+    staging copy, named by the note beside the partitions, is written again."""
+    note = read_or_none(spark, f"{path}/{PENDING}", "text")
+    pending = note.first() if note is not None else None
+    if pending:
+        write_dataset(spark.read.parquet(pending["value"]), path, partition, year_of, period)
+
+
 def upsert_partitions(spark: SparkSession, path: str, updates: DataFrame, key: list[str],
-                      order: str, columns: list[str], staging: str,
+                      order: str | list[str], columns: list[str], staging: str,
                       partition: str = "station_id", year_of: str | None = None,
                       period: str = "year") -> None:
     """Merges ``updates`` into the dataset at ``path``: per key, the row with
-    the greatest ``order`` wins. Only the partitions the updates touch are
-    read and rewritten, through a staging copy (a path cannot be read and
-    overwritten by one job). Replaying the same updates changes nothing.
+    the greatest ``order`` wins, the update on a tie. Only the partitions the
+    updates touch are read and rewritten, through a staging copy (a path cannot
+    be read and overwritten by one job). Replaying the same updates changes
+    nothing, and a merge that stopped half-way is completed by the next one.
 
     The touched partition values are collected to prune the scan of the
     stored table statically; they are bounded by stations x years, not by
     rows. An exact semi join on them follows."""
+    finish_merge(spark, path, partition, year_of, period)
+    order = [order] if isinstance(order, str) else order
     updates, parts = _layout(updates, partition, year_of, period)
     touched = updates.select(*parts).distinct()
     values = touched.collect()
-    current = None
-    if values:
-        try:
-            stored = spark.read.parquet(path).withColumn(partition, F.col(partition).cast("int"))
-            for c in parts:
-                stored = stored.filter(F.col(c).isin(sorted({r[c] for r in values})))
-            # the touched keys were collected above, so their size is known
-            current = stored.join(F.broadcast(touched), parts, "left_semi").select(*columns, *parts[1:])
-        except Exception as e:  # the first merge creates the dataset
-            if "PATH_NOT_FOUND" not in str(e) and "does not exist" not in str(e):
-                raise
-    fresh = updates.select(*columns, *parts[1:])
-    both = fresh if current is None else current.unionByName(fresh)
-    w = Window.partitionBy(*key).orderBy(F.col(order).desc())
-    merged = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+    both = updates.select(*columns, *parts[1:], F.lit(1).alias("_new"))
+    # the first merge creates the dataset
+    stored = read_or_none(spark, path) if values else None
+    if stored is not None:
+        stored = stored.withColumn(partition, F.col(partition).cast("int"))
+        for c in parts:
+            stored = stored.filter(F.col(c).isin(sorted({r[c] for r in values})))
+        # the touched keys were collected above, so their size is known
+        current = stored.join(F.broadcast(touched), parts, "left_semi")
+        both = current.select(*columns, *parts[1:], F.lit(0).alias("_new")).unionByName(both)
+    w = Window.partitionBy(*key).orderBy(*[F.col(c).desc() for c in [*order, "_new"]])
+    merged = both.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "_new")
     staged = materialize(merged, staging)
+    note = spark.createDataFrame([(staging,)], "value string")
+    note.write.mode("overwrite").text(f"{path}/{PENDING}")
     write_dataset(staged, path, partition, year_of, period)
+    note.limit(0).write.mode("overwrite").text(f"{path}/{PENDING}")
 
 
 CSV_OPTIONS = {"nullValue": "", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",

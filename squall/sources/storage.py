@@ -35,3 +35,13 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     ``path`` is an error unless ``mode`` says otherwise."""
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def read_or_none(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
+    """The table at ``path``, None when nothing was written there yet."""
+    try:
+        return spark.read.format(kind).load(path)
+    except Exception as e:
+        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+            return None
+        raise

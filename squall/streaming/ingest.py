@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from squall.operators import clean as CLN
 from squall.operators import peaks as PK
 from squall.sources import sinks as SK
-from squall.sources.storage import materialize
+from squall.sources.storage import materialize, read_or_none
 
 KEY = ["station_id", "date"]
 CLEAN_TABLE_COLUMNS = CLN.CLEAN_COLUMNS + ["received_at"]
@@ -75,12 +75,8 @@ class IngestPaths:
 
 
 def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path).withColumn("station_id", F.col("station_id").cast("int"))
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return None
-        raise
+    table = read_or_none(spark, path)
+    return None if table is None else table.withColumn("station_id", F.col("station_id").cast("int"))
 
 
 def storm_alerts(clean: DataFrame, threshold: float = 90.0) -> DataFrame:

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ("minute_obs", "stations", "hq_stations", "storm_labels", "daily_reports",
-          "weather_codes", "deliveries", "ingest_ledger")
+          "weather_codes", "deliveries", "ingest_ledger", "raw_lines")
 
 
 def duckdb_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
