@@ -114,9 +114,10 @@ DAILY_SCHEMA = (f"stnNum int, YYYY int, MM int, DD int, date date, windgust doub
                 "thunder string, hail string, duststorm string, station_id int")
 
 
-def _table(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def stored_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that an ingest wrote; it may still be empty."""
     shape = spark.createDataFrame([], schema).schema
-    return SK.read_dataset(spark, f"{root}/table", shape.fieldNames(), schema=shape)
+    return SK.read_dataset(spark, path, shape.fieldNames(), schema=shape)
 
 
 # ---------------------------------------------------------------- queries
@@ -128,7 +129,7 @@ def _root(r: Run, name: str) -> str:
 def _minutes(r: Run) -> DataFrame:
     with r._lock:
         ingest_minute_files(r.t.raw_lines, r.t.stations, _root(r, "minute"))
-    return _table(r.spark, _root(r, "minute"), CLEAN_SCHEMA)
+    return stored_table(r.spark, f"{_root(r, 'minute')}/table", CLEAN_SCHEMA)
 
 
 def raw_minute_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -141,7 +142,7 @@ def raw_station_ingest(spark: SparkSession, data_dir: str, work_dir: str | None
     r = Run.open(spark, data_dir, work_dir, "raw_station_ingest")
     with r._lock:
         ingest_station_lists(r.t.raw_lines, _root(r, "stations"))
-    table = _table(spark, _root(r, "stations"), STATION_SCHEMA)
+    table = stored_table(spark, f"{_root(r, 'stations')}/table", STATION_SCHEMA)
     SK.write_feature_collection(SK.point_features(table), f"{r.output('raw_station_ingest')}/stations.geojson")
     return table
 
@@ -152,7 +153,7 @@ def raw_daily_ingest(spark: SparkSession, data_dir: str, work_dir: str | None =
     r = Run.open(spark, data_dir, work_dir, "raw_daily_ingest")
     with r._lock:
         ingest_daily_files(r.t.raw_lines, _root(r, "daily"))
-    daily = _table(spark, _root(r, "daily"), DAILY_SCHEMA).drop("station_id")
+    daily = stored_table(spark, f"{_root(r, 'daily')}/table", DAILY_SCHEMA).drop("station_id")
     return CAT.decoded_daily_weather(daily, r.t.stations, r.t.weather_codes, keep=("date", "windgust")).select(
         *KEY, "ts", "peak_lst", "windgust", "present_weather", "past_weather", "thunder", "hail", "duststorm")
 

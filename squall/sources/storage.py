@@ -38,10 +38,11 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 
 
 def read_or_none(spark: SparkSession, path: str, kind: str = "parquet") -> DataFrame | None:
-    """The table at ``path``, None when nothing was written there yet."""
+    """The table at ``path``, None when no rows were written there yet: a
+    partitioned table without rows is a folder without files."""
     try:
         return spark.read.format(kind).load(path)
     except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
+        if any(m in str(e) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise

@@ -19,6 +19,7 @@ never raised twice."""
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -145,6 +146,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
             f"{paths.alert_log}/batch_id={batch_id}")
 
 
+def follow_files(spark: SparkSession, paths: IngestPaths, schema, process: Callable[[DataFrame, int], None],
+                 files_per_batch: int, every: str | None) -> StreamingQuery:
+    """Hands the files of the landing folder to ``process`` in micro-batches."""
+    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+              .option("latestFirst", False).parquet(paths.landing))
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
+    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
+    return writer.start()
+
+
 def start_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: DataFrame,
                  peaks: bool = False, alerts: bool = False, files_per_batch: int = 200,
                  every: str | None = "1 minute") -> StreamingQuery:
@@ -153,13 +164,8 @@ def start_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: Data
     first, every ``every`` (or, with ``every=None``, everything now there,
     then stop). The checkpoint records progress, so a restarted query resumes
     where the last one ended without losing or repeating files."""
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .option("latestFirst", False).parquet(paths.landing))
-    writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: process_batch(spark, df, bid, stations, paths, peaks, alerts))
-              .option("checkpointLocation", paths.checkpoint))
-    writer = writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)
-    return writer.start()
+    return follow_files(spark, paths, schema, lambda df, bid: process_batch(spark, df, bid, stations, paths, peaks, alerts),
+                        files_per_batch, every)
 
 
 def run_ingest(spark: SparkSession, paths: IngestPaths, schema, stations: DataFrame,

@@ -104,3 +104,26 @@ def test_upsert_is_idempotent(spark, period):
         assert got == [(1, 2020, 12.0), (1, 2021, 11.0), (2, 2020, 13.0)]
     # the untouched station-year keeps its original file
     assert sorted(glob.glob(untouched)) == before and len(before) == 1
+
+
+def test_next_merge_completes_one_that_stopped(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="squall-merge-")
+    path = f"{root}/table"
+
+    def merge(rows, name):
+        df = spark.createDataFrame(rows, "station_id int, day int, v int")
+        SK.upsert_partitions(spark, path, df, ["station_id", "day"], "v", df.columns, staging=f"{root}/{name}")
+    merge([(1, 1, 10), (1, 2, 10), (2, 1, 10)], "first")
+    write = SK.write_dataset
+
+    def stop(df, *args):
+        # as if the job had stopped after it deleted the partition it replaces
+        os.rename(f"{path}/station_id=1", f"{root}/lost")
+        raise RuntimeError("made-up stop")
+    monkeypatch.setattr(SK, "write_dataset", stop)
+    with pytest.raises(RuntimeError):
+        merge([(1, 2, 20)], "stopped")
+    monkeypatch.setattr(SK, "write_dataset", write)
+    merge([(1, 3, 30)], "next")
+    rows = SK.read_dataset(spark, path, ["station_id", "day", "v"]).collect()
+    assert sorted(tuple(r) for r in rows) == [(1, 1, 10), (1, 2, 20), (1, 3, 30), (2, 1, 10)]
