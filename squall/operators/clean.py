@@ -3,9 +3,9 @@ station-minute, mask values by quality flag, and quarantine what cannot be
 placed.
 
 Shuffle plan: the station register is small and is broadcast by Spark's
-size-checked join selection; the only shuffle is the de-duplication on
-(station, local standard minute), whose keys hold at most a handful of rows
-each, so a hot station spreads over all tasks."""
+size-checked join selection; the only shuffle is one into ranges of (station,
+local standard minute), so a hot station spreads over all tasks, and the table
+can be written from those ranges without another shuffle."""
 
 from __future__ import annotations
 
@@ -74,7 +74,8 @@ def clean_observations_with_receipt(obs: DataFrame, stations: DataFrame,
     dew point, as the published tables do; ``humidity_from_masked`` derives
     it from the quality-masked values instead."""
     placed = place_observations(obs, stations, offsets).filter(F.col("reject_reason").isNull())
-    latest = latest_copy(placed, ["stnNum", "ts_lst"], receipt)
+    # ranges of (station, minute) bring copies together, and are the ranges that the table is written in
+    latest = latest_copy(placed.repartitionByRange("stnNum", "ts_lst"), ["stnNum", "ts_lst"], receipt)
     rh = C.relative_humidity(C.nan_to_null("temp"), C.nan_to_null("dewpoint"))
     if humidity_from_masked:
         rh = C.relative_humidity(C.masked("temp", "tempq"), C.masked("dewpoint", "dewpointq"))

@@ -58,9 +58,9 @@ def shared_step(fn):
 
 
 def write_by_station(path: str, df: DataFrame, columns: list[str],
-                     year_of: str | None = None) -> DataFrame:
+                     year_of: str | None = None, ranged: bool = False) -> DataFrame:
     """Writes ``df`` partitioned by station and reads it back in ``columns``."""
-    SK.write_dataset(df, path, year_of=year_of)
+    SK.write_dataset(df, path, year_of=year_of, ranged=ranged)
     return SK.read_dataset(df.sparkSession, path, columns, schema=df.schema)
 
 
@@ -118,8 +118,8 @@ class Run:
         return materialize(df, f"{self.dir}/{name}/{uuid.uuid4().hex}")
 
     def save_by_station(self, name: str, df: DataFrame, columns: list[str],
-                        year_of: str | None = None) -> DataFrame:
-        return write_by_station(f"{self.dir}/{name}/{uuid.uuid4().hex}", df, columns, year_of)
+                        year_of: str | None = None, ranged: bool = False) -> DataFrame:
+        return write_by_station(f"{self.dir}/{name}/{uuid.uuid4().hex}", df, columns, year_of, ranged)
 
     # ------------------------------------------------------------ observations
     @shared_step
@@ -128,7 +128,7 @@ class Run:
         station and year so that later merges rewrite only what they touch."""
         return self.save_by_station(
             "clean_observations", CLN.clean_observations_with_receipt(self.t.minute_obs, self.t.stations),
-            [*CLN.CLEAN_COLUMNS, "received_at"], year_of="date")
+            [*CLN.CLEAN_COLUMNS, "received_at"], year_of="date", ranged=True)
 
     @shared_step
     def clean(self) -> DataFrame:
@@ -320,7 +320,9 @@ def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None
     r.rejects.write.parquet(f"{out}/observation_rejects")
     ledger = f"{out}/ingest_ledger"
     r.t.ingest_ledger.write.parquet(ledger)
-    FI.record_processed(FI.unprocessed_files(r.t.deliveries, r.t.ingest_ledger), ledger)
+    # only files whose rows were read are done
+    due = FI.unprocessed_files(r.t.deliveries, r.t.ingest_ledger)
+    FI.record_processed(due.join(r.t.minute_obs.select("source_file"), "source_file", "left_semi"), ledger)
     return clean
 
 
@@ -357,8 +359,8 @@ def merge_late_files(spark: SparkSession, data_dir: str, work_dir: str | None =
     out = r.output("merge_late_files")
     table = f"{out}/clean_table"
     SK.write_dataset(CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") <= cut), st),
-                     table, year_of="date")
-    late = CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") > cut), st)
+                     table, year_of="date", ranged=True)
+    late = materialize(CLN.clean_observations_with_receipt(obs.filter(F.col("received_at") > cut), st), f"{out}/late")
     SK.upsert_partitions(spark, table, late, ["station_id", "ts"], "received_at", cols,
                          staging=f"{out}/staging", year_of="date")
     out = SK.read_dataset(spark, table, cols)

@@ -32,7 +32,7 @@ def _layout(df: DataFrame, partition: str, year_of: str | None,
 
 
 def write_dataset(df: DataFrame, path: str, partition: str = "station_id",
-                  year_of: str | None = None, period: str = "year") -> None:
+                  year_of: str | None = None, period: str = "year", ranged: bool = False) -> None:
     """Parquet partitioned by station, and also by the year of the date
     column ``year_of`` when given (and its month with ``period="month"``,
     which makes merges into a station holding a large share of the rows
@@ -46,10 +46,11 @@ def write_dataset(df: DataFrame, path: str, partition: str = "station_id",
     stations), and a station holding a large share of the rows is split over
     many tasks by time. Within a task rows are sorted by partition and time,
     which the partitioned writer needs anyway and which keeps Parquet min/max
-    statistics on time tight for later range reads."""
+    statistics on time tight for later range reads. With ``ranged`` the rows
+    already lie in such ranges and are only sorted."""
     df, parts = _layout(df, partition, year_of, period)
     order = [c for c in ("date", "ts") if c in df.columns]
-    laid = df.repartitionByRange(partition, *order).sortWithinPartitions(*parts, *order)
+    laid = (df if ranged else df.repartitionByRange(partition, *order)).sortWithinPartitions(*parts, *order)
     # set on this write alone: a session setting would reach writes of other threads
     laid.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*parts).parquet(path)
 

@@ -55,11 +55,12 @@ def test_clean_table_reads_prune_columns_and_partitions(spark):
     assert "ReadSchema: struct<ts:timestamp_ntz,windgust:double>" in plan
 
 
-def test_deduplication_limits_each_key_before_the_shuffle(spark):
+def test_clean_table_is_built_and_laid_out_in_one_shuffle(spark):
     t_obs = spark.read.parquet(data_dir("sf0.001") + "/minute_obs.parquet")
     st = spark.read.parquet(data_dir("sf0.001") + "/stations.parquet")
-    plan = _plan(CLN.clean_observations(t_obs, st))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    plan = _plan(CLN.clean_observations(t_obs, st).sortWithinPartitions("station_id", "date", "ts"))
+    shuffles = [line for line in plan.splitlines() if "Exchange" in line and "BroadcastExchange" not in line]
+    assert len(shuffles) == 1 and "rangepartitioning(stnNum" in shuffles[0]
 
 
 def test_strong_peaks_are_filtered_before_the_join(no_broadcast):
