@@ -1,24 +1,21 @@
 """Random-kernel ridge classifier of storm types.
 
-Training set size is bounded by hand labelling, not by the network. Up to a
-checked bound the labelled tensors are broadcast and the work is split by
-kernel block across executors; beyond it a distributed solver takes over:
-
-* fit (broadcast): each task draws one block of kernels, transforms every
-  training event, standardises the block's features and returns its share
-  of the events-by-events Gram matrix; the shares are summed on the
-  executors. The driver solves the ridge problem on that bounded matrix,
-  choosing the penalty by leave-one-out error, then a second pass turns the
-  dual coefficients into a per-feature weight table.
-* fit (distributed): training features are stored once; statistics and the
-  normal-equation products are partial sums over stored partitions, and
-  conjugate gradients solve the primal problem.
+Training set size is bounded by hand labelling, not by the network, and by the
+documented ``max_events``. The labelled tensors are broadcast and the work is
+split by kernel block across executors:
+
+* fit: each task draws one block of kernels, transforms every training event,
+  standardises the block's features and returns its share of the
+  events-by-events Gram matrix; the shares are summed on the executors. The
+  driver solves the ridge problem on that bounded matrix, choosing the penalty
+  by leave-one-out error, then a second pass turns the dual coefficients into a
+  per-feature weight table.
 * predict: every event of the network streams through ``mapInPandas`` in
   bounded chunks; the features are computed and scored on the fly, never
   stored or shuffled.
 * sweep: one task per repeat walks the kernel bank once with a running Gram
-  matrix and emits it at each size, so features are computed once per
-  repeat for all seven sizes; each (repeat, size) group then solves."""
+  matrix and solves it at each size, so features are computed once per repeat
+  for all seven sizes and only predictions leave the task."""
 
 from __future__ import annotations
 
@@ -37,10 +34,9 @@ from squall.operators.kernels import blocks, cached_bank, normalise_series
 KEY = ["station_id", "date"]
 ALPHAS = tuple(np.logspace(-3, 3, 10))
 
-# Upper bound on labelled events for the broadcast fit: their tensors (4 x
-# 121 doubles each) are broadcast to the fit tasks, and the driver solves on
-# the events x events Gram matrix (800 MB at this bound). Hand labelling keeps
-# training sets far smaller; larger sets go to the distributed solver.
+# Most labelled events that a fit uses: their tensors (4 x 121 doubles each) are
+# broadcast, and the driver solves on the events x events Gram matrix (800 MB at
+# this bound). Hand-labelled sets are far smaller.
 MAX_TRAINING_EVENTS = 10_000
 TRAINING_SEED = 23
 
@@ -219,9 +215,7 @@ def fit_ridge_kernel_classifier(
     n, n_ch, length = x.shape
     bx = spark.sparkContext.broadcast(x)
     parts = blocks(n_kernels, block_size)
-    block_df = spark.createDataFrame(
-        [(i, a, b) for i, (a, b) in enumerate(parts)], "block int, start int, stop int"
-    ).repartition(len(parts), "block")
+    block_df = spark.range(0, len(parts), 1, len(parts))  # one block of kernels per task
 
     def standardised(xa, start, stop):
         f = cached_bank(seed, start, stop, n_ch, length).transform(xa)
@@ -233,10 +227,10 @@ def fit_ridge_kernel_classifier(
     def gram_rows(it):
         xa = bx.value
         for pdf in it:
-            for start, stop in zip(pdf["start"], pdf["stop"]):
-                z, _, _ = standardised(xa, int(start), int(stop))
+            for start, stop in (parts[b] for b in pdf["id"]):
+                z, _, _ = standardised(xa, start, stop)
                 g = z @ z.T
-                yield pd.DataFrame({"i": np.arange(n), "start": int(start), "row": list(g)})
+                yield pd.DataFrame({"i": np.arange(n), "start": start, "row": list(g)})
 
     rows = block_df.mapInPandas(gram_rows, "i long, start int, row array<double>")
     # block shares are summed in kernel order, so the sum (and the model)
@@ -256,11 +250,11 @@ def fit_ridge_kernel_classifier(
     def weight_rows(it):
         xa = bx.value
         for pdf in it:
-            for start, stop in zip(pdf["start"], pdf["stop"]):
-                z, mu, sd = standardised(xa, int(start), int(stop))
+            for start, stop in (parts[b] for b in pdf["id"]):
+                z, mu, sd = standardised(xa, start, stop)
                 w = z.T @ bcoef.value
                 yield pd.DataFrame({
-                    "feature": np.arange(2 * int(start), 2 * int(stop)),
+                    "feature": np.arange(2 * start, 2 * stop),
                     "mean": mu, "scale": sd, "w": list(w.reshape(-1, n_cls)),
                 })
 
@@ -366,56 +360,32 @@ def kernel_sweep_predictions(
     classes = [c for c in K.STORM_CLASSES if c in set(tr_y)] + sorted(set(tr_y) - set(K.STORM_CLASSES))
     y = _targets(tr_y, classes)
     bx = spark.sparkContext.broadcast((x_tr, x_te, y))
-    n_max = max(sizes)
-    parts = blocks(n_max, block_size, sizes)
+    parts = blocks(max(sizes), block_size, sizes)
     cuts = set(sizes)
-    width = n_tr + len(te_rows)
-    # one task per repeat walks the kernel bank block by block, keeping a
-    # running Gram matrix, and emits it at every size: smaller banks are
-    # prefixes of larger ones, so each size costs only its extra kernels and
-    # only one matrix per size and repeat leaves the task
-    task_df = spark.createDataFrame([(r,) for r in range(repeats)], "repeat int").repartition(
-        max(1, min(repeats, 4 * spark.sparkContext.defaultParallelism)), "repeat")
-
-    def gram_rows(it):
-        xa, xb, _ = bx.value
-        both = np.concatenate([xa, xb])
-        for pdf in it:
-            for rep in pdf["repeat"]:
-                g = np.zeros((n_tr, width))
-                secs = 0.0
-                for start, stop in parts:
+    keys = {"station_id": [r["station_id"] for r in te_rows], "date": [r["date"] for r in te_rows],
+            "observed": [r["storm_type"] for r in te_rows]}
+
+    def fit_and_predict(it):
+        x_train, x_test, targets = bx.value
+        both = np.concatenate([x_train, x_test])
+        for rep in (int(r) for pdf in it for r in pdf["id"]):
+            g, drawn = np.zeros((n_tr, len(both))), 0.0  # train rows x (train + test) columns
+            for start, stop in parts:
+                t0 = time.perf_counter()
+                f = cached_bank(seed + rep, start, stop, n_ch, length).transform(both)
+                mu, sd = f[:n_tr].mean(axis=0), f[:n_tr].std(axis=0)
+                z = (f - mu) / np.where(sd == 0, 1.0, sd)
+                g += z[:n_tr] @ z.T
+                drawn += time.perf_counter() - t0
+                if stop in cuts:
                     t0 = time.perf_counter()
-                    f = cached_bank(seed + int(rep), start, stop, n_ch, length).transform(both)
-                    ftr = f[:n_tr]
-                    mu, sd = ftr.mean(axis=0), ftr.std(axis=0)
-                    z = (f - mu) / np.where(sd == 0, 1.0, sd)
-                    g += z[:n_tr] @ z.T  # train rows x (train + test) columns
-                    secs += time.perf_counter() - t0
-                    if stop in cuts:
-                        yield pd.DataFrame({"repeat": int(rep), "n_kernels": int(stop),
-                                            "i": np.arange(n_tr), "row": list(g.copy()),
-                                            "seconds": secs / n_tr})
-
-    per_row = task_df.mapInPandas(
-        gram_rows, "repeat int, n_kernels int, i long, row array<double>, seconds double")
-    te_keys = [(r["station_id"], r["date"], r["storm_type"]) for r in te_rows]
-
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        t0 = time.perf_counter()
-        g = np.zeros((n_tr, width))
-        for i, row in zip(pdf["i"], pdf["row"]):
-            g[int(i)] = row
-        coef, _ = _ridge_dual(g[:, :n_tr], y)
-        s = g[:, n_tr:].T @ coef + y.mean(axis=0)
-        pred = [classes[k] for k in s.argmax(axis=1)]
-        secs = float(pdf["seconds"].sum()) + time.perf_counter() - t0
-        return pd.DataFrame({
-            "repeat": int(pdf["repeat"].iloc[0]), "n_kernels": int(pdf["n_kernels"].iloc[0]),
-            "station_id": [k[0] for k in te_keys], "date": [k[1] for k in te_keys],
-            "observed": [k[2] for k in te_keys], "predicted": pred, "seconds": secs,
-        })
-
-    return per_row.groupBy("repeat", "n_kernels").applyInPandas(
-        solve, "repeat int, n_kernels int, station_id int, date date, observed string, "
-               "predicted string, seconds double")
+                    coef, _ = _ridge_dual(g[:, :n_tr], targets)
+                    s = g[:, n_tr:].T @ coef + targets.mean(axis=0)
+                    yield pd.DataFrame({
+                        "repeat": rep, "n_kernels": stop, **keys, "predicted": [classes[k] for k in s.argmax(axis=1)],
+                        "seconds": drawn + time.perf_counter() - t0})
+
+    # smaller banks are prefixes of larger ones, so each size costs only its extra kernels
+    return spark.range(0, repeats, 1, repeats).mapInPandas(
+        fit_and_predict, "repeat int, n_kernels int, station_id int, date date, observed string, "
+                         "predicted string, seconds double")

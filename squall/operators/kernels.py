@@ -1,11 +1,11 @@
 """Random dilated convolution kernels for multivariate time series
 (Dempster, Petitjean and Webb 2020, "ROCKET").
 
-Each kernel is drawn from its own generator seeded by (seed, index), so a
-bank does not depend on how work is split, and a smaller bank is a prefix of
-a larger one. The transform is vectorised with NumPy: kernels sharing a
-length, dilation and padding are applied together as one matrix product over
-a batch of series."""
+Kernels are drawn in blocks of ``DRAWN_TOGETHER``, each from a generator seeded by
+(seed, block), so a bank does not depend on how work is split, a smaller bank is
+a prefix of a larger one, and ten thousand kernels are drawn in milliseconds.
+Kernels sharing a length, dilation and padding are applied together as one matrix
+product over a batch of series."""
 
 from __future__ import annotations
 
@@ -17,23 +17,31 @@ import numpy as np
 KERNEL_LENGTHS = (7, 9, 11)
 
 
-def draw_kernel(seed: int, index: int, n_channels: int, series_length: int):
-    """(length, dilation, padding, bias, weights[n_channels, length]) of one
-    kernel; channels the kernel does not read have zero weights."""
-    rng = np.random.default_rng([seed, index])
-    length = int(rng.choice(KERNEL_LENGTHS))
-    n_used = int(2 ** rng.uniform(0, math.log2(n_channels + 1)))
-    n_used = max(1, min(n_used, n_channels))
-    used = np.sort(rng.choice(n_channels, n_used, replace=False))
-    w = rng.normal(0.0, 1.0, (n_used, length))
-    w -= w.mean(axis=1, keepdims=True)
-    bias = float(rng.uniform(-1.0, 1.0))
-    top = math.log2((series_length - 1) / (length - 1))
-    dilation = int(2 ** rng.uniform(0, top))
-    padding = ((length - 1) * dilation) // 2 if rng.integers(2) == 1 else 0
-    full = np.zeros((n_channels, length))
-    full[used] = w
-    return length, dilation, padding, bias, full
+DRAWN_TOGETHER = 500
+
+
+def _draw_block(seed: int, block: int, n_channels: int, series_length: int) -> tuple[np.ndarray, ...]:
+    rng, n = np.random.default_rng([seed, block]), DRAWN_TOGETHER
+    length = rng.choice(KERNEL_LENGTHS, n)
+    n_used = np.clip((2 ** rng.uniform(0, math.log2(n_channels + 1), n)).astype(int), 1, n_channels)
+    used = rng.random((n, n_channels)).argsort(axis=1) < n_used[:, None]
+    inside = (np.arange(max(KERNEL_LENGTHS)) < length[:, None])[:, None, :]
+    w = rng.normal(0.0, 1.0, (n, n_channels, max(KERNEL_LENGTHS))) * inside
+    w = (w - w.sum(axis=2, keepdims=True) / length[:, None, None]) * inside * used[:, :, None]
+    bias = rng.uniform(-1.0, 1.0, n)
+    dilation = (2 ** (rng.random(n) * np.log2((series_length - 1) / (length - 1)))).astype(int)
+    padding = np.where(rng.integers(2, size=n) == 1, (length - 1) * dilation // 2, 0)
+    return length, dilation, padding, bias, w
+
+
+def draw_kernels(seed: int, start: int, stop: int, n_channels: int, series_length: int) -> tuple[np.ndarray, ...]:
+    """(lengths, dilations, paddings, biases, weights[kernel, channel, place]) of
+    kernels ``start`` to ``stop - 1``. Channels that a kernel does not read and
+    places beyond its length have zero weights."""
+    first = start // DRAWN_TOGETHER
+    drawn = [_draw_block(seed, b, n_channels, series_length) for b in range(first, -(-stop // DRAWN_TOGETHER))]
+    part = slice(start - first * DRAWN_TOGETHER, stop - first * DRAWN_TOGETHER)
+    return tuple(np.concatenate(arrays)[part] for arrays in zip(*drawn))
 
 
 class KernelBank:
@@ -42,16 +50,13 @@ class KernelBank:
     def __init__(self, seed: int, start: int, stop: int, n_channels: int, series_length: int):
         self.start, self.stop = start, stop
         self.n_channels, self.series_length = n_channels, series_length
-        groups: dict[tuple[int, int, int], list] = {}
-        for i in range(start, stop):
-            length, dilation, padding, bias, w = draw_kernel(seed, i, n_channels, series_length)
-            groups.setdefault((length, dilation, padding), []).append((i - start, bias, w))
+        lengths, dilations, paddings, bias, w = draw_kernels(seed, start, stop, n_channels, series_length)
+        shapes, group = np.unique(np.stack([lengths, dilations, paddings], axis=1), axis=0, return_inverse=True)
         self.groups = []
-        for (length, dilation, padding), ks in groups.items():
-            idx = np.array([k[0] for k in ks])
-            bias = np.array([k[1] for k in ks])
-            mat = np.stack([k[2].reshape(-1) for k in ks], axis=1)  # (C*length, G)
-            self.groups.append((length, dilation, padding, idx, bias, mat))
+        for k, (length, dilation, padding) in enumerate(shapes.tolist()):
+            idx = np.flatnonzero(group == k)
+            mat = np.ascontiguousarray(w[idx, :, :length].reshape(len(idx), -1).T)  # (C*length, G)
+            self.groups.append((length, dilation, padding, idx, bias[idx], mat))
 
     @property
     def size(self) -> int:

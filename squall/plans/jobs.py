@@ -31,7 +31,7 @@ from squall.operators import peaks as PK
 from squall.operators import scores as SC
 from squall.sources import files as FI
 from squall.sources import sinks as SK
-from squall.sources.storage import materialize, run_dir
+from squall.sources.storage import materialize, read_or_none, run_dir
 from squall.sources.tables import Tables
 
 KEY = ["station_id", "date"]
@@ -309,19 +309,24 @@ class Run:
 
 # ---------------------------------------------------------------- ingest
 
-def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+def clean_observations(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                       ledger: str | None = None) -> DataFrame:
     """Ingest: the clean table is written partitioned by station and year,
     unplaceable rows are quarantined beside it, and only then are the
-    delivered files recorded in a ledger (a copy seeded from the given
-    ledger). A rerun over the same input builds the same table."""
+    delivered files recorded as processed. They are recorded in the ``ledger``
+    folder, which is seeded from the given ledger table when it is new; without
+    one, in a copy of this run's own. A rerun over the same input builds the
+    same table."""
     r = Run.open(spark, data_dir, work_dir, "clean_observations")
     clean = r.clean
     out = r.output("clean_observations")
     r.rejects.write.parquet(f"{out}/observation_rejects")
-    ledger = f"{out}/ingest_ledger"
-    r.t.ingest_ledger.write.parquet(ledger)
+    ledger = ledger or f"{out}/ingest_ledger"
+    done = read_or_none(spark, ledger)
+    if done is None:
+        done = materialize(r.t.ingest_ledger, ledger)
     # only files whose rows were read are done
-    due = FI.unprocessed_files(r.t.deliveries, r.t.ingest_ledger)
+    due = FI.unprocessed_files(r.t.deliveries, done)
     FI.record_processed(due.join(r.t.minute_obs.select("source_file"), "source_file", "left_semi"), ledger)
     return clean
 
@@ -333,10 +338,12 @@ def observation_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLN.observation_rejects(t.minute_obs, t.stations)
 
 
-def unprocessed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delivered minute files whose (path, checksum) pair is not yet in the ingest ledger."""
+def unprocessed_files(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Delivered minute files whose (path, checksum) pair is not yet in the ingest ledger:
+    the ``ledger`` folder that :func:`clean_observations` keeps, or the given ledger table."""
     t = Tables(spark, data_dir)
-    return FI.unprocessed_files(t.deliveries, t.ingest_ledger)
+    done = read_or_none(spark, ledger) if ledger else None
+    return FI.unprocessed_files(t.deliveries, t.ingest_ledger if done is None else done)
 
 
 def source_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,16 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from squall.operators import classify as CL
-from squall.operators.kernels import KernelBank, blocks, draw_kernel
+from squall.operators.kernels import KernelBank, blocks, draw_kernels
 
 
-def test_kernel_draw_depends_only_on_seed_and_index():
-    a = draw_kernel(7, 123, 4, 121)
-    b = draw_kernel(7, 123, 4, 121)
-    assert a[:4] == b[:4] and np.array_equal(a[4], b[4])
-    length, dilation, padding, _, w = a
-    assert length in (7, 9, 11) and 1 <= dilation <= (121 - 1) // (length - 1)
-    assert np.allclose(w.sum(axis=1)[np.abs(w).sum(axis=1) > 0], 0.0)
+def test_kernels_depend_only_on_seed_and_index():
+    many = draw_kernels(7, 0, 1300, 4, 121)
+    for a, b in zip(many, draw_kernels(7, 480, 1020, 4, 121)):
+        assert np.array_equal(a[480:1020], b)
+    length, dilation, padding, _, w = many
+    assert set(length) == {7, 9, 11} and dilation.min() == 1 and (dilation <= 120 // (length - 1)).all()
+    assert set(np.unique(padding == 0)) == {True, False}
+    assert np.allclose(w.sum(axis=2), 0.0) and not w[:, :, 7:][length == 7].any()
+    assert set((np.abs(w).sum(axis=2) > 0).sum(axis=1)) == {1, 2, 3, 4}
 
 
 def test_smaller_bank_is_a_prefix_of_a_larger_one():
@@ -35,8 +37,7 @@ def test_transform_matches_direct_convolution():
     x = np.random.default_rng(1).normal(size=(2, 4, 121))
     bank = KernelBank(5, 0, 30, 4, 121)
     got = bank.transform(x)
-    for k in range(30):
-        length, dilation, padding, bias, w = draw_kernel(5, k, 4, 121)
+    for k, (length, dilation, padding, bias, w) in enumerate(zip(*draw_kernels(5, 0, 30, 4, 121))):
         for n in range(2):
             xp = np.pad(x[n], ((0, 0), (padding, padding)))
             out_len = xp.shape[1] - (length - 1) * dilation

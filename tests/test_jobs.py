@@ -39,6 +39,18 @@ def test_clean_job_rerun_gives_the_same_table(spark):
                                          "minute_lst").distinct().count()
 
 
+def test_lasting_ledger_leaves_no_file_to_process(spark):
+    d = data_dir("odd")
+    ledger = tempfile.mkdtemp(prefix="squall-ledger-") + "/ledger"
+    due = jobs.unprocessed_files(spark, d, ledger).count()
+    assert due > 0
+    jobs.clean_observations(spark, d, ledger=ledger)
+    n = spark.read.parquet(ledger).count()
+    assert jobs.unprocessed_files(spark, d, ledger).count() == 0
+    jobs.clean_observations(spark, d, ledger=ledger)
+    assert spark.read.parquet(ledger).count() == n == due + Tables(spark, d).ingest_ledger.count()
+
+
 def test_merge_job_rerun_changes_nothing(spark):
     d = data_dir("odd")
     work = tempfile.mkdtemp(prefix="squall-job-")
