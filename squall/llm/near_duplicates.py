@@ -69,38 +69,76 @@ def table_rows(sets: DataFrame, halves: int) -> DataFrame:
         sets.select("doc_id", "n_shingles", "sketch"), "doc_id")
 
 
-def close_pairs(rows: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
+def table_keys(rows: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of every document once for each of its table keys."""
+    left = rows.select(*columns, F.explode("left").alias("l"), "right")
+    return left.select(*columns, "l", F.explode("right").alias("r")).select(F.xxhash64("l", "r").alias("key"), *columns)
+
+
+def hub_pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """(a, b), a > b: each document with the smallest doc_id of each of its tables,
+    where set sizes and sketches allow a link. At most one pair for a document and
+    table, however many documents share it."""
+    keyed = table_keys(rows, "doc_id")
+    hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b <> last")
+    pairs = keyed.join(hubs.select("key", "b"), "key").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
+    for side in "ab":
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(side), F.col("n_shingles").alias(f"n_{side}"),
+                                       F.col("sketch").alias(f"sketch_{side}")), side)
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+    return pairs.where((F.least("n_a", "n_b") * 100 >= percent * F.greatest("n_a", "n_b")) & (
+        apart * (100 + percent) <= (100 - percent) * (F.col("n_a") + F.col("n_b")))).select("a", "b")
+
+
+def tiles(rows: DataFrame) -> DataFrame:
+    """Documents of table keys that hold several components, dealt into tiles of
+    bounded size so that any two of different components meet. Within a tile only
+    rows of different ``part`` need to be compared. In a key beyond ``TILE_ROWS``
+    documents, blocks of the largest component meet blocks of all the others, and
+    those meet each other; the largest is never compared with itself."""
+    mixed = stored(table_keys(rows, "component").groupBy("key").agg(
+        F.min("component").alias("c0"), F.max("component").alias("c1")).where("c0 <> c1").select("key"), "mixed_keys")
+    columns = ["doc_id", "n_shingles", "component", "sketch"]
+    keyed = table_keys(rows, *columns).join(small_side(mixed, 16), "key")
+    sizes = table_keys(rows, "component").join(small_side(mixed, 16), "key").groupBy("key", "component").agg(
+        F.count(F.lit(1)).alias("n")).groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("top"))
+    blocks = lambda n: F.ceil(n / TILE_ROWS).cast("int")
+    large = stored(sizes.where(F.col("n") > TILE_ROWS).select(
+        "key", F.col("top.component").alias("top"), blocks(F.col("top.n")).alias("tops"),
+        blocks(F.col("n") - F.col("top.n")).alias("others")), "large_keys")
+    draw = F.xxhash64("doc_id")
+    mine = lambda n: F.pmod(draw, F.col(n)).cast("int")
+    each = lambda n, cell: F.transform(F.sequence(F.lit(0), F.col(n) - 1), cell)
+    cell = lambda kind, i, j, part: F.struct(F.xxhash64("key", F.lit(kind), i, j).alias("tile"), part.cast("long").alias("part"))
+    of_top = each("others", lambda j: cell("top", mine("tops"), j, F.lit(0)))
+    of_others = F.concat(
+        each("tops", lambda i: cell("top", i, mine("others"), F.lit(1))),
+        each("others", lambda j: cell("others", F.least(mine("others"), j), F.greatest(mine("others"), j),
+                                      F.when(j == mine("others"), F.col("component")).otherwise(mine("others")))))
+    whole = F.array(F.struct(F.col("key").alias("tile"), F.col("component").alias("part")))
+    cells = F.when(F.col("top").isNull(), whole).when(F.col("component") == F.col("top"), of_top).otherwise(of_others)
+    return keyed.join(small_side(large, 32), "key", "left").select(*columns, F.explode(cells).alias("cell")).select(
+        "cell.tile", "cell.part", *columns)
+
+
+def cross_pairs(rows: DataFrame, percent: int, every: bool) -> DataFrame:
     """(a, b), a > b, for documents of different components that share a table
     key and that neither set sizes nor sketches rule out. The parity sketches of
     two sets differ in at most as many bits as the sets differ in elements.
-    Without ``all_pairs``, each document gives only its partner with the smallest
-    id in a table. A key with more than ``TILE_ROWS`` documents is cut into
-    blocks, and each pair of blocks is a key of its own."""
-    keyed = rows.select(
-        "doc_id", "n_shingles", "component", "sketch", F.explode("left").alias("l"), "right").select(
-        "doc_id", "n_shingles", "component", "sketch", "l", F.explode("right").alias("r")).select(
-        F.xxhash64("l", "r").alias("key"), "doc_id", "n_shingles", "component", "sketch")
-    light = rows.select("component", F.explode("left").alias("l"), "right").select(
-        "component", "l", F.explode("right").alias("r")).select(F.xxhash64("l", "r").alias("key"), "component")
-    sizes = light.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("c0"),
-                                     F.max("component").alias("c1")).where("c0 <> c1").select(
-        "key", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
-    tiled = keyed.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    tiled = tiled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        F.xxhash64("key", F.least("block", "other"), F.greatest("block", "other")).alias("tile"),
-        F.when(F.col("blocks") == 1, -1).when(F.col("block") == F.col("other"), -1).otherwise(F.col("block")).alias("side"),
-        "doc_id", "n_shingles", "component", "sketch")
-
-    def compare(tile, side, ids, n, component, sketch):
-        """Rows sorted by tile: each against the rows 1, 2, ... places later in its tile."""
+    Without ``every``, each document gives only its partner with the smallest id
+    in a tile."""
+    def compare(tile, part, ids, n, component, sketch):
+        """Rows sorted by tile and part: each against those of the later parts of its tile."""
+        new = np.r_[True, (tile[1:] != tile[:-1]) | (part[1:] != part[:-1])]
+        after = np.r_[np.flatnonzero(new)[1:], len(tile)][np.cumsum(new) - 1]
         last = np.searchsorted(tile, tile, "right")
         at = np.arange(len(tile))
-        found, step = [], 1
-        while len(at := at[at + step < last[at]]):
+        found, step = [], 0
+        while len(at := at[after[at] + step < last[at]]):
             for lo in range(0, len(at), PAIR_BLOCK):
                 x = at[lo:lo + PAIR_BLOCK]
-                y = x + step
-                k = (component[x] != component[y]) & ((side[x] < 0) | (side[x] != side[y]))
+                y = after[x] + step
+                k = component[x] != component[y]
                 k &= np.minimum(n[x], n[y]) * 100 >= percent * np.maximum(n[x], n[y])
                 x, y = x[k], y[k]
                 apart = np.bitwise_count(sketch[x] ^ sketch[y]).sum(1, dtype=np.int64)
@@ -111,7 +149,7 @@ def close_pairs(rows: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
         if not found:
             return None
         a, b, t = np.concatenate(found, 1)
-        if not all_pairs:
+        if not every:
             order = np.lexsort((b, a, t))
             a, b, t = a[order], b[order], t[order]
             keep = np.r_[True, (a[1:] != a[:-1]) | (t[1:] != t[:-1])]
@@ -132,7 +170,8 @@ def close_pairs(rows: DataFrame, percent: int, all_pairs: bool) -> DataFrame:
         if rest is not None and (pairs := compare(*rest)) is not None:
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
 
-    return tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(search, "a long, b long").distinct()
+    return tiles(rows).select("tile", "part", "doc_id", "n_shingles", "component", "sketch").repartition(
+        "tile").sortWithinPartitions("tile", "part").mapInArrow(search, "a long, b long").distinct()
 
 
 def exact_links(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -161,12 +200,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, halves:
     doc_id reachable over links and ``kept`` marks that document. Null and empty
     texts have empty sets and stand alone. ``doc_id`` must be unique and not null.
 
-    Documents with equal sets count as one from the start. Candidates are
-    compared in two turns: the first links each document to one close partner a
-    table, the second compares what still lies in different components, so a
-    large group of copies costs few comparisons on full sets and no link between
-    components is missed once a pair meets in a table. At a similarity of 0.8 a
-    pair fails to meet in any of the 144 tables with probability 1e-5."""
+    Documents with equal sets count as one from the start. Candidates are compared
+    in three turns: each document with the first one of its tables; then, where a
+    table still holds several components, with one close partner of another
+    component; last with all that are left there. So a large group of copies costs
+    few comparisons, and no link between components is missed once a pair meets in
+    a table. At a similarity of 0.8 a pair fails to meet in any of the 144 tables
+    with probability 1e-5."""
     sig = stored(signatures(docs, words, halves, per_half, seed), "signatures")
     same = sig.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("twin"))
     twins = stored(sig.select("doc_id", "n_shingles", "set_a", "set_b").join(
@@ -174,15 +214,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, halves:
         "doc_id", "n_shingles", F.coalesce("twin", "doc_id").alias("twin")), "twins")
     sets = sig.join(twins.where("twin = doc_id and n_shingles > 0").select("doc_id"), "doc_id", "left_semi")
     rows = stored(table_rows(sets, halves), "table_rows")
-    first = stored(close_pairs(rows.withColumn("component", F.col("doc_id")), percent, False), "first_pairs")
-    links = stored(exact_links(docs, first, words, percent), "first_links")
+    tested = stored(hub_pairs(rows, percent), "first_pairs")
+    links = stored(exact_links(docs, tested, words, percent), "links")
     parts = stored(connected_components(links), "components")
-    placed = rows.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    second = stored(close_pairs(placed, percent, True).join(first, ["a", "b"], "left_anti"), "second_pairs")
-    if second.count():
-        links = links.unionByName(exact_links(docs, second, words, percent))
-        parts = stored(connected_components(links), "components")
+    for every in (False, True):
+        placed = stored(rows.join(parts.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+            "component", F.coalesce("component", "doc_id")), "placed")
+        more = stored(cross_pairs(placed, percent, every).join(tested, ["a", "b"], "left_anti"), "more_pairs")
+        if more.count():
+            links = links.unionByName(stored(exact_links(docs, more, words, percent), "links"))
+            parts = stored(connected_components(links), "components")
+            tested = tested.unionByName(more)
     return twins.join(parts.select(F.col("id").alias("twin"), "component"), "twin", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "twin").alias("component_id")).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))

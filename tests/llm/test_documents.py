@@ -12,7 +12,7 @@ import pytest
 
 from squall.llm.components import connected_components
 from squall.llm.mixing import mix_sources, mixing_weights
-from squall.llm.near_duplicates import near_duplicates
+from squall.llm.near_duplicates import cross_pairs, near_duplicates
 from squall.llm.quality import quality_rules
 from squall.llm.repeated_text import remove_repeats
 from tests.conftest import data_dir
@@ -85,6 +85,17 @@ def test_large_groups_are_cut_into_tiles(spark, monkeypatch):
     assert {r["component_id"] for r in near_duplicates(docs, words=4).collect()} == {0}
 
 
+@pytest.mark.parametrize("tile_rows", [7, 1000])
+def test_documents_of_different_components_all_meet(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr("squall.llm.near_duplicates.TILE_ROWS", tile_rows)
+    component = {i: 0 if i < 40 else i - i % 5 for i in range(70)}
+    rows = spark.createDataFrame([(i, 10, [0] * 16, c, [1, 2], [3]) for i, c in component.items()],
+                                 "doc_id long, n_shingles long, sketch array<long>, component long, left array<long>, right array<long>")
+    found = [tuple(r) for r in cross_pairs(rows, 80, every=True).collect()]
+    assert len(found) == len(set(found))
+    assert set(found) == {(a, b) for a in component for b in range(a) if component[a] != component[b]}
+
+
 def test_components_of_a_long_chain(spark):
     order = random.Random(2).sample(range(200), 200)
     links = spark.createDataFrame(list(zip(order, order[1:])) + [(500, 501), (7, 7)], "a long, b long")
