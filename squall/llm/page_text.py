@@ -24,7 +24,7 @@ SPACES = re.compile(r"[ \t\n\r\f]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
-INVISIBLE = {"head", "script", "style", "template", "noscript", "iframe", "noembed", "noframes", "title", "datalist", "svg", "canvas", "audio", "video", "object"}
+INVISIBLE = {"script", "style", "template", "noscript", "iframe", "noembed", "noframes", "title", "datalist", "svg", "canvas", "audio", "video", "object"}
 APART = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "blockquote", "pre", "table", "ul", "ol", "dl", "figure", "hr"}
 BLOCKS = APART | {"address", "article", "aside", "body", "caption", "center", "dd", "details", "dialog", "div", "dt", "fieldset",
                   "figcaption", "footer", "form", "header", "html", "legend", "li", "main", "menu", "nav", "option", "section", "summary", "tr"}
@@ -33,6 +33,7 @@ IMPLIED_END = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}
                "option": ({"option"}, {"select"}), "tr": ({"tr", "td", "th", "caption"}, {"table"}),
                "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 IMPLIED_END |= {t: ({"tr", "td", "th", "caption", "thead", "tbody", "tfoot"}, {"table"}) for t in ("thead", "tbody", "tfoot")}
+IMPLIED_END["body"] = ({"head"}, {"template"})
 SCOPE = {"table", "td", "th", "caption", "html"}
 ALIGN_CHARS = 60
 DEEPEST_INDENT = 16
@@ -102,7 +103,8 @@ class Page:
         if tag in BLOCKS and tag not in ("html", "body"):
             self.close_through({"p"}, SCOPE)
         named = {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in ATTRIBUTE.finditer(attributes)} if attributes.strip(" /") else {}
-        hidden = tag in INVISIBLE or "hidden" in named or bool(HIDDEN_STYLE.search(named.get("style", "")))
+        # What may stand in a head is invisible by itself; anything else there is already the body, with or without </head>.
+        hidden = tag != "head" and (tag in INVISIBLE or "hidden" in named or bool(HIDDEN_STYLE.search(named.get("style", ""))))
         if tag in VOID:
             if not (hidden or self.hidden):
                 self.void(tag, named)
@@ -199,6 +201,11 @@ class Page:
             self.box.flow(text)
 
 
+def is_self_closed(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and not any(m[4] and m.end() == len(attributes) for m in ATTRIBUTE.finditer(attributes))
+
+
 def visible_text(source: str) -> str:
     """All visible text of an HTML document."""
     page, at, last = Page(), 0, source.rfind(">") + 1
@@ -211,7 +218,10 @@ def visible_text(source: str) -> str:
         if m[1] or m[4]:
             page.finish(tag)
             continue
-        page.start(tag, m[3] or m[6] or "")
+        attributes = m[3] or m[6] or ""
+        if (tag == "svg" or page.count["svg"]) and is_self_closed(attributes):
+            continue  # an empty element; outside of drawings the slash means nothing
+        page.start(tag, attributes)
         if tag in RAW:
             close = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(source, at)
             page.characters(source[at:close.start() if close else len(source)])
