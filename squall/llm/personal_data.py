@@ -4,13 +4,15 @@ Generators propose overlapping spans around every digit and at-sign with high
 recall. Boosted trees judge them by format and context, and a threshold per kind,
 calibrated on held-out candidates, selects what is added to the spans that the
 fixed patterns find. There are no hand-labelled spans: candidates confirmed by a
-pattern, a checksum or an explicit label in the text (``password=``) teach the
-trees what such data look like."""
+pattern, a checksum or an explicit label in the text (``password=``, ``tel:``)
+teach the trees what such data look like, and international phone numbers also
+teach their national forms. What a label such as ``tel:`` names is always added."""
 
 from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from bisect import bisect_left
 
 import numpy as np
@@ -35,6 +37,13 @@ EDGES = "\"'()[]{}<>,;:.!?“”‘’«»"
 LABEL = re.compile(r"(pass(?:word|wd)?|pwd|token|secret|key|auth|tel|phone|mobile|fax|call|card|visa|iban|account|mail|contact|ip|host|server)"
                    r"\W{0,4}$", re.I)
 SECRET_LABEL = re.compile(r"(?:pass(?:word|wd)?|pwd|token|secret|api_?key|access_?key|auth)\s?[=:]\s?[\"']?$", re.I)
+# Labels right before an e-mail, card or phone, and how many digits such numbers have.
+VALUE_LABEL = {0: re.compile(r"(?<![^\W_])(?:e-?mail|mail|mailto)(?: address)?\s?[:=]\s?[\"'<]?$", re.I),
+               2: re.compile(r"(?<![^\W_])(?:card|visa|mastercard|amex)(?: (?:no|nr|number))?\s?[.:=]{1,2}\s?$", re.I),
+               3: re.compile(r"(?<![^\W_])(?:tel|tele(?:ph|f)one?|phone|mobile|cell|fax)(?: (?:no|nr|number))?\s?[.:=]{1,2}\s?$", re.I)}
+DIGITS = {2: (12, 19), 3: (7, 15)}
+COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+(?=[(0-9])")
+NATIONAL = re.compile(r"(?<![0-9+])(?:\([0-9]{2,5}\) ?[0-9]{3,4}|[0-9]{3}[ .-][0-9]{3})[ .-]?[0-9]{4}(?![0-9])")
 ACCESS_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}$")
 CONTEXT = 24
 NEAR_SPANS = 16
@@ -81,7 +90,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str) -> set[tuple[int, int, int]]:
     """Overlapping (start, kind number, end) proposals: every token with a digit or
     an at-sign as an e-mail or secret, the part after its last equals sign or
-    colon too, and every run of grouped digits as a number of each kind."""
+    colon too, every run of grouped digits as a number of each kind, and a usual
+    national phone number also where more digits follow it."""
     found, done = set(), 0
     for m in HOT.finditer(text):
         if m.start() < done:
@@ -100,6 +110,7 @@ def candidates(text: str) -> set[tuple[int, int, int]]:
     for m in NUMBER.finditer(text):
         if m.end() - m.start() >= 7:
             found.update((m.start(), kind, m.end()) for kind in (1, 2, 3))
+    found.update((m.start(), 3, m.end()) for m in NATIONAL.finditer(text))
     return found
 
 
@@ -119,10 +130,47 @@ def features(text: str, span: tuple[int, int, int]) -> list[float]:
             all(c in "0123456789abcdef" for c in s.lower()), kind == 2 and passes_luhn(digits)]
 
 
+def is_labelled(text: str, span: tuple[int, int, int]) -> bool:
+    """Whether the text itself names the span an e-mail, card or phone."""
+    start, kind, end = span
+    if kind not in VALUE_LABEL or not VALUE_LABEL[kind].search(text[max(0, start - CONTEXT):start]):
+        return False
+    if kind == 0:
+        return "@" in text[start + 1:end - 1]
+    low, high = DIGITS[kind]
+    return low <= len(digits_of(text[start:end])) <= high
+
+
+def phone_shape(phone: str) -> int:
+    """A number for how the digits are grouped; 0 for short or ungrouped ones,
+    which could be anything."""
+    return zlib.crc32(re.sub("[0-9]", "9", phone).encode()) if len(digits_of(phone)) >= 9 and not phone.isdigit() else 0
+
+
+def national_forms(phone: str) -> list[str]:
+    """How a phone number is written within its country, with and without a leading zero."""
+    rest = COUNTRY_CODE.sub("", phone, count=1)
+    return [f for f in (rest, "0" + rest) if f[0] != "+" and f[:2] not in ("0+", "0(", "00") and phone_shape(f)]
+
+
+def training_rows(text: str) -> list[list[float]]:
+    """The features of every candidate, whether it is confirmed, and its shape if
+    it may be a phone. Confirmed phones count again in national form and without
+    their label, so that the trees do not learn the plus and the label alone."""
+    known, rows = set(pattern_spans(text)), []
+    for c in sorted(candidates(text)):
+        start, kind, end = c
+        confirmed, number = is_confirmed(text, c, known), text[start:end]
+        rows.append([*features(text, c), confirmed, phone_shape(number) if kind == 3 else 0])
+        for form in national_forms(number) if kind == 3 and confirmed else ():
+            rows += [[*features(f" {form} ", (1, k, 1 + len(form))), k == 3, phone_shape(form) if k == 3 else 0] for k in (1, 2, 3)]
+    return [[float(x) for x in row] for row in rows]
+
+
 def is_confirmed(text: str, span: tuple[int, int, int], known: set[tuple[int, int, int]]) -> bool:
     start, kind, end = span
     if kind != 4:
-        return span in known
+        return span in known or is_labelled(text, span)
     return bool(ACCESS_KEY.match(text[start:end]) or SECRET_LABEL.search(text[max(0, start - CONTEXT):start]))
 
 
@@ -131,7 +179,8 @@ def fit_detector(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int =
     """(trees, threshold per kind) from at most ``sample_docs`` documents, drawn by
     a hash of their id, and ``sample_spans`` of their candidates. A quarter is held
     out; a kind's threshold is the lowest at which ``precision`` of the held-out
-    candidates above it are confirmed. None without any confirmed candidate."""
+    candidates above it are confirmed. Unconfirmed numbers grouped like a confirmed
+    phone may be phones too and teach nothing. None without any confirmed candidate."""
     n = docs.count()
     if not n:
         return None
@@ -139,16 +188,15 @@ def fit_detector(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int =
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20))).limit(sample_docs)
 
     def of(batch):
-        rows = []
-        for text in batch.column(0).to_pylist():
-            known = set(pattern_spans(text))
-            rows += [[*map(float, features(text, c)), float(is_confirmed(text, c, known))] for c in sorted(candidates(text))]
+        rows = [row for text in batch.column(0).to_pylist() for row in training_rows(text)]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
 
     rows = drawn.where("text is not null").select("text").mapInArrow(per_batch(of), "row array<double>")
     table = np.array([r["row"] for r in rows.limit(sample_spans).collect()])
-    if not len(table) or not table[:, -1].any():
+    if not len(table) or not table[:, -2].any():
         return None
+    shape, confirmed = table[:, -1], table[:, -2] > 0
+    table = table[confirmed | (shape == 0) | ~np.isin(shape, shape[confirmed])][:, :-1]
     table = table[np.random.default_rng(3).permutation(len(table))]
     held, used = np.split(table, [len(table) // 4])
     trees = fit_boosted_trees(used[:, :-1], used[:, -1])
@@ -164,12 +212,14 @@ def fit_detector(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int =
 
 
 def added_spans(text: str, base: list[tuple[int, int, int]], detector) -> list[tuple[int, int, int]]:
-    """The candidates that the trees select, surest first, where no span stands yet."""
-    proposals = sorted(candidates(text)) if detector else []
+    """The candidates that a label names and then those that the trees select,
+    surest first, where no span stands yet."""
+    proposals = sorted(candidates(text))
     if not proposals:
         return []
-    trees, limits = detector
-    sure = trees.probability(np.array([features(text, c) for c in proposals], float))
+    trees, limits = detector or (None, np.ones(len(KINDS)))
+    sure = trees.probability(np.array([features(text, c) for c in proposals], float)) if trees else np.zeros(len(proposals))
+    sure[[is_labelled(text, c) for c in proposals]] = np.inf
     taken, chosen = sorted((a, b) for a, _, b in base), []
     for i in np.argsort(-sure, kind="stable"):
         a, kind, b = proposals[i]
