@@ -36,7 +36,12 @@ NUMBER = re.compile(r"[+(]?[0-9](?:[ ().-]{0,2}[0-9])*")
 EDGES = "\"'()[]{}<>,;:.!?“”‘’«»"
 LABEL = re.compile(r"(pass(?:word|wd)?|pwd|token|secret|key|auth|tel|phone|mobile|fax|call|card|visa|iban|account|mail|contact|ip|host|server)"
                    r"\W{0,4}$", re.I)
-SECRET_LABEL = re.compile(r"(?:pass(?:word|wd)?|pwd|token|secret|api_?key|access_?key|auth)\s?[=:]\s?[\"']?$", re.I)
+SECRET_LABEL = re.compile(r"(?:(?<![^\W_])pass|passw(?:or)?d|pwd|token|secret|api[_-]?key|access[_-]?key|auth)"
+                          r"[\"']?\s?(?:=>|:=|[=:])\s?[\"']?$", re.I)
+ASSIGNED = re.compile(r"(?:=>|:=|[=:](?![=:]))\s?")
+# A value in quotes, or up to a space or the next assignment.
+VALUE = re.compile(r"\"([^\"\n]{1,256})\"|'([^'\n]{1,256})'|[\"']?((?:(?![&,;][\"']?\w+[\"']?[=:])[^\s\"'])+)")
+CLOSING = ",;.:)]}"
 # Labels right before an e-mail, card or phone, and how many digits such numbers have.
 VALUE_LABEL = {0: re.compile(r"(?<![^\W_])(?:e-?mail|mail|mailto)(?: address)?\s?[:=]\s?[\"'<]?$", re.I),
                2: re.compile(r"(?<![^\W_])(?:card|visa|mastercard|amex)(?: (?:no|nr|number))?\s?[.:=]{1,2}\s?$", re.I),
@@ -44,7 +49,7 @@ VALUE_LABEL = {0: re.compile(r"(?<![^\W_])(?:e-?mail|mail|mailto)(?: address)?\s
 DIGITS = {2: (12, 19), 3: (7, 15)}
 COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+(?=[(0-9])")
 NATIONAL = re.compile(r"(?<![0-9+])(?:\([0-9]{2,5}\) ?[0-9]{3,4}|[0-9]{3}[ .-][0-9]{3})[ .-]?[0-9]{4}(?![0-9])")
-ACCESS_KEY = re.compile(r"(?:AKIA|ASIA)[0-9A-Z]{16}$")
+ACCESS_KEY = re.compile(r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])")
 CONTEXT = 24
 NEAR_SPANS = 16
 
@@ -87,12 +92,25 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
+def confirmed_secrets(text: str) -> set[tuple[int, int, int]]:
+    """Access keys, and every value after a label such as ``password=``, of any length."""
+    found = {(m.start(), 4, m.end()) for m in ACCESS_KEY.finditer(text)}
+    for m in ASSIGNED.finditer(text):
+        if SECRET_LABEL.search(text[max(0, m.end() - CONTEXT):m.end()]) and (value := VALUE.match(text, m.end())):
+            start, end = value.span(value.lastindex)
+            end = start + len(text[start:end].rstrip(CLOSING)) if value.lastindex == 3 else end
+            if start < end:
+                found.add((start, 4, end))
+    return found
+
+
 def candidates(text: str) -> set[tuple[int, int, int]]:
     """Overlapping (start, kind number, end) proposals: every token with a digit or
     an at-sign as an e-mail or secret, the part after its last equals sign or
-    colon too, every run of grouped digits as a number of each kind, and a usual
+    colon too, every confirmed secret, every run of grouped digits as a number of each kind, and a usual
     national phone number also where more digits follow it."""
-    found, done = set(), 0
+    found, done = confirmed_secrets(text), 0
+    secret_starts = {start for start, _, _ in found}
     for m in HOT.finditer(text):
         if m.start() < done:
             continue
@@ -105,7 +123,7 @@ def candidates(text: str) -> set[tuple[int, int, int]]:
             b = a + len(part.strip(EDGES))
             if "@" in text[a:b]:
                 found.add((a, 0, b))
-            elif b - a >= 12:
+            elif b - a >= 12 and a not in secret_starts:
                 found.add((a, 4, b))
     for m in NUMBER.finditer(text):
         if m.end() - m.start() >= 7:
@@ -131,8 +149,11 @@ def features(text: str, span: tuple[int, int, int]) -> list[float]:
 
 
 def is_labelled(text: str, span: tuple[int, int, int]) -> bool:
-    """Whether the text itself names the span an e-mail, card or phone."""
+    """Whether the text itself names the span an e-mail, card, phone or secret, or
+    it has the format of an access key."""
     start, kind, end = span
+    if kind == 4:
+        return bool(ACCESS_KEY.fullmatch(text[start:end]) or SECRET_LABEL.search(text[max(0, start - CONTEXT):start]))
     if kind not in VALUE_LABEL or not VALUE_LABEL[kind].search(text[max(0, start - CONTEXT):start]):
         return False
     if kind == 0:
@@ -168,10 +189,7 @@ def training_rows(text: str) -> list[list[float]]:
 
 
 def is_confirmed(text: str, span: tuple[int, int, int], known: set[tuple[int, int, int]]) -> bool:
-    start, kind, end = span
-    if kind != 4:
-        return span in known or is_labelled(text, span)
-    return bool(ACCESS_KEY.match(text[start:end]) or SECRET_LABEL.search(text[max(0, start - CONTEXT):start]))
+    return span in known or is_labelled(text, span)
 
 
 def fit_detector(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int = 60_000,
