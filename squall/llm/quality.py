@@ -19,7 +19,7 @@ SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
 # Statistic and the least standard deviation it is given: most texts have no
 # symbols or repeats at all, and a single one must not make an outlier.
-TRANSFORMED = {"log_word_length": 0.05, "symbol_share": 0.08, "repeated_line_share": 0.12,
+TRANSFORMED = {"log_word_length": 0.05, "symbol_share": 0.05, "repeated_line_share": 0.12,
                "repeated_word_share": 0.12, "short_word_share": 0.05}
 CORE_SHARE = 0.75
 STEPS = 3

@@ -135,7 +135,7 @@ def test_quality_rules_agree_with_labels(spark):
     rows = got.join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").where("not base_failed").collect()
     good = [r["kept"] for r in rows if r["quality"] == 1]
     bad = [r["kept"] for r in rows if r["quality"] == 0]
-    assert sum(good) / len(good) > 0.98 and sum(bad) / len(bad) < 0.4
+    assert sum(good) / len(good) > 0.998 and sum(bad) / len(bad) < 0.05
 
 
 @pytest.mark.parametrize("entropy,repeats", [(0.98, 2.0), (0.9, 50.0), (0.0, 4.0)])
