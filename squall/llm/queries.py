@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm.chat_views import perspective_views
+from squall.llm.collocations import collocations
+from squall.llm.fingerprints import edited_fingerprints, written
 from squall.llm.mixing import mix_sources
 from squall.llm.near_duplicates import near_duplicates
 from squall.llm.neighbours import nearest_neighbours
@@ -18,6 +20,7 @@ from squall.llm.piece_sampling import encode_sampled, load_pieces
 from squall.llm.quality import quality_rules
 from squall.llm.repeated_text import remove_repeats
 from squall.llm.web_archives import archive_pages
+from squall.llm.whitening import whiten
 from squall.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -89,3 +92,23 @@ def unrepeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page."""
     return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in its sixteen leading components, a row for each."""
+    rows = whiten(read_table(spark, data_dir, "embeddings"))
+    return rows.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), "n", F.col("deviation").cast("long"),
+        F.col("value").alias("whitened"), F.get("explained", F.col("at")).alias("explained"), "identity_error")
+
+
+def company_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint and its likeness to an edited text and to the next document."""
+    found = edited_fingerprints(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_chars", "edited_sha256", written("sketch").alias("fingerprint"),
+                        written("edited_sketch").alias("edited_fingerprint"), "near_edited", "near_next")

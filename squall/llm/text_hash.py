@@ -72,9 +72,10 @@ def text_chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[int
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte of every word; words end where their text ends."""
-    ink = ~WHITE[data]
+def word_spans(data: np.ndarray, offsets: np.ndarray, blank: np.ndarray = WHITE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte of every word, a run of bytes that ``blank`` does not
+    mark; words end where their text ends."""
+    ink = ~blank[data]
     start, last = ink.copy(), ink.copy()
     start[1:] &= ~ink[:-1]
     last[:-1] &= ~ink[1:]
