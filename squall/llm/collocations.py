@@ -6,10 +6,10 @@ ends. Only these longest windows are counted; a ROLLUP over their columns sums
 them to the counts of all shorter phrases, since a phrase occurs once for every
 window that it opens.
 
-Most windows hold a rare pair of words and can open no frequent phrase beyond it.
-A first pass finds the pairs that may be frequent and the second pads a window from
-its first rare pair on. Pairs are counted by hash, so a count can only be too high:
-this shortens the shuffle and never changes a result."""
+Most windows hold a rare pair or triple of words and can open no frequent phrase
+beyond it. Two first passes find the pairs and triples that may be frequent, and
+windows are padded from the first rare one on. Both are counted by hash, so a count
+can only be too high: this shortens the shuffle and never changes a result."""
 
 from __future__ import annotations
 
@@ -56,30 +56,45 @@ def batch_words(batch: pa.RecordBatch) -> Iterator[tuple]:
         yield (words.dictionary, words.indices.to_numpy(), joined, lang_of[row + doc], langs.dictionary)
 
 
-def pair_hashes(words: pa.Array, at: np.ndarray, lang: np.ndarray, langs: pa.Array) -> np.ndarray:
-    """A hash of every word and the word after it, within their language."""
-    _, data, offsets = next(text_chunks(words, 1 << 62))
-    one = word_hashes(data, offsets)[0][at]
-    tongue = pd.util.hash_array(np.array(langs.to_pylist(), dtype=object), categorize=False)[lang]
-    return scramble(one * ORDER_WEIGHTS[0] + np.append(one[1:], U(0)) * ORDER_WEIGHTS[1] + tongue)
-
-
 def split_hash(hashes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """The group of a pair, and the 32 bits that stand for it there."""
+    """The group of a run of words, and the 32 bits that stand for it there."""
     return ((hashes >> U(32)) % U(groups)).astype(np.int64), (hashes & U(0xFFFFFFFF)).astype(np.uint32)
 
 
-def frequent_pairs(texts: DataFrame, least: int, groups: int) -> list[bytes]:
-    """A bit filter for each group of pairs: set for every pair that occurs ``least``
-    times or more in a language, and for few others."""
+def held_runs(found: tuple, filters: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 2, 3 and 4 words, at every word: whether the run that it opens lies in
+    one piece and holds no run that ``filters``, the first for pairs, rule out, and its hash."""
+    words, at, held, lang, langs = found
+    _, data, offsets = next(text_chunks(words, 1 << 62))
+    one = word_hashes(data, offsets)[0][at]
+    total = pd.util.hash_array(np.array(langs.to_pylist(), dtype=object), categorize=False)[lang] + one * ORDER_WEIGHTS[0]
+    for size in range(2, LONGEST + 1):
+        total = total + np.append(one[size - 1:], np.zeros(min(size - 1, len(one)), U)) * ORDER_WEIGHTS[size - 1]
+        hashes = scramble(total)
+        if size - 2 < len(filters):
+            chosen = filters[size - 2]
+            group, key = split_hash(hashes, len(chosen))
+            bits = 8 * len(chosen[0])
+            place = group * bits + key % bits
+            seen = np.frombuffer(b"".join(chosen), np.uint8)[place >> 3] >> (7 - (place & 7)).astype(np.uint8)
+            held = held & (seen & 1).astype(bool)
+        yield held, hashes
+        held = held & np.append(held[1:], False)
+
+
+def frequent_runs(texts: DataFrame, least: int, groups: int, shorter: list[list[bytes]]) -> list[bytes]:
+    """A bit filter for each group of runs one word longer than those of the last filter
+    of ``shorter``: set for every run that occurs ``least`` times or more, and few others."""
     top = min(least, 255)
     bits = 8 * max(1, min(1 << 19, FILTER_BYTES // groups))
+    known = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches):
         for batch in batches:
-            for words, at, joined, lang, langs in batch_words(batch):
-                pairs, n = np.unique(pair_hashes(words, at, lang, langs)[joined], return_counts=True)
-                group, key = split_hash(pairs, groups)
+            for found in batch_words(batch):
+                held, hashes = list(held_runs(found, known.value))[len(known.value)]
+                runs, n = np.unique(hashes[held], return_counts=True)
+                group, key = split_hash(runs, groups)
                 order = np.argsort(group, kind="stable")
                 key, n = key[order], np.minimum(n, top).astype(np.uint8)[order]
                 edges = np.searchsorted(group[order], np.arange(groups + 1))
@@ -99,38 +114,33 @@ def frequent_pairs(texts: DataFrame, least: int, groups: int) -> list[bytes]:
         seen[often % bits] = True
         return pa.table({"group": rows["group"][:1], "seen": pa.array([np.packbits(seen).tobytes()], pa.binary())})
 
-    found = texts.mapInArrow(count, "group long, keys binary, counts binary").groupBy("group").applyInArrow(
+    merged = texts.mapInArrow(count, "group long, keys binary, counts binary").groupBy("group").applyInArrow(
         merge, "group long, seen binary").collect()
     filters = [bytes(bits // 8)] * groups
-    for r in found:
+    for r in merged:
         filters[r["group"]] = bytes(r["seen"])
     return filters
 
 
 def longest_windows(texts: DataFrame, least: int, groups: int) -> DataFrame:
-    """(lang, w1 ... w4, n): how often each window occurs; '' pads it where its
-    piece ends and from the first pair on that occurs fewer than ``least`` times."""
-    filters = texts.sparkSession.sparkContext.broadcast(frequent_pairs(texts, least, groups))
+    """(lang, w1 ... w4, n): how often each window occurs; '' pads it where its piece
+    ends and where a run of two or three of its words occurs fewer than ``least`` times."""
+    pairs = frequent_runs(texts, least, groups, [])
+    filters = texts.sparkSession.sparkContext.broadcast([pairs, frequent_runs(texts, least, groups, [pairs])])
 
     def cut(batches):
-        seen = np.frombuffer(b"".join(filters.value), np.uint8)
-        bits = 8 * len(filters.value[0])
         for batch in batches:
-            for words, at, joined, lang, langs in batch_words(batch):
-                group, key = split_hash(pair_hashes(words, at, lang, langs), groups)
-                place = group * bits + key % bits
-                on = joined & ((seen[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
-                ahead, linked = np.append(at, [0] * LONGEST), np.append(on, [False] * LONGEST)
-                columns, held = {"lang": lang, "w1": at}, True
-                for i in range(1, LONGEST):
-                    held = held & linked[i - 1:i - 1 + len(at)]
+            for found in batch_words(batch):
+                words, at, _, lang, langs = found
+                columns, ahead = {"lang": lang, "w1": at}, np.append(at, [0] * LONGEST)
+                for i, (held, _) in enumerate(held_runs(found, filters.value), 1):
                     columns[f"w{i + 1}"] = np.where(held, ahead[i:i + len(at)], len(words))
-                found = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
+                counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
                 padded = pa.concat_arrays([words, pa.array([""], words.type)])
-                texts_of = [langs.take(found["lang"].combine_chunks())]
-                texts_of += [padded.take(found[w].combine_chunks()) for w in WINDOW]
+                texts_of = [langs.take(counted["lang"].combine_chunks())]
+                texts_of += [padded.take(counted[w].combine_chunks()) for w in WINDOW]
                 yield from pa.Table.from_arrays(
-                    [*[t.cast(pa.string()) for t in texts_of], found["count_all"]], ["lang", *WINDOW, "n"]).to_batches(1 << 16)
+                    [*[t.cast(pa.string()) for t in texts_of], counted["count_all"]], ["lang", *WINDOW, "n"]).to_batches(1 << 16)
 
     rows = texts.mapInArrow(cut, ", ".join(f"{c} string" for c in ["lang", *WINDOW]) + ", n long")
     return rows.groupBy("lang", *WINDOW).agg(F.sum("n").alias("n"))
