@@ -13,9 +13,9 @@ split by kernel block across executors:
 * predict: every event of the network streams through ``mapInPandas`` in
   bounded chunks; the features are computed and scored on the fly, never
   stored or shuffled.
-* sweep: one task per repeat walks the kernel bank once with a running Gram
-  matrix and solves it at each size, so features are computed once per repeat
-  for all seven sizes and only predictions leave the task."""
+* sweep: one task per repeat applies the largest bank once and cuts the features
+  at each size; the Gram matrix grows from size to size, and only predictions
+  leave the task."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions import constants as K
-from squall.operators.kernels import blocks, cached_bank, normalise_series
+from squall.operators.kernels import KernelBank, blocks, cached_bank, normalise_series
 
 KEY = ["station_id", "date"]
 ALPHAS = tuple(np.logspace(-3, 3, 10))
@@ -40,6 +40,10 @@ ALPHAS = tuple(np.logspace(-3, 3, 10))
 MAX_TRAINING_EVENTS = 10_000
 TRAINING_SEED = 23
 
+# Kernels that one task of the fit applies. Every block cuts its windows anew, so a
+# few large blocks cost less than many small ones.
+FIT_BLOCK = 1250
+
 
 # ---------------------------------------------------------------- split and scaling
 
@@ -195,7 +199,7 @@ def _collect_training(train: DataFrame, max_events: int) -> tuple[list, list]:
 
 def fit_ridge_kernel_classifier(
     train: DataFrame, scaler: DataFrame, n_kernels: int = 10_000, seed: int = 0,
-    block_size: int = 500, normalise: bool = True, channels: list[str] | None = None,
+    block_size: int = FIT_BLOCK, normalise: bool = True, channels: list[str] | None = None,
     classes_order: list[str] | None = None, max_events: int = MAX_TRAINING_EVENTS,
     alphas: tuple[float, ...] = ALPHAS,
 ) -> RidgeKernelModel:
@@ -218,7 +222,7 @@ def fit_ridge_kernel_classifier(
     block_df = spark.range(0, len(parts), 1, len(parts))  # one block of kernels per task
 
     def standardised(xa, start, stop):
-        f = cached_bank(seed, start, stop, n_ch, length).transform(xa)
+        f = cached_bank(seed, start, stop, n_ch, length).transform(xa).astype(float)
         mu = f.mean(axis=0)
         sd = f.std(axis=0)
         sd = np.where(sd == 0, 1.0, sd)
@@ -338,12 +342,13 @@ def class_scores(scored: DataFrame, classes: list[str]) -> DataFrame:
 
 def kernel_sweep_predictions(
     train: DataFrame, test: DataFrame, scaler: DataFrame, sizes: list[int] | None = None,
-    repeats: int = 50, seed: int = 0, block_size: int = 500, normalise: bool = True,
+    repeats: int = 50, seed: int = 0, normalise: bool = True,
     channels: list[str] | None = None, max_events: int = MAX_TRAINING_EVENTS,
 ) -> DataFrame:
     """Test-set predictions of models fitted at each kernel count, ``repeats``
     times with fresh kernel draws. Returns (repeat, n_kernels, station_id,
-    date, observed, predicted, seconds)."""
+    date, observed, predicted, seconds); ``seconds`` is what a fit of that size alone
+    takes: its share of the largest bank's transform, and its own solve."""
     spark = train.sparkSession
     sizes = K.SWEEP_SIZES if sizes is None else sizes
     channels = K.CLASSIFIER_CHANNELS if channels is None else channels
@@ -360,30 +365,31 @@ def kernel_sweep_predictions(
     classes = [c for c in K.STORM_CLASSES if c in set(tr_y)] + sorted(set(tr_y) - set(K.STORM_CLASSES))
     y = _targets(tr_y, classes)
     bx = spark.sparkContext.broadcast((x_tr, x_te, y))
-    parts = blocks(max(sizes), block_size, sizes)
-    cuts = set(sizes)
     keys = {"station_id": [r["station_id"] for r in te_rows], "date": [r["date"] for r in te_rows],
             "observed": [r["storm_type"] for r in te_rows]}
 
     def fit_and_predict(it):
         x_train, x_test, targets = bx.value
-        both = np.concatenate([x_train, x_test])
+        # single precision halves the time of the kernels and cannot be seen in a score
+        both = np.concatenate([x_train, x_test]).astype(np.float32)
         for rep in (int(r) for pdf in it for r in pdf["id"]):
-            g, drawn = np.zeros((n_tr, len(both))), 0.0  # train rows x (train + test) columns
-            for start, stop in parts:
+            t0 = time.perf_counter()
+            f = KernelBank(seed + rep, 0, max(sizes), n_ch, length).transform(both)
+            per_kernel = (time.perf_counter() - t0) / max(sizes)
+            g, done, spent = np.zeros((n_tr, len(both))), 0, 0.0  # train rows x (train + test) columns
+            for size in sorted(sizes):
+                t0 = time.perf_counter()
+                part = f[:, 2 * done:2 * size].astype(float)
+                sd = part[:n_tr].std(axis=0)
+                part = (part - part[:n_tr].mean(axis=0)) / np.where(sd == 0, 1.0, sd)
+                g += part[:n_tr] @ part.T
+                done, spent = size, spent + time.perf_counter() - t0
                 t0 = time.perf_counter()
-                f = cached_bank(seed + rep, start, stop, n_ch, length).transform(both)
-                mu, sd = f[:n_tr].mean(axis=0), f[:n_tr].std(axis=0)
-                z = (f - mu) / np.where(sd == 0, 1.0, sd)
-                g += z[:n_tr] @ z.T
-                drawn += time.perf_counter() - t0
-                if stop in cuts:
-                    t0 = time.perf_counter()
-                    coef, _ = _ridge_dual(g[:, :n_tr], targets)
-                    s = g[:, n_tr:].T @ coef + targets.mean(axis=0)
-                    yield pd.DataFrame({
-                        "repeat": rep, "n_kernels": stop, **keys, "predicted": [classes[k] for k in s.argmax(axis=1)],
-                        "seconds": drawn + time.perf_counter() - t0})
+                coef, _ = _ridge_dual(g[:, :n_tr], targets)
+                s = g[:, n_tr:].T @ coef + targets.mean(axis=0)
+                yield pd.DataFrame({
+                    "repeat": rep, "n_kernels": size, **keys, "predicted": [classes[k] for k in s.argmax(axis=1)],
+                    "seconds": per_kernel * size + spent + time.perf_counter() - t0})
 
     # smaller banks are prefixes of larger ones, so each size costs only its extra kernels
     return spark.range(0, repeats, 1, repeats).mapInPandas(

@@ -62,23 +62,28 @@ class KernelBank:
     def size(self) -> int:
         return self.stop - self.start
 
-    def transform(self, x: np.ndarray, batch: int = 128) -> np.ndarray:
-        """Features of series ``x`` (n, channels, length): for each kernel the
-        share of positive outputs and the maximum output, interleaved."""
-        n = x.shape[0]
-        out = np.empty((n, 2 * self.size))
-        for b0 in range(0, n, batch):
+    def transform(self, x: np.ndarray, batch: int = 64) -> np.ndarray:
+        """Features of series ``x`` (n, channels, length), in its precision: for
+        each kernel the share of positive outputs and the maximum output,
+        interleaved. All kernels of one shape share one set of windows, so a
+        large bank costs little more windowing than a small one."""
+        out = np.empty((len(x), self.size, 2), x.dtype)
+        for b0 in range(0, len(x), batch):
             xb = x[b0:b0 + batch]
+            padded = {}
             for length, dilation, padding, idx, bias, mat in self.groups:
-                xp = np.pad(xb, ((0, 0), (0, 0), (padding, padding))) if padding else xb
-                out_len = xp.shape[2] - (length - 1) * dilation
-                pos = np.arange(out_len)[:, None] + np.arange(length)[None, :] * dilation
-                win = xp[:, :, pos]                                  # (B, C, O, length)
-                win = win.transpose(0, 2, 1, 3).reshape(xb.shape[0], out_len, -1)
-                conv = win @ mat + bias                              # (B, O, G)
-                out[b0:b0 + batch, 2 * idx] = (conv > 0).mean(axis=1)
-                out[b0:b0 + batch, 2 * idx + 1] = conv.max(axis=1)
-        return out
+                if padding not in padded:
+                    padded[padding] = np.pad(xb, ((0, 0), (0, 0), (padding, padding)))
+                xp = padded[padding]
+                n, channels, width = xp.shape
+                out_len = width - (length - 1) * dilation
+                across, down, along = xp.strides
+                windows = np.lib.stride_tricks.as_strided(
+                    xp, (n, out_len, channels, length), (across, along, down, along * dilation), writeable=False)
+                conv = (windows.reshape(n * out_len, -1) @ mat.astype(x.dtype)).reshape(n, out_len, -1)
+                out[b0:b0 + batch, idx, 0] = np.count_nonzero(conv > -bias.astype(x.dtype), axis=1) / out_len
+                out[b0:b0 + batch, idx, 1] = conv.max(axis=1) + bias
+        return out.reshape(len(x), -1)
 
 
 @lru_cache(maxsize=64)
@@ -95,9 +100,6 @@ def normalise_series(x: np.ndarray) -> np.ndarray:
     return (x - mu) / (sd + 1e-8)
 
 
-def blocks(n_kernels: int, block_size: int, cuts: list[int] | None = None) -> list[tuple[int, int]]:
-    """Kernel ranges of at most ``block_size``; every cut is a block boundary."""
-    edges = set(range(0, n_kernels, block_size)) | {n_kernels}
-    edges |= {c for c in (cuts or []) if 0 < c < n_kernels}
-    e = sorted(edges)
-    return list(zip(e[:-1], e[1:]))
+def blocks(n_kernels: int, block_size: int) -> list[tuple[int, int]]:
+    """Kernel ranges of at most ``block_size``."""
+    return [(start, min(start + block_size, n_kernels)) for start in range(0, n_kernels, block_size)]

@@ -47,11 +47,8 @@ def test_transform_matches_direct_convolution():
             assert got[n, 2 * k + 1] == pytest.approx(conv.max())
 
 
-def test_blocks_cut_at_every_size():
-    b = blocks(1000, 300, [100, 200, 500])
-    assert b[0][0] == 0 and b[-1][1] == 1000
-    edges = {e for blk in b for e in blk}
-    assert {100, 200, 500} <= edges and all(hi - lo <= 300 for lo, hi in b)
+def test_blocks_cover_the_bank_once():
+    assert blocks(1000, 300) == [(0, 300), (300, 600), (600, 900), (900, 1000)] and blocks(5, 9) == [(0, 5)]
 
 
 def _labelled(spark, n):
@@ -125,8 +122,7 @@ def test_sweep_fits_every_size_and_repeat(spark):
     test = df.filter(F.dayofmonth("date") % 4 == 0)
     scaler = spark.createDataFrame([(c, 0.0, 1.0, 1.0) for c in CL.K.CLASSIFIER_CHANNELS],
                                    "channel string, mean double, std double, scale double")
-    preds = CL.kernel_sweep_predictions(train, test, scaler, sizes=[60, 150], repeats=2, seed=3,
-                                        block_size=50)
+    preds = CL.kernel_sweep_predictions(train, test, scaler, sizes=[60, 150], repeats=2, seed=3)
     acc = {(r["repeat"], r["n_kernels"]): r["acc"] for r in preds.groupBy("repeat", "n_kernels").agg(
         F.avg((F.col("observed") == F.col("predicted")).cast("double")).alias("acc")).collect()}
     assert set(acc) == {(0, 60), (0, 150), (1, 60), (1, 150)}
