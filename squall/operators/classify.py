@@ -88,6 +88,22 @@ def tensor_scaler(tensors: DataFrame, channels: list[str] | None = None) -> Data
     return stats.withColumn("scale", F.when(F.col("std") == 0, F.lit(1.0)).otherwise(F.col("std")))
 
 
+def _by_channel(rows: DataFrame, scaler: DataFrame, channels: list[str] | None, of) -> DataFrame:
+    channels = K.CLASSIFIER_CHANNELS if channels is None else channels
+    known = zip(channels, *_scaler_arrays(scaler.collect(), channels))
+    return rows.withColumns({c: of(F.col(c), F.lit(float(mean)), F.lit(float(scale))) for c, mean, scale in known})
+
+
+def standardize(rows: DataFrame, scaler: DataFrame, channels: list[str] | None = None) -> DataFrame:
+    """Each channel less its mean, divided by its scale."""
+    return _by_channel(rows, scaler, channels, lambda v, mean, scale: (v - mean) / scale)
+
+
+def restore(scaled: DataFrame, scaler: DataFrame, channels: list[str] | None = None) -> DataFrame:
+    """Takes :func:`standardize` back: the channels in their own units."""
+    return _by_channel(scaled, scaler, channels, lambda v, mean, scale: v * scale + mean)
+
+
 # Events whose kernel features are held in memory at once by one task:
 # 256 events x 20000 features is 40 MB, whatever the Arrow batch size.
 FEATURE_CHUNK = 256

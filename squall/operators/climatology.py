@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from squall.functions import columns as C
 from squall.functions import constants as K
+from squall.operators.quantiles import exact_quantiles
 
 KEY = ["station_id", "date"]
 
@@ -229,14 +230,16 @@ def class_profiles(complete: DataFrame, classes: DataFrame) -> DataFrame:
 
 def class_metrics(features: DataFrame, classes: DataFrame, names: list[str]) -> DataFrame:
     """The spread of each feature within every storm type: mean and interpolated
-    quantiles of its non-null values."""
+    quantiles of its non-null values, exact whatever the number of events."""
     joined = features.join(classes.select(*KEY, "storm_type"), KEY)
     long = joined.select("storm_type", F.explode(F.array(*[
-        F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])).alias("f"))
-    shares = {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
-    return long.groupBy("storm_type", F.col("f.feature").alias("feature")).agg(
-        F.count(F.lit(1)).alias("events"), F.count("f.value").alias("n"), F.avg("f.value").alias("mean"),
-        *[F.percentile("f.value", p).alias(n) for n, p in shares.items()])
+        F.struct(F.lit(n).alias("feature"), F.col(n).cast("double").alias("value")) for n in names])).alias("f")).select(
+        "storm_type", "f.feature", "f.value")
+    by, shares = ["storm_type", "feature"], {"p5": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
+    means = long.groupBy(*by).agg(F.count(F.lit(1)).alias("events"), F.count("value").alias("n"), F.avg("value").alias("mean"))
+    spread = exact_quantiles(long, by, "value", list(shares.values()))
+    return means.join(spread, by, "left").select(
+        *by, "events", "n", "mean", *[F.get("quantiles", F.lit(i)).alias(n) for i, n in enumerate(shares)])
 
 
 def events_of_class(series: DataFrame, classes: DataFrame, types: list[str]) -> DataFrame:

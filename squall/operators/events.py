@@ -122,30 +122,55 @@ def events_per_station(series: DataFrame) -> DataFrame:
     )
 
 
-def with_fill_position(df: DataFrame, scope: str = "event") -> DataFrame:
-    """Adds ``_pos``, the position the gap fill interpolates in: the minute
-    offset within an event (``scope="event"``), or the row number across a
-    station's events laid end to end in (date, offset) order
-    (``scope="station"``, as the original classifier input did, so one storm
-    leaks into the next; it orders a whole station's events in one task)."""
-    if scope == "event":
-        return df.withColumn("_pos", F.col("tdiff"))
-    w = Window.partitionBy("station_id").orderBy("date", "tdiff")
-    return df.withColumn("_pos", F.row_number().over(w))
-
-
-def _fill_linear(c: str, scope: str = "event") -> F.Column:
-    """Linear fill in ``_pos`` between the nearest values on each side;
-    leading and trailing gaps take the nearest value."""
-    part, order = (KEY, ["tdiff"]) if scope == "event" else (["station_id"], ["date", "tdiff"])
-    back = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    fwd = Window.partitionBy(*part).orderBy(*order).rowsBetween(0, Window.unboundedFollowing)
-    pos = F.when(F.col(c).isNotNull(), F.col("_pos"))
-    pv, pt = F.last(c, ignorenulls=True).over(back), F.last(pos, ignorenulls=True).over(back)
-    nv, nt = F.first(c, ignorenulls=True).over(fwd), F.first(pos, ignorenulls=True).over(fwd)
-    blend = pv + (nv - pv) * C.safe_ratio((F.col("_pos") - pt).cast("double"),
-                                          (nt - pt).cast("double"))
-    return F.coalesce(F.col(c), F.when(pv.isNull(), nv).when(nv.isNull(), pv).otherwise(blend))
+def _between(c: str, at: F.Column, before: F.Column, after: F.Column) -> F.Column:
+    """``c`` at place ``at``, or the value on the straight line between the (at, v)
+    pairs ``before`` and ``after``; beyond the first and last value the nearest one."""
+    line = before["v"] + (after["v"] - before["v"]) * C.safe_ratio(
+        (at - before["at"]).cast("double"), (after["at"] - before["at"]).cast("double"))
+    return F.coalesce(F.col(c), F.when(before.isNull(), after["v"]).when(after.isNull(), before["v"]).otherwise(line))
+
+
+def _around(c: str, at: str) -> tuple[F.Column, F.Column]:
+    """The nearest (at, v) of ``c`` in the event, up to each row and from it on."""
+    spot = F.when(F.col(c).isNotNull(), F.struct(F.col(at).alias("at"), F.col(c).alias("v")))
+    event = Window.partitionBy(*KEY).orderBy("tdiff")
+    return (F.last(spot, ignorenulls=True).over(event.rowsBetween(Window.unboundedPreceding, 0)),
+            F.first(spot, ignorenulls=True).over(event.rowsBetween(0, Window.unboundedFollowing)))
+
+
+def fill_within_events(series: DataFrame, channels: list[str]) -> DataFrame:
+    """``series`` with the gaps of each channel filled linearly in time, event by event."""
+    return series.withColumns({c: _between(c, F.col("tdiff"), *_around(c, "tdiff")) for c in channels})
+
+
+def fill_along_stations(series: DataFrame, channels: list[str]) -> DataFrame:
+    """``series`` with the gaps of each channel filled along the whole station: its
+    events are laid end to end, and a gap may run on into the next ones. Neighbouring
+    rows are one step apart, whatever time lies between them.
+
+    Rows are only ordered within their event. An event hands on how many rows it has
+    and its first and last values, and only these short summaries, one a day at most,
+    are ordered by station."""
+    rows = series.withColumn("_i", F.row_number().over(Window.partitionBy(*KEY).orderBy("tdiff")))
+    ends = []
+    for c in channels:
+        spot = F.when(F.col(c).isNotNull(), F.struct(F.col("_i").cast("long").alias("at"), F.col(c).alias("v")))
+        ends += [F.min(spot).alias(f"_first_{c}"), F.max(spot).alias(f"_last_{c}")]
+    events = rows.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"), *ends)
+    station = Window.partitionBy("station_id").orderBy("date")
+    before, after = station.rowsBetween(Window.unboundedPreceding, -1), station.rowsBetween(1, Window.unboundedFollowing)
+    events = events.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+
+    def placed(name):
+        return F.when(F.col(name).isNotNull(), F.struct((F.col("_start") + F.col(f"{name}.at")).alias("at"), F.col(f"{name}.v").alias("v")))
+    handed = [f(placed(f"_{end}_{c}"), ignorenulls=True).over(w).alias(f"_{side}_{c}") for c in channels
+              for side, f, end, w in (("before", F.last, "last", before), ("after", F.first, "first", after))]
+    laid = rows.join(events.select(*KEY, "_start", *handed), KEY).withColumn("_at", F.col("_start") + F.col("_i"))
+    filled = {}
+    for c in channels:
+        own_before, own_after = _around(c, "_at")
+        filled[c] = _between(c, F.col("_at"), F.coalesce(own_before, F.col(f"_before_{c}")), F.coalesce(own_after, F.col(f"_after_{c}")))
+    return laid.withColumns(filled).select(*series.columns)
 
 
 def _completeness(series: DataFrame, length: int, channels: list[str]) -> DataFrame:
@@ -170,8 +195,8 @@ def complete_events(series: DataFrame, half_width: int = K.EVENT_HALF_WIDTH,
     ``scope="station"``); events with a channel entirely NULL are dropped."""
     channels = K.FILLED_CHANNELS if channels is None else channels
     w = _completeness(series, 2 * half_width + 1, channels).filter(F.col("_reason").isNull())
-    w = with_fill_position(w, scope)
-    return w.select(*KEY, "tdiff", *[_fill_linear(c, scope).alias(c) for c in channels])
+    fill = {"event": fill_within_events, "station": fill_along_stations}[scope]
+    return fill(w.select(*KEY, "tdiff", *channels), channels)
 
 
 def complete_event_rejects(series: DataFrame, half_width: int = K.EVENT_HALF_WIDTH,

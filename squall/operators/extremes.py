@@ -9,13 +9,17 @@ JVM-side higher-order function."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squall.functions import constants as K
+from squall.operators.quantiles import exact_quantiles
 
+KEY = ["station_id", "date"]
 GROUP = ["station_id", "storm_group"]
 
 
@@ -154,6 +158,57 @@ def gust_density(cp: DataFrame, lo: int = 60, hi: int = 200, rule: str = "normal
         "bandwidth", (F.col("_sum") / (F.col("n") * F.col("bandwidth"))).alias("density"))
 
 
+# Bins to a bandwidth, and how far the kernel reaches in bandwidths. Values and
+# densities are both placed linearly between bins, which errs by at most (u / BINS)**2 / 4
+# of a contribution from u bandwidths away: 0.7 % for all that can be seen beside the
+# event's own.
+BINS, REACH = 50, 8
+
+
+def own_density(values: DataFrame, by: list[str], value: str = "value") -> DataFrame:
+    """``values`` with ``density``: the Gaussian kernel density at each row's own value
+    among the non-null values of its group ``by``, its own and equal ones included,
+    with the bandwidth of :func:`gust_density`. It errs by at most 1 % of itself.
+    Null values, single ones and groups without spread have no row.
+
+    Values are binned at a fiftieth of the bandwidth, so what is summed depends on
+    their spread and not on their number, and no group is gathered."""
+    rows = values.where(F.col(value).isNotNull())
+    spread = F.col("_q")[1] - F.col("_q")[0]
+    scale = F.when(spread == 0, F.col("_s")).otherwise(F.least(F.col("_s"), spread / 1.349))
+    width = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp(value).alias("_s")).join(
+        exact_quantiles(rows, by, value, [0.25, 0.75]).withColumnRenamed("quantiles", "_q"), by).select(
+        *by, "_n", (1.059 * scale * F.pow("_n", F.lit(-0.2))).alias("_h")).where("_n >= 2 and _h > 0")
+    place = F.col(value) * BINS / F.col("_h")
+    placed = rows.join(width, by).withColumn("_bin", F.floor(place)).withColumn("_part", place - F.col("_bin"))
+    halves = F.explode(F.array(F.struct(F.col("_bin").alias("b"), (1 - F.col("_part")).alias("w")),
+                               F.struct((F.col("_bin") + 1).alias("b"), F.col("_part").alias("w")))).alias("_s")
+    bins = placed.select(*by, "_n", "_h", halves).groupBy(*by, "_n", "_h", F.col("_s.b").alias("_bin")).agg(
+        F.sum("_s.w").alias("_w"))
+    # bins meet those of their own block and of the two beside it
+    reach = BINS * REACH
+    block = F.floor(F.col("_bin") / reach)
+    near = bins.select(*by, F.col("_bin").alias("_other"), F.col("_w").alias("_v"),
+                       F.explode(F.array(block - 1, block, block + 1)).alias("_block"))
+    apart = (F.col("_bin") - F.col("_other")) / BINS
+    sums = bins.withColumn("_block", block).join(near, [*by, "_block"]).where(F.abs(apart) <= REACH).groupBy(
+        *by, "_bin", "_n", "_h").agg(F.sum(F.col("_v") * F.exp(-0.5 * apart * apart)).alias("_sum"))
+    grid = sums.select(*by, "_bin", (F.col("_sum") / (math.sqrt(2 * math.pi) * F.col("_n") * F.col("_h"))).alias("_d"))
+    after = grid.select(*by, (F.col("_bin") - 1).alias("_bin"), F.col("_d").alias("_e"))
+    return placed.join(grid, [*by, "_bin"]).join(after, [*by, "_bin"]).select(
+        *values.columns, ((1 - F.col("_part")) * F.col("_d") + F.col("_part") * F.col("_e")).alias("density"))
+
+
+def measure_density(classified: DataFrame, features: DataFrame) -> DataFrame:
+    """How typical each classified event is of its storm type, by gust, gust ratio and
+    emergence: one row per event and measure. Unclassified events are left out."""
+    events = classified.where(F.col("storm_type") != "Unclassified").join(features.select(*KEY, "emergence"), KEY)
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
+                         for m in ("windgust", "gustratio", "emergence")])
+    long = events.select(*KEY, "storm_type", F.explode(measures).alias("m")).select(*KEY, "m.measure", "storm_type", "m.value")
+    return own_density(long, ["storm_type", "measure"])
+
+
 def _pdf(x, mu, sigma, xi):
     with np.errstate(all="ignore"):
         z = 1 + xi * (x - mu) / sigma

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from squall.functions import constants as K
 from squall.operators import catalogue as CAT
 from squall.operators import clean as CLN
+from squall.operators import lineage as LIN
 from squall.operators import peaks as PK
 from squall.plans.jobs import KEY, Run
 from squall.sources import delivered as DL
@@ -197,21 +198,34 @@ def refresh_results(record: DataFrame, new: DataFrame, minutes: int = K.RATIO_HA
     return touched.select(*KEY).join(described, KEY, "left")
 
 
+def refreshed_record(r: Run) -> DataFrame:
+    """The clean table with the delivered minute files merged in, stored once per Run
+    beside the table they were merged into."""
+    with r._lock:
+        if "refreshed_record" not in r._built:
+            path = f"{_root(r, 'record')}/{uuid.uuid4().hex}"
+            SK.write_dataset(r.received, path, year_of="date")
+            SK.upsert_partitions(r.spark, path, _minutes(r), ["station_id", "ts"], "received_at",
+                                 [*CLN.CLEAN_COLUMNS, "received_at"], staging=_fresh(_root(r, "record"), "merged"), year_of="date")
+            r._built["refreshed_record"] = SK.read_dataset(r.spark, path, CLN.CLEAN_COLUMNS, schema=r.received.schema)
+        return r._built["refreshed_record"]
+
+
+def event_lineage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The delivered files behind every daily peak of the refreshed record."""
+    record = refreshed_record(Run.open(spark, data_dir, work_dir, "event_lineage"))
+    return LIN.peak_files(record, PK.daily_peaks(record))
+
+
 def refresh_after_delivery(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Merges the delivered minute files into a stored record and replaces the stored
     results of the station-days that they change; returns those, with the old peak."""
     r = Run.open(spark, data_dir, work_dir, "refresh_after_delivery")
     root = r.output("refresh_after_delivery")
-    columns = [*CLN.CLEAN_COLUMNS, "received_at"]
-    SK.write_dataset(r.received, f"{root}/record", year_of="date")
     stamp = F.localtimestamp().alias("refreshed_at")
     results = [*KEY, *RESULT_COLUMNS, "refreshed_at"]
     SK.write_dataset(r.descriptions.select(*KEY, *RESULT_COLUMNS, stamp), f"{root}/results", year_of="date")
-    new = _minutes(r)
-    SK.upsert_partitions(spark, f"{root}/record", new, ["station_id", "ts"], "received_at", columns,
-                         staging=_fresh(root, "record"), year_of="date")
-    record = SK.read_dataset(spark, f"{root}/record", CLN.CLEAN_COLUMNS, schema=r.received.schema)
-    changed = materialize(refresh_results(record, new).select("*", stamp), _fresh(root, "changed"))
+    changed = materialize(refresh_results(refreshed_record(r), _minutes(r)).select("*", stamp), _fresh(root, "changed"))
     SK.upsert_partitions(spark, f"{root}/results", changed, KEY, "refreshed_at", results,
                          staging=_fresh(root, "results"), year_of="date")
     old = r.peaks.select(*KEY, F.col("windgust").alias("old_windgust"))

@@ -504,6 +504,12 @@ def incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.complete_event_rejects(r.series)
 
 
+def station_filled_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's series with gaps filled along its station's whole series, across event borders."""
+    series = Run.open(spark, data_dir, job="station_filled_events").series
+    return EV.fill_along_stations(series.select(*KEY, "tdiff", *K.FILLED_CHANNELS), K.FILLED_CHANNELS)
+
+
 def event_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One channel-major 4 x 121 array per complete event, unscaled."""
     return Run.open(spark, data_dir, job="event_tensors").tensors
@@ -621,6 +627,12 @@ def storm_type_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return CLIM.class_metrics(r.features, r.predictions, PK.FEATURE_COLUMNS)
 
 
+def measure_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How typical each event is of its storm type, by gust, gust ratio and emergence."""
+    r = Run.open(spark, data_dir, job="measure_density")
+    return EX.measure_density(r.classified, r.features)
+
+
 def station_map_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven equal-count map classes of the non-convective share and of both storm rates."""
     r = Run.open(spark, data_dir, job="station_map_classes")

@@ -94,13 +94,25 @@ def read_daily_obs(spark: SparkSession, paths: str | list[str], layout: StructTy
     return _typed(raw, layout)
 
 
-def read_keyed_csv(spark: SparkSession, paths: str | list[str], schema: StructType,
-                   index_column: bool = True) -> DataFrame:
-    """Tables written with a header and, optionally, a leading unnamed index
-    column which is dropped: hand labels, predictions, curated stations."""
-    fields = ([StructField("_index", StringType(), True)] if index_column else []) + schema.fields
-    raw = spark.read.schema(StructType(fields)).option("header", True).csv(paths)
-    return raw.select(*schema.fieldNames())
+def read_keyed_csv(spark: SparkSession, paths: str | list[str], schema: StructType, most_columns: int = 64) -> DataFrame:
+    """CSV files with a header each, as one table: every value is found by the column
+    name in its own file's header, so files may differ in the order and number of
+    their columns. A column that a file lacks is null, and others are left out, such as
+    an unnamed index. Texts keep blanks, quotes and line breaks; empty ones are null.
+    ``_file`` names the file of each row. A file with more than ``most_columns``
+    columns is an error."""
+    cells = StructType([StructField(f"c{i}", StringType()) for i in range(most_columns + 1)])
+    rows = (spark.read.schema(cells).option("multiLine", True).option("escape", '"').option("lineSep", "\n").csv(paths)
+            .select(F.array(*cells.fieldNames()).alias("_cells"), F.col("_metadata.file_path").alias("_file"),
+                    F.monotonically_increasing_id().alias("_row")))
+    # a file with line breaks inside texts is read by one task, in order: its first row is the header
+    headers = rows.groupBy("_file").agg(F.min_by("_cells", "_row").alias("_header"), F.min("_row").alias("_first"))
+    headers = headers.where(F.get("_header", F.lit(most_columns)).isNull() | F.raise_error(F.concat(
+        F.lit(f"more than {most_columns} columns: "), "_file")).isNull())
+    value = {f.name: F.nullif(F.get("_cells", F.array_position("_header", F.lit(f.name)).cast("int") - 1), F.lit(""))
+             for f in schema.fields}
+    return rows.join(headers, "_file").where("_row > _first").select(
+        *[value[f.name].try_cast(f.dataType).alias(f.name) for f in schema.fields], "_file")
 
 
 def union_frames(frames: list[DataFrame]) -> DataFrame:

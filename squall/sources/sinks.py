@@ -186,11 +186,3 @@ def write_feature_collection(features: DataFrame, path: str, crs: str = GEOJSON_
     (laid.withColumn("at", F.monotonically_increasing_id())
      .select(F.concat(F.when(comma, F.lit(",")).otherwise(F.lit("")), "line").alias("value"))
      .write.mode(mode).text(path))
-
-
-def read_point_features(spark: SparkSession, path: str) -> DataFrame:
-    """GeoJSON FeatureCollection files as rows of properties plus lon, lat."""
-    raw = spark.read.option("multiLine", True).json(path)
-    f = raw.select(F.explode("features").alias("f"))
-    return f.select("f.properties.*", F.col("f.geometry.coordinates")[0].alias("lon"),
-                    F.col("f.geometry.coordinates")[1].alias("lat"))

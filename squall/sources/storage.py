@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -46,3 +48,12 @@ def read_or_none(spark: SparkSession, path: str, kind: str = "parquet") -> DataF
         if any(m in str(e) for m in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
+
+
+def open_file(address: str) -> pa.NativeFile:
+    """A stored file for reading from any place, by its full address as Spark lists
+    it. The stores are those that ``pyarrow.fs`` knows, among them HDFS and S3."""
+    if address.startswith("file:"):
+        return fs.LocalFileSystem().open_input_file("/" + address[5:].lstrip("/"))
+    store, path = fs.FileSystem.from_uri(address)
+    return store.open_input_file(path)

@@ -189,7 +189,7 @@ def test_gap_fill_and_short_events(spark):
     series = spark.createDataFrame(
         [(1, dt.date(2020, 1, 1), i, v) for i, v in enumerate(vals)],
         "station_id int, date date, tdiff int, windgust double")
-    filled = EV.with_fill_position(series).select("tdiff", EV._fill_linear("windgust").alias("windgust"))
+    filled = EV.fill_within_events(series, ["windgust"])
     got = [r["windgust"] for r in filled.orderBy("tdiff").collect()]
     assert got == [1.0, 1.0, 2.0, 3.0, 4.0, 4.0]
     assert EV.complete_events(series, channels=["windgust"]).count() == 0
@@ -319,12 +319,9 @@ def test_station_scope_fill_runs_across_events(spark):
     rows = [(1, dt.date(2020, 1, 1), -1, 10.0), (1, dt.date(2020, 1, 1), 0, 20.0),
             (1, dt.date(2020, 1, 2), -1, None), (1, dt.date(2020, 1, 2), 0, 40.0)]
     series = spark.createDataFrame(rows, "station_id int, date date, tdiff int, windgust double")
-    by_event = EV.with_fill_position(series).select("date", "tdiff", EV._fill_linear("windgust").alias("g"))
-    by_station = EV.with_fill_position(series, "station").select(
-        "date", "tdiff", EV._fill_linear("windgust", "station").alias("g"))
-    pick = {(r["date"].day, r["tdiff"]): r["g"] for r in by_event.collect()}
+    pick = {(r["date"].day, r["tdiff"]): r["windgust"] for r in EV.fill_within_events(series, ["windgust"]).collect()}
     assert pick[(2, -1)] == 40.0
-    pick = {(r["date"].day, r["tdiff"]): r["g"] for r in by_station.collect()}
+    pick = {(r["date"].day, r["tdiff"]): r["windgust"] for r in EV.fill_along_stations(series, ["windgust"]).collect()}
     assert pick[(2, -1)] == 30.0
 
 

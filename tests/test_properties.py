@@ -147,8 +147,7 @@ def test_gap_fill_matches_linear_interpolation(spark, values):
     # made-up channel values of one event, with gaps
     series = spark.createDataFrame([(1, dt.date(2020, 1, 1), i - 20, v) for i, v in enumerate(values)],
                                    "station_id int, date date, tdiff int, windgust double")
-    got = [r["g"] for r in EV.with_fill_position(series).select(
-        "tdiff", EV._fill_linear("windgust").alias("g")).orderBy("tdiff").collect()]
+    got = [r["windgust"] for r in EV.fill_within_events(series, ["windgust"]).orderBy("tdiff").collect()]
     known = [(i - 20, v) for i, v in enumerate(values) if v is not None]
     want = np.interp([i - 20 for i in range(len(values))], [k for k, _ in known], [v for _, v in known])
     assert np.allclose(got, want, rtol=1e-9, atol=1e-9)

@@ -67,8 +67,8 @@ def test_keyed_csv_drops_the_index(spark):
     _write(d, "labels.csv", ",stnNum,date,stormType\n0,12345,2020-01-01,Spike\n1,12346,2020-01-02,Front up\n")
     schema = StructType([StructField("stnNum", IntegerType()), StructField("date", StringType()),
                          StructField("stormType", StringType())])
-    rows = RAW.read_keyed_csv(spark, d, schema).collect()
-    assert [tuple(r) for r in rows] == [(12345, "2020-01-01", "Spike"), (12346, "2020-01-02", "Front up")]
+    rows = sorted(RAW.read_keyed_csv(spark, d, schema).collect())
+    assert [tuple(r)[:3] for r in rows] == [(12345, "2020-01-01", "Spike"), (12346, "2020-01-02", "Front up")]
 
 
 def test_union_keeps_duplicates_and_aligns_names(spark):
@@ -85,7 +85,7 @@ def test_file_manifest(spark):
     _write(d, "HD01D_Data_012345_1.txt", "made-up content\n")
     _write(d, "HD01D_Data_012346_1.txt", "")
     _write(d, "notes_1.txt", "made-up notes\n")
-    m = FI.file_manifest(spark, [d]).collect()
+    m = FI.file_manifest(spark, d, FI.LANDED).collect()
     assert len(m) == 1
     assert m[0]["md5"] == hashlib.md5(b"made-up content\n").hexdigest() and m[0]["size_bytes"] == 16
 

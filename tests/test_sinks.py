@@ -12,6 +12,7 @@ import pytest
 
 from squall.sources import files as FI
 from squall.sources import sinks as SK
+from squall.sources.features import read_features
 from squall.sources.tables import Tables
 from tests.conftest import data_dir
 
@@ -46,7 +47,7 @@ def test_geojson_round_trip(spark):
     assert doc["crs"]["properties"]["name"] == "EPSG:7844"
     assert [f["properties"]["station_id"] for f in doc["features"]] == [1, 2, 3]
     assert doc["features"][0]["geometry"] == {"type": "Point", "coordinates": [151.0, -34.25]}
-    back = SK.read_point_features(spark, path).select(*df.columns)
+    back = read_features(spark, path, "station_id int, name string, value double").select(*df.columns)
     assert sorted(back.collect()) == sorted(df.collect())
     one = json.loads(feats.filter("station_id = 2").first()["feature"])
     assert one["properties"] == {"station_id": 2, "name": 'Quote "B"', "value": -0.0}
