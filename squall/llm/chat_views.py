@@ -22,8 +22,8 @@ def perspective_views(turns: DataFrame, context_roles: tuple[str, ...] = ("syste
     ``<|turn|>assistant``, a newline, its text and ``<|end|>`` where the speaker
     talks, ``<|turn|>user name=ROLE`` for others and ``<|turn|>system`` for
     context. ``mask`` lists the character ranges (start, end) of ``text`` to be
-    learned: the speaker's own words with their end mark. Markers inside a text
-    are broken with a zero-width space, so no text can pose as a turn.
+    learned: the speaker's own words with their end mark. Markers inside a text or
+    a role are broken with a zero-width space, so neither can pose as a turn.
 
     Turns follow ``turn``, then role and text; a row repeated as a whole counts
     once. Rows without a conv_id are left out, a null role is the speaker
@@ -31,9 +31,11 @@ def perspective_views(turns: DataFrame, context_roles: tuple[str, ...] = ("syste
     has no speaker and no row. Conversations are cut into parts of ``part_turns``
     consecutive turn numbers (null ones first), each a row of its own that
     continues the part before, so one endless conversation is not one row."""
+    def safe(c):
+        return F.regexp_replace(c, r"<\|(turn|end)\|>", "<​|$1|>")
     rows = turns.where("conv_id is not null").select(
-        "conv_id", F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(turn|end)\|>", "<​|$1|>").alias("text")).distinct()
+        "conv_id", F.col("turn").cast("long").alias("turn"), safe(F.coalesce("role", F.lit("unknown"))).alias("role"),
+        safe(F.coalesce("text", F.lit(""))).alias("text")).distinct()
     context = F.col("role").isin(*context_roles)
     speakers = rows.where(~context).select("conv_id", F.col("role").alias("speaker")).distinct()
     part = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(-1)).cast("long")

@@ -38,9 +38,11 @@ LABEL = re.compile(r"(pass(?:word|wd)?|pwd|token|secret|key|auth|tel|phone|mobil
                    r"\W{0,4}$", re.I)
 SECRET_LABEL = re.compile(r"(?:(?<![^\W_])pass|passw(?:or)?d|pwd|token|secret|api[_-]?key|access[_-]?key|auth)"
                           r"[\"']?\s?(?:=>|:=|[=:])\s?[\"']?$", re.I)
+# Labels that also begin a clause of prose
+PROSE_LABEL = re.compile(r"(?:secret|token|auth):\s$", re.I)
 ASSIGNED = re.compile(r"(?:=>|:=|[=:](?![=:]))\s?")
 # A value in quotes, or up to a space or the next assignment.
-VALUE = re.compile(r"\"([^\"\n]{1,256})\"|'([^'\n]{1,256})'|[\"']?((?:(?![&,;][\"']?\w+[\"']?[=:])[^\s\"'])+)")
+VALUE = re.compile(r"\"([^\"\n]+)\"|'([^'\n]+)'|[\"']?((?:(?![&,;][\"']?\w+[\"']?[=:])[^\s\"'])+)")
 CLOSING = ",;.:)]}"
 # Labels right before an e-mail, card or phone, and how many digits such numbers have.
 VALUE_LABEL = {0: re.compile(r"(?<![^\W_])(?:e-?mail|mail|mailto)(?: address)?\s?[:=]\s?[\"'<]?$", re.I),
@@ -51,7 +53,6 @@ COUNTRY_CODE = re.compile(r"\+[0-9]{1,3}[ .-]+(?=[(0-9])")
 NATIONAL = re.compile(r"(?<![0-9+])(?:\([0-9]{2,5}\) ?[0-9]{3,4}|[0-9]{3}[ .-][0-9]{3})[ .-]?[0-9]{4}(?![0-9])")
 ACCESS_KEY = re.compile(r"(?<![0-9A-Za-z])(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])")
 CONTEXT = 24
-NEAR_SPANS = 16
 
 
 def passes_luhn(digits: str) -> bool:
@@ -92,12 +93,14 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(spans)
 
 
-def confirmed_secrets(text: str) -> set[tuple[int, int, int]]:
+def named_secrets(text: str) -> set[tuple[int, int, int]]:
     """Access keys, and every value after a label such as ``password=``, of any length."""
-    found = {(m.start(), 4, m.end()) for m in ACCESS_KEY.finditer(text)}
-    for m in ASSIGNED.finditer(text):
-        if SECRET_LABEL.search(text[max(0, m.end() - CONTEXT):m.end()]) and (value := VALUE.match(text, m.end())):
+    found, done = {(m.start(), 4, m.end()) for m in ACCESS_KEY.finditer(text)}, 0
+    while m := ASSIGNED.search(text, done):
+        done = m.end()
+        if SECRET_LABEL.search(text[max(0, done - CONTEXT):done]) and (value := VALUE.match(text, done)):
             start, end = value.span(value.lastindex)
+            done = value.end()
             end = start + len(text[start:end].rstrip(CLOSING)) if value.lastindex == 3 else end
             if start < end:
                 found.add((start, 4, end))
@@ -107,9 +110,9 @@ def confirmed_secrets(text: str) -> set[tuple[int, int, int]]:
 def candidates(text: str) -> set[tuple[int, int, int]]:
     """Overlapping (start, kind number, end) proposals: every token with a digit or
     an at-sign as an e-mail or secret, the part after its last equals sign or
-    colon too, every confirmed secret, every run of grouped digits as a number of each kind, and a usual
-    national phone number also where more digits follow it."""
-    found, done = confirmed_secrets(text), 0
+    colon too, every value that a label names a secret, every run of grouped digits as a
+    number of each kind, and a usual national phone number also where more digits follow it."""
+    found, done = named_secrets(text), 0
     secret_starts = {start for start, _, _ in found}
     for m in HOT.finditer(text):
         if m.start() < done:
@@ -150,9 +153,12 @@ def features(text: str, span: tuple[int, int, int]) -> list[float]:
 
 def is_labelled(text: str, span: tuple[int, int, int]) -> bool:
     """Whether the text itself names the span an e-mail, card, phone or secret, or
-    it has the format of an access key."""
+    it has the format of an access key. A plain word may follow ``secret:`` in prose, as
+    in "the secret: everyone knew", and is left to the trees."""
     start, kind, end = span
     if kind == 4:
+        if text[start:end].isalpha() and PROSE_LABEL.search(text[max(0, start - CONTEXT):start]):
+            return False
         return bool(ACCESS_KEY.fullmatch(text[start:end]) or SECRET_LABEL.search(text[max(0, start - CONTEXT):start]))
     if kind not in VALUE_LABEL or not VALUE_LABEL[kind].search(text[max(0, start - CONTEXT):start]):
         return False
@@ -194,23 +200,28 @@ def is_confirmed(text: str, span: tuple[int, int, int], known: set[tuple[int, in
 
 def fit_detector(docs: DataFrame, sample_docs: int = 20_000, sample_spans: int = 60_000,
                  precision: float = 0.995) -> tuple[BoostedTrees, np.ndarray] | None:
-    """(trees, threshold per kind) from at most ``sample_docs`` documents, drawn by
-    a hash of their id, and ``sample_spans`` of their candidates. A quarter is held
+    """(trees, threshold per kind) from ``sample_docs`` documents and ``sample_spans`` of
+    their candidates, both the first by a hash of their key, so the draw does not depend
+    on how the rows are stored. A quarter is held
     out; a kind's threshold is the lowest at which ``precision`` of the held-out
     candidates above it are confirmed. Unconfirmed numbers grouped like a confirmed
     phone may be phones too and teach nothing. None without any confirmed candidate."""
-    n = docs.count()
-    if not n:
+    draw = F.xxhash64("doc_id", F.lit(7))
+    last = docs.select(draw.alias("draw")).orderBy("draw").limit(sample_docs).agg(F.max("draw")).first()[0]
+    if last is None:
         return None
-    share = min(1.0, sample_docs / n)
-    drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < int(share * (1 << 20))).limit(sample_docs)
+    drawn = docs.where(draw <= last)
 
     def of(batch):
-        rows = [row for text in batch.column(0).to_pylist() for row in training_rows(text)]
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64()))], ["row"])
-
-    rows = drawn.where("text is not null").select("text").mapInArrow(per_batch(of), "row array<double>")
-    table = np.array([r["row"] for r in rows.limit(sample_spans).collect()])
+        for doc, text in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = training_rows(text)
+            yield pa.RecordBatch.from_arrays([pa.array([doc] * len(rows), pa.int64()), pa.array(range(len(rows)), pa.int64()),
+                                              pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "at", "row"])
+
+    rows = drawn.where("text is not null").select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        per_batch(of), "doc_id long, at long, row array<double>")
+    chosen = rows.orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "row").limit(sample_spans)
+    table = np.array([r["row"] for r in chosen.collect()])
     if not len(table) or not table[:, -2].any():
         return None
     shape, confirmed = table[:, -1], table[:, -2] > 0
@@ -238,13 +249,17 @@ def added_spans(text: str, base: list[tuple[int, int, int]], detector) -> list[t
     trees, limits = detector or (None, np.ones(len(KINDS)))
     sure = trees.probability(np.array([features(text, c) for c in proposals], float)) if trees else np.zeros(len(proposals))
     sure[[is_labelled(text, c) for c in proposals]] = np.inf
-    taken, chosen = sorted((a, b) for a, _, b in base), []
+    taken, chosen = [], []  # what is taken never overlaps, so the last range before an end tells
+    for a, _, b in sorted(base):
+        if taken and a < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(b, taken[-1][1]))
+        else:
+            taken.append((a, b))
     for i in np.argsort(-sure, kind="stable"):
         a, kind, b = proposals[i]
         if sure[i] >= limits[kind]:
             at = bisect_left(taken, (b,))
-            # spans of a few kinds may overlap each other, so some before the last one count too
-            if all(end <= a for _, end in taken[max(0, at - NEAR_SPANS):at]):
+            if not at or taken[at - 1][1] <= a:
                 taken.insert(at, (a, b))
                 chosen.append(proposals[i])
     return chosen
@@ -278,7 +293,7 @@ def redact(docs: DataFrame, **fit) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind,
     as in ``<email>``; overlapping spans become one, named after the first. All
     other columns and all rows stay, and a null text stays null."""
-    detector = fit_detector(docs.select("doc_id", F.col("text").cast("string")), **fit)
+    detector = fit_detector(docs.select(F.col("doc_id"), F.col("text").cast("string")), **fit)
     at = docs.columns.index("text")
 
     def clean(text):
