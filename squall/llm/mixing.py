@@ -63,7 +63,7 @@ def mix_sources(docs: DataFrame, keep: list[str], entropy: float = 0.98, max_rep
     document at least once; a document whose reading would start within its
     source's budget is read whole. Within a block, rows follow ``mix_order``.
     A null source is a source of its own. Texts without words count as one
-    token. ``sources`` are assumed to be few enough to list on the driver: one
+    token. ``doc_id`` must be unique: documents without one are left out. Sources are assumed to be few enough to list on the driver: one
     number each is collected, and no documents.
 
     Running totals are taken over hash buckets of a source and then inside each
@@ -84,7 +84,7 @@ def mix_sources(docs: DataFrame, keep: list[str], entropy: float = 0.98, max_rep
         "source_key string, tokens long, budget double, buckets long")
     # an epoch's order is the hash order of (document, epoch); buckets are equal ranges of it
     epochs = F.explode(F.sequence(F.lit(0), F.greatest(F.ceil(F.col("budget") / F.col("tokens") - 1e-9) - 1, F.lit(0)).cast("int")))
-    read = sized.join(plan, "source_key").withColumn("epoch", epochs).withColumn("draw", F.xxhash64("draw", "epoch")).withColumn(
+    read = sized.join(small_side(plan, 128), "source_key").withColumn("epoch", epochs).withColumn("draw", F.xxhash64("draw", "epoch")).withColumn(
         "bucket", F.floor((F.shiftrightunsigned("draw", 1) / float(1 << 63)) * F.col("buckets")))
     bucket = ["source_key", "epoch", "bucket"]
     before = read.groupBy(*bucket).agg(F.sum("n_tokens").alias("size")).withColumn(

@@ -13,7 +13,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.tables import stored
+from squall.llm.tables import small_side, stored
 
 SPACE = r"[\x20\x09-\x0D]+"
 WINDOW = 8
@@ -92,6 +92,12 @@ def whitening(moments: DataFrame, names: list[str]) -> DataFrame:
     return moments.select("pool", *[f"m_{i}" for i in range(p)], *[f"w_{i}_{j}" for i in range(p) for j in range(i + 1)])
 
 
+def beside(rows: DataFrame, by_pool: DataFrame, name: str) -> DataFrame:
+    """Each row with the columns that ``by_pool`` has for its pool. That table is small
+    and goes to the rows, so a pool with most of them stays spread over all tasks."""
+    return rows.join(small_side(stored(by_pool, name), 400), "pool")
+
+
 def robust_distances(rows: DataFrame, floors: dict[str, float], steps: int = STEPS) -> DataFrame:
     """``rows`` (pool, the statistics in ``floors``, other columns) with ``d2``, the
     squared Mahalanobis distance from the pool's minimum-covariance-determinant
@@ -102,26 +108,26 @@ def robust_distances(rows: DataFrame, floors: dict[str, float], steps: int = STE
     names = list(floors)
     p = len(names)
     middle = rows.groupBy("pool").agg(*[F.percentile_approx(n, 0.5).alias(f"m_{i}") for i, n in enumerate(names)])
-    wide = rows.join(middle, "pool").groupBy("pool").agg(
+    wide = beside(rows, middle, "medians").groupBy("pool").agg(
         *[F.first(f"m_{i}").alias(f"m_{i}") for i in range(p)],
         *[F.percentile_approx(F.abs(F.col(n) - F.col(f"m_{i}")), 0.5).alias(f"s_{i}") for i, n in enumerate(names)])
-    shape = stored(wide.select("pool", *[f"m_{i}" for i in range(p)], *[
+    shape = wide.select("pool", *[f"m_{i}" for i in range(p)], *[
         (1 / F.greatest(F.col(f"s_{i}") * 1.4826, F.lit(floors[n])) if i == j else F.lit(0.0)).alias(f"w_{i}_{j}")
-        for i, n in enumerate(names) for j in range(i + 1)]), "spread")
+        for i, n in enumerate(names) for j in range(i + 1)])
     d2 = squared_distance(names)
     for _ in range(steps):
-        near = rows.join(shape, "pool").select("pool", *names, d2.alias("d2"))
+        near = beside(rows, shape, "spread").select("pool", *names, d2.alias("d2"))
         edge = near.groupBy("pool").agg(F.percentile_approx("d2", CORE_SHARE).alias("edge"))
-        core = near.join(edge, "pool").where("d2 <= edge").groupBy("pool").agg(
+        core = beside(near, edge, "edges").where("d2 <= edge").groupBy("pool").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[(F.covar_pop(names[i], names[j]) + (floors[names[i]] ** 2 if i == j else 0.0)).alias(f"c_{i}_{j}")
               for i in range(p) for j in range(i + 1)])
-        shape = stored(whitening(core, names), "spread")
-    placed = rows.join(shape, "pool").withColumn("d2", d2)
+        shape = whitening(core, names)
+    placed = beside(rows, shape, "spread").withColumn("d2", d2)
     # floors widen the core's spread, so distances are only ever scaled down
     scale = placed.groupBy("pool").agg(
         F.greatest(F.lit(1.0), F.percentile_approx("d2", 0.5) / chi_square_quantile(0.5, p)).alias("scale"))
-    return placed.join(scale, "pool").withColumn("d2", F.col("d2") / F.col("scale")).select(*rows.columns, "d2")
+    return beside(placed, scale, "scales").withColumn("d2", F.col("d2") / F.col("scale")).select(*rows.columns, "d2")
 
 
 def quality_rules(docs: DataFrame, tail: float = 1e-6, min_pool: int = 200) -> DataFrame:
@@ -134,8 +140,8 @@ def quality_rules(docs: DataFrame, tail: float = 1e-6, min_pool: int = 200) -> D
     squared ``distance`` from their language and source is within the quantile
     that normal data exceed with probability ``tail``. Sources with fewer than
     ``min_pool`` such documents are pooled by language, and languages with fewer
-    are pooled together; a last pool that is still smaller is too small to judge
-    and stays. Null and empty texts fail; null languages and sources are groups
+    are pooled together; a last pool that is still smaller is judged by the
+    estimate over the whole table. Null and empty texts fail; null languages and sources are groups
     of their own."""
     stats = stored(text_statistics(docs, ["doc_id", "lang", "source"]), "text_statistics")
     failed = (F.col("n_words") < 20) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 30)
@@ -152,12 +158,14 @@ def quality_rules(docs: DataFrame, tail: float = 1e-6, min_pool: int = 200) -> D
     pools = stored(by_source.join(by_language, "lang", "left").select("lang", "source", F.when(
         ~small, F.to_json(F.array("lang", "source"))).when(F.col("rest") >= min_pool, F.to_json(F.array("lang"))).otherwise(
         "[]").alias("pool")), "pools")
-    pooled = stored(rows.join(pools, ["lang", "source"]).drop("lang", "source"), "pooled")
-    judged = robust_distances(pooled, TRANSFORMED)
-    counts = pooled.groupBy("pool").agg(F.count(F.lit(1)).alias("n"))
+    pooled = stored(rows.join(small_side(pools, 200), ["lang", "source"]).drop("lang", "source").withColumn(
+        "own", F.lit(True)), "pooled")
+    last = F.col("pool") == "[]"
+    if 0 < pooled.where(last).count() < min_pool:
+        pooled = pooled.unionByName(pooled.where(~last).withColumns({"pool": F.lit("[]"), "own": F.lit(False)}))
     limit = chi_square_quantile(1 - tail, len(TRANSFORMED))
-    verdict = judged.join(counts, "pool").select(
-        "doc_id", "d2", ((F.col("d2") <= limit) | (F.col("n") < min_pool)).alias("typical"))
+    verdict = robust_distances(pooled, TRANSFORMED).where("own").select(
+        "doc_id", "d2", (F.col("d2") <= limit).alias("typical"))
     return stats.join(verdict, "doc_id", "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & F.coalesce("typical", F.lit(False))).alias("kept"), F.col("d2").alias("distance"))
