@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squall.llm.tables import per_batch, small_side, stored
+from squall.llm.tables import among, fits, per_batch, small_side, stored
 from squall.llm.text_hash import BYTE_CODES, U, power_tables, scramble, text_chunks
 
 GRAM = 50
@@ -95,6 +95,14 @@ def runs_of(docs: DataFrame, length: int, gram: int) -> DataFrame:
     return docs.mapInArrow(per_batch(of), RUN)
 
 
+def with_texts(docs: DataFrame, side: DataFrame, items: str) -> DataFrame:
+    """(doc_id, text, items) of the documents in ``side``. Where that is too large to
+    broadcast, only the texts of its documents are shuffled."""
+    if fits(side, 40, items):
+        return docs.join(F.broadcast(side), "doc_id").select("doc_id", "text", items)
+    return docs.where(among(side, "doc_id")).join(side, "doc_id").select("doc_id", "text", items)
+
+
 def blocks_of(docs: DataFrame, runs: DataFrame, length: int, width: int) -> DataFrame:
     """The given runs cut into blocks of ``width`` starts, counted from the
     anchor. A block's bucket covers the bytes that all its strings have in common."""
@@ -121,8 +129,7 @@ def blocks_of(docs: DataFrame, runs: DataFrame, length: int, width: int) -> Data
                                        np.full(len(each), ids[row]), start, end, at[each])],
                 ["core", "whole", "doc_id", "lo", "hi", "anchor"])
 
-    return docs.join(small_side(by_doc, 40, "runs"), "doc_id").select("doc_id", "text", "runs").mapInArrow(
-        per_batch(of), RUN)
+    return with_texts(docs, by_doc, "runs").mapInArrow(per_batch(of), RUN)
 
 
 def repeated_starts(docs: DataFrame, length: int, gram: int) -> DataFrame:
@@ -178,5 +185,11 @@ def remove_repeats(docs: DataFrame, length: int = 200, gram: int = GRAM) -> Data
         yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, zip(*rows))], [
             "doc_id", "n_bytes", "n_removed", "n_spans", "kept_text", "kept_sha256"])
 
-    return docs.join(small_side(spans, 16, "spans"), "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        per_batch(cut), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string")
+    if fits(spans, 16, "spans"):
+        rows = docs.join(F.broadcast(spans), "doc_id", "left").select("doc_id", "text", "spans")
+    else:  # texts without a repeat stay where they are
+        repeating = among(spans, "doc_id")
+        rows = docs.where(repeating).join(spans, "doc_id", "left").select("doc_id", "text", "spans").unionByName(
+            docs.where(~repeating).withColumn("spans", F.lit(None).cast("array<long>")))
+    return rows.mapInArrow(per_batch(cut),
+                           "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary, kept_sha256 string")

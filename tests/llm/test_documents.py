@@ -10,11 +10,13 @@ from collections import Counter
 
 import pytest
 
+from squall.llm import tables as corpus_tables
 from squall.llm.components import connected_components
 from squall.llm.mixing import mix_sources, mixing_weights
 from squall.llm.near_duplicates import near_duplicates
 from squall.llm.quality import quality_rules
 from squall.llm.repeated_text import remove_repeats
+from squall.llm.tables import among
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,6 +140,29 @@ def test_quality_rules_agree_with_labels(spark):
     assert sum(good) / len(good) > 0.998 and sum(bad) / len(bad) < 0.05
 
 
+@pytest.mark.parametrize("n", [100, 700])
+def test_small_sources_are_judged_too(spark, n):
+    rows = [(i, prose(i, 120), "en", "web" if i < n - 60 else f"small{i % 4}") for i in range(n)]
+    rows[n - 1] = (n - 1, " ".join(f"|{w}|#" for w in prose(0, 120).split()), "xx", "small")  # made-up junk
+    got = {r["doc_id"]: r["kept"] for r in quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert len(got) == n and not got[n - 1] and sum(got.values()) == n - 1
+
+
+def test_id_filter_keeps_every_member(spark):
+    rows = spark.range(3000)
+    members = rows.where("id % 7 = 0")
+    found = {r["id"] for r in rows.where(among(members, "id")).collect()}
+    assert found >= set(range(0, 3000, 7)) and len(found) < 500
+    assert rows.where(among(members.limit(0), "id")).count() == 0
+
+
+def test_repeats_are_removed_alike_without_broadcasts(spark, monkeypatch):
+    docs = spark.createDataFrame(odd_rows(), SCHEMA)
+    want = sorted(map(tuple, remove_repeats(docs).collect()))
+    monkeypatch.setattr(corpus_tables, "BROADCAST_BYTES", -1)
+    assert sorted(map(tuple, remove_repeats(docs).collect())) == want
+
+
 @pytest.mark.parametrize("entropy,repeats", [(0.98, 2.0), (0.9, 50.0), (0.0, 4.0)])
 def test_mixing_weights_meet_their_targets(entropy, repeats):
     import numpy as np
