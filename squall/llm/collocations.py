@@ -14,6 +14,7 @@ can only be too high: this shortens the shuffle and never changes a result."""
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,8 @@ from squall.llm.text_hash import ORDER_WEIGHTS, U, scramble, text_chunks, word_h
 
 LONGEST = 4
 WINDOW = [f"w{i}" for i in range(1, LONGEST + 1)]
-CHUNK_BYTES = 4 << 20
-GROUP_CHARS = 32 << 20  # text whose pairs one task merges
+CHUNK_BYTES = 2 << 20
+GROUP_CHARS = 16 << 20  # text whose pairs one task merges
 FILTER_BYTES = 16 << 20  # of all filters together
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -61,7 +62,7 @@ def split_hash(hashes: np.ndarray, groups: int) -> tuple[np.ndarray, np.ndarray]
     return ((hashes >> U(32)) % U(groups)).astype(np.int64), (hashes & U(0xFFFFFFFF)).astype(np.uint32)
 
 
-def held_runs(found: tuple, filters: list[list[bytes]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def held_runs(found: tuple, filters: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of 2, 3 and 4 words, at every word: whether the run that it opens lies in
     one piece and holds no run that ``filters``, the first for pairs, rule out, and its hash."""
     words, at, held, lang, langs = found
@@ -72,17 +73,15 @@ def held_runs(found: tuple, filters: list[list[bytes]]) -> Iterator[tuple[np.nda
         total = total + np.append(one[size - 1:], np.zeros(min(size - 1, len(one)), U)) * ORDER_WEIGHTS[size - 1]
         hashes = scramble(total)
         if size - 2 < len(filters):
-            chosen = filters[size - 2]
+            chosen = filters[size - 2]  # a row for each group
             group, key = split_hash(hashes, len(chosen))
-            bits = 8 * len(chosen[0])
-            place = group * bits + key % bits
-            seen = np.frombuffer(b"".join(chosen), np.uint8)[place >> 3] >> (7 - (place & 7)).astype(np.uint8)
-            held = held & (seen & 1).astype(bool)
+            key %= np.uint32(8 * chosen.shape[1])
+            held = held & (chosen[group, key >> 3] >> (7 - (key & 7)).astype(np.uint8) & 1).astype(bool)
         yield held, hashes
         held = held & np.append(held[1:], False)
 
 
-def frequent_runs(texts: DataFrame, least: int, groups: int, shorter: list[list[bytes]]) -> list[bytes]:
+def frequent_runs(texts: DataFrame, least: int, groups: int, shorter: list[np.ndarray]) -> np.ndarray:
     """A bit filter for each group of runs one word longer than those of the last filter
     of ``shorter``: set for every run that occurs ``least`` times or more, and few others."""
     top = min(least, 255)
@@ -92,7 +91,7 @@ def frequent_runs(texts: DataFrame, least: int, groups: int, shorter: list[list[
     def count(batches):
         for batch in batches:
             for found in batch_words(batch):
-                held, hashes = list(held_runs(found, known.value))[len(known.value)]
+                held, hashes = next(islice(held_runs(found, known.value), len(known.value), None))
                 runs, n = np.unique(hashes[held], return_counts=True)
                 group, key = split_hash(runs, groups)
                 order = np.argsort(group, kind="stable")
@@ -116,9 +115,9 @@ def frequent_runs(texts: DataFrame, least: int, groups: int, shorter: list[list[
 
     merged = texts.mapInArrow(count, "group long, keys binary, counts binary").groupBy("group").applyInArrow(
         merge, "group long, seen binary").collect()
-    filters = [bytes(bits // 8)] * groups
+    filters = np.zeros((groups, bits // 8), np.uint8)
     for r in merged:
-        filters[r["group"]] = bytes(r["seen"])
+        filters[r["group"]] = np.frombuffer(r["seen"], np.uint8)
     return filters
 
 
@@ -132,9 +131,9 @@ def longest_windows(texts: DataFrame, least: int, groups: int) -> DataFrame:
         for batch in batches:
             for found in batch_words(batch):
                 words, at, _, lang, langs = found
-                columns, ahead = {"lang": lang, "w1": at}, np.append(at, [0] * LONGEST)
+                columns, ahead = {"lang": lang, "w1": at}, np.append(at, np.zeros(LONGEST, at.dtype))
                 for i, (held, _) in enumerate(held_runs(found, filters.value), 1):
-                    columns[f"w{i + 1}"] = np.where(held, ahead[i:i + len(at)], len(words))
+                    columns[f"w{i + 1}"] = np.where(held, ahead[i:i + len(at)], at.dtype.type(len(words)))
                 counted = pa.table(columns).group_by(list(columns), use_threads=False).aggregate([([], "count_all")])
                 padded = pa.concat_arrays([words, pa.array([""], words.type)])
                 texts_of = [langs.take(counted["lang"].combine_chunks())]
