@@ -32,6 +32,30 @@ def storm_catalogue(descriptions: DataFrame, classes: DataFrame) -> DataFrame:
     return j.select(*[F.col(src).alias(name) for name, src in CATALOGUE_COLUMNS])
 
 
+def catalogue_changes(published: DataFrame, updated: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """What turns one state of the catalogue into another: a row per station and UTC
+    date that was 'added', 'removed' or 'changed', with its updated values (a removed
+    one with those it had). Numbers count as changed when they differ by more than
+    ``tolerance`` of their value."""
+    day = [F.col("stnNum").alias("_station"), F.to_date("datetimeUTC").alias("date")]
+
+    def state(rows, name):
+        return rows.select(*day, F.struct(*CATALOGUE_NAMES).alias(name))
+    both = state(published, "_old").join(state(updated, "_new"), ["_station", "date"], "full")
+    same = F.lit(True)
+    for field in updated.select(*CATALOGUE_NAMES).schema:
+        old, new = F.col(f"_old.{field.name}"), F.col(f"_new.{field.name}")
+        equal = old.eqNullSafe(new)
+        if field.dataType.typeName() == "double":
+            equal = equal | F.coalesce(F.abs(old - new) <= tolerance * F.greatest(F.abs(old), F.abs(new)), F.lit(False))
+        same = same & equal
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(~same, "changed"))
+    row = F.coalesce("_new", "_old")
+    return both.select(change.alias("change"), "date", row.alias("_row")).where("change IS NOT NULL").select(
+        "change", "date", "_row.*")
+
+
 def decoded_daily_weather(daily: DataFrame, stations: DataFrame, codes: DataFrame,
                           offsets: dict[str, int] | None = None,
                           keep: tuple[str, ...] = ()) -> DataFrame:

@@ -36,8 +36,13 @@ def fit_gpd(samples: DataFrame, by: list[str] | None = None, shape: float = K.GP
     bisection (the left side falls as sigma grows). NULL sigma for fewer than
     two distinct samples, or when xi > 0 and too few samples exceed mu."""
     by = GROUP if by is None else by
+    return fit_value_counts(_value_counts(samples.filter(F.col(value).isNotNull()), by, value), by, shape, value, iterations)
+
+
+def fit_value_counts(vc: DataFrame, by: list[str], shape: float = K.GPD_SHAPE, value: str = "windgust",
+                     iterations: int = 60) -> DataFrame:
+    """As :func:`fit_gpd`, from each distinct value of a group with its count ``c``."""
     xi = float(shape)
-    vc = _value_counts(samples.filter(F.col(value).isNotNull()), by, value)
     g = vc.groupBy(*by).agg(
         F.sum("c").alias("n"), F.min(value).alias("mu"), F.max(value).alias("_mx"),
         F.count(F.lit(1)).alias("_distinct"), F.sum(F.col(value) * F.col("c")).alias("_sum"),
@@ -88,14 +93,43 @@ def _usable(fits: DataFrame) -> DataFrame:
     return fits.filter(F.col("sigma").isNotNull() & (F.col("years") > 0))
 
 
-def return_levels(fits: DataFrame, periods: list[int] | None = None) -> DataFrame:
+def return_levels(fits: DataFrame, periods: list[int] | None = None, by: list[str] | None = None) -> DataFrame:
     """mu + (sigma / xi) * ((T * n / years)^xi - 1) for each period T."""
+    by = GROUP if by is None else by
     periods = K.RETURN_PERIODS if periods is None else periods
     f = _usable(fits).withColumn("period", F.explode(F.array(*[F.lit(p) for p in periods])))
     m = F.col("period") * F.col("n") / F.col("years")
     level = F.when(F.col("xi") == 0, F.col("mu") + F.col("sigma") * F.log(m)).otherwise(
         F.col("mu") + (F.col("sigma") / F.col("xi")) * (F.pow(m, F.col("xi")) - 1))
-    return f.select(*GROUP, F.col("period").cast("int").alias("period"), level.alias("level"))
+    return f.select(*by, F.col("period").cast("int").alias("period"), level.alias("level"))
+
+
+def return_level_errors(cp: DataFrame, stations: DataFrame, levels: DataFrame, shape: float = K.GPD_SHAPE,
+                        periods: list[int] | None = None) -> DataFrame:
+    """The return ``levels`` of classified peaks ``cp`` with their jackknife standard
+    error: the tail is fitted again without each calendar year of the station's
+    record, also years without a sample. Samples outside the record's years always
+    stay. The error is NULL for records of fewer than two years, or when the samples
+    left by some year do not give a level.
+
+    A group is held as its distinct gusts with their counts by year, so the refits
+    grow with the years of the record and not with the number of events."""
+    samples = cp.filter(F.col("storm_group").isNotNull() & F.col("windgust").isNotNull())
+    yearly = samples.groupBy(*GROUP, "windgust", F.year("date").alias("_year")).agg(F.count(F.lit(1)).alias("c"))
+    values = yearly.groupBy(*GROUP, "windgust").agg(
+        F.sum("c").alias("_all"), F.map_from_entries(F.collect_list(F.struct("_year", "c"))).alias("_in"))
+    first, last = F.col("stnDataStartYear").cast("int"), F.col("stnDataEndYear").cast("int")
+    record = stations.select(F.col("stnNum").cast("int").alias("station_id"), first.alias("_first"), last.alias("_last")).where(
+        "_last > _first")
+    without = values.join(record, "station_id").withColumn("_out", F.explode(F.sequence("_first", "_last"))).select(
+        *GROUP, "_out", (F.col("_last") - F.col("_first")).alias("years"), "windgust",
+        (F.col("_all") - F.coalesce(F.try_element_at("_in", F.col("_out")), F.lit(0))).alias("c")).where("c > 0")
+    by = [*GROUP, "_out", "years"]
+    refits = return_levels(fit_value_counts(without, by, shape), periods, by)
+    spread = refits.groupBy(*GROUP, "period", "years").agg(F.count("level").alias("_n"), F.var_pop("level").alias("_var"))
+    errors = spread.where(F.col("_n") == F.col("years") + 1).select(
+        *GROUP, "period", F.sqrt(F.col("years") * F.col("_var")).alias("std_error"))
+    return levels.join(errors, [*GROUP, "period"], "left").select(*GROUP, "period", "level", "std_error")
 
 
 def _gpd_pdf(x, mu, sigma, xi):

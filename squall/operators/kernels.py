@@ -50,7 +50,19 @@ class KernelBank:
     def __init__(self, seed: int, start: int, stop: int, n_channels: int, series_length: int):
         self.start, self.stop = start, stop
         self.n_channels, self.series_length = n_channels, series_length
-        lengths, dilations, paddings, bias, w = draw_kernels(seed, start, stop, n_channels, series_length)
+        self._group(*draw_kernels(seed, start, stop, n_channels, series_length))
+
+    @classmethod
+    def given(cls, lengths: np.ndarray, dilations: np.ndarray, padded: np.ndarray, bias: np.ndarray,
+              weights: np.ndarray, series_length: int) -> "KernelBank":
+        """A bank of kernels that are known, with ``weights[kernel, channel, place]``
+        zero beyond a kernel's length. Padded ones keep the length of the series."""
+        bank = cls.__new__(cls)
+        bank.start, bank.stop, bank.n_channels, bank.series_length = 0, len(lengths), weights.shape[1], series_length
+        bank._group(lengths, dilations, np.where(padded, (lengths - 1) * dilations // 2, 0), bias, weights)
+        return bank
+
+    def _group(self, lengths, dilations, paddings, bias, w) -> None:
         shapes, group = np.unique(np.stack([lengths, dilations, paddings], axis=1), axis=0, return_inverse=True)
         self.groups = []
         for k, (length, dilation, padding) in enumerate(shapes.tolist()):

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from squall.functions import constants as K
 from squall.operators import catalogue as CAT
+from squall.operators import classify as CL
 from squall.operators import clean as CLN
+from squall.operators import events as EV
 from squall.operators import lineage as LIN
 from squall.operators import peaks as PK
 from squall.plans.jobs import KEY, Run
@@ -183,19 +185,24 @@ def days_around(new: DataFrame, minutes: int) -> DataFrame:
     return each.groupBy(*KEY).agg(F.max("own").alias("own"), F.max("before").alias("before"), F.min("after").alias("after"))
 
 
-def refresh_results(record: DataFrame, new: DataFrame, minutes: int = K.RATIO_HALF_WIDTH) -> DataFrame:
-    """Daily-peak results of the station-days that new rows can have changed, from
-    the refreshed ``record``: days with a new row, and peaks within ``minutes`` of
-    one. A day with new rows but no good gust has a row without ``ts``."""
+def touched_peaks(record: DataFrame, new: DataFrame, minutes: int = K.RATIO_HALF_WIDTH) -> tuple[DataFrame, DataFrame]:
+    """The station-days whose results new rows can have changed, and their peaks in
+    the refreshed ``record``: days with a new row, and peaks within ``minutes`` of one."""
     days = days_around(new, minutes)
     peaks = PK.daily_peaks(record.join(days.select(*KEY), KEY, "left_semi"))
 
     def near(other):
         return F.coalesce(F.abs(F.timestamp_diff("MINUTE", F.col(other), F.col("ts"))) <= minutes, F.lit(False))
     touched = days.join(peaks.select(*KEY, "ts"), KEY, "left").where(F.col("own") | near("before") | near("after"))
-    changed = peaks.join(touched.select(*KEY), KEY, "left_semi")
+    return touched.select(*KEY), peaks.join(touched.select(*KEY), KEY, "left_semi")
+
+
+def refresh_results(record: DataFrame, new: DataFrame, minutes: int = K.RATIO_HALF_WIDTH) -> DataFrame:
+    """Daily-peak results of the days of :func:`touched_peaks`. A day with new rows
+    but no good gust has a row without ``ts``."""
+    touched, changed = touched_peaks(record, new, minutes)
     described = PK.peak_descriptions(record, changed).select(*KEY, *RESULT_COLUMNS)
-    return touched.select(*KEY).join(described, KEY, "left")
+    return touched.join(described, KEY, "left")
 
 
 def refreshed_record(r: Run) -> DataFrame:
@@ -230,3 +237,62 @@ def refresh_after_delivery(spark: SparkSession, data_dir: str, work_dir: str | N
                          staging=_fresh(root, "results"), year_of="date")
     old = r.peaks.select(*KEY, F.col("windgust").alias("old_windgust"))
     return changed.where("ts IS NOT NULL").join(old, KEY, "left").select(*KEY, *RESULT_COLUMNS, "old_windgust")
+
+
+def storm_types_of(r: Run, windows: DataFrame) -> DataFrame:
+    """(station_id, date, storm_type) of the events in ``windows``, the rows around
+    their peaks, by the classifier that typed the published catalogue."""
+    if r.class_source == "labels":
+        return r.classes
+    complete = EV.complete_events(EV.series_of_candidates(EV.windows_of_events(windows)))
+    if r.model is None:
+        return complete.select(*KEY, F.lit(None).cast("string").alias("storm_type")).limit(0)
+    return CL.decision_scores(r.model, EV.event_tensors(complete)).select(*KEY, "storm_type")
+
+
+STORED_CATALOGUE = ["date", *CAT.CATALOGUE_NAMES, "change", "changed_at"]
+
+
+def publish_catalogue(catalogue: DataFrame, path: str) -> None:
+    """Stores a catalogue by station and year, for :func:`update_catalogue`."""
+    SK.write_dataset(catalogue.select(
+        F.to_date("datetimeUTC").alias("date"), *CAT.CATALOGUE_NAMES, F.lit("added").alias("change"),
+        F.localtimestamp().alias("changed_at")), path, "stnNum", year_of="date")
+
+
+def stored_catalogue(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The stored catalogue in the published columns, without withdrawn rows."""
+    shape = like.select(F.to_date("datetimeUTC").alias("date"), *CAT.CATALOGUE_NAMES, F.lit("").alias("change"),
+                        F.localtimestamp().alias("changed_at")).schema
+    rows = SK.read_dataset(spark, path, STORED_CATALOGUE, partition="stnNum", schema=shape)
+    return rows.where("change <> 'removed'").select(*CAT.CATALOGUE_NAMES)
+
+
+def update_catalogue(path: str, days: DataFrame, updated: DataFrame, root: str) -> DataFrame:
+    """Brings the stored catalogue at ``path`` to the state ``updated`` on the given
+    station-days and returns the changes, which are also a table of their own under
+    ``root``. Withdrawn rows stay in the store, marked as removed. A rerun finds no
+    changes."""
+    spark = updated.sparkSession
+    on_days = [F.col("stnNum") == F.col("station_id"), F.to_date("datetimeUTC") == F.col("date")]
+    before = stored_catalogue(spark, path, updated).join(days.select(*KEY), on_days, "left_semi")
+    changes = materialize(CAT.catalogue_changes(before, updated), _fresh(root, "changes"))
+    SK.upsert_partitions(spark, path, changes.withColumn("changed_at", F.localtimestamp()), ["stnNum", "date"], "changed_at",
+                         STORED_CATALOGUE, staging=_fresh(root, "catalogue"), partition="stnNum", year_of="date")
+    return changes
+
+
+def catalogue_update(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                     class_source: str = "predictions") -> DataFrame:
+    """Brings the published storm catalogue up to date after the delivered minute
+    files, and returns every row added, changed or withdrawn. Only station-days near
+    a new row are described and typed again, by the classifier that typed the others."""
+    r = Run.open(spark, data_dir, work_dir, "catalogue_update", class_source)
+    root = r.output("catalogue_update")
+    publish_catalogue(r.catalogue, f"{root}/storm_catalogue")
+    record = refreshed_record(r)
+    days, peaks = (materialize(t, _fresh(root, "touched")) for t in touched_peaks(record, _minutes(r)))
+    radius = max(K.EVENT_HALF_WIDTH, K.RATIO_HALF_WIDTH)
+    windows = materialize(PK.peak_windows(record, peaks, radius, radius, PK.WINDOW_COLUMNS), _fresh(root, "windows"))
+    updated = CAT.storm_catalogue(PK.describe_windows(windows, peaks), storm_types_of(r, windows))
+    return update_catalogue(f"{root}/storm_catalogue", days, updated, root)

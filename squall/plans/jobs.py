@@ -26,6 +26,7 @@ from squall.operators import clean as CLN
 from squall.operators import climatology as CLIM
 from squall.operators import events as EV
 from squall.operators import extremes as EX
+from squall.operators import label_review as LR
 from squall.operators import network as NET
 from squall.operators import peaks as PK
 from squall.operators import scores as SC
@@ -572,6 +573,13 @@ def class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return CL.class_scores(r.scored, r.model.classes)
 
 
+def label_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every labelled event scored by a classifier fitted on all the others, with the
+    type it suggests; an event that gets another type than its label is doubtful."""
+    r = Run.open(spark, data_dir, job="label_review")
+    return LR.label_review(r.training, r.t.kernel_bank)
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, Heidke and Gerrity scores of the classifier on the held-out test events."""
     r = Run.open(spark, data_dir, job="holdout_evaluation")
@@ -823,6 +831,13 @@ def return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return Run.open(spark, data_dir, job="return_levels").levels
 
 
+def return_level_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published return level with its standard error when single years of the
+    record are left out."""
+    r = Run.open(spark, data_dir, job="return_level_errors")
+    return EX.return_level_errors(r.classified, r.t.stations, r.levels)
+
+
 def gpd_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted tail density on whole gusts from 62 to 199 km/h."""
     return EX.gpd_density(Run.open(spark, data_dir, job="gpd_density").fits)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = (
     "minute_obs", "stations", "hq_stations", "storm_labels", "daily_reports",
-    "weather_codes", "deliveries", "ingest_ledger", "event_archive", "raw_lines",
+    "weather_codes", "deliveries", "ingest_ledger", "event_archive", "raw_lines", "kernel_bank",
 )
 
 
