@@ -8,6 +8,7 @@ an executor reads what another one wrote."""
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import hashlib
 import json
@@ -16,7 +17,7 @@ import zlib
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.llm.tables import per_batch, small_side, stored
@@ -25,7 +26,16 @@ from squall.sources.storage import run_dir
 ARCHIVE_BYTES = 256 << 20
 READ_BYTES = 1 << 20
 MIN_SHARED_BYTES = 100
-INDEX = "record_id string, page_id long, archive string, offset long, length long"
+INDEX = "record_id string, archive string, offset long, length long"
+RECORDS = ("record_id string, url string, record_type string, payload_bytes long, payload_digest string, "
+           "refers_to string, payload binary")
+
+
+def full_address(spark: SparkSession, folder: str) -> str:
+    """``folder`` with the store that Spark resolves it to: executors then open the
+    same place, also where the address names no store."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
 
 
 def open_path(address: str) -> tuple[fs.FileSystem, str]:
@@ -38,11 +48,16 @@ def record_name(page_id: int) -> str:
     return f"<urn:page:{page_id}>"
 
 
-def record(page_id: int, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None) -> bytes:
+def page_of(record_id: str) -> Column:
+    """The page_id in a :func:`record_name`; null for other ids."""
+    return F.regexp_extract(record_id, "^<urn:page:(-?[0-9]+)>$", 1).try_cast("long")
+
+
+def record(page_id: int, url: str | None, payload: bytes, digest: str, size: int, refers_to: int | None, date: str) -> bytes:
     """A response record, or a revisit of ``refers_to`` that keeps the HTTP head only."""
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = head if refers_to is not None else head + payload
-    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_name(page_id)),
+    fields = [("WARC-Type", "response" if refers_to is None else "revisit"), ("WARC-Record-ID", record_name(page_id)), ("WARC-Date", date),
               ("WARC-Target-URI", " ".join((url or "").split())), ("WARC-Payload-Digest", f"sha256:{digest}"),
               ("Content-Type", "application/http; msgtype=response"), ("Content-Length", len(block))]
     if refers_to is not None:
@@ -89,7 +104,10 @@ def first_copies(pages: DataFrame) -> DataFrame:
 def write_monolithic(pages: DataFrame, folder: str) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) as archives that are one gzip stream
     each and returns their addresses. Every attempt of a task writes files of its
-    own, and only those of the attempt that succeeded are in the returned table."""
+    own, and only those of the attempt that succeeded are in the returned table.
+    Records are dated by the moment of this call."""
+    folder = full_address(pages.sparkSession, folder)
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.join(small_side(first_copies(pages), 24), "page_id", "left")
 
@@ -104,7 +122,7 @@ def write_monolithic(pages: DataFrame, folder: str) -> DataFrame:
                     out = gzip.GzipFile("", "wb", 1, store.open_output_stream(f"{root}/{name}", compression=None), 0)
                     address = f"{folder}/{name}"
                 payload = html.encode()
-                size += out.write(record(page_id, url, payload, hashlib.sha256(payload).hexdigest(), len(payload), refers_to))
+                size += out.write(record(page_id, url, payload, hashlib.sha256(payload).hexdigest(), len(payload), refers_to, date))
                 if size >= ARCHIVE_BYTES:
                     close(out)
                     out = None
@@ -123,10 +141,12 @@ def close(out: gzip.GzipFile) -> None:
 
 
 def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
-    """Rewrites each archive (column ``archive``; one gzip stream or many) with a
-    gzip member per record, beside a sidecar ``.idx`` of JSON lines, and returns
-    the index: (record_id, page_id, archive, offset, length). Reads each stream
-    once and holds one record at a time."""
+    """Rewrites each archive (column ``archive``, a full address; one gzip stream or
+    many, by any writer) with a gzip member per record, beside a sidecar ``.idx`` of
+    JSON lines, and returns the index: (record_id, archive, offset, length). Reads
+    each stream once and holds one record at a time."""
+    folder = full_address(archives.sparkSession, folder)
+
     def of(batch):
         for address in batch.column(0).to_pylist():
             store, path = open_path(address)
@@ -155,18 +175,34 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 def index_batch(index: list[tuple]) -> pa.RecordBatch:
     ids, archives, offsets, lengths = zip(*index)
-    pages = [int(i.strip("<>").rpartition(":")[2]) for i in ids]
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, pages, archives, offsets, lengths)],
-                                      ["record_id", "page_id", "archive", "offset", "length"])
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, archives, offsets, lengths)],
+                                      ["record_id", "archive", "offset", "length"])
+
+
+def payload_of(fields: dict[str, str], block: bytes) -> tuple[int | None, str | None, bytes | None]:
+    """(size, hex SHA-256, payload) of a record. HTTP messages lose their head; a
+    revisit has no payload, and the size and digest it states, where it does."""
+    message = fields.get("content-type", "").lower().startswith("application/http")
+    http, _, body = block.partition(b"\r\n\r\n") if message else (b"", b"", block)
+    kind, _, said = fields.get("warc-payload-digest", "").partition(":")
+    said = said.lower() if kind.lower() == "sha256" and len(said) == 64 else None
+    if fields["warc-type"] == "revisit":
+        size = parse_head(http).get("content-length", "")
+        return int(size) if size.isdecimal() else None, said, None
+    digest = hashlib.sha256(body).hexdigest()
+    if said not in (None, digest):
+        raise ValueError(f"{fields['warc-record-id']} does not match its digest")
+    return len(body), digest, body
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """(page_id, url, record_type, payload_bytes, payload_digest, refers_to,
-    payload) for every row of an archive index, each read by its offset. A
-    revisit has no payload; its size and digest are those of the full payload."""
+    """(record_id, url, record_type, payload_bytes, payload_digest, refers_to,
+    payload) for every row of an archive index, each read by its offset. A revisit
+    has no payload; its size and SHA-256 digest are those that it states of the full
+    one, null where it states none. A record without an address has a null url."""
     def of(batch):
         rows, at, file = [], None, None
-        for page_id, archive, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
+        for record_id, archive, offset, length in zip(*(c.to_pylist() for c in batch.columns)):
             if archive != at:
                 if file:
                     file.close()
@@ -175,30 +211,22 @@ def read_records(index: DataFrame) -> DataFrame:
             whole = zlib.decompress(file.read_at(length, offset), 31)
             head, _, block = whole.partition(b"\r\n\r\n")
             fields = parse_head(head)
-            http, _, payload = block[:int(fields["content-length"])].partition(b"\r\n\r\n")
-            kind, said = fields["warc-type"], fields["warc-payload-digest"].partition(":")[2]
-            if kind == "response":
-                size, digest, first = len(payload), hashlib.sha256(payload).hexdigest(), None
-                if digest != said:
-                    raise ValueError(f"{fields['warc-record-id']} does not match its digest")
-            else:
-                size, digest, payload = int(parse_head(http)["content-length"]), said, None
-                first = int(fields["warc-refers-to"].strip("<>").rpartition(":")[2])
-            rows.append((page_id, fields["warc-target-uri"], kind, size, digest, first, payload))
+            size, digest, payload = payload_of(fields, block[:int(fields["content-length"])])
+            rows.append((record_id, fields.get("warc-target-uri"), fields["warc-type"], size, digest,
+                         fields.get("warc-refers-to"), payload))
         if file:
             file.close()
-        types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+        types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.binary()]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], [
-            "page_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"])
+            "record_id", "url", "record_type", "payload_bytes", "payload_digest", "refers_to", "payload"])
 
-    return index.select("page_id", "archive", "offset", "length").mapInArrow(per_batch(of), (
-        "page_id long, url string, record_type string, payload_bytes long, payload_digest string, "
-        "refers_to long, payload binary"))
+    return index.select("record_id", "archive", "offset", "length").mapInArrow(per_batch(of), RECORDS)
 
 
 def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """Writes ``pages`` (page_id, url, html; other columns are ignored) as WARC,
-    normalises the archives and returns their records as read back, one per page.
+    normalises the archives and returns their records as read back, one per page,
+    by ``page_id`` instead of record ids.
     A null html is an empty payload, a null url an empty address. Of pages with
     equal payloads of at least 100 bytes the one with the smallest page_id is
     the response that the others revisit. ``page_id`` must be unique and not null.
@@ -206,4 +234,6 @@ def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or run_dir(pages.sparkSession, "llm/warc")
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
     archives = write_monolithic(pages, f"{folder}/monolithic")
-    return read_records(normalise_archives(archives, f"{folder}/records"))
+    records = read_records(normalise_archives(archives, f"{folder}/records"))
+    return records.select(page_of("record_id").alias("page_id"), "url", "record_type", "payload_bytes", "payload_digest",
+                          page_of("refers_to").alias("refers_to"), "payload")
