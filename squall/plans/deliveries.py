@@ -71,10 +71,9 @@ def _merge(df: DataFrame, root: str, key: list[str], order: list[str], year_of:
 
 def unplaceable(checked: DataFrame, stations: DataFrame) -> DataFrame:
     """Good minute lines of stations without a register entry or a known offset."""
-    placed = CLN.place_observations(DL.minute_rows(checked).select("stnNum", *DL.LST, "source_file", "line_no"), stations)
-    reasons = placed.where(F.col("reject_reason").isNotNull()).select(
-        "source_file", "line_no", F.col("reject_reason").alias("reason"))
-    return checked.select("source_file", "line_no", "line").join(reasons, ["source_file", "line_no"])
+    rows = DL.minute_rows(checked, "line").select("stnNum", *DL.LST, "source_file", "line_no", "line")
+    return CLN.place_observations(rows, stations).where(F.col("reject_reason").isNotNull()).select(
+        "source_file", "line_no", "line", F.col("reject_reason").alias("reason"))
 
 
 def ingest_minute_files(lines: DataFrame, stations: DataFrame, root: str) -> int:

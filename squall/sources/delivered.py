@@ -123,8 +123,9 @@ def checked_lines(lines: DataFrame) -> DataFrame:
     station = F.regexp_extract(base_name("source_file"), STATION_FILE, 2).try_cast("int")
     named = lines.select("source_file", "line_no", "line", "received_at", file_kind("source_file").alias("kind"),
                          station.alias("file_station"))
-    split = named.where((F.col("line_no") != 1) | ~kind.isin(MINUTE, DAILY)).withColumn(
-        "fields", F.when(kind == STATIONS, _fields(STATIONS)).when(kind != OTHER, _fields(MINUTE)))
+    fields = F.when(kind == STATIONS, _fields(STATIONS)).when(kind != OTHER, _fields(MINUTE))
+    # exploded, so that a later filter on the fields doesn't split the line again for each field it reads
+    split = named.where((F.col("line_no") != 1) | ~kind.isin(MINUTE, DAILY)).select("*", F.explode(F.array(fields)).alias("fields"))
     return split.withColumn("problem", F.when(kind == MINUTE, _problem(MINUTE)).when(
         kind == DAILY, _problem(DAILY)).when(kind == STATIONS, _problem(STATIONS)))
 
@@ -138,9 +139,10 @@ def _good(checked: DataFrame, columns: list[Column]) -> DataFrame:
     return checked.where(F.col("problem").isNull()).select(*columns, "source_file", "line_no", "received_at")
 
 
-def minute_rows(checked: DataFrame) -> DataFrame:
-    """Good minute lines in the columns that the clean table is made from."""
+def minute_rows(checked: DataFrame, *keep: str) -> DataFrame:
+    """Good minute lines in the columns that the clean table is made from, and those to ``keep``."""
     return _good(checked, [
+        *[F.col(c) for c in keep],
         *[_whole(MINUTE, c).alias(c) for c in ["stnNum", *LST]],
         *[_field(MINUTE, m).cast("double").alias(m) for m in MINUTE_MEASURES],
         *[_field(MINUTE, q).alias(q) for q in K.MEASURE_FLAGS.values()]])

@@ -52,6 +52,12 @@ def test_malformed_minute_lines_have_a_reason(spark):
                      9: "number", 10: None}
 
 
+def test_a_minute_line_is_split_once_for_all_its_fields(spark):
+    lines = _lines(spark, {"/in/HD01D_Data_012345_1.txt": ["header", _minute("00")]})
+    plan = DL.minute_rows(DL.checked_lines(lines))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_station_lines_keep_commas_and_quotes(spark):
     # made-up station list
     def line(place, end="2020"):
