@@ -8,6 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from squall.operators import clean as CLN
 from squall.plans.reference_sql import CLEAN_OBSERVATIONS, DAILY_PEAK_GUSTS, STORM_ALERTS
 from squall.sources.tables import Tables
 from squall.streaming import ingest as IN
@@ -54,3 +55,10 @@ def test_continuous_query_picks_up_new_files(spark):
     finally:
         q.stop()
     assert_same(IN.read_clean(spark, paths), CLEAN_OBSERVATIONS, d)
+
+
+def test_no_quality_flag_is_shuffled_into_the_clean_table(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    plan = CLN.clean_observations(t.minute_obs, t.stations)._jdf.queryExecution().optimizedPlan().toString()
+    after, shuffle, before = plan.partition("RepartitionByExpression")
+    assert shuffle and "windgustq" in before and "windgustq" not in after
