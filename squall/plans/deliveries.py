@@ -210,7 +210,8 @@ def refreshed_record(r: Run) -> DataFrame:
     with r._lock:
         if "refreshed_record" not in r._built:
             path = f"{_root(r, 'record')}/{uuid.uuid4().hex}"
-            SK.write_dataset(r.received, path, year_of="date")
+            # already stored in ranges of station and time
+            SK.write_dataset(r.received, path, year_of="date", ranged=True)
             SK.upsert_partitions(r.spark, path, _minutes(r), ["station_id", "ts"], "received_at",
                                  [*CLN.CLEAN_COLUMNS, "received_at"], staging=_fresh(_root(r, "record"), "merged"), year_of="date")
             r._built["refreshed_record"] = SK.read_dataset(r.spark, path, CLN.CLEAN_COLUMNS, schema=r.received.schema)
