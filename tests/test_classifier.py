@@ -148,6 +148,13 @@ def test_penalty_is_the_best_of_leave_one_out_refits():
         assert CL._ridge_dual(z @ z.T, y, alphas)[1] == alphas[int(np.argmin(errors))]
 
 
+def test_products_of_events_come_in_bounded_slices():
+    z = np.random.default_rng(3).normal(size=(25, 6))
+    slices = list(CL.gram_slices(z, size=10))
+    assert [(first, g.shape) for first, g in slices] == [(0, (10, 25)), (10, (10, 25)), (20, (5, 25))]
+    np.testing.assert_allclose(np.vstack([g for _, g in slices]), z @ z.T)
+
+
 def test_fit_uses_a_bounded_draw_of_the_labels(spark):
     rows = [(i, dt.date(2003, 1, 1), "Spike", [[float(i)]]) for i in range(30)]
     df = spark.createDataFrame(rows, "station_id int, date date, storm_type string, channels array<array<double>>")
