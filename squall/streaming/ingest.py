@@ -122,12 +122,13 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, stations
     (placed.filter(F.col("reject_reason").isNotNull())
      .select("stnNum", "ts_lst", "source_file", F.col("reject_reason").alias("reason"))
      .write.mode("overwrite").parquet(f"{paths.rejects}/batch_id={batch_id}"))
-    updates = CLN.clean_observations_with_receipt(batch, stations)
-    updates = materialize(updates, paths.staging(batch_id, "updates"))
-    SK.upsert_partitions(spark, paths.clean, updates, ["station_id", "ts"], "received_at",
+    # the merge keeps the latest row of each minute, so the batch is not shuffled before it
+    updates = materialize(CLN.received_rows(batch, stations), paths.staging(batch_id, "updates"))
+    SK.upsert_partitions(spark, paths.clean, updates, ["station_id", "ts_lst"], "received_at",
                          CLEAN_TABLE_COLUMNS, staging=paths.staging(batch_id, "clean"),
                          year_of="date", period=paths.period)
-    touched = updates.select(*KEY).distinct()
+    # stored, its size is known, and Spark need not shuffle the clean table to join it
+    touched = materialize(updates.select(*KEY).distinct(), paths.staging(batch_id, "touched"))
     if peaks:
         _refresh_days(spark, paths, batch_id, touched, paths.peaks,
                       lambda rows: PK.daily_peaks(rows), PK.PEAK_COLUMNS)

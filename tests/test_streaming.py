@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from squall.operators import clean as CLN
 from squall.plans.reference_sql import CLEAN_OBSERVATIONS, DAILY_PEAK_GUSTS, STORM_ALERTS
+from squall.sources import sinks as SK
+from squall.sources.storage import materialize
 from squall.sources.tables import Tables
 from squall.streaming import ingest as IN
 from tests.compare import assert_same
@@ -57,6 +59,22 @@ def test_continuous_query_picks_up_new_files(spark):
     assert_same(IN.read_clean(spark, paths), CLEAN_OBSERVATIONS, d)
 
 
+def _merge_repeats(spark, root):
+    """Merges 1000 minutes, each twice, into a new table; the later copy has the gust 2."""
+    rows = spark.range(2000).selectExpr(
+        "1 AS station_id", "timestampadd(MINUTE, id % 1000, timestamp_ntz'2020-01-01 00:00:00') AS ts",
+        "1.0D + id div 1000 AS windgust", "id div 1000 AS received").withColumn("date", F.to_date("ts"))
+    SK.upsert_partitions(spark, f"{root}/table", materialize(rows, f"{root}/rows"), ["station_id", "ts"], "received",
+                         rows.columns, staging=f"{root}/staging", year_of="date")
+    return SK.read_dataset(spark, f"{root}/table", rows.columns)
+
+
+def test_first_merge_takes_repeated_rows_and_writes_them_once(spark, tmp_path):
+    table = _merge_repeats(spark, tmp_path)
+    assert table.count() == 1000 and table.where("windgust <> 2").count() == 0
+    assert not (tmp_path / "staging").exists()
+
+
 def test_no_quality_flag_is_shuffled_into_the_clean_table(spark):
     t = Tables(spark, data_dir("sf0.001"))
     plan = CLN.clean_observations(t.minute_obs, t.stations)._jdf.queryExecution().optimizedPlan().toString()
