@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from squall.operators import clean as CLN
 from squall.plans.reference_sql import CLEAN_OBSERVATIONS, DAILY_PEAK_GUSTS, STORM_ALERTS
 from squall.sources import sinks as SK
+from squall.sources import storage
 from squall.sources.storage import materialize
 from squall.sources.tables import Tables
 from squall.streaming import ingest as IN
@@ -75,6 +76,11 @@ def test_first_merge_takes_repeated_rows_and_writes_them_once(spark, tmp_path):
     assert not (tmp_path / "staging").exists()
 
 
+def test_ranges_of_a_merge_do_not_grow_with_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "ROWS_PER_RANGE", 100, raising=False)
+    assert len(_merge_repeats(spark, tmp_path).inputFiles()) > 10
+
+
 def test_no_quality_flag_is_shuffled_into_the_clean_table(spark):
     t = Tables(spark, data_dir("sf0.001"))
     plan = CLN.clean_observations(t.minute_obs, t.stations)._jdf.queryExecution().optimizedPlan().toString()
