@@ -81,6 +81,12 @@ def test_ranges_of_a_merge_do_not_grow_with_the_table(spark, tmp_path, monkeypat
     assert len(_merge_repeats(spark, tmp_path).inputFiles()) > 10
 
 
+def test_ranges_of_the_clean_table_do_not_grow_with_the_input(spark, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    monkeypatch.setattr(storage, "ROWS_PER_RANGE", t.minute_obs.count() // 20, raising=False)
+    assert CLN.clean_observations(t.minute_obs, t.stations).rdd.getNumPartitions() >= 20
+
+
 def test_no_quality_flag_is_shuffled_into_the_clean_table(spark):
     t = Tables(spark, data_dir("sf0.001"))
     plan = CLN.clean_observations(t.minute_obs, t.stations)._jdf.queryExecution().optimizedPlan().toString()
