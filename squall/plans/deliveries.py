@@ -79,8 +79,8 @@ def unplaceable(checked: DataFrame, stations: DataFrame) -> DataFrame:
 def ingest_minute_files(lines: DataFrame, stations: DataFrame, root: str) -> int:
     """Merges new minute files into the clean table of ``root``, by station and year."""
     def store(checked: DataFrame) -> DataFrame:
-        clean = CLN.clean_observations_with_receipt(DL.minute_rows(checked), stations, receipt=RECEIPT)
-        _merge(clean, root, ["station_id", "ts"], list(RECEIPT), year_of="date")
+        rows = CLN.received_rows(DL.minute_rows(checked), stations, receipt=RECEIPT)
+        _merge(rows, root, ["station_id", "ts_lst"], list(RECEIPT), year_of="date")
         return unplaceable(checked, stations)
     return ingest_new_files(lines, DL.MINUTE, root, store)
 

@@ -23,9 +23,9 @@ def process_lines(spark: SparkSession, lines: DataFrame, batch_id: int, stations
     checked = DL.checked_lines(lines).where(F.col("kind") == DL.MINUTE)
     DL.malformed(checked).unionByName(unplaceable(checked, stations)).write.mode("overwrite").parquet(
         f"{paths.rejects}/batch_id={batch_id}")
-    rows = CLN.clean_observations_with_receipt(DL.minute_rows(checked), stations, receipt=RECEIPT)
+    rows = CLN.received_rows(DL.minute_rows(checked), stations, receipt=RECEIPT)
     updates = materialize(rows, paths.staging(batch_id, "updates"))
-    SK.upsert_partitions(spark, paths.clean, updates, ["station_id", "ts"], list(RECEIPT), rows.columns,
+    SK.upsert_partitions(spark, paths.clean, updates, ["station_id", "ts_lst"], list(RECEIPT), rows.columns,
                          staging=paths.staging(batch_id, "clean"), year_of="date", period=paths.period)
 
 

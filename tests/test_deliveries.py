@@ -58,6 +58,16 @@ def test_a_minute_line_is_split_once_for_all_its_fields(spark):
     assert plan.count("split(") == 1
 
 
+def test_minute_lines_are_not_shuffled_before_the_merge(spark, tmp_path, monkeypatch):
+    # made-up file and station
+    lines = _lines(spark, {"/in/HD01D_Data_012345_1.txt": ["header", _minute("00")]})
+    stations = spark.createDataFrame([(12345, "QLD")], "stnNum int, stnState string")
+    plans = []
+    monkeypatch.setattr(D, "_merge", lambda df, *a, **b: plans.append(df._jdf.queryExecution().optimizedPlan().toString()))
+    D.ingest_minute_files(lines, stations, str(tmp_path))
+    assert len(plans) == 1 and "Repartition" not in plans[0] and "Window" not in plans[0]
+
+
 def test_station_lines_keep_commas_and_quotes(spark):
     # made-up station list
     def line(place, end="2020"):
