@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -155,6 +156,15 @@ def test_products_of_events_come_in_bounded_slices():
     np.testing.assert_allclose(np.vstack([g for _, g in slices]), z @ z.T)
 
 
+def test_events_are_read_from_arrow_in_bounded_slices():
+    x = np.random.default_rng(3).normal(size=(150, 4, 5))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(150)), pa.array([dt.date(2020, 1, 1)] * 150), pa.array(x.tolist())],
+                                       names=["station_id", "date", "channels"])
+    slices = list(CL.event_arrays([batch.slice(10)], 4))
+    assert [len(a) for _, a in slices] == [part.num_rows for part, _ in slices] == [64, 64, 12]
+    assert np.array_equal(np.concatenate([a for _, a in slices]), x[10:])
+
+
 def test_fit_uses_a_bounded_draw_of_the_labels(spark):
     rows = [(i, dt.date(2003, 1, 1), "Spike", [[float(i)]]) for i in range(30)]
     df = spark.createDataFrame(rows, "station_id int, date date, storm_type string, channels array<array<double>>")
