@@ -49,7 +49,9 @@ def ingest_new_files(lines: DataFrame, kind: str, root: str, store: Callable[[Da
     files = materialize(files, _fresh(root, "files"))
     n = files.count()
     if n or ledger is None:
-        checked = DL.checked_lines(of_kind.join(files.select("source_file"), "source_file", "left_semi"))
+        # split and checked once; the table, the quarantine and the unplaceable lines are all read from the stored lines
+        checked = materialize(DL.checked_lines(of_kind.join(files.select("source_file"), "source_file", "left_semi")),
+                              _fresh(root, "checked"))
         aside = store(checked)
         DL.malformed(checked).unionByName(aside).write.mode("append").parquet(f"{root}/quarantine")
         files.withColumn("processed_at", F.localtimestamp()).write.mode("append").parquet(f"{root}/ledger")
@@ -128,10 +130,15 @@ def _root(r: Run, name: str) -> str:
     return f"{r.dir}/deliveries/{name}"
 
 
+def _ingested(r: Run) -> DataFrame:
+    """The rows of the minute files that :func:`_minutes` has taken in."""
+    return stored_table(r.spark, f"{_root(r, 'minute')}/table", CLEAN_SCHEMA)
+
+
 def _minutes(r: Run) -> DataFrame:
     with r._lock:
         ingest_minute_files(r.t.raw_lines, r.t.stations, _root(r, "minute"))
-    return stored_table(r.spark, f"{_root(r, 'minute')}/table", CLEAN_SCHEMA)
+    return _ingested(r)
 
 
 def raw_minute_ingest(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -232,7 +239,7 @@ def refresh_after_delivery(spark: SparkSession, data_dir: str, work_dir: str | N
     stamp = F.localtimestamp().alias("refreshed_at")
     results = [*KEY, *RESULT_COLUMNS, "refreshed_at"]
     SK.write_dataset(r.descriptions.select(*KEY, *RESULT_COLUMNS, stamp), f"{root}/results", year_of="date")
-    changed = materialize(refresh_results(refreshed_record(r), _minutes(r)).select("*", stamp), _fresh(root, "changed"))
+    changed = materialize(refresh_results(refreshed_record(r), _ingested(r)).select("*", stamp), _fresh(root, "changed"))
     SK.upsert_partitions(spark, f"{root}/results", changed, KEY, "refreshed_at", results,
                          staging=_fresh(root, "results"), year_of="date")
     old = r.peaks.select(*KEY, F.col("windgust").alias("old_windgust"))
@@ -291,7 +298,7 @@ def catalogue_update(spark: SparkSession, data_dir: str, work_dir: str | None =
     root = r.output("catalogue_update")
     publish_catalogue(r.catalogue, f"{root}/storm_catalogue")
     record = refreshed_record(r)
-    days, peaks = (materialize(t, _fresh(root, "touched")) for t in touched_peaks(record, _minutes(r)))
+    days, peaks = (materialize(t, _fresh(root, "touched")) for t in touched_peaks(record, _ingested(r)))
     radius = max(K.EVENT_HALF_WIDTH, K.RATIO_HALF_WIDTH)
     windows = materialize(PK.peak_windows(record, peaks, radius, radius, PK.WINDOW_COLUMNS), _fresh(root, "windows"))
     updated = CAT.storm_catalogue(PK.describe_windows(windows, peaks), storm_types_of(r, windows))

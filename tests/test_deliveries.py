@@ -58,6 +58,19 @@ def test_a_minute_line_is_split_once_for_all_its_fields(spark):
     assert plan.count("split(") == 1
 
 
+def test_an_ingest_reads_its_lines_checked_and_stored(spark):
+    lines = _lines(spark, {"/in/HD01D_Data_012345_1.txt": ["header", _minute("00"), "hm,012345"]})
+    plans = []
+
+    def store(checked):
+        plans.append(checked._jdf.queryExecution().optimizedPlan().toString())
+        return DL.malformed(checked).limit(0)
+    root = tempfile.mkdtemp()
+    assert D.ingest_new_files(lines, DL.MINUTE, root, store) == 1
+    assert len(plans) == 1 and "split(" not in plans[0]
+    assert [(r["line_no"], r["reason"]) for r in D.quarantined(spark, root).collect()] == [(3, "field_count")]
+
+
 def test_minute_lines_are_not_shuffled_before_the_merge(spark, tmp_path, monkeypatch):
     # made-up file and station
     lines = _lines(spark, {"/in/HD01D_Data_012345_1.txt": ["header", _minute("00")]})

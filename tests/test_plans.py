@@ -68,3 +68,18 @@ def test_strong_peaks_are_filtered_before_the_join(no_broadcast):
     plan = _plan(EV.event_series(r.clean, r.peaks))
     join_side = plan.split("SortMergeJoin")[1]
     assert "(windgust" in join_side and "> 60.0" in join_side
+
+
+def test_gaps_are_filled_without_frames_that_are_read_again_for_each_row(spark):
+    series = spark.createDataFrame([], "station_id int, date date, tdiff int, windgust double")
+    for fill in (EV.fill_within_events, EV.fill_along_stations):
+        plan = fill(series, ["windgust"])._jdf.queryExecution().analyzed().toString()
+        assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
+def test_the_mean_of_an_archived_event_is_not_taken_for_every_minute(spark):
+    lists = ", ".join(f"{c} array<double>" for c in ("windgust", "temp", "stnp", "dewpoint"))
+    archive = spark.createDataFrame([], f"stnNum int, date date, stormType string, {lists}")
+    plan = EV.archive_series(archive)._jdf.queryExecution().optimizedPlan().toString()
+    rows, events = plan.split("Generate", 1)
+    assert "aggregate(" in events and "transform(" not in plan and "aggregate(" not in rows
